@@ -1,30 +1,34 @@
-"""Strict JSON parsing and type tests on Spark's variant type."""
+"""Strict JSON parsing and typed access to the fields of a variant."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The path of the object within the variant that ``with_json_object`` adds.
+OBJECT = "$[0]"
+
 
 def with_json_object(rows: DataFrame, text: str, into: str) -> DataFrame:
-    """Add the variant column ``into``: the parsed ``text`` if it is exactly one object, else null.
+    """Add the variant ``into``, which is null unless ``text`` is exactly one JSON object.
 
     Spark's parsers stop after the first value, and so accept two objects glued together. The text
     is therefore parsed as the array ``[text, hash of text]``: the hash comes out as the second
     element only if the object used up the whole text.
 
-    Each step passes through a one-element ``explode``. Otherwise Spark would copy the parse into
-    every filter that it pushes down, and repeat it for each of them.
+    The parse passes through a one-element ``explode``. Otherwise Spark would copy it into every
+    filter that it pushes down, and repeat it for each of them.
     """
     framed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    is_one_object = f"""startswith(trim(LEADING ' \\t\\r\\n' FROM {text}), '{{')
-        AND try_variant_get(_framed, '$[1]', 'bigint') = xxhash64({text})"""
-    document = f"CASE WHEN {is_one_object} THEN try_variant_get(_framed, '$[0]') END"
-    return (
-        rows.withColumn("_framed", F.expr(f"explode_outer(array({framed}))"))
-        .withColumn(into, F.expr(f"explode_outer(array({document}))"))
-        .drop("_framed")
-    )
+    is_object = F.col(text).rlike(r"^\s*\{")
+    is_whole = F.expr(f"{json_field(into, '$[1]', 'bigint')} = xxhash64({text})")
+    parsed = rows.withColumn(into, F.expr(f"explode_outer(array({framed}))"))
+    return parsed.withColumn(into, F.when(is_object & is_whole, F.col(into)))
+
+
+def json_field(variant: str, path: str, data_type: str = "variant") -> str:
+    """SQL for the value at a path as a type; null if it is missing or cannot be converted."""
+    return f"try_variant_get({variant}, '{path}', '{data_type}')"
 
 
 def json_kind(value: str) -> str:
@@ -32,11 +36,13 @@ def json_kind(value: str) -> str:
     return f"substring_index(substring_index(schema_of_variant({value}), '<', 1), '(', 1)"
 
 
-def json_string(value: str) -> str:
-    """SQL for a variant's text if it is a JSON string, else null."""
-    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN string({value}) END"
+def json_string(variant: str, path: str = "$") -> str:
+    """SQL for the text at a path if it is a JSON string, else null."""
+    is_string = f"schema_of_variant({json_field(variant, path)}) = 'STRING'"
+    return f"CASE WHEN {is_string} THEN {json_field(variant, path, 'string')} END"
 
 
-def json_number(value: str) -> str:
-    """SQL for a variant as a double if it is a JSON number, else null."""
-    return f"CASE WHEN {json_kind(value)} IN ('BIGINT', 'DECIMAL', 'DOUBLE') THEN double({value}) END"
+def json_number(variant: str, path: str = "$") -> str:
+    """SQL for the value at a path as a double if it is a JSON number, else null."""
+    is_number = f"{json_kind(json_field(variant, path))} IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+    return f"CASE WHEN {is_number} THEN {json_field(variant, path, 'double')} END"

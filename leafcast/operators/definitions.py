@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafcast.functions import sql
 from leafcast.models.definition import Definition
-from leafcast.operators.anchors import LABEL
+from leafcast.models.schemes import conversion_scheme
+from leafcast.operators.anchors import CUSTOMER, LABEL
 from leafcast.operators.cohorts import CustomerFacts
 from leafcast.operators.events import matches_any
+from leafcast.runtime import checkpoint
 
-DEFINITION_CUSTOMER = ("definition_name", "customer_id")
+SCHEME = conversion_scheme()
+
+# The position of a definition in the list, from 1. Unlike its name, it is short and fit for a folder.
+NUMBER = "definition_number"
 
 
 def definition_anchors(
@@ -45,24 +51,36 @@ def definition_anchors(
         facts.rows.join(last_seen, "customer_id", "left")
         .selectExpr("customer_id", f"{per_definition} AS (definition_name, eligible, {LABEL}, anchor_ts)")
         .where("eligible")
-        .select(*DEFINITION_CUSTOMER, LABEL, "anchor_ts")
+        .select("definition_name", *CUSTOMER, LABEL, "anchor_ts")
     )
 
 
 def filtered_events(events: DataFrame, definitions: Sequence[Definition]) -> DataFrame:
     """Each event once for every definition whose date range and event filters it passes."""
-    return _tag(events, {d.name: matches_any(d.event_filters, d.dates) for d in definitions})
-
-
-def feature_events(events: DataFrame, definitions: Sequence[Definition]) -> DataFrame:
-    """Like ``filtered_events``, without the event types that complete the definition's goals."""
-    return _tag(events, {d.name: matches_any(d.feature_filters, d.dates) for d in definitions})
-
-
-def _tag(events: DataFrame, passes: Mapping[str, Column]) -> DataFrame:
+    passes = {d.name: matches_any(d.event_filters, d.dates) for d in definitions}
     names = F.array(*[F.when(passed, F.lit(name)) for name, passed in passes.items()])
     return (
-        events.where(reduce(lambda a, b: a | b, passes.values(), F.lit(False)))
+        events.where(reduce(or_, passes.values(), F.lit(False)))
         .select(F.explode(names.cast("array<string>")).alias("definition_name"), "*")
         .where("definition_name IS NOT NULL")
     )
+
+
+def definition_features(
+    profiles: DataFrame, events: DataFrame, definitions: Sequence[Definition], layout: Callable[..., DataFrame]
+) -> DataFrame:
+    """The labelled features of all definitions, in the layout of ``feature_rows`` or ``feature_maps``.
+
+    An event is shuffled once, with a flag for each definition, and not once for each that it feeds.
+    """
+    names = F.lit([definition.name for definition in definitions]).cast("array<string>")
+    anchors = definition_anchors(profiles, events, definitions).select(
+        F.array_position(names, F.col("definition_name")).cast("int").alias(NUMBER), *CUSTOMER, LABEL, "anchor_ts"
+    )
+    feeds = [matches_any(definition.feature_filters, definition.dates) for definition in definitions]
+    flagged = events.where(reduce(or_, feeds, F.lit(False))).select(
+        *CUSTOMER, "event_type", "ts", F.concat(*[F.when(fed, "y").otherwise("n") for fed in feeds]).alias("feeds")
+    )
+    is_fed = F.expr(f"substring(feeds, {NUMBER}, 1) = 'y'")
+    features = layout(flagged, checkpoint(anchors), SCHEME, where=is_fed)
+    return features.select(F.element_at(names, F.col(NUMBER)).alias("definition_name"), "*")

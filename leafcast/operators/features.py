@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leafcast.functions import sql
 from leafcast.models.schemes import Feature, Scheme
 from leafcast.operators.anchors import CUSTOMER, LABEL
-from leafcast.operators.skew import balanced_join
+from leafcast.operators.skew import as_lookup, balanced_join
 
 
 def history_until(events: DataFrame, anchors: DataFrame, on: Sequence[str] = CUSTOMER) -> DataFrame:
@@ -42,6 +42,7 @@ def feature_columns(
         raise ValueError("column names must differ by more than case; use feature_rows or feature_maps")
     if not features:
         return anchors
+    anchors = as_lookup(anchors, events)
     event_types = sorted({feature.event_type for feature in features.values()})
     aged = _aged(events.where(sql.is_in("event_type", event_types)), anchors, scheme, CUSTOMER, where)
     measured = aged.groupBy(*_keys(anchors)).agg(
@@ -61,7 +62,7 @@ def feature_rows(
     where: Column | None = None,
 ) -> DataFrame:
     """One row per anchor and event type; an anchor without events has one row with a null type."""
-    keys = _keys(anchors)
+    anchors, keys = as_lookup(anchors, events), _keys(anchors)
     return anchors.join(_by_type(events, anchors, scheme, on, where), keys, "left").select(
         *keys, "event_type", LABEL, "anchor_ts", *[measure.column for measure in scheme.measures]
     )
@@ -77,17 +78,21 @@ def feature_values(
 
 
 def feature_maps(
-    events: DataFrame, anchors: DataFrame, scheme: Scheme, on: Sequence[str] = CUSTOMER
+    events: DataFrame,
+    anchors: DataFrame,
+    scheme: Scheme,
+    on: Sequence[str] = CUSTOMER,
+    where: Column | None = None,
 ) -> DataFrame:
     """The anchors with the map ``features`` of all that each one has.
 
     No list of event types is needed, and types that differ only by case stay apart. The size of a
     map depends on the customer's number of types, not on their number of events.
     """
-    keys = _keys(anchors)
+    anchors, keys = as_lookup(anchors, events), _keys(anchors)
     entries = F.filter(F.flatten(F.collect_list(_entries(scheme))), lambda e: e["value"].isNotNull())
     maps = (
-        _by_type(events, anchors, scheme, on)
+        _by_type(events, anchors, scheme, on, where)
         .repartition(*keys)
         .groupBy(*keys)
         .agg(F.map_from_entries(entries).alias("features"))

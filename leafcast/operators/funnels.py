@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from leafcast.functions import sql
 from leafcast.models.filters import Funnel
 from leafcast.operators.events import matches_any
-from leafcast.operators.ordering import CHUNK, chunk_hot_groups
+from leafcast.operators.ordering import CHUNK, plan_chunks
 
 _TIMELINE = ("track", "customer_id")
 _EVENT_ORDER = ("ts", "event_id")
@@ -80,7 +80,8 @@ def _ordered_completions(events: DataFrame, funnels: Mapping[str, Funnel]) -> Da
     """Completion times of funnels of two or more steps, in any number of rows per customer."""
     tracks, track_of = _share_tracks(funnels)
     n_steps = len(tracks[0].steps)
-    hits = chunk_hot_groups(_step_hits(events, tracks), _TIMELINE, _EVENT_ORDER)
+    hits = _step_hits(events, tracks)
+    chunking = plan_chunks(hits, _TIMELINE, _EVENT_ORDER)
 
     def completion(name: str, end: str, start: str) -> str:
         within = funnels[name].within
@@ -88,12 +89,14 @@ def _ordered_completions(events: DataFrame, funnels: Mapping[str, Funnel]) -> Da
         return f"CASE WHEN track = {track_of[name]} AND {fits} THEN {end} END"
 
     local = {name: completion(name, "ts", f"start_{len(f.steps)}") for name, f in funnels.items()}
-    if CHUNK not in hits.columns:
-        # No customer is hot, so copies can be dropped after the one shuffle that the windows need.
-        traced = _trace_starts(hits.repartition(*_TIMELINE).distinct(), _TIMELINE, n_steps)
+    if chunking is None:
+        traced = _trace_starts(hits, _TIMELINE, n_steps)
         return traced.selectExpr("customer_id", *[f"{local[name]} AS {name}" for name in funnels])
 
-    traced = _trace_starts(hits.distinct(), (*_TIMELINE, CHUNK), n_steps)
+    if chunking.has_large_ties():
+        # Copies of one event cannot be cut apart, but they can be dropped before they are shuffled.
+        hits = hits.distinct()
+    traced = _trace_starts(chunking.assign(hits), (*_TIMELINE, CHUNK), n_steps)
     chunks = _carry_starts(_summarise_chunks(traced, local, n_steps), n_steps)
     earliest = []
     for name, funnel in funnels.items():
@@ -142,16 +145,20 @@ def _over_earlier(partition: Sequence[str], order: Sequence[str]) -> str:
 def _trace_starts(hits: DataFrame, partition: Sequence[str], n_steps: int) -> DataFrame:
     """Add ``start_j`` and ``needs_j`` for every step, from the events of the same partition."""
     earlier = _over_earlier(partition, _EVENT_ORDER)
-    for j in range(1, n_steps + 1):
-        start = f"max(start_{j - 1}) {earlier}" if j > 1 else "ts"
-        needs = f"coalesce(min(needs_{j - 1}) {earlier}, {j - 1})" if j > 1 else "0"
-        matches = f"bit_get(hits, {j - 1}) = 1"
-        hits = hits.selectExpr(
+    traced = hits.selectExpr(
+        "*",
+        f"last(event_id) {earlier} <=> event_id AS is_copy",
+        "CASE WHEN bit_get(hits, 0) = 1 THEN ts END AS start_1",
+        "CASE WHEN bit_get(hits, 0) = 1 THEN 0 END AS needs_1",
+    )
+    for j in range(2, n_steps + 1):
+        matches = f"bit_get(hits, {j - 1}) = 1 AND NOT is_copy"
+        traced = traced.selectExpr(
             "*",
-            f"CASE WHEN {matches} THEN {start} END AS start_{j}",
-            f"CASE WHEN {matches} THEN {needs} END AS needs_{j}",
+            f"CASE WHEN {matches} THEN max(start_{j - 1}) {earlier} END AS start_{j}",
+            f"CASE WHEN {matches} THEN coalesce(min(needs_{j - 1}) {earlier}, {j - 1}) END AS needs_{j}",
         )
-    return hits
+    return traced
 
 
 def _summarise_chunks(traced: DataFrame, local: Mapping[str, str], n_steps: int) -> DataFrame:

@@ -7,8 +7,8 @@ carries the state from each chunk to the next.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,40 +22,64 @@ CHUNK = "_chunk"
 # Chunks grow rather than multiply beyond this number, which bounds both broadcasts below.
 MAX_CHUNKS = 100_000
 
+# Random borders give uneven chunks, so they are made smaller than a slice on average.
+_CHUNKS_PER_SLICE = 4
 
-def chunk_hot_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``CHUNK``, rising with ``order`` in hot groups and null in the others.
 
-    If no group is hot, the rows come back without the column. Chunk borders are rows picked at
-    random, so chunks have about the same size however the values crowd. Rows that are equal in
-    ``order`` share a chunk.
+@dataclass(frozen=True)
+class Chunking:
+    """Where the hot groups of a table are cut. Rows that are equal in the order share a chunk."""
+
+    group_hash: str
+    hot_hashes: Collection[int]
+    position: str
+    borders: DataFrame
+    max_borders: int
+
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(sql.is_in(self.group_hash, self.hot_hashes))
+
+    def has_large_ties(self) -> bool:
+        """Whether so many rows are equal in the order that they could overfill their chunk."""
+        return not self.borders.where(f"_sampled - size(_borders) >= {_CHUNKS_PER_SLICE}").isEmpty()
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``CHUNK``: the number of the group's borders up to the row, so 0 in groups without any.
+
+        Do not filter on the new column right away. Spark would push the filter down and unfold the
+        binary search, which takes one projection per bit, into an exponentially large expression.
+        """
+        placed = rows.selectExpr("*", f"{self.group_hash} AS _group", f"{self.position} AS _position")
+        chunked = placed.join(F.broadcast(self.borders), "_group", "left").withColumn(CHUNK, F.lit(0))
+        for bit in reversed(range(self.max_borders.bit_length())):
+            step = 1 << bit
+            passed = f"get(_borders, {CHUNK} + {step - 1}) <= _position"
+            chunked = chunked.withColumn(CHUNK, F.expr(f"{CHUNK} + IF({passed}, {step}, 0)"))
+        return chunked.select(*rows.columns, CHUNK)
+
+
+def plan_chunks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Chunking | None:
+    """Choose borders for the hot groups, or return None if there are none.
+
+    Borders are rows picked at random, so chunks have about the same size however the values crowd.
     """
     hot = skew.hot_keys(rows, group)
     if not hot:
-        return rows
-    hot_rows = sum(hot.values())
-    n_chunks = min(MAX_CHUNKS, math.ceil(hot_rows / skew.rows_per_slice(rows.sparkSession)))
-    max_borders = 2 * n_chunks + 16
+        return None
+    n_hot_rows, group_hash = sum(hot.values()), skew.key_hash(group)
+    n_chunks = min(MAX_CHUNKS, _CHUNKS_PER_SLICE * n_hot_rows // skew.rows_per_slice(rows.sparkSession))
+    max_borders = 2 * n_chunks
     position = f"struct({', '.join(map(sql.identifier, order))})"
-    keyed = rows.withColumn("_group", F.expr(skew.key_hash(group)))
     # The checkpoint pins the borders, so every reader and every retried task sees the same ones.
     borders = checkpoint(
-        keyed.where(sql.is_in("_group", hot))
-        .sample(min(1.0, n_chunks / hot_rows), seed=1)
-        .select("_group", *order)
+        rows.where(sql.is_in(group_hash, hot))
+        .sample(min(1.0, n_chunks / n_hot_rows), seed=1)
+        .selectExpr(f"{group_hash} AS _group", f"{position} AS _border")
         .limit(max_borders)
         .groupBy("_group")
-        .agg(F.expr(f"sort_array(collect_set({position})) AS _borders"))
-    )
-    chunked = keyed.join(F.broadcast(borders), "_group", "left").withColumn(
-        CHUNK, F.expr("CASE WHEN _borders IS NOT NULL THEN 0 END")
+        .agg(F.expr("sort_array(collect_set(_border)) AS _borders"), F.count("*").alias("_sampled"))
     )
-    # A binary search for the number of borders up to the row, one bit per projection.
-    for bit in reversed(range(max_borders.bit_length())):
-        step = 1 << bit
-        passed = f"get(_borders, {CHUNK} + {step - 1}) <= {position}"
-        chunked = chunked.withColumn(CHUNK, F.expr(f"{CHUNK} + IF({passed}, {step}, 0)"))
-    return chunked.select(*rows.columns, CHUNK)
+    return Chunking(group_hash, hot, position, borders, max_borders)
 
 
 def running_totals(
@@ -73,12 +97,12 @@ def running_totals(
     """
     if not (rescan or skew.fits_one_task(rows)):
         rows = checkpoint(rows)
-    chunked = chunk_hot_groups(rows, group, order)
-    if CHUNK not in chunked.columns:
+    chunking = plan_chunks(rows, group, order)
+    if chunking is None:
         return window_totals(rows, group, order, amounts)
 
     chunk_sums = (
-        chunked.where(F.col(CHUNK).isNotNull())
+        chunking.assign(chunking.hot_rows(rows))
         .groupBy(*group, CHUNK)
         .agg(*[F.expr(f"sum({amount}) AS _{name}") for name, amount in amounts.items()])
     )
@@ -89,7 +113,7 @@ def running_totals(
         *[F.expr(f"total_{name} AS _all_{name}") for name in amounts],
     )
     return (
-        window_totals(chunked, [*group, CHUNK], order, amounts)
+        window_totals(chunking.assign(rows), [*group, CHUNK], order, amounts)
         .select("*", chunk_id)
         .join(F.broadcast(offsets), "_chunk_id", "left")
         .select(

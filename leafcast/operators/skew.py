@@ -14,18 +14,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from leafcast.functions import sql
+from leafcast.runtime import checkpoint
 
 ROWS_PER_SLICE_SETTING = "spark.leafcast.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 100_000
+DEFAULT_ROWS_PER_SLICE = 250_000
+
+BROADCAST_SETTING = "spark.leafcast.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # Only the largest keys are split. Any other then holds less than 1/4096 of the rows.
 MAX_HOT_KEYS = 4096
 
 _SAMPLED_ROWS_PER_SLICE = 100
-_BYTES_PER_ROW = 64
+_BYTES_PER_ROW = 32
 _SLICES_PER_PARTITION = 4
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
 
 
 def rows_per_slice(spark: SparkSession) -> int:
@@ -60,16 +66,39 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(sampled / fraction) for key, sampled in largest.collect()}
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the broadcast limit. Its size is measured, not estimated."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    sizes = [str(8 * (len(table.columns) + 1))]
+    for field in table.schema:
+        if isinstance(field.dataType, StringType):
+            sizes.append(f"coalesce(octet_length({sql.identifier(field.name)}), 0)")
+        elif not isinstance(field.dataType, _FIXED_WIDTH):
+            return False
+    return limit > 0 and table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= limit
+
+
+def as_lookup(lookup: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store a lookup table that large ``rows`` will be joined to, so that measuring it is cheap."""
+    return lookup if fits_one_task(rows) else checkpoint(lookup)
+
+
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few rows per key, but any number of keys.
 
-    The rows of a hot key are dealt into slices by the partition that they were read from, which
-    also spreads identical copies. Only the lookup rows of hot keys are repeated, once per slice.
+    A lookup that proves small is broadcast, and the rows are not shuffled at all. Otherwise the
+    rows of a hot key are dealt into slices by the partition that they were read from, which also
+    spreads identical copies. Only the lookup rows of hot keys are repeated, once per slice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
+    if fits_one_task(rows):
+        return rows.join(lookup, list(keys), how)
+    lookup = checkpoint(lookup)
+    if can_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafcast.models.definition import Definition, parse_definitions
-from leafcast.models.schemes import conversion_scheme
 from leafcast.operators import metrics
-from leafcast.operators.definitions import DEFINITION_CUSTOMER, definition_anchors, feature_events
+from leafcast.operators.definitions import NUMBER, SCHEME, definition_features
 from leafcast.operators.features import feature_maps
 from leafcast.operators.sampling import EVALUATION, TRAINING
 from leafcast.operators.vectors import MapFeatures
 from leafcast.plans.segmentation import SEGMENT_SCHEMA, Segmentation, segment
-from leafcast.runtime import checkpoint, run_concurrently, scratch_table, small_table
+from leafcast.runtime import run_concurrently, scratch_table, small_table
 from leafcast.sources import catalog
 
 
@@ -74,19 +73,14 @@ def _segment_all(
     """Build the features of all definitions together, and then train their trees side by side."""
     if not definitions:
         return {}
-    names, scheme = [definition.name for definition in definitions], conversion_scheme()
-    anchors = checkpoint(definition_anchors(profiles, events, definitions))
-    features = feature_maps(feature_events(events, definitions), anchors, scheme, DEFINITION_CUSTOMER)
-    # Users choose the names, so the partitions go by number.
-    numbered = features.withColumn("number", F.array_position(F.lit(names), F.col("definition_name")))
-    table = scratch_table(numbered, partition_by=["number"])
+    table = scratch_table(definition_features(profiles, events, definitions, feature_maps), [NUMBER])
 
     def segment_one(number: int, definition: Definition) -> Segmentation:
-        measured = scheme.features_of(entry.event_type for entry in definition.feature_filters)
-        return segment(table.where(F.col("number") == number), MapFeatures(sorted(measured)))
+        measured = SCHEME.features_of(entry.event_type for entry in definition.feature_filters)
+        return segment(table.where(F.col(NUMBER) == number), MapFeatures(sorted(measured)))
 
     tasks = [partial(segment_one, *numbered) for numbered in enumerate(definitions, start=1)]
-    return dict(zip(names, run_concurrently(events.sparkSession, tasks)))
+    return {d.name: found for d, found in zip(definitions, run_concurrently(events.sparkSession, tasks))}
 
 
 def _statistics(spark: SparkSession, segmentations: Mapping[str, Segmentation]) -> dict[str, dict]:

@@ -7,11 +7,13 @@ summary survives that, so the events are kept, and the customers of each load ar
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafcast.functions import sql
+from leafcast.functions.times import moment
 from leafcast.models.filters import event
 from leafcast.models.schemes import conversion_scheme
 from leafcast.operators.anchors import CUSTOMER, conversion_anchors
@@ -72,16 +74,23 @@ def conversion_feature_view(spark: SparkSession, folder: str, target_type: str)
     return CustomerView(spark, folder, compute)
 
 
-def load_by_month(view: CustomerView, events: DataFrame) -> None:
+def load_by_month(view: CustomerView, events: DataFrame, before: date | None = None) -> None:
     """Load the calendar months of ``arrived_at`` that the view lacks, oldest first.
 
-    A month is loaded only once, so pass only the events of months that have ended.
+    A month is loaded only once, so it has to be complete. Pass today's date as ``before`` to leave
+    out the month that is still filling.
     """
+    if before:
+        events = events.where(F.col("arrived_at") < _midnight(before.replace(day=1)))
     first_days = events.select(F.trunc(F.col("arrived_at").cast("date"), "month")).distinct()
     narrow = ("customer_id", "event_type", "ts")
     for (first_day,) in sorted(collect_at_most(first_days, MAX_MONTHS, "months to load")):
-        start = f"CAST({sql.literal(first_day)} AS timestamp_ntz)"
-        month = events.where(f"arrived_at >= {start} AND arrived_at < {start} + INTERVAL 1 MONTH")
+        start, end = _midnight(first_day), _midnight((first_day + timedelta(days=31)).replace(day=1))
+        month = events.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
         view.load(month.select(*narrow), f"{first_day:%Y-%m}")
     if not view.table.exists():
         view.load(events.select(*narrow), "empty")
+
+
+def _midnight(day: date) -> Column:
+    return moment(datetime.combine(day, time()))

@@ -49,6 +49,12 @@ class Segmentation:
     def sample(self) -> NodeCounts:
         return {node_id: counts + self.evaluation[node_id] for node_id, counts in self.training.items()}
 
+    def summary(self) -> list[dict]:
+        """The segments in readable form, with their sizes and rates among all rows, best first."""
+        counts = {leaf.rule_path: self.population[leaf.node_id] for leaf in self.tree.leaves}
+        ranked = sorted(counts.items(), key=lambda item: -item[1].rate)
+        return [{"segment": path, "size": n.total, "rate": n.rate} for path, n in ranked]
+
     def rows(self) -> list[tuple]:
         """One row of ``SEGMENT_SCHEMA`` per node."""
         return [

@@ -7,11 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafcast.models.schemes import conversion_scheme
 from leafcast.operators import definitions as ops
 from leafcast.operators.features import feature_rows
 from leafcast.queries import shop
-from leafcast.runtime import checkpoint
 
 
 def eligible_target_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +27,5 @@ def definition_feature_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def definition_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each definition's labelled features, measured up to the moment that a customer reached its goal."""
     events, definitions = shop.events(spark, data_dir), shop.supported_definitions(spark, data_dir)
-    anchors = checkpoint(ops.definition_anchors(shop.profiles(spark, data_dir), events, definitions))
-    chosen = ops.feature_events(events, definitions)
-    return feature_rows(chosen, anchors, conversion_scheme(), on=ops.DEFINITION_CUSTOMER)
+    features = ops.definition_features(shop.profiles(spark, data_dir), events, definitions, feature_rows)
+    return features.drop(ops.NUMBER)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
 
+_checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 class TooManyRows(ValueError):
     """A table that has to be small, such as a list of models, is not."""
@@ -53,8 +56,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them on shared storage, safe from the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _checkpoints:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _checkpoints.add(rows)
+    return rows
 
 
 def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -15,27 +15,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafcast.functions.json_values import json_kind, json_number, json_string, with_json_object
+from leafcast.functions.json_values import OBJECT, json_field, json_kind, json_number, json_string, with_json_object
 from leafcast.functions.text import percent_decode
 from leafcast.functions.times import to_whole_micros
 
 VALID = "valid"
 
-
-def _field(path: str) -> str:
-    return f"try_variant_get(_envelope, '$.{path}')"
-
+_DATA = f"{OBJECT}.data"
+_ID = f"{_DATA}.customer_id"
 
 # Variants do not tell 7.0 from an integer beyond 64 bits, so those rare ids are read from the text.
-_CUSTOMER_ID = f"""CASE schema_of_variant({_field("data.customer_id")})
-    WHEN 'STRING' THEN nullif(string({_field("data.customer_id")}), '')
-    WHEN 'BIGINT' THEN nullif(string({_field("data.customer_id")}), '0')
+_CUSTOMER_ID = f"""CASE schema_of_variant({json_field("_envelope", _ID)})
+    WHEN 'STRING' THEN nullif({json_field("_envelope", _ID, "string")}, '')
+    WHEN 'BIGINT' THEN string(nullif({json_field("_envelope", _ID, "bigint")}, 0))
     ELSE regexp_substr(get_json_object(line, '$.data.customer_id'), '^-?[1-9][0-9]*$') END"""
 
 _OUTCOME = f"""CASE
     WHEN _envelope IS NULL THEN 'malformed'
     WHEN _kind IS DISTINCT FROM 'add_event' THEN 'other_type'
-    WHEN customer_id IS NULL THEN IF({json_kind(_field("data"))} = 'OBJECT', 'no_customer', 'no_data')
+    WHEN customer_id IS NULL THEN
+        IF({json_kind(json_field("_envelope", _DATA))} = 'OBJECT', 'no_customer', 'no_data')
     WHEN event_type IS NULL THEN 'no_event_type'
     WHEN epoch_secs IS NULL THEN 'no_timestamp'
     ELSE '{VALID}' END"""
@@ -48,14 +47,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     variant that keeps the types and nesting of the values.
     """
     fields = f"""struct(
-        {json_string(_field("type"))} AS _kind,
+        {json_field("_envelope", f"{OBJECT}.type", "string")} AS _kind,
         {_CUSTOMER_ID} AS customer_id,
-        {json_string(_field("data.type"))} AS event_type,
-        {json_number(_field("data.timestamp"))} AS epoch_secs)"""
+        {json_string("_envelope", f"{_DATA}.type")} AS event_type,
+        {json_number("_envelope", f"{_DATA}.timestamp")} AS epoch_secs)"""
+    properties = json_field("_envelope", f"{_DATA}.properties")
     return (
         with_json_object(lines, "line", into="_envelope")
         .selectExpr("*", f"inline_outer(array({fields}))")
-        .selectExpr("*", f"{_field('data.properties')} AS properties", f"{_OUTCOME} AS outcome")
+        .selectExpr("*", f"{properties} AS properties", f"{_OUTCOME} AS outcome")
         .drop("_envelope", "_kind")
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 )
 
 from leafcast.functions import sql
-from leafcast.functions.json_values import json_kind, with_json_object
+from leafcast.functions.json_values import OBJECT, json_field, json_kind, with_json_object
 from leafcast.operators.anchors import LABEL
 from leafcast.runtime import collect_at_most
 
@@ -40,7 +40,7 @@ def typed_records(lines: DataFrame, untyped: Collection[str] = ()) -> DataFrame:
     """
     records = with_json_object(lines, "line", into="record").where("record IS NOT NULL")
     kinds = (
-        records.selectExpr("explode(CAST(record AS map<string, variant>))")
+        records.selectExpr(f"explode({json_field('record', OBJECT, 'map<string, variant>')})")
         .selectExpr("key", f"{json_kind('value')} AS kind")
         .distinct()
         .groupBy("key")

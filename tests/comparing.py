@@ -46,8 +46,9 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 
 def _in_order(rows: DataFrame | Iterable) -> list[tuple]:
-    def key(row: tuple) -> list:
-        return [(value is not None, float(f"{value:.11g}") if isinstance(value, float) else value) for value in row]
+    def key(row: tuple) -> tuple:
+        coarse = [float(f"{value:.11g}") if isinstance(value, float) else value for value in row]
+        return [(value is not None, value) for value in coarse], row
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 
