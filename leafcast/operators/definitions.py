@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from leafcast.models.definition import Definition
 from leafcast.models.schemes import conversion_scheme
 from leafcast.operators.anchors import CUSTOMER, LABEL
 from leafcast.operators.cohorts import CustomerFacts
-from leafcast.operators.events import matches_any
+from leafcast.operators.events import matches_any, may_match
 from leafcast.runtime import checkpoint
 
 SCHEME = conversion_scheme()
@@ -57,10 +55,9 @@ def definition_anchors(
 
 def filtered_events(events: DataFrame, definitions: Sequence[Definition]) -> DataFrame:
     """Each event once for every definition whose date range and event filters it passes."""
-    passes = {d.name: matches_any(d.event_filters, d.dates) for d in definitions}
-    names = F.array(*[F.when(passed, F.lit(name)) for name, passed in passes.items()])
+    names = F.array(*[F.when(matches_any(d.event_filters, d.dates), F.lit(d.name)) for d in definitions])
     return (
-        events.where(reduce(or_, passes.values(), F.lit(False)))
+        _relevant(events, definitions)
         .select(F.explode(names.cast("array<string>")).alias("definition_name"), "*")
         .where("definition_name IS NOT NULL")
     )
@@ -77,10 +74,13 @@ def definition_features(
     anchors = definition_anchors(profiles, events, definitions).select(
         F.array_position(names, F.col("definition_name")).cast("int").alias(NUMBER), *CUSTOMER, LABEL, "anchor_ts"
     )
-    feeds = [matches_any(definition.feature_filters, definition.dates) for definition in definitions]
-    flagged = events.where(reduce(or_, feeds, F.lit(False))).select(
-        *CUSTOMER, "event_type", "ts", F.concat(*[F.when(fed, "y").otherwise("n") for fed in feeds]).alias("feeds")
-    )
+    feeds = F.concat(*[F.when(matches_any(d.feature_filters, d.dates), "y").otherwise("n") for d in definitions])
+    flagged = _relevant(events, definitions).select(*CUSTOMER, "event_type", "ts", feeds.alias("feeds"))
     is_fed = F.expr(f"substring(feeds, {NUMBER}, 1) = 'y'")
     features = layout(flagged, checkpoint(anchors), SCHEME, where=is_fed)
     return features.select(F.element_at(names, F.col(NUMBER)).alias("definition_name"), "*")
+
+
+def _relevant(events: DataFrame, definitions: Sequence[Definition]) -> DataFrame:
+    filters = [entry for definition in definitions for entry in definition.event_filters]
+    return events.where(may_match(filters, [definition.dates for definition in definitions]))

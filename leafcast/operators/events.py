@@ -6,7 +6,7 @@ properties also need the map ``properties``; those that order events need ``even
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,15 @@ def usable_events(events: DataFrame) -> DataFrame:
     return events.where("customer_id IS NOT NULL AND event_type IS NOT NULL AND ts IS NOT NULL")
 
 
-def matches_any(filters: Iterable[EventFilter], dates: DateRange = ALL_TIME) -> Column:
+def matches_any(filters: Collection[EventFilter], dates: DateRange = ALL_TIME) -> Column:
     """Whether an event lies in the date range and passes at least one of the filters."""
-    return F.expr(sql.all_of([dates.sql(), sql.any_of(entry.sql() for entry in filters)]))
+    return may_match(filters, [dates]) & F.expr(sql.any_of(entry.sql() for entry in filters))
+
+
+def may_match(filters: Iterable[EventFilter], ranges: Iterable[DateRange]) -> Column:
+    """Whether an event has a type and a time of interest. Unlike property tests, this reaches the scan."""
+    has_type = sql.is_in("event_type", sorted({entry.event_type for entry in filters}))
+    return F.expr(sql.all_of([has_type, sql.any_of(dates.sql() for dates in ranges)]))
 
 
 def count_customers(events: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ A second pass, over one summary row per chunk, fills in the starts that they do
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from leafcast.functions import sql
 from leafcast.models.filters import Funnel
-from leafcast.operators.events import matches_any
+from leafcast.operators.events import matches_any, may_match
 from leafcast.operators.ordering import CHUNK, plan_chunks
 
 _TIMELINE = ("track", "customer_id")
@@ -66,8 +66,13 @@ def step_counts(events: DataFrame, funnel: Funnel) -> DataFrame:
     )
 
 
+def _relevant(events: DataFrame, funnels: Collection[Funnel]) -> DataFrame:
+    steps = [step for funnel in funnels for step in funnel.steps]
+    return events.where(may_match(steps, [funnel.dates for funnel in funnels]))
+
+
 def _one_step_completions(events: DataFrame, funnels: Mapping[str, Funnel]) -> DataFrame:
-    return events.where(matches_any(funnel.steps[0] for funnel in funnels.values())).select(
+    return _relevant(events, funnels.values()).select(
         "customer_id",
         *[
             F.when(matches_any(funnel.steps, funnel.dates), F.col("ts")).alias(name)
@@ -127,9 +132,8 @@ def _step_hits(events: DataFrame, tracks: Sequence[Funnel]) -> DataFrame:
     for track in tracks:
         bits = " + ".join(f"IF({step.sql()}, {1 << j}L, 0L)" for j, step in enumerate(track.steps))
         masks.append(f"IF({track.dates.sql()}, {bits}, 0L)")
-    relevant = reduce(lambda a, b: a | b, (matches_any(track.steps, track.dates) for track in tracks))
     return (
-        events.where(relevant)
+        _relevant(events, tracks)
         .selectExpr("customer_id", *_EVENT_ORDER, f"posexplode(array({', '.join(masks)})) AS (track, hits)")
         .where("hits != 0")
     )
