@@ -144,6 +144,21 @@ def outcomes_per_bin(labelled: DataFrame, rules: Iterable[BinRule], columns: Seq
     )
 
 
+def information_value(outcomes: DataFrame) -> DataFrame:
+    """How differently the two classes spread over each column's bins, from ``outcomes_per_bin``.
+
+    Unlike AUC it needs no order, so it compares categories and numbers alike. Half a row is added to
+    every count, which keeps bins that hold a single class finite.
+    """
+    column = Window.partitionBy("column_name")
+    pos, neg = ((F.col(n) + 0.5) / F.sum(F.col(n) + 0.5).over(column) for n in ("n_pos", "n_neg"))
+    return (
+        outcomes.withColumn("divergence", (pos - neg) * F.log(pos / neg))
+        .groupBy("column_name")
+        .agg(F.count("*").alias("n_bins"), F.sum("divergence").alias("information_value"))
+    )
+
+
 def bin_sparse_features(values: DataFrame, population: ClassCounts, share: Fraction = RANGE_SHARE) -> DataFrame:
     """Fit ranges for labelled (``feature``, ``value``) rows and count both classes in every bin.
 

@@ -62,7 +62,7 @@ def with_plain_names(table: DataFrame, columns: Sequence[str]) -> tuple[DataFram
 
     Feature names come from data. Spark cannot tell those apart that differ only by case.
     """
-    plain = {name: f"_c{position}" for position, name in enumerate(columns)}
+    plain = {name: f"_plain_{position}" for position, name in enumerate(columns)}
     return table.toDF(*[plain.get(name, name) for name in table.columns]), plain
 
 

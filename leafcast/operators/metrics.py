@@ -97,6 +97,18 @@ def lift_at(ranked: DataFrame, group: Sequence[str], percents: Sequence[int]) ->
     )
 
 
+def best_cutoff(ranked: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The score from which on to predict 1, with its precision and recall, in groups that have both classes.
+
+    It maximises ``separation``: the share of positives caught less the share of negatives caught. Of
+    equally good scores the highest wins, as it selects the fewest rows.
+    """
+    candidate = """struct(cum_pos / total_pos - cum_neg / total_neg AS separation, score AS cutoff,
+        cum_pos / (cum_pos + cum_neg) AS precision, cum_pos / total_pos AS recall)"""
+    best = ranked.where("total_pos > 0 AND total_neg > 0").groupBy(*group).agg(F.expr(f"max({candidate}) AS best"))
+    return best.select(*group, "best.cutoff", "best.separation", "best.precision", "best.recall")
+
+
 def single_feature_auc(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's AUC when it is the score, and its ``strength`` in the better direction.
 

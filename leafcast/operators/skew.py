@@ -22,8 +22,9 @@ from leafcast.runtime import checkpoint
 ROWS_PER_SLICE_SETTING = "spark.leafcast.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
 
-BROADCAST_SETTING = "spark.leafcast.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# How much of a lookup table one task may hold in memory.
+LOOKUP_BYTES_SETTING = "spark.leafcast.maxLookupBytes"
+DEFAULT_LOOKUP_BYTES = 64 * 2**20
 
 # Only the largest keys are split. Any other then holds less than 1/4096 of the rows.
 MAX_HOT_KEYS = 4096
@@ -66,16 +67,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(sampled / fraction) for key, sampled in largest.collect()}
 
 
-def can_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the broadcast limit. Its size is measured, not estimated."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def measured_bytes(table: DataFrame) -> float:
+    """A table's size in memory, counted and not estimated; infinite if it has nested columns."""
     sizes = [str(8 * (len(table.columns) + 1))]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             sizes.append(f"coalesce(octet_length({sql.identifier(field.name)}), 0)")
         elif not isinstance(field.dataType, _FIXED_WIDTH):
-            return False
-    return limit > 0 and table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= limit
+            return math.inf
+    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
 def as_lookup(lookup: DataFrame, rows: DataFrame) -> DataFrame:
@@ -96,21 +96,29 @@ def balanced_join(
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     if fits_one_task(rows):
         return rows.join(lookup, list(keys), how)
-    lookup = checkpoint(lookup)
-    if can_broadcast(lookup):
+    spark, lookup = rows.sparkSession, checkpoint(lookup)
+    size, limit = measured_bytes(lookup), int(spark.conf.get(LOOKUP_BYTES_SETTING, str(DEFAULT_LOOKUP_BYTES)))
+    if size < limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = hot_keys(rows, keys)
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    slices = _slice_count(rows.sparkSession, keys, hot)
-    dealt = rows.withColumn("_slice", F.pmod(F.spark_partition_id(), slices))
-    repeated = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
+
+    if hot := hot_keys(rows, keys):
+        slices = _slice_count(spark, keys, hot)
+        rows = rows.withColumn("_slice", F.pmod(F.spark_partition_id(), slices))
+        lookup = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        keys = [*keys, "_slice"]
+    if size < limit * _shuffle_partitions(spark):
+        # Each task's share of the lookup fits in memory, so the far larger side need not be sorted.
+        lookup = lookup.hint("shuffle_hash")
+    return rows.join(lookup, list(keys), how).drop("_slice")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _slice_count(spark: SparkSession, keys: Sequence[str], hot: dict[int, int]) -> Column:
     """Slices per key. Counts are powers of two, so a few set lookups serve any number of keys."""
-    most = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = _SLICES_PER_PARTITION * _shuffle_partitions(spark)
     slice_rows = rows_per_slice(spark)
     tiers = defaultdict(list)
     for key, n_rows in hot.items():

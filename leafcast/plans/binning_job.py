@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leafcast.models.bin_rules import BinRule
 from leafcast.operators import binning
@@ -41,4 +40,4 @@ def run_binning_job(spark: SparkSession, source: str, output: str) -> DataFrame:
     catalog.write_rules(spark, fit_all_rules(table), rules_path)
     binned = bin_features(table, catalog.read_rules(spark, rules_path))
     records.write_records(binned, binned_path)
-    return records.read_lines(spark, binned_path).select(F.inline_outer(F.array(F.from_json("line", binned.schema))))
+    return records.parse_records(records.read_lines(spark, binned_path), binned.schema)

@@ -41,9 +41,9 @@ class Prediction:
 def run_definitions(
     events: DataFrame, profiles: DataFrame, texts: Mapping[str, str], output: str
 ) -> dict[str, Prediction]:
-    """Run JSON definitions, by name, and write one result line for each to ``output``.
+    """Run JSON definitions, by name, and write one JSON result for each to ``output``.
 
-    An unsupported definition gets a line with its ``error`` and does not hold up the others.
+    An unsupported definition gets a result with its ``error`` and does not hold up the others.
     """
     spark = events.sparkSession
     definitions, errors = parse_definitions(texts)

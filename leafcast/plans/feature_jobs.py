@@ -15,7 +15,7 @@ from leafcast.models.filters import EventFilter, event
 from leafcast.models.schemes import churn_scheme, conversion_scheme
 from leafcast.operators.anchors import CHURN_HORIZON, DELIVERED_CAMPAIGN, churn_anchors, conversion_anchors
 from leafcast.operators.features import feature_maps
-from leafcast.runtime import scratch_table
+from leafcast.runtime import in_few_files, scratch_table
 from leafcast.sources import records
 from leafcast.sources.event_lines import events_of
 from leafcast.sources.event_store import TENANT, EventStore, Tenant, type_folder
@@ -80,7 +80,7 @@ def run_churn_job(
     events = scratch_table(parsed.withColumn("is_activity", activity.matches()).drop("properties"))
     anchors = churn_anchors(events, F.col("is_activity"), now - horizon.total_seconds(), TENANT_CUSTOMER)
     features = feature_maps(events, anchors, churn_scheme(), TENANT_CUSTOMER)
-    records.write_feature_maps(features, output, partition_by=TENANT)
+    records.write_feature_maps(in_few_files(features, TENANT), output, partition_by=TENANT)
 
 
 def read_churn_records(spark: SparkSession, output: str) -> DataFrame:

@@ -19,7 +19,7 @@ from leafcast.models.schemes import conversion_scheme
 from leafcast.operators.anchors import CUSTOMER, conversion_anchors
 from leafcast.operators.features import feature_rows
 from leafcast.operators.skew import balanced_join, fits_one_task
-from leafcast.runtime import collect_at_most, scratch_table
+from leafcast.runtime import collect_at_most, temporary_table
 from leafcast.sources import files
 from leafcast.sources.stored import KeyedTable, StoredTable
 
@@ -51,8 +51,9 @@ class CustomerView:
             return
         added = self.history.read_load(load)
         touched = added.select(*CUSTOMER).distinct()
-        affected = balanced_join(self._history_near(added), touched, CUSTOMER, "left_semi")
-        self.table.upsert(self._compute(scratch_table(affected)), load, touched)
+        theirs = balanced_join(self._history_near(added), touched, CUSTOMER, "left_semi")
+        with temporary_table(self.table.spark, theirs) as affected:
+            self.table.upsert(self._compute(affected), load, touched)
 
     def _history_near(self, added: DataFrame) -> DataFrame:
         """The history, narrowed to the buckets of the added events if that saves most of it."""

@@ -23,7 +23,7 @@ from leafcast.operators.sampling import CLASS_CAP, EVALUATION, TRAINING
 from leafcast.operators.training import CLASSIFIER_TREE, TreeSettings, fit_tree
 from leafcast.operators.vectors import ColumnFeatures, Features, MapFeatures
 from leafcast.plans.feature_jobs import TENANT_CUSTOMER
-from leafcast.runtime import checkpoint, collect_at_most, run_concurrently, scratch_table, write_and_read
+from leafcast.runtime import checkpoint, collect_at_most, in_few_files, run_concurrently, scratch_table, write_and_read
 from leafcast.sources import catalog, files, records
 from leafcast.sources.event_lines import events_of
 from leafcast.sources.event_store import TENANT, EventStore, Tenant
@@ -58,8 +58,8 @@ class Segmentation:
     def rows(self) -> list[tuple]:
         """One row of ``SEGMENT_SCHEMA`` per node."""
         return [
-            (i, node.feature, node.threshold, node.prediction, *self.population[i], *self.training[i], *self.evaluation[i])
-            for i, node in self.tree.nodes.items()
+            (i, n.feature, n.threshold, n.prediction, *self.population[i], *self.training[i], *self.evaluation[i])
+            for i, n in self.tree.nodes.items()
         ]
 
 
@@ -128,7 +128,7 @@ def run_store_to_tree_job(
     events = scratch_table(events_of(lines, keep=TENANT).drop("properties"))
     anchors = conversion_anchors(events, event(target_type).matches(), TENANT_CUSTOMER)
     features = feature_maps(events, anchors, conversion_scheme([target_type]), TENANT_CUSTOMER)
-    table = write_and_read(features, files.join(output, "features"), partition_by=TENANT)
+    table = write_and_read(in_few_files(features, TENANT), files.join(output, "features"), partition_by=TENANT)
 
     def segment_tenant(tenant: Tenant) -> Segmentation:
         own = table.where(sql.all_of(f"{key} = {sql.literal(name)}" for key, name in zip(TENANT, tenant)))

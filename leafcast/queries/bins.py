@@ -207,6 +207,19 @@ SELECT name AS column_name, bin, sum(target_event)::BIGINT AS n_pos, sum(1 - tar
 FROM binned JOIN anchors USING (customer_id) GROUP BY name, bin"""
 
 
+def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each column says about the outcome once it is binned, strings and numbers on one scale."""
+    return binning.information_value(bin_class_counts(spark, data_dir))
+
+
+FEATURE_INFORMATION_VALUE_SQL = f"""
+SELECT column_name, count(*) AS n_bins, sum((pos - neg) * (ln(pos) - ln(neg))) AS information_value
+FROM (SELECT column_name, (2 * n_pos + 1) / sum(2 * n_pos + 1) OVER bins AS pos,
+             (2 * n_neg + 1) / sum(2 * n_neg + 1) OVER bins AS neg
+      FROM ({BIN_CLASS_COUNTS_SQL}) WINDOW bins AS (PARTITION BY column_name))
+GROUP BY ALL"""
+
+
 def bin_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converters per fitted bin of every conversion feature of every event type."""
     events = shop.events(spark, data_dir)

@@ -1,15 +1,18 @@
 """The populations, feature events and training tables of the stored prediction definitions.
 
-Unsupported definitions are logged as errors and give no rows.
+Unsupported definitions are logged as errors and have rows only in the audit.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leafcast.models.definition import parse_definitions
 from leafcast.operators import definitions as ops
 from leafcast.operators.features import feature_rows
+from leafcast.operators.sampling import count_classes
 from leafcast.queries import shop
+from leafcast.runtime import small_table
 
 
 def eligible_target_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +21,18 @@ def eligible_target_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.definition_anchors(shop.profiles(spark, data_dir), events, definitions).drop("anchor_ts")
 
 
+def definition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored definitions can be learned from: each one's ``error``, or else its class sizes."""
+    definitions, errors = parse_definitions(shop.definition_texts(spark, data_dir))
+    statuses = [(definition.name, None) for definition in definitions] + list(errors.items())
+    labels = ops.definition_anchors(shop.profiles(spark, data_dir), shop.events(spark, data_dir), definitions)
+    return (
+        small_table(spark, statuses, "definition_name string, error string")
+        .join(count_classes(labels, ["definition_name"]), "definition_name", "left")
+        .fillna(0)
+    )
+
+
 def definition_feature_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that pass each definition's date filter and event filters."""
     chosen = ops.filtered_events(shop.events(spark, data_dir), shop.supported_definitions(spark, data_dir))

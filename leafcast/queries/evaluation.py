@@ -50,14 +50,32 @@ UNION ALL
 SELECT DISTINCT model_name, dataset, 0, NULL, 0, 0 FROM logged"""
 
 
+def best_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score at which each model best separates the classes, to turn its scores into a decision."""
+    return metrics.best_cutoff(_ranked_scores(spark, data_dir), MODEL_AND_DATASET)
+
+
+BEST_SCORE_CUTOFFS_SQL = f"""
+WITH {_LOGGED_CTE},
+cutoffs AS (
+    SELECT model_name, dataset, score AS cutoff,
+           sum(label) OVER down / sum(label) OVER whole
+               - sum(1 - label) OVER down / sum(1 - label) OVER whole AS separation,
+           avg(label) OVER down AS precision, sum(label) OVER down / sum(label) OVER whole AS recall
+    FROM logged
+    WINDOW whole AS (PARTITION BY model_name, dataset), down AS (PARTITION BY model_name, dataset ORDER BY score DESC)
+    QUALIFY min(label) OVER whole < max(label) OVER whole)
+FROM cutoffs QUALIFY row_number() OVER (PARTITION BY model_name, dataset ORDER BY separation DESC, cutoff DESC) = 1"""
+
+
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric column alone separates the classes, to find strong features and leaks."""
     table = read_table(spark, data_dir, "training_rows")
     return metrics.single_feature_auc(with_label(table), number_columns(table))
 
 
-# Given ``anchors`` and one row of ``cells`` for every customer and name.
-CELL_AUC = """
+FEATURE_AUC_SQL = f"""
+WITH {shop.TRAINING_CELLS_CTE}
 SELECT name AS column_name,
        (sum(target_event * mid_rank) - sum(target_event) * (sum(target_event) + 1) / 2)
            / nullif(sum(target_event) * sum(1 - target_event), 0) AS auc,
@@ -66,5 +84,3 @@ FROM (SELECT *, (rank() OVER up + count(*) OVER up) / 2 AS mid_rank
       FROM cells JOIN anchors USING (customer_id)
       WINDOW up AS (PARTITION BY name ORDER BY coalesce(value, 0)))
 GROUP BY name"""
-
-FEATURE_AUC_SQL = f"WITH {shop.TRAINING_CELLS_CTE} {CELL_AUC}"

@@ -179,7 +179,8 @@ def multi_target_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MULTI_TARGET_FEATURES_SQL = f"""
 WITH {shop.EVENTS_CTE},
-aimed AS (SELECT customer_id, event_type, ts, unnest(['payment', 'checkout', 'trial_start']) AS target_type FROM usable),
+aimed AS (
+    SELECT customer_id, event_type, ts, unnest(['payment', 'checkout', 'trial_start']) AS target_type FROM usable),
 anchors AS (
     SELECT target_type, customer_id, bool_or(event_type = target_type)::INT AS target_event,
            coalesce(min(ts) FILTER (event_type = target_type), max(ts)) AS anchor_ts

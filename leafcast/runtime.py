@@ -69,12 +69,30 @@ def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFram
     return write_and_read(rows, path, partition_by)
 
 
+@contextmanager
+def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``scratch_table`` that lasts only for the block, so that a long stream piles up no files."""
+    folder = scratch_folder(spark)
+    try:
+        rows.write.parquet(files.join(folder, "table"))
+        yield spark.read.schema(rows.schema).parquet(files.join(folder, "table"))
+    finally:
+        file_system, made_here = files.resolve(spark, folder)
+        file_system.cancelDeleteOnExit(made_here)
+        file_system.delete(made_here, True)
+
+
 def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and continue from the written files."""
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_few_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each output partition's rows before a write. Spark splits those that are too large."""
+    return rows.hint("rebalance", *partition_by)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that must be small. One that is not raises; it is never cut short."""
     collected = rows.limit(limit + 1).collect()

@@ -46,9 +46,9 @@ def definition_texts_from(table: DataFrame) -> dict[str, str]:
 
 
 def write_documents(spark: SparkSession, documents: Iterable[dict], path: str) -> None:
-    """Write a few JSON documents, one per line, to a new folder."""
+    """Write a few JSON documents, each as one line in a file of its own, to a new folder."""
     lines = [(json.dumps(document),) for document in documents]
-    small_table(spark, lines, "value string").coalesce(1).write.text(path)
+    small_table(spark, lines, "value string").coalesce(1).write.option("maxRecordsPerFile", 1).text(path)
 
 
 def write_trees(spark: SparkSession, trees: Iterable[Tree], path: str) -> None:

@@ -76,7 +76,7 @@ class EventStore:
 
     def dates(self) -> list[str]:
         """The names of all date folders."""
-        return sorted({path.rpartition("/")[2] for path in files.glob(self.spark, self._folders())})
+        return sorted({files.name_of(path) for path in files.glob(self.spark, self._folders())})
 
     def _folders(
         self, tenant: Tenant | None = None, event_types: Collection[str] | None = None, dates: str = "*"

@@ -13,6 +13,10 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def name_of(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 def escape_glob(text: str) -> str:
     """Make ``text`` match only itself in a path pattern."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)

@@ -20,7 +20,8 @@ from pyspark.sql.types import (
 from leafcast.functions import sql
 from leafcast.functions.json_values import OBJECT, json_field, json_kind, with_json_object
 from leafcast.operators.anchors import LABEL
-from leafcast.runtime import collect_at_most
+from leafcast.runtime import collect_at_most, small_table
+from leafcast.sources import files
 
 MAX_KEYS = 20_000
 
@@ -28,7 +29,10 @@ MAX_KEYS = 20_000
 def read_lines(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Every ``line`` of the files in a folder. Partition values stay text, even if they are digits."""
     schema = ", ".join(f"{sql.identifier(name)} string" for name in ("line", *partition_by))
-    return spark.read.schema(schema).text(path)
+    lines = spark.read.schema(schema).text(path)
+    # Without any files Spark finds no partitions, and takes their columns for a second text column.
+    has_files = not partition_by or files.glob(spark, files.join(path, "*=*"))
+    return lines if has_files else small_table(spark, [], schema)
 
 
 def typed_records(lines: DataFrame, untyped: Collection[str] = ()) -> DataFrame:
@@ -46,15 +50,18 @@ def typed_records(lines: DataFrame, untyped: Collection[str] = ()) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_set("kind"))
     )
-    schema = StructType(
-        [
-            StructField(key, VariantType() if key in untyped else _common_type(set(found) - {"VOID"}))
-            for key, found in sorted(collect_at_most(kinds, MAX_KEYS, "distinct keys in the records"))
-        ]
-    )
+    fields = [
+        StructField(key, VariantType() if key in untyped else _common_type(set(found) - {"VOID"}))
+        for key, found in sorted(collect_at_most(kinds, MAX_KEYS, "distinct keys in the records"))
+    ]
+    return parse_records(records, StructType(fields))
+
+
+def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Lines that are known to be records as a table of a known schema, in a single pass."""
     if not schema.fields:
-        return records.select()
-    return records.select(F.inline_outer(F.array(F.from_json("line", schema))))
+        return lines.select()
+    return lines.select(F.inline_outer(F.array(F.from_json("line", schema))))
 
 
 def _common_type(kinds: set[str]) -> DataType:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leafcast.functions import sql
-from leafcast.runtime import small_table
+from leafcast.runtime import in_few_files, small_table
 from leafcast.sources import files
 
 DELETED = "_deleted"
@@ -30,6 +30,9 @@ VERSION = "_version"
 # A table with more live folders than this is rewritten as one.
 MAX_LIVE_FOLDERS = 32
 
+# Versions are padded so that their names sort in the order of time.
+_VERSION_DIGITS = 10
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -51,19 +54,18 @@ class StoredTable:
         return bool(self._manifest_files())
 
     def has_load(self, load: str) -> bool:
-        return bool(self._manifest_files(quote(load, safe="")))
+        return bool(self._manifest_files(load))
 
     def manifest(self) -> Manifest:
         published = self._manifest_files()
-        return Manifest(**json.loads(files.read_text(self.spark, published[-1]))) if published else Manifest()
+        return self._load_manifest(published[-1]) if published else Manifest()
 
     def read(self) -> DataFrame:
         return self._read(self.manifest()).drop(VERSION)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load wrote."""
-        published = self._manifest_files(quote(load, safe=""))[0]
-        manifest = Manifest(**json.loads(files.read_text(self.spark, published)))
+        manifest = self._load_manifest(self._manifest_files(load)[0])
         return self._read(manifest, manifest.folders[-1:]).drop(VERSION)
 
     def append(self, rows: DataFrame, load: str) -> None:
@@ -83,12 +85,18 @@ class StoredTable:
     def obsolete_folders(self) -> list[str]:
         """Written folders that the current version does not use. Ask only while no job is writing."""
         live = {folder.partition("/")[0] for folder in self.manifest().folders}
-        written = files.glob(self.spark, files.join(files.escape_glob(self.path), "data", "*"))
-        return [path for path in written if path.rpartition("/")[2] not in live]
+        return [path for path in self._glob("data", "*") if files.name_of(path) not in live]
+
+    def _manifest_files(self, load: str | None = None) -> list[str]:
+        """The manifests of one load or of all loads, oldest first."""
+        pattern = f"{'?' * _VERSION_DIGITS}-{'*' if load is None else quote(load, safe='')}.json"
+        return self._glob("manifests", pattern)
+
+    def _load_manifest(self, path: str) -> Manifest:
+        return Manifest(**json.loads(files.read_text(self.spark, path)))
 
-    def _manifest_files(self, load_pattern: str = "*") -> list[str]:
-        folder = files.join(files.escape_glob(self.path), "manifests")
-        return files.glob(self.spark, files.join(folder, f"{'?' * 10}-{load_pattern}.json"))
+    def _glob(self, *pattern: str) -> list[str]:
+        return files.glob(self.spark, files.join(files.escape_glob(self.path), *pattern))
 
     def _read(self, manifest: Manifest, folders: Sequence[str] | None = None) -> DataFrame:
         if manifest.schema is None:
@@ -103,7 +111,7 @@ class StoredTable:
 
     def _write(self, current: Manifest, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         # The random suffix keeps a retry apart from what a failed attempt left behind.
-        folder = f"{VERSION}={current.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{VERSION}={current.version + 1:0{_VERSION_DIGITS}}-{uuid.uuid4().hex[:8]}"
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.sort_by)
         rows.write.partitionBy(*partition_by).parquet(files.join(self.path, "data", folder))
@@ -113,7 +121,7 @@ class StoredTable:
         self, current: Manifest, load: str, schema: StructType, folders: list[str], notes: dict | None = None
     ) -> None:
         manifest = Manifest(current.version + 1, schema.jsonValue(), folders, notes or current.notes)
-        name = f"{manifest.version:010d}-{quote(load, safe='')}.json"
+        name = f"{manifest.version:0{_VERSION_DIGITS}}-{quote(load, safe='')}.json"
         files.publish_text(self.spark, files.join(self.path, "manifests", name), json.dumps(asdict(manifest)))
 
 
@@ -166,10 +174,8 @@ class DatedTable(StoredTable):
     def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Make ``rows`` the content of these yyyy-MM-dd days, and leave all other days as they are."""
         current = self.manifest()
-        # Rebalancing gathers each partition into few files, but splits those that are very large.
-        written = self._write(current, rows.hint("rebalance", *self.partition_by), self.partition_by)
-        pattern = files.join(files.escape_glob(self.path), "data", written, f"{self.partition_by[0]}=*")
-        added = [files.join(written, path.rpartition("/")[2]) for path in files.glob(self.spark, pattern)]
+        written = self._write(current, in_few_files(rows, self.partition_by), self.partition_by)
+        added = [files.join(written, files.name_of(path)) for path in self._glob("data", written, "*=*")]
         if strays := {_day_of(folder) for folder in added} - set(days):
             raise ValueError(f"rows of {sorted(strays)} are not among the days to replace")
         kept = [folder for folder in current.folders if _day_of(folder) not in days]

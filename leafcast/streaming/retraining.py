@@ -11,7 +11,7 @@ from leafcast.operators.anchors import LABEL
 from leafcast.operators.columns import model_columns, with_label
 from leafcast.operators.training import CLASSIFIER_TREE, TreeSettings, fit_classifier
 from leafcast.operators.vectors import ColumnFeatures
-from leafcast.runtime import checkpoint
+from leafcast.runtime import temporary_table
 from leafcast.sources import catalog, files
 from leafcast.sources.stored import StoredTable
 from leafcast.streaming.job import StreamingJob
@@ -56,11 +56,11 @@ class TreeRetraining(StreamingJob):
         return with_label(rows).select(self._key, LABEL, *features.columns())
 
     def store(self, batch: DataFrame, load: str) -> None:
-        batch = checkpoint(batch)
         features = ColumnFeatures.named([name for name in batch.columns if name not in (self._key, LABEL)])
-        self.scores.append(self._score(batch, features).withColumn("batch", F.lit(load)), load)
-        if not self.sample.has_load(load):
-            self._update_sample(batch, load)
+        with temporary_table(self.spark, batch) as rows:
+            self.scores.append(self._score(rows, features).withColumn("batch", F.lit(load)), load)
+            if not self.sample.has_load(load):
+                self._update_sample(rows, load)
         self.table.append(catalog.trees_table(self.spark, [self._train(features)]), load)
 
     def _score(self, batch: DataFrame, features: ColumnFeatures) -> DataFrame:

@@ -18,7 +18,7 @@ from leafcast.operators.anchors import CHURN_HORIZON, CUSTOMER, DELIVERED_CAMPAI
 from leafcast.operators.columns import with_label
 from leafcast.operators.events import explode_properties, latest_events, matches_any
 from leafcast.operators.spells import merge_spells, spell_pieces
-from leafcast.runtime import checkpoint
+from leafcast.runtime import temporary_table
 from leafcast.sources.stored import DELETED, KeyedTable, StoredTable
 from leafcast.streaming.job import LARGE_STATE, StreamingJob
 
@@ -111,8 +111,8 @@ class Audience(StreamingJob):
 
     def store(self, changed: DataFrame, load: str) -> None:
         # A join may stop reading early, but Spark saves its state only once a batch is read in full.
-        entered = checkpoint(changed.where("first_ts IS NOT NULL"))
-        self.table.upsert(self._candidates.join(entered, list(CUSTOMER)), load)
+        with temporary_table(self.spark, changed.where("first_ts IS NOT NULL")) as entered:
+            self.table.upsert(self._candidates.join(entered, list(CUSTOMER)), load)
 
 
 class ActivitySpells(StreamingJob):
@@ -133,11 +133,10 @@ class ActivitySpells(StreamingJob):
         return events.where(self._activity.matches()).select(*CUSTOMER, "ts")
 
     def store(self, activities: DataFrame, load: str) -> None:
-        pieces = spell_pieces(activities, self._gap)
-        if self.table.exists():
-            pieces = checkpoint(pieces)
-            pieces = self.table.read().join(pieces, list(CUSTOMER), "left_semi").unionByName(pieces)
-        self.table.upsert(merge_spells(pieces, self._gap), load)
+        with temporary_table(self.spark, spell_pieces(activities, self._gap)) as pieces:
+            if self.table.exists():
+                pieces = self.table.read().join(pieces, list(CUSTOMER), "left_semi").unionByName(pieces)
+            self.table.upsert(merge_spells(pieces, self._gap), load)
 
 
 class LeafStats(StreamingJob):

@@ -45,7 +45,7 @@ def odd_warehouse(data_root) -> str:
 @pytest.fixture
 def split_hot_keys(spark):
     """Make small tables take the paths of very large ones: nothing is small, and many keys are hot."""
-    settings = {skew.ROWS_PER_SLICE_SETTING: "12", skew.BROADCAST_SETTING: "0"}
+    settings = {skew.ROWS_PER_SLICE_SETTING: "12", skew.LOOKUP_BYTES_SETTING: "0"}
     with default_settings(spark, settings | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

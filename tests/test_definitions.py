@@ -1,5 +1,5 @@
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
@@ -140,6 +140,15 @@ def test_eligible_target_labels(spark, odd_warehouse, expected_table):
     assert_same_rows(definitions.eligible_target_labels(spark, odd_warehouse), expected)
 
 
+def test_definition_audit(spark, odd_warehouse, stored, expected_table):
+    sizes = Counter((name, label) for name, _, label in {(row[0], row[1], row[3]) for row in expected_table})
+    names = shop.definition_texts(spark, odd_warehouse)
+    assert_same_rows(
+        definitions.definition_audit(spark, odd_warehouse).selectExpr("* EXCEPT (error)", "error IS NULL"),
+        [(name, sizes[name, 1], sizes[name, 0], name in stored[0]) for name in names],
+    )
+
+
 def test_definition_feature_events(spark, odd_warehouse, stored):
     documents, _, events = stored
     expected = [

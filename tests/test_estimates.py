@@ -124,7 +124,8 @@ def test_numeric_bins_of_small_tables(spark, n_rows):
 def test_auc_and_lift(spark, tables):
     logged = metrics.rankable(shop.logged_scores(spark, tables)).toArrow().to_pandas()
     groups = dict(list(logged.groupby(["model_name", "dataset"])))
-    aucs, points = estimates.approx_roc_auc(spark, tables).collect(), estimates.approx_lift_curve(spark, tables).collect()
+    aucs = estimates.approx_roc_auc(spark, tables).collect()
+    points = estimates.approx_lift_curve(spark, tables).collect()
     assert (len(aucs), len(points)) == (len(groups), 20 * len(groups))
     for row in aucs:
         rows = groups[row[:2]]

@@ -69,6 +69,14 @@ def test_churn_records_keep_tenants_apart(run, spark, tmp_path):
     }
 
 
+def test_a_store_without_valid_lines_gives_empty_results(run, spark, tmp_path):
+    write_store_file(tmp_path / "store", "view", "2016-01-01", ["{cut"])
+    options = dict(store=tmp_path / "store", target="payment")
+    sizes = run("conversion-features", tenant=["main", "p1"], types="view", output=tmp_path / "sets", **options)
+    assert sizes == {"view": 0} and feature_jobs.read_conversion_records(spark, str(tmp_path / "sets")).isEmpty()
+    assert run("store-to-tree", output=tmp_path / "trees", **options) == {}
+
+
 def test_ingestion_resumes_and_reloads_single_dates(run, spark, tmp_path):
     store, table = tmp_path / "store", EventTable(spark, tmp_path / "table")
     days = ["2016-01-01", "2016-01-02", "2016-01-03"]
@@ -109,7 +117,7 @@ def test_each_tenant_gets_a_tree_over_its_own_event_types(run, spark, tmp_path):
 
 def test_a_tree_trained_on_records_can_annotate_a_table(run, spark, tmp_path):
     targets = [0, None, "3", -1, 2, 1.5]
-    records = [{"target": targets[i % 6], "x.y": i % 6, "X.y": 1, "n_purchase": i % 6 > 3, "z": "1"} for i in range(120)]
+    records = [{"target": t, "x.y": i, "X.y": 1, "n_purchase": i // 4, "z": "1"} for i, t in enumerate(targets)] * 20
     write_lines(tmp_path / "records" / "0.json", [*map(json.dumps, records), "{cut"])
     report = run("train", records=tmp_path / "records", output=tmp_path / "tree")
     assert report == [{"segment": "x.y>3.5", "size": 40, "rate": 1}, {"segment": "x.y<=3.5", "size": 80, "rate": 0}]

@@ -21,7 +21,8 @@ def count(node: str, plan: str) -> int:
 
 
 @pytest.mark.parametrize(
-    "report", [events.match_events, bins.apply_numeric_bins, scoring.assign_leaves, definitions.definition_feature_events]
+    "report",
+    [events.match_events, bins.apply_numeric_bins, scoring.assign_leaves, definitions.definition_feature_events],
 )
 def test_row_by_row_work_has_no_shuffle_and_no_python(plan_of, report):
     assert not re.search("Exchange|Join|Python", plan_of(report))
@@ -34,7 +35,8 @@ def test_filters_reach_the_scan(plan_of):
 
 def test_conversion_features_read_three_columns_and_only_the_chosen_types(plan_of, either_path):
     plan = plan_of(features.conversion_features)
-    assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<customer_id:bigint,event_type:string,ts:timestamp_ntz>"}
+    scanned = set(re.findall("ReadSchema: (.*)", plan))
+    assert scanned == {"struct<customer_id:bigint,event_type:string,ts:timestamp_ntz>"}
     assert "In(event_type, [checkout,page_view,search,session_start])" in plan
 
 

@@ -14,7 +14,7 @@ N_ROWS = 48_000
 def large(spark):
     settings = {
         skew.ROWS_PER_SLICE_SETTING: "500",
-        skew.BROADCAST_SETTING: "1000",
+        skew.LOOKUP_BYTES_SETTING: "2000",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
     }
@@ -56,11 +56,18 @@ def test_joins_that_would_show_the_repeated_lookup_rows_are_refused(rows):
         skew.balanced_join(rows, rows, ["key"], "full")
 
 
-def test_broadcasting_goes_by_measured_bytes(spark, large):
-    assert skew.can_broadcast(spark.range(10).selectExpr("id", "'short' AS text"))
-    assert not skew.can_broadcast(spark.range(1).selectExpr("repeat('x', 2000) AS text"))
-    assert not skew.can_broadcast(spark.range(100))
-    assert not skew.can_broadcast(spark.range(1).selectExpr("array(id) AS unmeasured"))
+@pytest.mark.parametrize(
+    "n_keys, payload, strategy",
+    [
+        (10, "'short'", "BroadcastHashJoin"),
+        (1, "repeat('x', 3000)", "ShuffledHashJoin"),
+        (1000, "id", "SortMergeJoin"),
+        (1, "array(id)", "SortMergeJoin"),
+    ],
+)
+def test_the_join_strategy_goes_by_measured_bytes(spark, rows, capsys, n_keys, payload, strategy):
+    skew.balanced_join(rows, spark.range(n_keys).selectExpr("id AS key", f"{payload} AS payload"), ["key"]).explain()
+    assert strategy in capsys.readouterr().out
 
 
 def test_chunks_are_small_and_follow_the_order(rows):

@@ -19,7 +19,10 @@ from tests.comparing import assert_same_rows
 GOOD = raw_line("a", "payment", 1000.5, amount=9.5)
 
 OUTCOMES = {
-    "valid": [GOOD, f" \t{GOOD} ", GOOD.replace('"type"', '"\\u0074ype"'), raw_line("0", "", 0), raw_line(-7, "x", 1e30)],
+    "valid": [
+        *[GOOD, f" \t{GOOD} ", GOOD.replace('"type"', '"\\u0074ype"')],
+        *[raw_line("0", "", 0), raw_line(-7, "x", 1e30)],
+    ],
     "malformed": [
         *["", "null", "7", f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'"), GOOD.replace("9.5", "NaN")],
         *[GOOD + tail for tail in (GOOD, f",{GOOD}", "]", ",1]", " x")],
