@@ -49,8 +49,8 @@ class Chunking:
         Do not filter on the new column right away. Spark would push the filter down and unfold the
         binary search, which takes one projection per bit, into an exponentially large expression.
         """
-        placed = rows.selectExpr("*", f"{self.group_hash} AS _group", f"{self.position} AS _position")
-        chunked = placed.join(F.broadcast(self.borders), "_group", "left").withColumn(CHUNK, F.lit(0))
+        placed = rows.selectExpr("*", f"{self.group_hash} AS _key", f"{self.position} AS _position")
+        chunked = placed.join(F.broadcast(self.borders), "_key", "left").withColumn(CHUNK, F.lit(0))
         for bit in reversed(range(self.max_borders.bit_length())):
             step = 1 << bit
             passed = f"get(_borders, {CHUNK} + {step - 1}) <= _position"
@@ -63,23 +63,25 @@ def plan_chunks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
 
     Borders are rows picked at random, so chunks have about the same size however the values crowd.
     """
-    hot = skew.hot_keys(rows, group)
+    if skew.fits_one_task(rows):
+        return None
+    position = f"struct({', '.join(map(sql.identifier, order))})"
+    sample = checkpoint(skew.sample_keys(rows, group, f"{position} AS _position").hint("rebalance"))
+    hot = skew.hot_keys(sample)
     if not hot:
         return None
-    n_hot_rows, group_hash = sum(hot.values()), skew.key_hash(group)
-    n_chunks = min(MAX_CHUNKS, _CHUNKS_PER_SLICE * n_hot_rows // skew.rows_per_slice(rows.sparkSession))
+    n_slices = sum(hot.values())
+    n_chunks = min(MAX_CHUNKS, int(_CHUNKS_PER_SLICE * n_slices))
     max_borders = 2 * n_chunks
-    position = f"struct({', '.join(map(sql.identifier, order))})"
     # The checkpoint pins the borders, so every reader and every retried task sees the same ones.
     borders = checkpoint(
-        rows.where(sql.is_in(group_hash, hot))
-        .sample(min(1.0, n_chunks / n_hot_rows), seed=1)
-        .selectExpr(f"{group_hash} AS _group", f"{position} AS _border")
+        sample.where(sql.is_in("_key", hot))
+        .sample(min(1.0, n_chunks / n_slices / skew.sampled_per_slice(rows.sparkSession)), seed=1)
         .limit(max_borders)
-        .groupBy("_group")
-        .agg(F.expr("sort_array(collect_set(_border)) AS _borders"), F.count("*").alias("_sampled"))
+        .groupBy("_key")
+        .agg(F.expr("sort_array(collect_set(_position)) AS _borders"), F.count("*").alias("_sampled"))
     )
-    return Chunking(group_hash, hot, position, borders, max_borders)
+    return Chunking(skew.key_hash(group), hot, position, borders, max_borders)
 
 
 def running_totals(

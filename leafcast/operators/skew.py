@@ -40,6 +40,10 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
+def sampled_per_slice(spark: SparkSession) -> int:
+    return min(_SAMPLED_ROWS_PER_SLICE, rows_per_slice(spark))
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is so low that looking for skew would cost more than skew."""
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -50,21 +54,17 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(sql.identifier, keys))})"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Estimated row counts, by ``key_hash``, of the keys that hold more than one slice."""
-    if fits_one_task(rows):
-        return {}
-    slice_rows = rows_per_slice(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
-    largest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(F.expr(key_hash(keys)))
-        .count()
-        .where(F.col("count") > slice_rows * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return {key: math.ceil(sampled / fraction) for key, sampled in largest.collect()}
+def sample_keys(rows: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
+    """A thin sample of the rows as ``_key``, the hash of their keys, and any extra SQL expressions."""
+    fraction = sampled_per_slice(rows.sparkSession) / rows_per_slice(rows.sparkSession)
+    return rows.sample(fraction, seed=0).selectExpr(f"{key_hash(keys)} AS _key", *extra)
+
+
+def hot_keys(sample: DataFrame) -> dict[int, float]:
+    """The keys of a sample that fill more than one slice, with the number of slices that they fill."""
+    per_slice = sampled_per_slice(sample.sparkSession)
+    sizes = sample.groupBy("_key").agg((F.count("*") / per_slice).alias("slices"))
+    return dict(sizes.where("slices > 1").orderBy(F.desc("slices")).limit(MAX_HOT_KEYS).collect())
 
 
 def measured_bytes(table: DataFrame) -> float:
@@ -101,7 +101,7 @@ def balanced_join(
     if size < limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    if hot := hot_keys(rows, keys):
+    if hot := hot_keys(sample_keys(rows, keys)):
         slices = _slice_count(spark, keys, hot)
         rows = rows.withColumn("_slice", F.pmod(F.spark_partition_id(), slices))
         lookup = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
@@ -116,13 +116,12 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _slice_count(spark: SparkSession, keys: Sequence[str], hot: dict[int, int]) -> Column:
+def _slice_count(spark: SparkSession, keys: Sequence[str], hot: dict[int, float]) -> Column:
     """Slices per key. Counts are powers of two, so a few set lookups serve any number of keys."""
     most = _SLICES_PER_PARTITION * _shuffle_partitions(spark)
-    slice_rows = rows_per_slice(spark)
     tiers = defaultdict(list)
-    for key, n_rows in hot.items():
-        tiers[min(most, 2 ** math.ceil(math.log2(n_rows / slice_rows)))].append(key)
+    for key, filled in hot.items():
+        tiers[min(most, 2 ** math.ceil(math.log2(filled)))].append(key)
     cases = " ".join(
         f"WHEN {sql.is_in(key_hash(keys), members)} THEN {count}" for count, members in tiers.items()
     )

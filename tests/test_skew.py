@@ -35,8 +35,8 @@ def largest_task(table) -> int:
 
 
 def test_only_the_hot_key_is_found(rows):
-    (estimate,) = skew.hot_keys(rows, ["key"]).values()
-    assert estimate == pytest.approx(N_ROWS / 2, rel=0.1)
+    (slices,) = skew.hot_keys(skew.sample_keys(rows, ["key"])).values()
+    assert slices * skew.rows_per_slice(rows.sparkSession) == pytest.approx(N_ROWS / 2, rel=0.1)
 
 
 def test_a_join_spreads_even_identical_rows_of_a_hot_key(spark, rows):
