@@ -46,3 +46,8 @@ def json_number(variant: str, path: str = "$") -> str:
     """SQL for the value at a path as a double if it is a JSON number, else null."""
     is_number = f"{json_kind(json_field(variant, path))} IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
     return f"CASE WHEN {is_number} THEN {json_field(variant, path, 'double')} END"
+
+
+def json_key_count(variant: str, path: str = "$") -> str:
+    """SQL for the number of keys of the object at a path; 0 for any other value."""
+    return f"greatest(size({json_field(variant, path, 'map<string, variant>')}), 0)"

@@ -6,7 +6,7 @@ such text in one call, whereas the Column API makes several calls to the JVM for
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 
 # A dollar sign is escaped so that Spark's variable substitution leaves it alone.
@@ -53,3 +53,9 @@ def any_of(conditions: Iterable[str]) -> str:
 def is_in(expression: str, values: Iterable) -> str:
     listed = ", ".join(map(literal, values))
     return f"{expression} IN ({listed})" if listed else "FALSE"
+
+
+def sum_of(terms: Sequence[str]) -> str:
+    """A sum in balanced brackets. A flat chain of a thousand terms is too deep for Spark's parser."""
+    middle = len(terms) // 2
+    return f"({sum_of(terms[:middle])} + {sum_of(terms[middle:])})" if middle else terms[0]

@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafcast.functions import sql
 from leafcast.models.definition import Definition
 from leafcast.models.schemes import conversion_scheme
 from leafcast.operators.anchors import CUSTOMER, LABEL
@@ -21,36 +20,29 @@ SCHEME = conversion_scheme()
 NUMBER = "definition_number"
 
 
-def definition_anchors(
-    profiles: DataFrame, events: DataFrame, definitions: Sequence[Definition]
-) -> DataFrame:
-    """One anchor per definition and eligible profile, labelled by the target cohort.
+def definition_labels(profiles: DataFrame, events: DataFrame, definitions: Sequence[Definition]) -> DataFrame:
+    """One row per definition and eligible profile, labelled by the target cohort."""
+    facts = _facts(profiles, events, definitions)
+    labelled = _eligible(facts.rows, facts, definitions, anchor_of=lambda definition: "NULL")
+    return _named(labelled, definitions).drop(NUMBER, "anchor_ts")
+
+
+def definition_anchors(profiles: DataFrame, events: DataFrame, definitions: Sequence[Definition]) -> DataFrame:
+    """The labels by ``NUMBER``, with their anchors.
 
     Positives are anchored where they first completed one of the definition's goals. Everyone else
     is anchored at their last event in its date range, or at null without one.
     """
-    if not definitions:
-        nothing = ["string(NULL) AS definition_name", "customer_id", f"0 AS {LABEL}", "ts AS anchor_ts"]
-        return events.selectExpr(*nothing).limit(0)
-    facts = CustomerFacts(profiles, events, [c for d in definitions for c in (d.eligible, d.target)])
+    facts = _facts(profiles, events, definitions)
     ranges = list(dict.fromkeys(definition.dates for definition in definitions))
     last_times = ", ".join(f"max(CASE WHEN {dates.sql()} THEN ts END)" for dates in ranges)
-    last_seen = events.groupBy("customer_id").agg(F.expr(f"array({last_times}) AS last_ts"))
-
-    outcomes = []
-    for definition in definitions:
-        positive = facts.is_member(definition.target)
-        reached_goal = f"CASE WHEN {positive} THEN {facts.first_completion(definition.goals)} END"
-        anchor = f"coalesce({reached_goal}, last_ts[{ranges.index(definition.dates)}])"
-        eligible = facts.is_member(definition.eligible)
-        outcomes.append(f"{sql.literal(definition.name)}, {eligible}, int({positive}), {anchor}")
-    per_definition = f"stack({len(outcomes)}, {', '.join(outcomes)})"
-    return (
-        facts.rows.join(last_seen, "customer_id", "left")
-        .selectExpr("customer_id", f"{per_definition} AS (definition_name, eligible, {LABEL}, anchor_ts)")
-        .where("eligible")
-        .select("definition_name", *CUSTOMER, LABEL, "anchor_ts")
-    )
+    last_seen = events.groupBy(*CUSTOMER).agg(F.expr(f"array({last_times}) AS last_ts"))
+
+    def anchor_of(definition: Definition) -> str:
+        positive, completed = facts.is_member(definition.target), facts.first_completion(definition.goals)
+        return f"coalesce(CASE WHEN {positive} THEN {completed} END, last_ts[{ranges.index(definition.dates)}])"
+
+    return _eligible(facts.rows.join(last_seen, list(CUSTOMER), "left"), facts, definitions, anchor_of)
 
 
 def filtered_events(events: DataFrame, definitions: Sequence[Definition]) -> DataFrame:
@@ -70,15 +62,32 @@ def definition_features(
 
     An event is shuffled once, with a flag for each definition, and not once for each that it feeds.
     """
-    names = F.lit([definition.name for definition in definitions]).cast("array<string>")
-    anchors = definition_anchors(profiles, events, definitions).select(
-        F.array_position(names, F.col("definition_name")).cast("int").alias(NUMBER), *CUSTOMER, LABEL, "anchor_ts"
-    )
+    anchors = checkpoint(definition_anchors(profiles, events, definitions))
     feeds = F.concat(*[F.when(matches_any(d.feature_filters, d.dates), "y").otherwise("n") for d in definitions])
     flagged = _relevant(events, definitions).select(*CUSTOMER, "event_type", "ts", feeds.alias("feeds"))
     is_fed = F.expr(f"substring(feeds, {NUMBER}, 1) = 'y'")
-    features = layout(flagged, checkpoint(anchors), SCHEME, where=is_fed)
-    return features.select(F.element_at(names, F.col(NUMBER)).alias("definition_name"), "*")
+    return _named(layout(flagged, anchors, SCHEME, where=is_fed), definitions)
+
+
+def _facts(profiles: DataFrame, events: DataFrame, definitions: Sequence[Definition]) -> CustomerFacts:
+    return CustomerFacts(profiles, events, [cohort for d in definitions for cohort in (d.eligible, d.target)])
+
+
+def _eligible(
+    rows: DataFrame, facts: CustomerFacts, definitions: Sequence[Definition], anchor_of: Callable[[Definition], str]
+) -> DataFrame:
+    """Each customer's facts once for every definition that they are eligible for."""
+    outcomes = [
+        f"{number}, {facts.is_member(d.eligible)}, int({facts.is_member(d.target)}), {anchor_of(d)}"
+        for number, d in enumerate(definitions, start=1)
+    ] or ["0, FALSE, 0, CAST(NULL AS timestamp_ntz)"]
+    per_definition = f"stack({len(outcomes)}, {', '.join(outcomes)}) AS ({NUMBER}, eligible, {LABEL}, anchor_ts)"
+    return rows.selectExpr(*CUSTOMER, per_definition).where("eligible").drop("eligible")
+
+
+def _named(rows: DataFrame, definitions: Sequence[Definition]) -> DataFrame:
+    names = F.lit([definition.name for definition in definitions]).cast("array<string>")
+    return rows.select(F.element_at(names, F.col(NUMBER)).alias("definition_name"), "*")
 
 
 def _relevant(events: DataFrame, definitions: Sequence[Definition]) -> DataFrame:

@@ -91,7 +91,7 @@ class LogisticModel:
 
     def probability(self, features: Features) -> Column:
         terms = [f"{sql.literal(c)} * {features.value(name)}" for name, c in self.coefficients.items() if c]
-        return F.expr(f"1 / (1 + exp(-({' + '.join([sql.literal(self.intercept), *terms])})))")
+        return F.expr(f"1 / (1 + exp(-{sql.sum_of([sql.literal(self.intercept), *terms])}))")
 
 
 def fit_logistic(

@@ -15,7 +15,7 @@ from leafcast.operators.definitions import NUMBER, SCHEME, definition_features
 from leafcast.operators.features import feature_maps
 from leafcast.operators.sampling import EVALUATION, TRAINING
 from leafcast.operators.vectors import MapFeatures
-from leafcast.plans.segmentation import SEGMENT_SCHEMA, Segmentation, segment
+from leafcast.plans.segmentation import Segmentation, segment, segmentation_table
 from leafcast.runtime import run_concurrently, scratch_table, small_table
 from leafcast.sources import catalog
 
@@ -58,13 +58,11 @@ def run_definitions(
 
 def prediction_table(spark: SparkSession, predictions: Mapping[str, Prediction]) -> DataFrame:
     """One row per definition and node, with its class counts and the definition's AUC on both halves."""
-    rows = [
-        (name, *node, found.statistics["training_auc"], found.statistics["evaluation_auc"])
-        for name, found in predictions.items()
-        for node in found.segmentation.rows()
-    ]
-    schema = f"definition_name string, {SEGMENT_SCHEMA}, training_auc double, evaluation_auc double"
-    return small_table(spark, rows, schema).drop("prediction")
+    aucs = ("training_auc", "evaluation_auc")
+    results = {(name, *map(found.statistics.get, aucs)): found.segmentation for name, found in predictions.items()}
+    nodes = segmentation_table(spark, results, "definition_name string", *[f"{auc} double" for auc in aucs])
+    counts = [f"{part}_{side}" for part in ("n", "train", "eval") for side in ("pos", "neg")]
+    return nodes.select("definition_name", "node_id", "split_feature", "threshold", *counts, *aucs)
 
 
 def _segment_all(

@@ -18,13 +18,19 @@ from leafcast.operators.features import feature_maps
 from leafcast.runtime import in_few_files, scratch_table
 from leafcast.sources import records
 from leafcast.sources.event_lines import events_of
-from leafcast.sources.event_store import TENANT, EventStore, Tenant, type_folder
+from leafcast.sources.event_store import TENANT, EventStore, Tenant, small_file_settings, type_folder
 
 logger = logging.getLogger(__name__)
 
 TENANT_CUSTOMER = (*TENANT, "customer_id")
 
 
+def parse_once(events: DataFrame) -> DataFrame:
+    """Store events from raw lines without their properties, as anchors and features both read them."""
+    with small_file_settings(events.sparkSession):
+        return scratch_table(events.drop("properties"))
+
+
 def run_conversion_job(
     spark: SparkSession,
     data_dir: str,
@@ -42,7 +48,7 @@ def run_conversion_job(
     """
     set_of = {type_folder(name): name for name in allowed_types if name != target_type}
     lines = EventStore(spark, data_dir).read(tenant, [*set_of.values(), target_type], dates)
-    parsed = scratch_table(events_of(lines, keep=["type_dir"]).drop("properties"))
+    parsed = parse_once(events_of(lines, keep=["type_dir"]))
 
     all_sets = f"array({', '.join(map(sql.literal, set_of))})"
     own_sets = f"IF(type_dir = {sql.literal(type_folder(target_type))}, {all_sets}, array(type_dir))"
@@ -77,7 +83,7 @@ def run_churn_job(
     ``now`` is in epoch seconds. The wall clock is never read, so a run can be repeated.
     """
     parsed = events_of(EventStore(spark, data_dir).read(), keep=TENANT)
-    events = scratch_table(parsed.withColumn("is_activity", activity.matches()).drop("properties"))
+    events = parse_once(parsed.withColumn("is_activity", activity.matches()))
     anchors = churn_anchors(events, F.col("is_activity"), now - horizon.total_seconds(), TENANT_CUSTOMER)
     features = feature_maps(events, anchors, churn_scheme(), TENANT_CUSTOMER)
     records.write_feature_maps(in_few_files(features, TENANT), output, partition_by=TENANT)

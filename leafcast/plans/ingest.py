@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafcast.functions.json_values import json_key_count
 from leafcast.functions.times import timestamp_from_epoch
 from leafcast.sources.event_lines import VALID, classify_lines
-from leafcast.sources.event_store import TENANT, EventStore, any_folder, batched_listing
+from leafcast.sources.event_store import TENANT, EventStore, any_folder, small_file_settings
 from leafcast.sources.stored import DatedTable
 
-_EVENT_FIELDS = ("customer_id", "event_type", "ts", "epoch_secs", "properties")
+_EVENT_FIELDS = ("customer_id", "event_type", "ts", "epoch_secs", "properties", "n_properties")
 
 
 class EventTable:
@@ -29,7 +30,8 @@ class EventTable:
         """Load some dates of all tenants, replacing what the table held for those dates."""
         lines = classify_lines(store.read(dates=any_folder(dates)))
         is_valid = F.col("outcome") == VALID
-        rows = lines.withColumn("ts", timestamp_from_epoch("epoch_secs")).select(
+        derived = {"ts": timestamp_from_epoch("epoch_secs"), "n_properties": F.expr(json_key_count("properties"))}
+        rows = lines.withColumns(derived).select(
             *TENANT,
             "type_dir",
             "date_dir",
@@ -38,7 +40,8 @@ class EventTable:
             F.when(~is_valid, F.col("line")).alias("line"),
             F.when(~is_valid, F.col("outcome")).alias("reason"),
         )
-        self._table.replace_days(rows, dates)
+        with small_file_settings(store.spark):
+            self._table.replace_days(rows, dates)
 
     def load_new(self, store: EventStore, dates_per_commit: int = 50) -> list[str]:
         """Load the dates that the table lacks, and return them. After a stop, this does the rest."""
@@ -55,6 +58,9 @@ class EventTable:
     def rejects(self) -> DataFrame:
         return self._part("rejects").select(*TENANT, "type_dir", "date_dir", "line", "reason")
 
+    def obsolete_folders(self) -> list[str]:
+        return self._table.obsolete_folders()
+
     def _part(self, name: str) -> DataFrame:
-        with batched_listing(self._table.spark):
+        with small_file_settings(self._table.spark):
             return self._table.read().where(F.col("part") == name)

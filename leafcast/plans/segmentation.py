@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -22,16 +22,17 @@ from leafcast.operators.features import feature_maps
 from leafcast.operators.sampling import CLASS_CAP, EVALUATION, TRAINING
 from leafcast.operators.training import CLASSIFIER_TREE, TreeSettings, fit_tree
 from leafcast.operators.vectors import ColumnFeatures, Features, MapFeatures
-from leafcast.plans.feature_jobs import TENANT_CUSTOMER
-from leafcast.runtime import checkpoint, collect_at_most, in_few_files, run_concurrently, scratch_table, write_and_read
+from leafcast.plans.feature_jobs import TENANT_CUSTOMER, parse_once
+from leafcast.runtime import checkpoint, collect_at_most, in_few_files, run_concurrently, small_table, write_and_read
 from leafcast.sources import catalog, files, records
 from leafcast.sources.event_lines import events_of
 from leafcast.sources.event_store import TENANT, EventStore, Tenant
 
 MAX_TENANTS = 10_000
 
-SEGMENT_SCHEMA = """node_id bigint, split_feature string, threshold double, prediction double,
-    n_pos bigint, n_neg bigint, train_pos bigint, train_neg bigint, eval_pos bigint, eval_neg bigint"""
+_NODE_FIELDS = """node_id bigint, split_feature string, threshold double, prediction double,
+    sample_pos bigint, sample_neg bigint, n_pos bigint, n_neg bigint,
+    train_pos bigint, train_neg bigint, eval_pos bigint, eval_neg bigint"""
 
 NodeCounts = dict[int, ClassCounts]
 
@@ -55,12 +56,16 @@ class Segmentation:
         ranked = sorted(counts.items(), key=lambda item: -item[1].rate)
         return [{"segment": path, "size": n.total, "rate": n.rate} for path, n in ranked]
 
-    def rows(self) -> list[tuple]:
-        """One row of ``SEGMENT_SCHEMA`` per node."""
-        return [
-            (i, n.feature, n.threshold, n.prediction, *self.population[i], *self.training[i], *self.evaluation[i])
-            for i, n in self.tree.nodes.items()
-        ]
+
+def segmentation_table(spark: SparkSession, results: Mapping[tuple, Segmentation], *key_fields: str) -> DataFrame:
+    """One row per result and node, with all its counts. ``key_fields`` name and type the parts of the keys."""
+    rows = []
+    for key, result in results.items():
+        all_counts = (result.sample, result.population, result.training, result.evaluation)
+        for node_id, node in result.tree.nodes.items():
+            sizes = [size for counts in all_counts for size in counts[node_id]]
+            rows.append((*key, node_id, node.feature, node.threshold, node.prediction, *sizes))
+    return small_table(spark, rows, ", ".join([*key_fields, _NODE_FIELDS]))
 
 
 def segment(
@@ -124,8 +129,7 @@ def run_store_to_tree_job(
     Writes ``features``, partitioned by tenant, and ``trees`` under ``output``. The features of all
     tenants are built together; each tree then reads only its own partition.
     """
-    lines = EventStore(spark, data_dir).read()
-    events = scratch_table(events_of(lines, keep=TENANT).drop("properties"))
+    events = parse_once(events_of(EventStore(spark, data_dir).read(), keep=TENANT))
     anchors = conversion_anchors(events, event(target_type).matches(), TENANT_CUSTOMER)
     features = feature_maps(events, anchors, conversion_scheme([target_type]), TENANT_CUSTOMER)
     table = write_and_read(in_few_files(features, TENANT), files.join(output, "features"), partition_by=TENANT)

@@ -18,14 +18,14 @@ from leafcast.runtime import small_table
 def eligible_target_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each definition's eligible customers, labelled by whether they are in its target cohort."""
     events, definitions = shop.events(spark, data_dir), shop.supported_definitions(spark, data_dir)
-    return ops.definition_anchors(shop.profiles(spark, data_dir), events, definitions).drop("anchor_ts")
+    return ops.definition_labels(shop.profiles(spark, data_dir), events, definitions)
 
 
 def definition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored definitions can be learned from: each one's ``error``, or else its class sizes."""
     definitions, errors = parse_definitions(shop.definition_texts(spark, data_dir))
     statuses = [(definition.name, None) for definition in definitions] + list(errors.items())
-    labels = ops.definition_anchors(shop.profiles(spark, data_dir), shop.events(spark, data_dir), definitions)
+    labels = ops.definition_labels(shop.profiles(spark, data_dir), shop.events(spark, data_dir), definitions)
     return (
         small_table(spark, statuses, "definition_name string, error string")
         .join(count_classes(labels, ["definition_name"]), "definition_name", "left")

@@ -35,10 +35,19 @@ def any_folder(names: Collection[str]) -> str:
     return "{" + ",".join(map(files.escape_glob, sorted(set(names)))) + "}"
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager:
-    """List files with one task per core. Spark would otherwise start one task per file."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+def small_file_settings(spark: SparkSession) -> AbstractContextManager:
+    """Settings for very many small files.
+
+    Spark would start one listing task per file. It would also weigh each file as 4 MB at least, far
+    above what opening one costs next to parsing JSON, and so pack the largest files into one task.
+    """
+    return default_settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "64k",
+        },
+    )
 
 
 @dataclass(frozen=True)
@@ -57,7 +66,7 @@ class EventStore:
         without a folder adds nothing.
         """
         try:
-            with batched_listing(self.spark):
+            with small_file_settings(self.spark):
                 pattern = files.join(self._folders(tenant, event_types, dates), "*.json")
                 return _with_folders(self.spark.read.text(pattern))
         except AnalysisException as error:
@@ -71,7 +80,7 @@ class EventStore:
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        with batched_listing(self.spark):
+        with small_file_settings(self.spark):
             return _with_folders(reader.text(files.join(self._folders(), "*.json")))
 
     def dates(self) -> list[str]:

@@ -27,7 +27,7 @@ from leafcast.sources import files
 DELETED = "_deleted"
 VERSION = "_version"
 
-# A table with more live folders than this is rewritten as one.
+# Beyond this many live folders, the newest ones are merged.
 MAX_LIVE_FOLDERS = 32
 
 # Versions are padded so that their names sort in the order of time.
@@ -61,12 +61,13 @@ class StoredTable:
         return self._load_manifest(published[-1]) if published else Manifest()
 
     def read(self) -> DataFrame:
-        return self._read(self.manifest()).drop(VERSION)
+        manifest = self.manifest()
+        return self._merged(manifest, manifest.folders)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load wrote."""
         manifest = self._load_manifest(self._manifest_files(load)[0])
-        return self._read(manifest, manifest.folders[-1:]).drop(VERSION)
+        return self._merged(manifest, manifest.folders[-1:])
 
     def append(self, rows: DataFrame, load: str) -> None:
         if self.has_load(load):
@@ -74,7 +75,7 @@ class StoredTable:
         current = self.manifest()
         self._publish(current, load, rows.schema, [*current.folders, self._write(current, rows)])
         if len(current.folders) >= MAX_LIVE_FOLDERS:
-            self.replace(self.read(), f"compaction after {load}")
+            self._compact(f"compaction after {load}")
 
     def replace(self, rows: DataFrame, load: str, notes: dict | None = None) -> None:
         """Make ``rows`` the whole table. ``notes`` are published with them, in the manifest."""
@@ -98,12 +99,26 @@ class StoredTable:
     def _glob(self, *pattern: str) -> list[str]:
         return files.glob(self.spark, files.join(files.escape_glob(self.path), *pattern))
 
-    def _read(self, manifest: Manifest, folders: Sequence[str] | None = None) -> DataFrame:
+    def _compact(self, load: str) -> None:
+        """Merge the newest folders into one. A folder that outweighs all newer ones is not rewritten."""
+        current = self.manifest()
+        sizes = [files.size(self.spark, files.join(self.path, "data", folder)) for folder in current.folders]
+        n_kept = 0
+        while n_kept < len(sizes) // 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
+            n_kept += 1
+        merged = self._merged(current, current.folders[n_kept:])
+        self._publish(current, load, merged.schema, [*current.folders[:n_kept], self._write(current, merged)])
+
+    def _merged(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
+        """Consecutive folders as if a single load had written them."""
+        return self._scan(manifest, folders).drop(VERSION)
+
+    def _scan(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
         if manifest.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(manifest.schema).add(VERSION, "string")
         data = files.join(self.path, "data")
-        paths = [files.escape_glob(files.join(data, folder)) for folder in folders or manifest.folders]
+        paths = [files.escape_glob(files.join(data, folder)) for folder in folders]
         if not paths:
             return small_table(self.spark, [], schema.toDDL())
         rows = self.spark.read.schema(schema).option("basePath", data).parquet(*paths)
@@ -150,14 +165,14 @@ class KeyedTable(StoredTable):
         self.append(rows, load)
 
     def read(self) -> DataFrame:
-        manifest = self.manifest()
-        rows = self._read(manifest)
-        if len(manifest.folders) > 1:
+        return super().read().where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+
+    def _merged(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
+        rows = self._scan(manifest, folders)
+        if len(folders) > 1:
             newest = F.max(VERSION).over(Window.partitionBy(*self.keys))
             rows = rows.withColumn("_newest", newest).where(f"{VERSION} = _newest")
-        if DELETED in rows.columns:
-            rows = rows.where(f"{DELETED} IS NOT TRUE")
-        return rows.drop(VERSION, DELETED, "_newest")
+        return rows.drop(VERSION, "_newest")
 
 
 class DatedTable(StoredTable):

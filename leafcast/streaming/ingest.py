@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leafcast.functions.times import timestamp_from_epoch
 from leafcast.sources import files
 from leafcast.sources.event_lines import valid_lines
-from leafcast.sources.event_store import TENANT, batched_listing
+from leafcast.sources.event_store import TENANT, small_file_settings
 from leafcast.streaming.job import with_trigger
 
 TYPED_EVENT_SCHEMA = """instance string, company string, type_dir string, date_dir string,
@@ -31,7 +31,7 @@ class ValidEvents:
         """Start or resume on the lines of ``EventStore.stream``."""
         events = valid_lines(lines).withColumn("ts", timestamp_from_epoch("epoch_secs"))
         writer = events.writeStream.format("parquet").partitionBy(*TENANT)
-        with batched_listing(self.spark):
+        with small_file_settings(self.spark):
             return with_trigger(writer, self.folder, every).start(self.table_path)
 
     def read(self) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from leafcast.operators.events import usable_events
 from leafcast.runtime import default_settings
 from leafcast.sources import files
-from leafcast.sources.event_store import batched_listing
+from leafcast.sources.event_store import small_file_settings
 from leafcast.sources.stored import StoredTable
 from leafcast.sources.warehouse import EVENT_SCHEMA
 
@@ -81,7 +81,7 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job; ``every`` is an interval such as ``"5 minutes"``."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-        with default_settings(self.spark, self.settings), batched_listing(self.spark):
+        with default_settings(self.spark, self.settings), small_file_settings(self.spark):
             return with_trigger(writer, self.folder, every).start()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -161,6 +161,12 @@ def test_constant_features_get_no_weight(planted):
     assert training.fit_logistic(*planted).coefficients["constant"] == 0
 
 
+def test_a_model_of_very_many_features_can_be_applied(spark):
+    features = ColumnFeatures({f"f{i}": "id" for i in range(1500)})
+    model = training.LogisticModel(dict.fromkeys(features.names, 0.5), intercept=-750.0)
+    assert spark.range(1, 2).select(model.probability(features)).first()[0] == 0.5
+
+
 def test_propensities_are_those_of_the_optimum(spark, warehouse, table):
     found = modelling.logistic_propensity(spark, warehouse).toPandas().set_index("customer_id")
     expected = brute_force.LogisticProblem(*table).probabilities(table[0])

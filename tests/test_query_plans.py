@@ -30,7 +30,8 @@ def test_row_by_row_work_has_no_shuffle_and_no_python(plan_of, report):
 
 def test_filters_reach_the_scan(plan_of):
     pushed = re.search("PushedFilters: (.*)", plan_of(events.match_events))[1]
-    assert "GreaterThanOrEqual(ts" in pushed and "EqualTo(event_type,payment)" in pushed
+    assert "GreaterThanOrEqual(ts" in pushed
+    assert "In(event_type, [add to cart,campaign,payment,session_start])" in pushed
 
 
 def test_conversion_features_read_three_columns_and_only_the_chosen_types(plan_of, either_path):

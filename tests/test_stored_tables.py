@@ -42,6 +42,17 @@ def test_upserts_insert_update_and_delete_across_a_compaction(spark, tmp_path, r
     assert_same_rows(table.read(), [("a", 5), ("b", 7), ("d", 6)])
 
 
+def test_compaction_spares_a_large_folder_but_keeps_deletions_from_it(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LIVE_FOLDERS", 2)
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"), "backfill")
+    (backfill,) = table.manifest().folders
+    table.upsert(rows(("1", 1)), "1", touched=rows(("2", 0)))
+    table.upsert(rows(("1", 2)), "2")
+    assert table.manifest().folders[:-1] == [backfill]
+    assert_same_rows(table.read().where("key IN ('1', '2', '3')"), [("1", 2), ("3", 0)])
+
+
 def test_replacing_days_leaves_other_days_and_all_files_alone(spark, tmp_path, rows):
     table = DatedTable(spark, tmp_path, ["key"])
     days = ["2016-01-01", "2016-01-02", "2016-01-03"]
