@@ -95,20 +95,22 @@ def _find_cuts(counts: DataFrame, bin_rows: int) -> tuple[dict[str, list[Cut]],
     pass is a filter without a shuffle: it fetches the one value whose rows span the next target.
     """
     ranked = checkpoint(running_totals(counts, ["column_name"], ["value"], {"rows": "n_rows"}))
-    cuts, filled = defaultdict(list), {}
-    target = f"least({bin_rows}, total_rows)"
-    while True:
-        spanning = ranked.where(f"cum_rows - {target} BETWEEN 0 AND n_rows - 1")
+
+    def spanning(target: str) -> DataFrame:
+        return ranked.where(f"cum_rows - {target} BETWEEN 0 AND n_rows - 1")
+
+    # A column too sparse for any cut yields its last value, so the first pass finds every column.
+    found = collect_at_most(spanning(f"least({bin_rows}, total_rows)"), MAX_COLUMNS, "columns to bin")
+    cuts, filled = defaultdict(list), {row.column_name: row.total_rows for row in found}
+    while found:
         targets = []
-        for row in collect_at_most(spanning, MAX_COLUMNS, "columns to bin"):
-            filled[row.column_name] = row.total_rows
+        for row in found:
             if row.cum_rows >= bin_rows:
                 cuts[row.column_name].append(Cut(row.value, row.cum_rows))
             if row.cum_rows + bin_rows <= row.total_rows:
-                targets += [row.column_name, row.cum_rows + bin_rows]
-        if not targets:
-            return cuts, filled
-        target = f"map({', '.join(map(sql.literal, targets))})[column_name]"
+                targets += map(sql.literal, (row.column_name, row.cum_rows + bin_rows))
+        found = spanning(f"map({', '.join(targets)})[column_name]").collect() if targets else []
+    return cuts, filled
 
 
 def ranges_between(name: str, cuts: Sequence[Cut], n_filled: int) -> Iterator[BinRule]:

@@ -81,7 +81,7 @@ def plan_chunks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
         .groupBy("_key")
         .agg(F.expr("sort_array(collect_set(_position)) AS _borders"), F.count("*").alias("_sampled"))
     )
-    return Chunking(skew.key_hash(group), hot, position, borders, max_borders)
+    return Chunking(skew.key_hash(rows, group), hot, position, borders, max_borders)
 
 
 def running_totals(

@@ -50,14 +50,16 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimate <= rows_per_slice(rows.sparkSession) * _BYTES_PER_ROW
 
 
-def key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(sql.identifier, keys))})"
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for one hash of the keys. It uses their types in ``rows``, as equal ints and bigints hash apart."""
+    typed = [f"try_cast({sql.identifier(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+    return f"xxhash64({', '.join(typed)})"
 
 
 def sample_keys(rows: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
     """A thin sample of the rows as ``_key``, the hash of their keys, and any extra SQL expressions."""
     fraction = sampled_per_slice(rows.sparkSession) / rows_per_slice(rows.sparkSession)
-    return rows.sample(fraction, seed=0).selectExpr(f"{key_hash(keys)} AS _key", *extra)
+    return rows.sample(fraction, seed=0).selectExpr(f"{key_hash(rows, keys)} AS _key", *extra)
 
 
 def hot_keys(sample: DataFrame) -> dict[int, float]:
@@ -102,7 +104,7 @@ def balanced_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     if hot := hot_keys(sample_keys(rows, keys)):
-        slices = _slice_count(spark, keys, hot)
+        slices = _slice_count(spark, key_hash(rows, keys), hot)
         rows = rows.withColumn("_slice", F.pmod(F.spark_partition_id(), slices))
         lookup = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         keys = [*keys, "_slice"]
@@ -116,13 +118,11 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _slice_count(spark: SparkSession, keys: Sequence[str], hot: dict[int, float]) -> Column:
+def _slice_count(spark: SparkSession, hashed: str, hot: dict[int, float]) -> Column:
     """Slices per key. Counts are powers of two, so a few set lookups serve any number of keys."""
     most = _SLICES_PER_PARTITION * _shuffle_partitions(spark)
     tiers = defaultdict(list)
     for key, filled in hot.items():
         tiers[min(most, 2 ** math.ceil(math.log2(filled)))].append(key)
-    cases = " ".join(
-        f"WHEN {sql.is_in(key_hash(keys), members)} THEN {count}" for count, members in tiers.items()
-    )
+    cases = " ".join(f"WHEN {sql.is_in(hashed, members)} THEN {count}" for count, members in tiers.items())
     return F.expr(f"CASE {cases} ELSE 1 END")

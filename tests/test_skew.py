@@ -1,5 +1,7 @@
 """Hot keys are really spread out, and spreading them never changes a result."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,11 @@ def test_a_balanced_join_equals_the_plain_one(spark, rows, how):
     assert_same_rows(skew.balanced_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+def test_keys_of_different_widths_still_meet(spark, rows):
+    lookup = spark.range(1000).selectExpr("int(id) AS key")
+    assert skew.balanced_join(rows, lookup, ["key"]).count() == rows.join(lookup, "key").count()
+
+
 def test_joins_that_would_show_the_repeated_lookup_rows_are_refused(rows):
     with pytest.raises(ValueError):
         skew.balanced_join(rows, rows, ["key"], "full")
@@ -77,6 +84,11 @@ def test_chunks_are_small_and_follow_the_order(rows):
     assert all(earlier[2] < later[1] for earlier, later in zip(chunks, chunks[1:]))
 
 
+def test_the_largest_search_gives_the_same_chunks(rows):
+    chunking = ordering.plan_chunks(rows, ["key"], ["value"])
+    assert_same_rows(replace(chunking, max_borders=2 * ordering.MAX_CHUNKS).assign(rows), chunking.assign(rows))
+
+
 def test_a_flood_of_equal_rows_is_noticed(rows):
     assert not ordering.plan_chunks(rows, ["key"], ["id"]).has_large_ties()
     assert ordering.plan_chunks(rows.withColumn("id", F.lit(1)), ["key"], ["id"]).has_large_ties()
