@@ -22,7 +22,7 @@ from leafcast.models.tree import ClassCounts
 from leafcast.operators import columns as cols
 from leafcast.operators.anchors import LABEL
 from leafcast.operators.ordering import running_totals
-from leafcast.operators.sampling import count_classes
+from leafcast.operators.sampling import count_classes, summed_classes
 from leafcast.runtime import checkpoint, collect_at_most, small_table
 
 # A category needs this share of the rows for a bin of its own, and a range closes at that one.
@@ -176,8 +176,9 @@ def bin_sparse_features(values: DataFrame, population: ClassCounts, share: Fract
         counts.join(rules.where(F.col("kind") == RANGE), "feature")
         .where("(lo IS NULL OR value > lo) AND (hi IS NULL OR value <= hi)")
         .groupingSets([["feature", "bin"], ["feature"]], "feature", "bin")
-        .agg(F.max("value").alias("max_value"), F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
+        .agg(F.max("value").alias("max_value"), *summed_classes())
     )
+    # Each feature's total, the row without a bin, is turned into the count of those who lack it.
     with_nulls = with_totals.join(null_bins, "feature", "left").selectExpr(
         "feature",
         "coalesce(bin, null_bin) AS bin",
@@ -188,7 +189,7 @@ def bin_sparse_features(values: DataFrame, population: ClassCounts, share: Fract
     return (
         with_nulls.where("n_pos + n_neg > 0")
         .groupBy("feature", "bin")
-        .agg(F.max("max_value").alias("max_value"), F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
+        .agg(F.max("max_value").alias("max_value"), *summed_classes())
     )
 
 

@@ -1,8 +1,8 @@
 """Per-customer features from the events up to an anchor.
 
-``history_until`` joins events to their anchors. Its result is then measured in one of three
-layouts: a column per feature, a row per event type, or a sparse map per customer. Every anchor
-appears in the output, also when no event contributes to it.
+``history_until`` joins events to their anchors. Its result is then measured as a column per
+feature, a row per event type, or a sparse map per customer. In these layouts every anchor appears,
+also when no event contributes to it; ``feature_values`` lists only the values that exist.
 """
 
 from __future__ import annotations
@@ -91,6 +91,7 @@ def feature_maps(
     """
     anchors, keys = as_lookup(anchors, events), _keys(anchors)
     entries = F.filter(F.flatten(F.collect_list(_entries(scheme))), lambda e: e["value"].isNotNull())
+    # Partial lists would save nothing, so the rows are shuffled first; the join reuses that shuffle.
     maps = (
         _by_type(events, anchors, scheme, on, where)
         .repartition(*keys)

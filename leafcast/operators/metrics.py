@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leafcast.operators.anchors import LABEL
 from leafcast.operators.columns import melt
 from leafcast.operators.ordering import running_totals, window_totals
-from leafcast.operators.sampling import count_classes
+from leafcast.operators.sampling import count_classes, summed_classes
 
 _RANK_AMOUNTS = {"scores": "1", "pos": "n_pos", "neg": "n_neg"}
 
@@ -47,11 +47,7 @@ def rank_scores(counts: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def rank_few_scores(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """``rank_scores`` for groups of a bounded size, such as leaves or sketches. Scores may repeat."""
-    merged = (
-        counts.repartition(*group)
-        .groupBy(*group, "score")
-        .agg(F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
-    )
+    merged = counts.repartition(*group).groupBy(*group, "score").agg(*summed_classes())
     return window_totals(merged.selectExpr("*", "-score AS falling"), group, ["falling"], _RANK_AMOUNTS)
 
 

@@ -24,6 +24,11 @@ def count_classes(labelled: DataFrame, by: Sequence[str | Column] = ()) -> DataF
     )
 
 
+def summed_classes() -> list[Column]:
+    """Aggregates that add up the results of ``count_classes``."""
+    return [F.sum(name).alias(name) for name in ("n_pos", "n_neg")]
+
+
 def class_sizes(labelled: DataFrame) -> ClassCounts:
     return ClassCounts(*count_classes(labelled).first())
 

@@ -12,6 +12,7 @@ from leafcast.models.filters import DateRange, event
 from leafcast.operators import events as ops
 from leafcast.operators.features import history_until
 from leafcast.queries import shop
+from leafcast.runtime import on_all_cores
 from leafcast.sources import event_lines
 from leafcast.sources.warehouse import read_table
 
@@ -35,9 +36,13 @@ lines AS (
 valid AS (SELECT * FROM lines WHERE outcome = 'valid')"""
 
 
+def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "event_lines"))
+
+
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode a table of raw lines and keep the events that have a customer, a type and a time."""
-    valid = event_lines.valid_lines(read_table(spark, data_dir, "event_lines"))
+    valid = event_lines.valid_lines(_raw_lines(spark, data_dir))
     return valid.select("instance", "company", "customer_id", "event_type", "epoch_secs")
 
 
@@ -46,7 +51,7 @@ VALID_EVENTS_SQL = f"WITH {LINES_CTE} SELECT instance, company, customer_id, eve
 
 def event_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw lines each folder loses and why, and how many valid ones are misfiled."""
-    return event_lines.audit_lines(read_table(spark, data_dir, "event_lines"))
+    return event_lines.audit_lines(_raw_lines(spark, data_dir))
 
 
 EVENT_LINE_AUDIT_SQL = f"""

@@ -93,6 +93,12 @@ def in_few_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of too few splits before costly per-row work. A large scan is left unshuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that must be small. One that is not raises; it is never cut short."""
     collected = rows.limit(limit + 1).collect()
