@@ -98,3 +98,20 @@ def test_chunked_running_totals_equal_a_plain_window(rows):
     hot_null = rows.withColumn("key", F.expr("nullif(key, 7)"))
     arguments = (hot_null, ["key"], ["value", "id"], {"rows": "1", "ids": "id"})
     assert_same_rows(ordering.running_totals(*arguments), ordering.window_totals(*arguments))
+
+
+def collect_while_losing_shuffles(table) -> list:
+    """Fetch a result piece by piece, and keep dropping all shuffle output as the loss of an executor does."""
+    environment, collected = table.sparkSession._jvm.org.apache.spark.SparkEnv.get(), []
+    for position, row in enumerate(table.toLocalIterator()):
+        if position % 15_000 == 0:
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        collected.append(row)
+    return collected
+
+
+def test_recomputed_stages_split_hot_keys_as_they_did_before(spark, rows):
+    lookup = spark.range(1000).selectExpr("id AS key", "-id AS payload")
+    arguments = (["key"], ["value", "id"], {"rows": "1"})
+    split = ordering.running_totals(skew.balanced_join(rows, lookup, ["key"]), *arguments, rescan=True)
+    assert_same_rows(collect_while_losing_shuffles(split), ordering.window_totals(rows.join(lookup, "key"), *arguments))
