@@ -13,6 +13,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leafcast.models.schemes import LOOK_BACK_DAYS, LOOK_BACK_SECS, churn_scheme
+from leafcast.operators import scoring
 from leafcast.operators.anchors import CHURN_HORIZON
 from leafcast.operators.columns import with_label
 from leafcast.operators.events import usable_events
@@ -33,12 +35,16 @@ def _days(text: str) -> timedelta:
     return timedelta(days=float(text))
 
 
+def _look_back(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
 OPTIONS = {
     "store": dict(required=True, help="root folder of the raw event store"),
     "events": dict(required=True, help="Parquet table of typed events"),
     "profiles": dict(required=True, help="Parquet table of customer profiles"),
     "records": dict(required=True, help="folder of JSON feature records"),
-    "rows": dict(required=True, help="Parquet feature table with a target column"),
+    "rows": dict(required=True, help="Parquet feature table"),
     "trees": dict(required=True, help="folder of trees, as the training jobs write it"),
     "definition": dict(required=True, nargs="+", type=Path, help="JSON files of prediction definitions"),
     "tenant": dict(required=True, nargs=2, metavar=("INSTANCE", "COMPANY")),
@@ -49,6 +55,10 @@ OPTIONS = {
     "now": dict(required=True, type=_utc, help="the present, as an ISO date or time in UTC"),
     "since": dict(required=True, type=_utc, help="the first day"),
     "horizon-days": dict(type=_days, default=CHURN_HORIZON, help="inactivity that counts as churn"),
+    "look-back-secs": dict(nargs="+", type=_look_back, default=LOOK_BACK_SECS, help="periods to count in, or all"),
+    "look-back-days": dict(nargs="+", type=int, default=LOOK_BACK_DAYS, help="periods to count in"),
+    "counts-only": dict(action="store_true", help="leave out recency and tenure"),
+    "rules": dict(help="rules folder of an earlier run, to apply instead of fitting new rules"),
     "table": dict(required=True, help="folder of the stored table to update"),
     "output": dict(required=True, help="new folder for the results"),
 }
@@ -56,15 +66,17 @@ OPTIONS = {
 
 def conversion_features(spark: SparkSession, args: argparse.Namespace) -> object:
     """Write one tenant's conversion records for each event type."""
+    tenant = Tenant(*args.tenant)
     return feature_jobs.run_conversion_job(
-        spark, args.store, Tenant(*args.tenant), args.date_pattern, args.target, args.types, args.output
+        spark, args.store, tenant, args.date_pattern, args.target, args.types, args.output, args.look_back_secs
     )
 
 
 def churn_features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every tenant's churn records."""
     now = args.now.replace(tzinfo=UTC).timestamp()
-    feature_jobs.run_churn_job(spark, args.store, now, args.output, args.horizon_days)
+    scheme = churn_scheme(look_back_days=args.look_back_days, counts_only=args.counts_only)
+    feature_jobs.run_churn_job(spark, args.store, now, args.output, args.horizon_days, scheme=scheme)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -89,7 +101,7 @@ def weekly_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def bin_records(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit bins for JSON feature records, and write the rules and the recoded records."""
-    binning_job.run_binning_job(spark, args.records, args.output)
+    binning_job.run_binning_job(spark, args.records, args.output, args.rules)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -115,6 +127,13 @@ def annotate(spark: SparkSession, args: argparse.Namespace) -> None:
     segmentation.run_annotation_job(labelled, catalog.read_trees(spark, args.trees, "training"), args.output)
 
 
+def score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write every customer's leaf, prediction and rule path under stored trees."""
+    trees = catalog.read_trees(spark, args.trees, "training")
+    scored = scoring.with_rule_paths(scoring.score(spark.read.parquet(args.rows), trees), trees)
+    scored.select("customer_id", *scoring.LEAF, "prediction", "rule_path").write.parquet(args.output)
+
+
 def predict(spark: SparkSession, args: argparse.Namespace) -> object:
     """Run prediction definitions, and write each one's tree, AUC and lift."""
     texts = {path.stem: path.read_text(encoding="utf-8") for path in args.definition}
@@ -128,16 +147,17 @@ def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 JOBS: dict[Job, tuple[str, ...]] = {
-    conversion_features: ("store", "tenant", "date-pattern", "target", "types", "output"),
-    churn_features: ("store", "now", "horizon-days", "output"),
+    conversion_features: ("store", "tenant", "date-pattern", "target", "types", "look-back-secs", "output"),
+    churn_features: ("store", "now", "horizon-days", "look-back-days", "counts-only", "output"),
     ingest: ("store", "table", "reload"),
     refresh: ("events", "target", "now", "table"),
     weekly_snapshots: ("events", "types", "since", "now", "table"),
-    bin_records: ("records", "output"),
+    bin_records: ("records", "rules", "output"),
     train: ("records", "output"),
     churn_model: ("events", "now", "horizon-days", "output"),
     store_to_tree: ("store", "target", "output"),
     annotate: ("rows", "trees", "output"),
+    score: ("rows", "trees", "output"),
     predict: ("events", "profiles", "definition", "output"),
 }
 

@@ -14,6 +14,10 @@ from leafcast.functions import times
 # Messages sent to a customer and nightly system events say nothing about the customer's own activity.
 CHURN_IGNORED_TYPES = ("campaign", "Nightly")
 
+# How far before the anchor events are counted, for conversion and for churn.
+LOOK_BACK_SECS = (86400,)
+LOOK_BACK_DAYS = (3,)
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -71,7 +75,7 @@ class Scheme:
 
 
 def conversion_scheme(
-    ignored_types: Sequence[str] = (), look_back_secs: Sequence[int | None] = (86400,)
+    ignored_types: Sequence[str] = (), look_back_secs: Sequence[int | None] = LOOK_BACK_SECS
 ) -> Scheme:
     """Counts, recency and tenure in floored seconds. A look-back of ``None`` counts all events."""
     counts = [
@@ -84,7 +88,7 @@ def conversion_scheme(
 
 def churn_scheme(
     ignored_types: Sequence[str] = CHURN_IGNORED_TYPES,
-    look_back_days: Sequence[int] = (3,),
+    look_back_days: Sequence[int] = LOOK_BACK_DAYS,
     counts_only: bool = False,
 ) -> Scheme:
     """Counts, recency and tenure in fractional days."""

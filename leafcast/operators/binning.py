@@ -120,17 +120,22 @@ def ranges_between(name: str, cuts: Sequence[Cut], n_filled: int) -> Iterator[Bi
         yield BinRule(name, RANGE, number, lo=lo.value, hi=hi.value, n_rows=hi.cum_rows - lo.cum_rows)
 
 
-def apply_rules(table: DataFrame, rules: Iterable[BinRule], columns: Sequence[str]) -> DataFrame:
-    """Replace the given columns by their bins and keep the others. This is a plain projection."""
+def apply_rules(
+    table: DataFrame, rules: Iterable[BinRule], columns: Sequence[str], categorical: Iterable[str] | None = None
+) -> DataFrame:
+    """Replace the given columns by their bins and keep the others. This is a plain projection.
+
+    The ``categorical`` columns, by default the strings, are read as text, and the others as numbers.
+    """
     rules_of = _by_column(rules)
-    strings = set(cols.string_columns(table, skip=()))
+    as_text = set(cols.string_columns(table, skip=()) if categorical is None else categorical)
     renamed, plain = cols.with_plain_names(table, table.columns)
 
     def recoded(name: str) -> str:
         if name not in columns:
             return plain[name]
-        value = plain[name] if name in strings else f"double({plain[name]})"
-        return bin_of(value, rules_of[name], categorical=name in strings)
+        value = f"try_cast({plain[name]} AS {'string' if name in as_text else 'double'})"
+        return bin_of(value, rules_of[name], categorical=name in as_text)
 
     return renamed.selectExpr(*[f"{recoded(name)} AS {sql.identifier(name)}" for name in table.columns])
 

@@ -24,7 +24,8 @@ from leafcast.models.filters import Funnel
 from leafcast.operators.events import matches_any, may_match
 from leafcast.operators.ordering import CHUNK, plan_chunks
 
-_TIMELINE = ("track", "customer_id")
+# The customer comes first because Spark sorts fastest when the leading key has many values.
+_TIMELINE = ("customer_id", "track")
 _EVENT_ORDER = ("ts", "event_id")
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leafcast.models.bin_rules import BinRule
+from leafcast.models.bin_rules import OTHERS, BinRule
 from leafcast.operators import binning
 from leafcast.operators.columns import BOOKKEEPING, number_columns, string_columns
 from leafcast.runtime import checkpoint, run_concurrently
@@ -25,19 +26,29 @@ def fit_all_rules(table: DataFrame) -> list[BinRule]:
 
 
 def bin_features(table: DataFrame, rules: list[BinRule]) -> DataFrame:
-    """Recode every feature of a table; ids and targets stay as they are."""
-    return binning.apply_rules(table, rules, [*string_columns(table), *number_columns(table)])
+    """Recode every feature of a table; ids and targets stay as they are.
+
+    Types inferred from JSON vary between exports, and rare keys come and go. So the rules decide
+    which features are categories, and a feature that the table lacks is binned as null.
+    """
+    absent = sorted({rule.column_name for rule in rules} - set(table.columns))
+    complete = table.select("*", *[F.lit(None).alias(name) for name in absent])
+    features = [*string_columns(table), *number_columns(table), *absent]
+    categorical = [rule.column_name for rule in rules if rule.kind == OTHERS]
+    return binning.apply_rules(complete, rules, features, categorical)
 
 
-def run_binning_job(spark: SparkSession, source: str, output: str) -> DataFrame:
+def run_binning_job(spark: SparkSession, source: str, output: str, saved_rules: str | None = None) -> DataFrame:
     """Write ``rules`` and the ``binned`` JSON records under ``output``, and return the written table.
 
-    The table is recoded with the rules as they were read back, so later runs that load them give
-    the same bins.
+    With ``saved_rules``, the rules folder of an earlier run, nothing is fitted. Either way the table
+    is recoded with rules as they were read from files, so both kinds of run give the same bins.
     """
-    rules_path, binned_path = files.join(output, "rules"), files.join(output, "binned")
-    table = checkpoint(records.typed_records(records.read_lines(spark, source), untyped=BOOKKEEPING))
-    catalog.write_rules(spark, fit_all_rules(table), rules_path)
+    rules_path, binned_path = saved_rules or files.join(output, "rules"), files.join(output, "binned")
+    table = records.typed_records(records.read_lines(spark, source), untyped=BOOKKEEPING)
+    if not saved_rules:
+        table = checkpoint(table)
+        catalog.write_rules(spark, fit_all_rules(table), rules_path)
     binned = bin_features(table, catalog.read_rules(spark, rules_path))
     records.write_records(binned, binned_path)
     return records.parse_records(records.read_lines(spark, binned_path), binned.schema)

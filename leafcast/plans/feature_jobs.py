@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leafcast.functions import sql
 from leafcast.functions.text import percent_decode
 from leafcast.models.filters import EventFilter, event
-from leafcast.models.schemes import churn_scheme, conversion_scheme
+from leafcast.models.schemes import LOOK_BACK_SECS, Scheme, churn_scheme, conversion_scheme
 from leafcast.operators.anchors import CHURN_HORIZON, DELIVERED_CAMPAIGN, churn_anchors, conversion_anchors
 from leafcast.operators.features import feature_maps
 from leafcast.runtime import in_few_files, scratch_table
@@ -39,6 +39,7 @@ def run_conversion_job(
     target_type: str,
     allowed_types: Sequence[str],
     output: str,
+    look_back_secs: Sequence[int | None] = LOOK_BACK_SECS,
 ) -> dict[str, int]:
     """Write one feature set per allowed type, and return the number of customers in each.
 
@@ -55,7 +56,7 @@ def run_conversion_job(
     events = parsed.withColumn("feature_set", F.explode(F.expr(own_sets))).drop("type_dir")
     customer = ("feature_set", "customer_id")
     anchors = conversion_anchors(events, event(target_type).matches(), customer)
-    features = feature_maps(events, anchors, conversion_scheme([target_type]), customer)
+    features = feature_maps(events, anchors, conversion_scheme([target_type], look_back_secs), customer)
     records.write_feature_maps(features, output, partition_by=["feature_set"])
 
     written = records.read_lines(spark, output, ["feature_set"]).groupBy("feature_set").count()
@@ -77,6 +78,7 @@ def run_churn_job(
     output: str,
     horizon: timedelta = CHURN_HORIZON,
     activity: EventFilter = DELIVERED_CAMPAIGN,
+    scheme: Scheme | None = None,
 ) -> None:
     """Write a churn record, by tenant, for every customer who has ever had an activity.
 
@@ -85,7 +87,7 @@ def run_churn_job(
     parsed = events_of(EventStore(spark, data_dir).read(), keep=TENANT)
     events = parse_once(parsed.withColumn("is_activity", activity.matches()))
     anchors = churn_anchors(events, F.col("is_activity"), now - horizon.total_seconds(), TENANT_CUSTOMER)
-    features = feature_maps(events, anchors, churn_scheme(), TENANT_CUSTOMER)
+    features = feature_maps(events, anchors, scheme or churn_scheme(), TENANT_CUSTOMER)
     records.write_feature_maps(in_few_files(features, TENANT), output, partition_by=TENANT)
 
 

@@ -115,7 +115,7 @@ def test_each_tenant_gets_a_tree_over_its_own_event_types(run, spark, tmp_path):
     assert spark.read.parquet(str(out / "features")).count() == 160
 
 
-def test_a_tree_trained_on_records_can_annotate_a_table(run, spark, tmp_path):
+def test_a_tree_trained_on_records_can_annotate_and_score_a_table(run, spark, tmp_path):
     targets = [0, None, "3", -1, 2, 1.5]
     records = [{"target": t, "x.y": i, "X.y": 1, "n_purchase": i // 4, "z": "1"} for i, t in enumerate(targets)] * 20
     write_lines(tmp_path / "records" / "0.json", [*map(json.dumps, records), "{cut"])
@@ -124,11 +124,38 @@ def test_a_tree_trained_on_records_can_annotate_a_table(run, spark, tmp_path):
     (written,) = read_documents(tmp_path / "tree")
     assert (written["features"], written["tree"]["good"], written["tree"]["bad"]) == (["X.y", "x.y"], 40, 80)
 
-    spark.range(10).selectExpr("id AS `x.y`", "id % 2 AS target").write.parquet(str(tmp_path / "rows"))
+    rows = spark.range(10).selectExpr("id AS customer_id", "id AS `x.y`", "id % 2 AS target")
+    rows.write.parquet(str(tmp_path / "rows"))
     run("annotate", rows=tmp_path / "rows", trees=tmp_path / "tree", output=tmp_path / "annotated")
     children = read_documents(tmp_path / "annotated")[0]["tree"]["children"]
     assert [(child["good"], child["bad"], child["prediction"]) for child in children] == [(2, 2, 0), (3, 3, 1)]
 
+    run("score", rows=tmp_path / "rows", trees=tmp_path / "tree", output=tmp_path / "scores")
+    scores = spark.read.parquet(str(tmp_path / "scores")).where("customer_id IN (3, 4)")
+    assert_same_rows(scores, [(3, "tree", 2, 0.0, "x.y<=3.5"), (4, "tree", 3, 1.0, "x.y>3.5")])
+
+
+def test_saved_rules_recode_later_records(run, tmp_path):
+    first = [{"n": n, "zip": str(n % 2), "gone": n % 10 or None} for n in range(1, 11)]
+    write_lines(tmp_path / "first" / "0.json", map(json.dumps, first))
+    run("bin-records", records=tmp_path / "first", output=tmp_path / "fitted")
+    write_lines(tmp_path / "later" / "0.json", ['{"customer_id": 1, "n": 99, "zip": 1, "new": 5}'])
+    run("bin-records", records=tmp_path / "later", rules=tmp_path / "fitted" / "rules", output=tmp_path / "applied")
+    assert read_documents(tmp_path / "applied") == [{"customer_id": 1, "n": 6, "zip": 2, "new": -1, "gone": 1}]
+
+
+def test_look_backs_are_options(run, tmp_path):
+    lines = [raw_line(1, "view", 0), raw_line(1, "campaign", 5 * DAY, status="delivered")]
+    write_store_file(tmp_path / "store", "view", "2016-01-01", lines)
+    churn = dict(store=tmp_path / "store", now="1970-01-07", output=tmp_path / "churn")
+    run("churn-features", look_back_days=[1, 7], counts_only=[], **churn)
+    assert read_documents(tmp_path / "churn") == [
+        {"customer_id": "1", "target_event": 0, "target_events_ts": 5 * DAY, "c7d_view": 1}
+    ]
+    conversion = dict(store=tmp_path / "store", tenant=["main", "p1"], output=tmp_path / "conversion")
+    run("conversion-features", target="payment", types="view", look_back_secs="all", **conversion)
+    assert read_documents(tmp_path / "conversion")[0]["count_view_all"] == 1
+
 
 def test_a_refresh_equals_a_full_computation_after_every_load(spark, tmp_path, either_path):
     first = builders.random_events(4, n_events=300, n_customers=30, types=["a", "b", "payment"], n_moments=5000)
