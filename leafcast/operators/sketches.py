@@ -1,7 +1,8 @@
 """Estimates from mergeable sketches, for tables too large to rank or to de-duplicate.
 
 Every task reduces its rows to sketches of a fixed size, and only those are shuffled. The sizes
-below leave a wide margin to the error that each function states.
+below leave a wide margin to the error that each function states. A very large scan yields too many
+sketches of one group for a single task, so they are first merged by shards of input partitions.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from leafcast.functions import sql
@@ -23,6 +24,7 @@ from leafcast.operators import binning, metrics
 from leafcast.operators.anchors import LABEL
 from leafcast.operators.columns import melt, value_counts
 from leafcast.operators.events import explode_properties
+from leafcast.operators.ordering import window_totals
 from leafcast.runtime import checkpoint, collect_at_most
 
 # Distinct counts keep 2^14 entries, for a standard error of 0.8%.
@@ -32,6 +34,11 @@ DISTINCT_BITS = 14
 QUANTILES = 1000
 RANK_ACCURACY = 5000
 
+# Single percentiles are within 0.2% in rank.
+PERCENTILE_ACCURACY = 500
+
+PARTITIONS_PER_SHARD = 1000
+
 # Frequent-item counts are off by less than 0.4% of the rows.
 TRACKED_VALUES = 1000
 
@@ -39,6 +46,12 @@ TRACKED_VALUES = 1000
 MAX_OVERLAP_TYPES = 5000
 
 
+def _by_shard(rows: DataFrame, *group: str | Column) -> GroupedData:
+    """Group by some keys and by shard. The caller merges each key's shards afterwards."""
+    sharded = rows.withColumn("_shard", F.expr(f"spark_partition_id() DIV {PARTITIONS_PER_SHARD}"))
+    return sharded.groupBy(*group, "_shard")
+
+
 def active_customers(
     events: DataFrame, first_day: date, last_day: date, periods: Sequence[int]
 ) -> DataFrame:
@@ -49,9 +62,10 @@ def active_customers(
     start = datetime.combine(first_day, time()) - timedelta(days=max(periods) - 1)
     end = datetime.combine(last_day, time()) + timedelta(days=1)
     daily = (
-        events.where(DateRange(start, end).sql())
-        .groupBy(F.col("ts").cast("date").alias("day"), "event_type")
+        _by_shard(events.where(DateRange(start, end).sql()), F.col("ts").cast("date").alias("day"), "event_type")
         .agg(F.count("*").alias("n_events"), F.hll_sketch_agg("customer_id", DISTINCT_BITS).alias("seen"))
+        .groupBy("day", "event_type")
+        .agg(F.sum("n_events").alias("n_events"), F.hll_union_agg("seen").alias("seen"))
     )
     return (
         daily.withColumn("period_days", F.explode(F.lit(list(periods))))
@@ -72,8 +86,10 @@ def type_overlap(events: DataFrame) -> DataFrame:
     of the customers who have either type.
     """
     sketches = checkpoint(
-        events.groupBy("event_type")
+        _by_shard(events, "event_type")
         .agg(F.theta_sketch_agg("customer_id", DISTINCT_BITS).alias("seen"))
+        .groupBy("event_type")
+        .agg(F.theta_union_agg("seen", DISTINCT_BITS).alias("seen"))
         .withColumn("n", F.theta_sketch_estimate("seen"))
     )
     found = collect_at_most(sketches.select("event_type"), MAX_OVERLAP_TYPES, "event types to compare")
@@ -100,11 +116,11 @@ def frequent_property_values(events: DataFrame, share: Fraction = binning.CATEGO
     reported_from = float(share) - 0.005
     most = min(TRACKED_VALUES, math.ceil(1 / reported_from) + 1)
     return (
-        explode_properties(events)
-        .where("value IS NOT NULL")
+        _by_shard(explode_properties(events).where("value IS NOT NULL"), "event_type", "property")
+        .agg(F.count("*").alias("n_total"), F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES}) AS seen"))
         .groupBy("event_type", "property")
-        .agg(F.count("*").alias("n_total"), F.expr(f"approx_top_k(value, {most}, {TRACKED_VALUES}) AS top"))
-        .selectExpr("event_type", "property", "n_total", "inline(top) AS (value, n_estimate)")
+        .agg(F.sum("n_total").alias("n_total"), F.expr(f"approx_top_k_combine(seen, {TRACKED_VALUES}) AS seen"))
+        .selectExpr("*", f"inline(approx_top_k_estimate(seen, {most})) AS (value, n_estimate)")
         .where(F.col("n_estimate") >= F.col("n_total") * reported_from)
         .select("event_type", "property", "value", "n_total", "n_estimate")
     )
@@ -116,7 +132,7 @@ def time_to_conversion(events: DataFrame, target_type: str, percentiles: Sequenc
     is_target = F.col("event_type") == target_type
     converted_ts = F.min(F.when(is_target, F.col("ts"))).over(Window.partitionBy("customer_id"))
     wait = whole_seconds_between("ts", "converted_ts", events.schema["ts"].dataType)
-    waits = F.percentile_approx(wait, [percentile / 100 for percentile in percentiles], RANK_ACCURACY)
+    waits = F.percentile_approx(wait, [percentile / 100 for percentile in percentiles], PERCENTILE_ACCURACY)
     return (
         firsts.withColumn("converted_ts", converted_ts)
         .where(~is_target & F.expr("ts <= converted_ts"))
@@ -128,7 +144,7 @@ def time_to_conversion(events: DataFrame, target_type: str, percentiles: Sequenc
 
 
 def quantile_summary(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """At most ``QUANTILES`` values per group, each standing for ``n_rows`` of its neighbours.
+    """At most ``QUANTILES`` values per group and shard, each standing for ``n_rows`` of its neighbours.
 
     The weights add up to the exact number of non-null rows. A smaller group is reproduced exactly.
     """
@@ -136,7 +152,7 @@ def quantile_summary(rows: DataFrame, group: Sequence[str], value: str) -> DataF
     quantiles = f"percentile_approx({value}, array({middles}), {RANK_ACCURACY})"
     weight = f"floor((index + 1) * n / {QUANTILES} + 0.5) - floor(index * n / {QUANTILES} + 0.5)"
     return (
-        rows.groupBy(*group)
+        _by_shard(rows, *group)
         .agg(F.count(value).alias("n"), F.expr(f"{quantiles} AS quantiles"))
         .selectExpr(*group, "n", f"posexplode(quantiles) AS (index, {value})")
         .selectExpr(*group, value, f"{weight} AS n_rows")
@@ -160,16 +176,19 @@ def sketch_range_rules(
 
     One pass sketches the columns and one counts the ranges; neither shuffles distinct values.
     """
-    summaries = defaultdict(lambda: defaultdict(int))
     summary = quantile_summary(melt(table, columns, "double"), ["column_name"], "value")
-    for name, value, weight in summary.collect():
-        summaries[name][value] += weight
+    # Thinning the shards' summaries leaves about ``QUANTILES`` rows per column to collect.
+    thinned = window_totals(summary, ["column_name"], ["value"], {"rows": "n_rows"}).where(
+        f"cum_rows * {QUANTILES} DIV total_rows > (cum_rows - n_rows) * {QUANTILES} DIV total_rows"
+    )
+    rows_up_to = defaultdict(dict)
+    for name, value, cum_rows in sorted(thinned.select("column_name", "value", "cum_rows").collect()):
+        rows_up_to[name][value] = cum_rows
 
     rules = []
     for name in columns:
         cuts, seen, closed = [], 0, 0
-        for value, weight in sorted(summaries[name].items()):
-            seen += weight
+        for value, seen in rows_up_to[name].items():
             if seen - closed >= share * n_rows:
                 cuts.append(binning.Cut(value, seen))
                 closed = seen

@@ -61,9 +61,14 @@ class ConversionFeatures(CustomerStream):
         self._features = self._scheme.features_of(event_types)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        # An event of any type can be a non-converter's last, and so their anchor.
         return events.select(*self.kept_columns)
 
+    def store(self, events: DataFrame, load: str) -> None:
+        # Of all other types only a customer's newest time matters, as it can be a non-converter's anchor.
+        relevant = matches_any(self._relevant)
+        others = events.where(~relevant).groupBy(*CUSTOMER).agg(F.max("ts").alias("ts"))
+        super().store(events.where(relevant).unionByName(others, allowMissingColumns=True), load)
+
     def compute(self, events: DataFrame) -> DataFrame:
         anchors = conversion_anchors(events, self._target.matches())
         return feature_columns(events, anchors, self._scheme, self._features)

@@ -39,9 +39,11 @@ def crowded_warehouse(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["odd_warehouse", "crowded_warehouse"])
-def tables(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=["odd", "crowded", "crowded in shards"])
+def tables(request, monkeypatch):
+    if request.param.endswith("shards"):
+        monkeypatch.setattr(sketches, "PARTITIONS_PER_SHARD", 2)
+    return request.getfixturevalue(f"{request.param.split()[0]}_warehouse")
 
 
 def exactly(tables, statement):
