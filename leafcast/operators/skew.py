@@ -90,37 +90,48 @@ def balanced_join(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few rows per key, but any number of keys.
 
-    A lookup that proves small is broadcast, and the rows are not shuffled at all. Otherwise the
-    rows of a hot key are dealt into slices by the partition that they were read from, which also
-    spreads identical copies. Only the lookup rows of hot keys are repeated, once per slice.
+    A lookup that proves small is broadcast, and the rows are not shuffled at all. Any other goes
+    through ``salted_join``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the repeated lookup rows")
     if fits_one_task(rows):
-        return rows.join(lookup, list(keys), how)
+        return salted_join(rows, lookup, keys, how)
     spark, lookup = rows.sparkSession, checkpoint(lookup)
     size, limit = measured_bytes(lookup), int(spark.conf.get(LOOKUP_BYTES_SETTING, str(DEFAULT_LOOKUP_BYTES)))
     if size < limit:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-
-    if hot := hot_keys(sample_keys(rows, keys)):
-        slices = _slice_count(spark, key_hash(rows, keys), hot)
-        rows = rows.withColumn("_slice", F.pmod(F.spark_partition_id(), slices))
-        lookup = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        keys = [*keys, "_slice"]
-    if size < limit * _shuffle_partitions(spark):
+        return rows.join(F.broadcast(lookup), list(keys), _one_sided(how))
+    if size < limit * shuffle_partitions(spark):
         # Each task's share of the lookup fits in memory, so the far larger side need not be sorted.
         lookup = lookup.hint("shuffle_hash")
-    return rows.join(lookup, list(keys), how).drop("_slice")
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join that deals the rows of each hot key into slices.
+
+    Rows are dealt by the partition that they were read from, which also spreads identical copies.
+    Only the lookup rows of hot keys are repeated, once per slice.
+    """
+    if fits_one_task(rows) or not (hot := hot_keys(sample_keys(rows, keys))):
+        return rows.join(lookup, list(keys), _one_sided(how))
+    slices = _slice_count(rows.sparkSession, key_hash(rows, keys), hot)
+    rows = rows.withColumn("_slice", F.pmod(F.spark_partition_id(), slices))
+    lookup = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return rows.join(lookup, [*keys, "_slice"], _one_sided(how)).drop("_slice")
+
+
+def _one_sided(how: str) -> str:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the repeated lookup rows")
+    return how
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _slice_count(spark: SparkSession, hashed: str, hot: dict[int, float]) -> Column:
     """Slices per key. Counts are powers of two, so a few set lookups serve any number of keys."""
-    most = _SLICES_PER_PARTITION * _shuffle_partitions(spark)
+    most = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     tiers = defaultdict(list)
     for key, filled in hot.items():
         tiers[min(most, 2 ** math.ceil(math.log2(filled)))].append(key)

@@ -63,6 +63,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """A ``checkpoint`` that frees the shuffle files behind it at once, and not at some later garbage collection."""
+    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        # A DataFrame reads the setting when it is made.
+        return checkpoint(rows.select("*"))
+
+
 def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, for large rows of which each reader needs only a part."""
     path = files.join(scratch_folder(rows.sparkSession), "table")

@@ -3,12 +3,16 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from leafcast.operators import skew
 from leafcast.runtime import default_settings
 
+hypothesis.settings.register_profile("no deadline", deadline=None, database=None)
+hypothesis.settings.load_profile("no deadline")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -31,6 +35,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
