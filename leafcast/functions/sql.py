@@ -9,12 +9,28 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A dollar sign is escaped so that Spark's variable substitution leaves it alone.
 _STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
 
 def identifier(name: str) -> str:
-    """A column name that may hold spaces, dots or backticks."""
+    """SQL that refers to the column of exactly this name, whatever characters it holds.
+
+    Spark replaces ``${...}`` with settings and environment variables even between backticks, so a name
+    with a dollar sign goes in as an escaped string.
+    """
+    return f"IDENTIFIER({literal(_quoted(name))})" if "$" in name else _quoted(name)
+
+
+def column(name: str) -> Column:
+    """The same as a Column."""
+    return F.col(_quoted(name))
+
+
+def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -14,7 +14,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from leafcast.functions import sql
 from leafcast.runtime import checkpoint
@@ -70,14 +79,19 @@ def hot_keys(sample: DataFrame) -> dict[int, float]:
 
 
 def measured_bytes(table: DataFrame) -> float:
-    """A table's size in memory, counted and not estimated; infinite if it has nested columns."""
-    sizes = [str(8 * (len(table.columns) + 1))]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(f"coalesce(octet_length({sql.identifier(field.name)}), 0)")
-        elif not isinstance(field.dataType, _FIXED_WIDTH):
-            return math.inf
-    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    """A table's size in memory, counted and not estimated; infinite if it holds more than flat values and arrays."""
+    sizes = [_bytes_of(sql.identifier(field.name), field.dataType) for field in table.schema]
+    if None in sizes:
+        return math.inf
+    return table.selectExpr(f"sum({' + '.join(['8', *sizes])})").first()[0] or 0
+
+
+def _bytes_of(value: str, data_type: DataType) -> str | None:
+    if isinstance(data_type, StringType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, ArrayType) and (element := _bytes_of("element", data_type.elementType)):
+        return f"coalesce(aggregate({value}, 24L, (total, element) -> total + {element}), 8L)"
+    return "8L" if isinstance(data_type, _FIXED_WIDTH) else None
 
 
 def as_lookup(lookup: DataFrame, rows: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafcast.functions import sql
-from leafcast.runtime import collect_at_most
+from leafcast.runtime import Limit
 
-MAX_FEATURES = 100_000
+FEATURE_LIMIT = Limit("features", "spark.leafcast.maxFeatures", 100_000)
 
 
 class Features(ABC):
@@ -58,7 +58,7 @@ class MapFeatures(Features):
     @classmethod
     def found_in(cls, table: DataFrame) -> MapFeatures:
         keys = table.select(F.explode(F.map_keys("features"))).distinct()
-        return cls(sorted(name for (name,) in collect_at_most(keys, MAX_FEATURES, "features")))
+        return cls(sorted(name for (name,) in FEATURE_LIMIT.collect(keys)))
 
     def value(self, name: str) -> str:
         return f"coalesce(double(features[{sql.literal(name)}]), 0D)"

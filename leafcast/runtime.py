@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
 import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import TypeVar
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from importlib import resources
+from importlib.resources.abc import Traversable
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,12 +29,27 @@ T = TypeVar("T")
 CONCURRENT_JOBS = 8
 
 _checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_temporary_tables: ContextVar[ExitStack | None] = ContextVar("temporary_tables", default=None)
+_shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 class TooManyRows(ValueError):
     """A table that has to be small, such as a list of models, is not."""
 
 
+class Limit(NamedTuple):
+    """A bound on something that is held in memory, such as a schema, with the setting that changes it."""
+
+    what: str
+    setting: str
+    default: int
+
+    def collect(self, rows: DataFrame) -> list[Row]:
+        limit = int(rows.sparkSession.conf.get(self.setting, str(self.default)))
+        return collect_at_most(rows, limit, f"{self.what}; raise {self.setting} to allow more")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -56,11 +77,21 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them on shared storage, safe from the loss of executors."""
-    if rows not in _checkpoints:
-        shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
-        _checkpoints.add(rows)
-    return rows
+    if rows in _checkpoints:
+        return rows
+    shared_folder(rows.sparkSession)
+    scope = _temporary_tables.get()
+    stored = scope.enter_context(temporary_table(rows.sparkSession, rows)) if scope else rows.checkpoint()
+    _checkpoints.add(stored)
+    return stored
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Make each ``checkpoint`` that this thread takes in the block a ``temporary_table`` that ends with it."""
+    with ExitStack() as scope:
+        scope.callback(_temporary_tables.reset, _temporary_tables.set(scope))
+        yield
 
 
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
@@ -114,13 +145,37 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few in-memory rows. Going through Arrow lets Spark know its exact size."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable on the executors, including those that start later."""
+    with _shipping:
+        if spark.sparkContext in _shipped:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, source in _sources(resources.files(__package__), __package__):
+                archive.writestr(name, source)
+        folder = scratch_folder(spark)
+        path = files.join(folder, f"{files.name_of(folder)}.zip")
+        files.publish(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _shipped.add(spark.sparkContext)
+
+
+def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{name}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{name}/{entry.name}", entry.read_bytes()
+
+
 def run_concurrently(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -2,33 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-from leafcast.functions import sql
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
+
 from leafcast.functions.json_values import OBJECT, json_field, json_kind, with_json_object
 from leafcast.operators.anchors import LABEL
-from leafcast.runtime import collect_at_most, small_table
+from leafcast.runtime import Limit, small_table
 from leafcast.sources import files
 
-MAX_KEYS = 20_000
+KEY_LIMIT = Limit("distinct keys in the records", "spark.leafcast.maxRecordKeys", 20_000)
+
+# From the end of the last match: all up to the next number that is outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 
 def read_lines(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Every ``line`` of the files in a folder. Partition values stay text, even if they are digits."""
-    schema = ", ".join(f"{sql.identifier(name)} string" for name in ("line", *partition_by))
+    schema = _all_text(["line", *partition_by])
     lines = spark.read.schema(schema).text(path)
     # Without any files Spark finds no partitions, and takes their columns for a second text column.
     has_files = not partition_by or files.glob(spark, files.join(path, "*=*"))
@@ -38,23 +31,29 @@ def read_lines(spark: SparkSession, path: str, partition_by: Sequence[str] = ())
 def typed_records(lines: DataFrame, untyped: Collection[str] = ()) -> DataFrame:
     """One row per line that is exactly one JSON object, and one column per key that any of them has.
 
-    A column is a bigint, double or boolean if all its values allow that, and otherwise a string.
-    The ``untyped`` keys become variants, which keep each value as it was written. Spark's own JSON
-    reader is not used, because it accepts glued lines and refuses keys that differ only by case.
+    A column is a bigint, double or boolean if all its values allow that, and otherwise a string, in
+    which a number keeps its written text. The ``untyped`` keys become variants, which keep each value's
+    own type. Spark's own JSON reader is not used, because it accepts glued lines and refuses keys that
+    differ only by case.
     """
     records = with_json_object(lines, "line", into="record").where("record IS NOT NULL")
+    entries = json_field("record", OBJECT, "map<string, variant>")
     kinds = (
-        records.selectExpr(f"explode({json_field('record', OBJECT, 'map<string, variant>')})")
+        records.selectExpr(f"explode({entries})")
         .selectExpr("key", f"{json_kind('value')} AS kind")
         .distinct()
         .groupBy("key")
         .agg(F.collect_set("kind"))
     )
-    fields = [
-        StructField(key, VariantType() if key in untyped else _common_type(set(found) - {"VOID"}))
-        for key, found in sorted(collect_at_most(kinds, MAX_KEYS, "distinct keys in the records"))
-    ]
-    return parse_records(records, StructType(fields))
+    types = {key: _common_type(set(found) - {"VOID"}) for key, found in sorted(KEY_LIMIT.collect(kinds))}
+    if not types:
+        return records.select()
+
+    # Spark would respell a number that it reads as text, 0.0001 as 1.0E-4, so numbers are quoted first.
+    texts = F.from_json(F.regexp_replace("line", _NEXT_NUMBER, '$1"$2"'), _all_text(types))
+    plain = {key: f"_text_{position}" for position, key in enumerate(types)}
+    values = [F.expr(entries)[key] if key in untyped else F.col(plain[key]).cast(types[key]) for key in types]
+    return records.select("record", F.inline_outer(F.array(texts)).alias(*plain.values())).select(*values).toDF(*types)
 
 
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -64,6 +63,10 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     return lines.select(F.inline_outer(F.array(F.from_json("line", schema))))
 
 
+def _all_text(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _common_type(kinds: set[str]) -> DataType:
     if kinds == {"BIGINT"}:
         return LongType()
@@ -81,7 +84,8 @@ def write_feature_maps(table: DataFrame, path: str, partition_by: Sequence[str])
     """Write labelled feature maps, anchored in epoch seconds, as flat JSON records to a new folder."""
     heading = {"customer_id": "customer_id", LABEL: LABEL, "target_events_ts": "anchor_ts"}
     entries = ", ".join(f"'{key}', CAST({column} AS variant)" for key, column in heading.items())
-    features = "coalesce(CAST(features AS map<string, variant>), map())"
+    number = "IF(value = try_cast(value AS bigint), CAST(bigint(value) AS variant), CAST(value AS variant))"
+    features = f"coalesce(transform_values(features, (name, value) -> {number}), map())"
     records = table.selectExpr(*partition_by, f"to_json(map_concat(map({entries}), {features})) AS line")
     records.write.partitionBy(*partition_by).text(path)
 

@@ -69,11 +69,11 @@ class StoredTable:
         manifest = self._load_manifest(self._manifest_files(load)[0])
         return self._merged(manifest, manifest.folders[-1:])
 
-    def append(self, rows: DataFrame, load: str) -> None:
+    def append(self, rows: DataFrame, load: str, notes: dict | None = None) -> None:
         if self.has_load(load):
             return
         current = self.manifest()
-        self._publish(current, load, rows.schema, [*current.folders, self._write(current, rows)])
+        self._publish(current, load, rows.schema, [*current.folders, self._write(current, rows)], notes)
         if len(current.folders) >= MAX_LIVE_FOLDERS:
             self._compact(f"compaction after {load}")
 
@@ -120,9 +120,9 @@ class StoredTable:
         data = files.join(self.path, "data")
         paths = [files.escape_glob(files.join(data, folder)) for folder in folders]
         if not paths:
-            return small_table(self.spark, [], schema.toDDL())
+            return small_table(self.spark, [], schema)
         rows = self.spark.read.schema(schema).option("basePath", data).parquet(*paths)
-        return rows.selectExpr(*map(sql.identifier, schema.names))
+        return rows.select(*map(sql.column, schema.names))
 
     def _write(self, current: Manifest, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         # The random suffix keeps a retry apart from what a failed attempt left behind.
@@ -186,7 +186,7 @@ class DatedTable(StoredTable):
         """The days that have been loaded, including those that turned out to have no rows."""
         return set(self.manifest().notes.get("days", ()))
 
-    def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[str], **notes: object) -> None:
         """Make ``rows`` the content of these yyyy-MM-dd days, and leave all other days as they are."""
         current = self.manifest()
         written = self._write(current, in_few_files(rows, self.partition_by), self.partition_by)
@@ -194,7 +194,7 @@ class DatedTable(StoredTable):
         if strays := {_day_of(folder) for folder in added} - set(days):
             raise ValueError(f"rows of {sorted(strays)} are not among the days to replace")
         kept = [folder for folder in current.folders if _day_of(folder) not in days]
-        notes = {"days": sorted({*current.notes.get("days", ()), *days})}
+        notes |= {"days": sorted({*current.notes.get("days", ()), *days})}
         self._publish(current, "days", rows.schema, kept + added, notes)
 
 

@@ -67,3 +67,17 @@ AWKWARD_TEXT = st.lists(st.sampled_from(["'", '"', "\\", "`", "\\u0041", "${env:
 )
 def test_literals_survive_the_trip_through_sql(spark, values):
     assert list(spark.sql(f"SELECT {', '.join(map(sql.literal, values))}").first()) == values
+
+
+def test_names_survive_the_trip_through_sql(spark):
+    names = ["x${env:HOME}", "a.b`${c}'", "a.b", "\\"]
+    table = spark.sql("SELECT 0, 1, 2, 3").toDF(*names)
+    assert table.selectExpr(*map(sql.identifier, names)).first().asDict() == dict(zip(names, range(4)))
+
+
+def test_a_setting_raises_a_limit(spark):
+    limit = runtime.Limit("rows", "spark.leafcast.example", 2)
+    with pytest.raises(runtime.TooManyRows, match="spark.leafcast.example"):
+        limit.collect(spark.range(3))
+    with runtime.default_settings(spark, {"spark.leafcast.example": "3"}):
+        assert len(limit.collect(spark.range(3))) == 3
