@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,14 +24,17 @@ from leafcast.operators import columns as cols
 from leafcast.operators.anchors import LABEL
 from leafcast.operators.ordering import running_totals
 from leafcast.operators.sampling import count_classes, summed_classes
-from leafcast.runtime import checkpoint, collect_at_most, small_table
+from leafcast.operators.skew import balanced_join
+from leafcast.runtime import checkpoint, small_table
 
 # A category needs this share of the rows for a bin of its own, and a range closes at that one.
 CATEGORY_SHARE = Fraction(5, 100)
 RANGE_SHARE = Fraction(20, 100)
 MAX_CATEGORIES = 10
 
-MAX_COLUMNS = 100_000
+# A bin's share counts as at least this much in the stability index, and a column drifts above that index.
+LEAST_SHARE = 0.0001
+REFIT_ABOVE = 0.25
 
 
 class Cut(NamedTuple):
@@ -74,14 +78,10 @@ def fit_range_rules(
     These are not quantiles: the count restarts at each cut, so a heavy value shifts all later cuts.
     Nulls get their own bin if they would fill a range, and otherwise join the first.
     """
-    return _fit_ranges(cols.value_counts(table, columns, "double"), columns, n_rows, share)
-
-
-def _fit_ranges(counts: DataFrame, columns: Sequence[str], n_rows: int, share: Fraction) -> list[BinRule]:
     bin_rows = math.ceil(share * n_rows)
-    cuts, filled = _find_cuts(counts.where("value IS NOT NULL"), bin_rows)
+    cuts, filled = _find_cuts(cols.value_counts(table, columns, "double").where("value IS NOT NULL"), bin_rows)
     rules = []
-    for name in dict.fromkeys([*columns, *sorted(filled)]):
+    for name in columns:
         rules += ranges_between(name, cuts[name], filled.get(name, 0))
         if n_null := n_rows - filled.get(name, 0):
             rules.append(BinRule(name, NULL, NO_BIN if n_null >= bin_rows else 1, n_rows=n_null))
@@ -100,7 +100,7 @@ def _find_cuts(counts: DataFrame, bin_rows: int) -> tuple[dict[str, list[Cut]],
         return ranked.where(f"cum_rows - {target} BETWEEN 0 AND n_rows - 1")
 
     # A column too sparse for any cut yields its last value, so the first pass finds every column.
-    found = collect_at_most(spanning(f"least({bin_rows}, total_rows)"), MAX_COLUMNS, "columns to bin")
+    found = spanning(f"least({bin_rows}, total_rows)").collect()
     cuts, filled = defaultdict(list), {row.column_name: row.total_rows for row in found}
     while found:
         targets = []
@@ -137,7 +137,7 @@ def apply_rules(
         value = f"try_cast({plain[name]} AS {'string' if name in as_text else 'double'})"
         return bin_of(value, rules_of[name], categorical=name in as_text)
 
-    return renamed.selectExpr(*[f"{recoded(name)} AS {sql.identifier(name)}" for name in table.columns])
+    return renamed.selectExpr(*map(recoded, table.columns)).toDF(*table.columns)
 
 
 def outcomes_per_bin(labelled: DataFrame, rules: Iterable[BinRule], columns: Sequence[str]) -> DataFrame:
@@ -166,27 +166,54 @@ def information_value(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def drift(table: DataFrame, rules: Sequence[BinRule], fitted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each bin's share of the rows now and when its rules were fitted, for the columns that have rules.
+
+    ``fitted`` has the ``n_rows`` that each rule covered, by ``column_name`` and ``bin``. ``psi``, the
+    population stability index, sums up a column's changes, and ``needs_refit`` says that it is too high.
+    """
+    ruled = sorted({rule.column_name for rule in rules}.intersection(columns))
+    now = cols.value_counts(apply_rules(table, rules, ruled), ruled, "int")
+    then = fitted.where(f"n_rows > 0 AND {sql.is_in('column_name', ruled)}")
+    column = Window.partitionBy("column_name")
+    shares = (
+        now.selectExpr("column_name", "value AS bin", "n_rows", "0L AS n_fitted")
+        .union(then.selectExpr("column_name", "bin", "0L", "n_rows"))
+        .groupBy("column_name", "bin")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_fitted").alias("n_fitted"))
+        .withColumn("share", F.try_divide("n_rows", F.sum("n_rows").over(column)))
+        .withColumn("fitted_share", F.try_divide("n_fitted", F.sum("n_fitted").over(column)))
+    )
+    new, old = (F.expr(f"IF({name} < {LEAST_SHARE}, {LEAST_SHARE}, {name})") for name in ("share", "fitted_share"))
+    stability = shares.withColumn("psi", F.sum((new - old) * F.log(new / old)).over(column))
+    return stability.withColumn("needs_refit", F.col("psi") > REFIT_ABOVE)
+
+
 def bin_sparse_features(values: DataFrame, population: ClassCounts, share: Fraction = RANGE_SHARE) -> DataFrame:
     """Fit ranges for labelled (``feature``, ``value``) rows and count both classes in every bin.
 
     Customers who lack a feature have no row. They are its nulls, and are counted as what is left of
-    ``population``, so hundreds of sparse features never become a wide table.
+    ``population``. The cuts stay in tables too, so there may be any number of features.
     """
-    counts = checkpoint(count_classes(values, ["feature", "value"]))
-    sizes = counts.selectExpr("feature AS column_name", "double(value) AS value", "n_pos + n_neg AS n_rows")
-    rules = rules_table(values.sparkSession, _fit_ranges(sizes, (), population.total, share))
-    rules = F.broadcast(rules.withColumnRenamed("column_name", "feature"))
-    null_bins = rules.where(F.col("kind") == NULL).selectExpr("feature", "bin AS null_bin")
+    bin_rows = math.ceil(share * population.total)
+    counts = count_classes(values, ["feature", "value"])
+    ranked = checkpoint(running_totals(counts, ["feature"], ["value"], {"rows": "n_pos + n_neg"}))
+    found, candidates = [], ranked.withColumn("passed", F.lit(0))
+    for _ in range(math.floor(1 / share)):
+        closing = candidates.where(f"cum_rows - passed - {bin_rows} BETWEEN 0 AND n_pos + n_neg - 1")
+        found.append(checkpoint(closing.selectExpr("feature", "value AS cut", "cum_rows AS passed")))
+        candidates = balanced_join(ranked, found[-1], ["feature"])
+    cuts = reduce(DataFrame.union, found).groupBy("feature").agg(F.collect_list("cut").alias("cuts"))
     with_totals = (
-        counts.join(rules.where(F.col("kind") == RANGE), "feature")
-        .where("(lo IS NULL OR value > lo) AND (hi IS NULL OR value <= hi)")
+        balanced_join(ranked, cuts, ["feature"], "left")
+        .withColumn("bin", F.expr("1 + size(filter(coalesce(cuts, array()), cut -> cut < value))"))
         .groupingSets([["feature", "bin"], ["feature"]], "feature", "bin")
         .agg(F.max("value").alias("max_value"), *summed_classes())
     )
     # Each feature's total, the row without a bin, is turned into the count of those who lack it.
-    with_nulls = with_totals.join(null_bins, "feature", "left").selectExpr(
+    with_nulls = with_totals.selectExpr(
         "feature",
-        "coalesce(bin, null_bin) AS bin",
+        f"coalesce(bin, IF({population.total} - n_pos - n_neg >= {bin_rows}, {NO_BIN}, 1)) AS bin",
         "IF(bin IS NULL, NULL, max_value) AS max_value",
         f"IF(bin IS NULL, {population.pos} - n_pos, n_pos) AS n_pos",
         f"IF(bin IS NULL, {population.neg} - n_neg, n_neg) AS n_neg",

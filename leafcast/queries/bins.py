@@ -220,6 +220,33 @@ FROM (SELECT column_name, (2 * n_pos + 1) / sum(2 * n_pos + 1) OVER bins AS pos,
 GROUP BY ALL"""
 
 
+def bin_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column's shares per saved bin have moved since the fit, and whether its rules need a refit."""
+    table, fitted = _feature_table(spark, data_dir), read_table(spark, data_dir, "saved_bin_counts")
+    names = [*string_columns(table), *number_columns(table)]
+    return binning.drift(table, shop.saved_rules(spark, data_dir), fitted, names)
+
+
+BIN_DRIFT_SQL = f"""
+WITH {_SAVED_BINS_CTE},
+ruled AS (
+    SELECT column_name FROM saved_bin_rules WHERE column_name IN ({_STRING_NAMES}, {_NUMBER_NAMES}) GROUP BY ALL),
+sizes AS (
+    SELECT column_name, bin, coalesce(now, 0) AS n_rows, coalesce(earlier, 0)::BIGINT AS n_fitted
+    FROM (SELECT name AS column_name, bin, count(*) AS now FROM binned GROUP BY ALL)
+    FULL JOIN (SELECT column_name, bin, sum(n_rows) AS earlier FROM saved_bin_counts WHERE n_rows > 0 GROUP BY ALL)
+    USING (column_name, bin)),
+shares AS (
+    SELECT *, n_rows / nullif(sum(n_rows) OVER bins, 0) AS share,
+           n_fitted / nullif(sum(n_fitted) OVER bins, 0) AS fitted_share
+    FROM sizes JOIN ruled USING (column_name) WINDOW bins AS (PARTITION BY column_name))
+SELECT *, sum((greatest(share, 1e-4) - greatest(fitted_share, 1e-4))
+              * ln(greatest(share, 1e-4) / greatest(fitted_share, 1e-4)))
+          FILTER (share + fitted_share IS NOT NULL) OVER (PARTITION BY column_name) AS psi,
+       psi > 0.25 AS needs_refit
+FROM shares"""
+
+
 def bin_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converters per fitted bin of every conversion feature of every event type."""
     events = shop.events(spark, data_dir)

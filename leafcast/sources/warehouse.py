@@ -17,6 +17,7 @@ SCHEMAS = {
     "feature_records": "file_name string, line string",
     "logged_scores": "customer_id bigint, model_name string, dataset string, label int, score double",
     "prediction_definitions": "definition_name string, definition string",
+    "saved_bin_counts": "column_name string, kind string, bin int, n_rows bigint",
     "saved_bin_rules": "column_name string, kind string, category string, lo double, hi double, bin int",
     "tree_models": "model_name string, feature_set string, features array<string>, tree string",
 }

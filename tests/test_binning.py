@@ -125,3 +125,13 @@ def test_the_job_bins_awkward_keys_and_keeps_ids_and_targets(spark, tmp_path):
     counted = columns.value_counts(written, ["a.b", "A.b"], "int")
     assert_same_rows(counted, [("a.b", 1, 1), ("a.b", 2, 1), ("A.b", 1, 2)])
     assert BinRule("none", "category", 1, None, n_rows=2) in catalog.read_rules(spark, str(tmp_path / "out" / "rules"))
+
+
+def test_keys_are_never_read_as_variables_and_numbers_keep_their_spelling(spark, tmp_path):
+    values = ["0.0001", '"0.0001"', "1.50", '"1.50"', "1e2", '"1e2"', "1.5"]
+    lines = [f'{{"x${{env:HOME}}": 1, "\\": 2": "a\\\\", "price ${{amount}}": {value}}}' for value in values]
+    write_lines(tmp_path / "in" / "records.json", lines)
+    run_binning_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert read_documents(tmp_path / "out" / "binned") == [
+        {"x${env:HOME}": 1, '": 2': 1, "price ${amount}": number} for number in (1, 1, 2, 2, 3, 3, 4)
+    ]
