@@ -15,6 +15,7 @@ from leafcast.functions import sql
 from leafcast.functions.text import is_number
 from leafcast.models.filters import ALL_TIME, DateRange, EventFilter
 from leafcast.operators.ordering import running_totals
+from leafcast.runtime import small_table
 
 
 def usable_events(events: DataFrame) -> DataFrame:
@@ -36,10 +37,15 @@ def may_match(filters: Iterable[EventFilter], ranges: Iterable[DateRange]) -> Co
 def count_customers(events: DataFrame) -> DataFrame:
     """Events and distinct customers per type, and for all types in a row with a null type."""
     pairs = events.groupBy("event_type", "customer_id").agg(F.count("*").alias("n"))
-    n_events = F.coalesce(F.sum("n"), F.lit(0)).alias("n_events")
-    by_type = pairs.groupBy("event_type").agg(n_events, F.count("*").alias("n_customers"))
-    overall = pairs.agg(n_events, F.count_distinct("customer_id").alias("n_customers"))
-    return by_type.unionByName(overall, allowMissingColumns=True)
+    both_levels = pairs.selectExpr("explode(array(event_type, NULL)) AS event_type", "customer_id", "n")
+    customers = both_levels.groupBy("event_type", "customer_id").agg(F.sum("n").alias("n"))
+    # This gives an empty table its row for all types too.
+    nobody = small_table(events.sparkSession, [(0,)], "n bigint")
+    return (
+        customers.unionByName(nobody, allowMissingColumns=True)
+        .groupBy("event_type")
+        .agg(F.sum("n").alias("n_events"), F.count("customer_id").alias("n_customers"))
+    )
 
 
 def number_events(events: DataFrame, order: Sequence[str] = ("ts", "event_id")) -> DataFrame:

@@ -25,7 +25,8 @@ from leafcast.operators.anchors import LABEL
 from leafcast.operators.columns import melt, value_counts
 from leafcast.operators.events import explode_properties
 from leafcast.operators.ordering import window_totals
-from leafcast.runtime import checkpoint, collect_at_most
+from leafcast.operators.skew import shuffle_partitions
+from leafcast.runtime import checkpoint
 
 # Distinct counts keep 2^14 entries, for a standard error of 0.8%.
 DISTINCT_BITS = 14
@@ -42,8 +43,8 @@ PARTITIONS_PER_SHARD = 1000
 # Frequent-item counts are off by less than 0.4% of the rows.
 TRACKED_VALUES = 1000
 
-# The overlap report has a row for every two event types.
-MAX_OVERLAP_TYPES = 5000
+# So many sketches take 32 MB at most.
+TYPES_PER_BLOCK = 128
 
 
 def _by_shard(rows: DataFrame, *group: str | Column) -> GroupedData:
@@ -83,7 +84,8 @@ def type_overlap(events: DataFrame) -> DataFrame:
     """For every two event types, the estimated customers of each and of both.
 
     Only the per-type sketches are combined, never the events of a customer. The error is within 5%
-    of the customers who have either type.
+    of the customers who have either type. Types are hashed into blocks and every two blocks meet in one
+    task, so a sketch is shuffled once per block and not once per pair.
     """
     sketches = checkpoint(
         _by_shard(events, "event_type")
@@ -92,12 +94,22 @@ def type_overlap(events: DataFrame) -> DataFrame:
         .agg(F.theta_union_agg("seen", DISTINCT_BITS).alias("seen"))
         .withColumn("n", F.theta_sketch_estimate("seen"))
     )
-    found = collect_at_most(sketches.select("event_type"), MAX_OVERLAP_TYPES, "event types to compare")
-    types = f"CAST(array({', '.join(sql.literal(name) for (name,) in found)}) AS array<string>)"
-    first = sketches.toDF("type_a", "seen_a", "n_a").selectExpr("*", f"explode({types}) AS type_b")
+    n_partitions = shuffle_partitions(events.sparkSession)
+    n_blocks = max(math.isqrt(2 * n_partitions), math.ceil(sketches.count() / TYPES_PER_BLOCK))
+
+    def side(own: str, other: str) -> DataFrame:
+        return sketches.selectExpr(
+            f"event_type AS type_{own}",
+            f"seen AS seen_{own}",
+            f"n AS n_{own}",
+            f"pmod(hash(event_type), {n_blocks}) AS block_{own}",
+            f"explode(sequence(0, {n_blocks - 1})) AS block_{other}",
+        ).repartition(n_partitions, "block_a", "block_b")
+
     return (
-        first.where("type_a < type_b")
-        .join(sketches.toDF("type_b", "seen_b", "n_b"), "type_b")
+        side("a", "b")
+        .join(side("b", "a").hint("merge"), ["block_a", "block_b"])
+        .where("type_a < type_b")
         .selectExpr(
             "type_a",
             "type_b",

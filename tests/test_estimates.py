@@ -73,6 +73,11 @@ def test_cohort_overlap(spark, tables):
         assert abs(row.n_both - len(a & b)) <= max(2, 0.05 * len(a | b)) and row.n_both <= min(row.n_a, row.n_b)
 
 
+def test_pairs_of_types_are_spread_over_tasks(spark, warehouse):
+    tasks = estimates.approx_cohort_overlap(spark, warehouse).selectExpr("spark_partition_id()").collect()
+    assert max(Counter(tasks).values()) < len(tasks) / 2
+
+
 def test_frequent_property_values(spark, tables):
     statement = "SELECT event_type, unnest(map_keys(properties)), unnest(map_values(properties)) FROM usable"
     entries = [entry for entry in exactly(tables, statement) if entry[2] is not None]
