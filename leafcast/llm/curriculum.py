@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafcast.llm.workers import column
+from leafcast.functions.sql import column
 from leafcast.operators.ordering import running_totals
 from leafcast.runtime import checkpoint
 

@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafcast.functions.sql import column
 from leafcast.llm.components import Forest, smallest_reachable
-from leafcast.llm.workers import Columns, column, map_groups, ship_library
+from leafcast.llm.workers import Columns, map_groups
 from leafcast.operators.skew import balanced_join, salted_join, shuffle_partitions
-from leafcast.runtime import scratch_table
+from leafcast.runtime import scratch_table, ship_library
 
 # Of a vector's nearest pivots, so many describe it, so many list it, and so many a candidate must share.
 DESCRIBED, POSTED, MIN_SHARED = 16, 6, 3

@@ -23,11 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leafcast.functions.sql import column
 from leafcast.llm.arrays import as_one_list, cut_bytes, flat_bytes, from_varints, owners, run_starts, to_varints
 from leafcast.llm.words import longer_ngrams, spaced_words
 from leafcast.llm.workers import (
     Columns,
-    column,
     first_id_of_task,
     map_batches,
     map_cogroups,

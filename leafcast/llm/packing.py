@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafcast.functions.sql import column
 from leafcast.llm.arrays import cut_bytes, offsets_of, owners
 from leafcast.llm.tokenizing import TOKEN, shared_encoder
-from leafcast.llm.workers import Columns, arrow_schema, column, first_id_of_task, map_batches, sliced
+from leafcast.llm.workers import Columns, arrow_schema, first_id_of_task, map_batches, sliced
 
 _PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 

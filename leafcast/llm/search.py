@@ -26,9 +26,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafcast.functions.sql import column
 from leafcast.llm.arrays import as_one_list, from_varints, offsets_of, owners, ranges, run_starts, to_varints
 from leafcast.llm.words import terms
-from leafcast.llm.workers import Columns, column, map_batches, records, sliced
+from leafcast.llm.workers import Columns, map_batches, records, sliced
 from leafcast.runtime import checkpoint, in_few_files, scratch_folder, scratch_table
 from leafcast.sources import files
 

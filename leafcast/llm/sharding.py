@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafcast.llm.workers import column
+from leafcast.functions.sql import column
 from leafcast.operators.ordering import running_totals
 from leafcast.runtime import small_table, write_and_read
 

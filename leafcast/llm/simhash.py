@@ -19,9 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafcast.functions import sql
+from leafcast.functions.sql import column, literal
 from leafcast.llm.components import Forest, smallest_reachable
-from leafcast.llm.workers import Columns, column, map_batches, records, with_computed
+from leafcast.llm.workers import Columns, map_batches, records, with_computed
 from leafcast.operators.skew import salted_join, shuffle_partitions
 from leafcast.runtime import checkpoint, scratch_table
 
@@ -101,7 +101,7 @@ def close_fingerprints(nodes: DataFrame, radius: int, tile_size: int = TILE_SIZE
     )
 
     names = cells.select("cell", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile"))
-    steps = ", ".join(map(sql.literal, _cell_steps(len(masks), base, radius)))
+    steps = ", ".join(map(literal, _cell_steps(len(masks), base, radius)))
     pairs = (
         names.selectExpr("*", f"explode(array({steps})) AS step")
         .withColumn("other_cell", F.col("cell") + F.col("step"))

@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from leafcast.functions.sql import column
 from leafcast.llm.arrays import flat_bytes, offsets_of
 from leafcast.llm.words import WordMemo, cut_before
-from leafcast.llm.workers import Columns, column, with_computed
+from leafcast.llm.workers import Columns, with_computed
 
 # The conventions of unigram tokenizers: the sign for a space, and how far an unknown character
 # scores below the rarest piece.

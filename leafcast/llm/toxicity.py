@@ -9,46 +9,54 @@ and short texts. A short insult is therefore not diluted by the long page that h
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leafcast.functions.sql import column
 from leafcast.llm.arrays import flat_bytes, owners, run_starts
 from leafcast.llm.words import located_terms, longer_ngrams, terms
-from leafcast.llm.workers import Columns, column, map_batches, sliced, with_computed
+from leafcast.llm.workers import Columns, map_batches, sliced, with_computed
 from leafcast.runtime import checkpoint
 
-# A word that is too rare to judge alone is pooled with those that start alike. None is the whole word.
-STEM_LENGTHS = (None, 5, 4)
+# A word that is too rare to judge alone is pooled with those that start alike.
+STEM_LENGTHS = range(3, 9)
 
-# Terms per stem length. This bounds the model, which every executor holds.
+# So many words, and so many stems, of so many characters bound the model, which every executor holds.
 MAX_TERMS = 200_000
-MAX_TERM_LENGTH = 64
+MAX_WORD_LENGTH = 64
 
 # Weaker terms reflect topic or language rather than abuse.
 MIN_LOG_ODDS = 2.5
 
+# A passage is significant if a clean text of the same length would hold fewer than this many like it.
+MAX_E_VALUE = 0.05
+
 _PASSAGES = "passages array<struct<start: long, end: long, score: double, e_value: double>>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of toxic terms by stem length, and the one negative log-odds of all other words."""
+    """Toxic words and stems as (``term``, ``log_odds``), and the one negative log-odds of all other words."""
 
-    terms: Mapping[int | None, pa.Table]
+    words: pa.Table
+    stems: pa.Table
     background: float
 
     def log_odds(self, words: pa.Array) -> np.ndarray:
-        scores = pa.nulls(len(words), pa.float64())
-        for length, table in self.terms.items():
-            stems = pc.utf8_slice_codeunits(words, 0, length or MAX_TERM_LENGTH)
-            scores = pc.coalesce(scores, table["log_odds"].take(pc.index_in(stems, table["term"])))
-        return scores.fill_null(self.background).to_numpy()
+        """A word's own entry comes first, and then its longest stem."""
+        lookups = [(self.words, MAX_WORD_LENGTH), *((self.stems, length) for length in reversed(STEM_LENGTHS))]
+        found = [
+            table["log_odds"].take(pc.index_in(pc.utf8_slice_codeunits(words, 0, length), table["term"]))
+            for table, length in lookups
+            if len(table)
+        ]
+        return pc.coalesce(*found, pa.repeat(self.background, len(words))).to_numpy()
 
 
 @dataclass(frozen=True)
@@ -87,11 +95,11 @@ def maximal_segments(hits: Iterable[tuple[int, float]], background: float) -> li
     return [(first, last, high - low) for first, last, low, high, _ in stack]
 
 
-def find_passages(texts: pa.Array, lexicon: Lexicon, max_e_value: float) -> tuple[np.ndarray, list[list[dict]]]:
-    """Each text's evidence, and its passages whose E-value is below ``max_e_value``.
+def find_passages(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, list[list[dict]]]:
+    """Each text's evidence, and its significant passages.
 
-    The evidence is the sum statistic: minus the logarithms of all E-values below 1. Log-odds need no
-    scale factor, and as hits are rare, K is close to what a word without a hit costs.
+    The evidence is the sum of what the passages score beyond significance. Log-odds need no scale
+    factor, and as hits are rare, K is close to what a word without a hit costs.
     """
     words, starts, ends = located_terms(texts)
     data, offsets = flat_bytes(texts)
@@ -104,8 +112,8 @@ def find_passages(texts: pa.Array, lexicon: Lexicon, max_e_value: float) -> tupl
         by_chance = math.log(-lexicon.background * (words.bounds[row + 1] - words.bounds[row]))
         at, end = offsets[row], 0
         for first, last, score in maximal_segments(zip(own.tolist(), scores[words.codes[own]]), lexicon.background):
-            evidence[row] += max(0.0, score - by_chance)
-            if (e_value := math.exp(by_chance - score)) < max_e_value:
+            if (e_value := math.exp(by_chance - score)) < MAX_E_VALUE:
+                evidence[row] += score - by_chance + math.log(MAX_E_VALUE)
                 start = end + _characters(data[at : starts[first]])
                 at, end = ends[last], start + _characters(data[starts[first] : ends[last]])
                 passages[row].append({"start": start, "end": end, "score": score, "e_value": e_value})
@@ -141,18 +149,18 @@ def fit_toxicity(
     texts = docs.select(column(key).alias("key"), column(text).cast("string").alias("text"))
     examples = texts.join(F.broadcast(_without_copies(texts.join(F.broadcast(sample), "key"))), "key")
     lexicon = _fit_lexicon(examples, prior)
-    if not lexicon.terms:
+    if not lexicon.background:
         return ToxicityModel(lexicon, -math.inf, 0.0)
 
     def weigh(texts: pa.Array) -> Columns:
-        return {"level": np.log1p(find_passages(texts, lexicon, max_e_value=0.0)[0]).round(2)}
+        return {"level": np.log1p(find_passages(texts, lexicon)[0]).round(2)}
 
     levels = with_computed(examples, F.col("text"), weigh, "level double").groupBy("level", "toxic").count()
     counts = levels.toArrow().sort_by([("level", "ascending"), ("toxic", "ascending")])
     return ToxicityModel(lexicon, *_fit_curve(*(values.to_numpy() for values in counts.columns)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", max_e_value: float = 0.05) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score``, the chance of being toxic, and the significant ``passages``, without a shuffle.
 
     A passage is ``text[start:end]`` in characters, with its summed log-odds and its E-value: how many
@@ -164,7 +172,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ma
     """
 
     def score(texts: pa.Array) -> Columns:
-        evidence, passages = find_passages(texts, model.lexicon, max_e_value)
+        evidence, passages = find_passages(texts, model.lexicon)
         return {"score": model.probability(evidence), "passages": passages}
 
     return with_computed(docs, column(text), score, f"score double, {_PASSAGES}")
@@ -197,37 +205,47 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows, codes = np.divmod(pairs[run_starts(pairs)], 1 << 32)
         is_toxic = batch["toxic"].to_numpy()[rows] == 1
         toxic, clean = (np.bincount(codes[chosen], minlength=len(words.distinct)) for chosen in (is_toxic, ~is_toxic))
-        yield {"term": words.distinct, "toxic": toxic, "clean": clean}
+        yield {"word": words.distinct, "toxic": toxic, "clean": clean}
 
 
 def _fit_lexicon(examples: DataFrame, prior: float) -> Lexicon:
-    """Keep the terms whose likelihood ratio is too high for any one of so many terms to reach by chance."""
-    rest = map_batches(examples.select("text", "toxic"), _count_words, "term string, toxic long, clean long")
-    kept, totals = {}, None
-    for length in STEM_LENGTHS:
-        stems = rest.groupBy(F.substring("term", 1, length or MAX_TERM_LENGTH).alias("term"))
-        counts = checkpoint(stems.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-        totals = totals or counts.selectExpr("sum(toxic)", "sum(clean)", "count(*)").first()
-        all_toxic, all_clean, n_terms = totals
-        if not all_toxic or not all_clean:
-            break
-        toxic, clean, share = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
-        log_odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
-        log_ratio = sum(
-            F.when(seen > 0, seen * F.log(seen / (toxic + clean) / expected)).otherwise(0.0)
-            for seen, expected in ((toxic, share), (clean, 1 - share))
-        )
-        is_toxic = (log_odds >= MIN_LOG_ODDS) & (log_ratio >= math.log(n_terms))
-        strongest = counts.where(is_toxic).orderBy(log_ratio.desc(), "term").limit(MAX_TERMS)
-        if table := strongest.withColumn("log_odds", log_odds).toArrow():
-            kept[length] = table
-        rest = counts.where(~is_toxic)
-    if not kept:
-        return Lexicon({}, 0.0)
-
-    listed = pa.concat_tables(kept.values())
-    other_toxic, other_clean = all_toxic - pc.sum(listed["toxic"]).as_py(), all_clean - pc.sum(listed["clean"]).as_py()
-    return Lexicon(kept, math.log((other_toxic / share + prior) / (other_clean / (1 - share) + prior)))
+    """Keep the terms whose likelihood ratio is too high for any one of so many words to reach by chance."""
+
+    def summed(rows: DataFrame, term: Column) -> DataFrame:
+        return rows.groupBy(term.alias("term")).agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+    counts = map_batches(examples.select("text", "toxic"), _count_words, "word string, toxic long, clean long")
+    words = checkpoint(summed(counts, F.substring("word", 1, MAX_WORD_LENGTH)))
+    all_toxic, all_clean, n_words = words.selectExpr("sum(toxic)", "sum(clean)", "count(*)").first()
+    if not all_toxic or not all_clean:
+        return Lexicon(pa.table({}), pa.table({}), 0.0)
+
+    toxic, clean, share = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
+    log_odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
+    log_ratio = sum(
+        F.when(seen > 0, seen * F.log(seen / (toxic + clean) / expected)).otherwise(0.0)
+        for seen, expected in ((toxic, share), (clean, 1 - share))
+    )
+    is_toxic = (log_odds >= MIN_LOG_ODDS) & (log_ratio >= math.log(n_words))
+
+    def strongest(candidates: DataFrame) -> DataFrame:
+        rated = candidates.where(is_toxic).withColumns({"log_odds": log_odds, "log_ratio": log_ratio})
+        return rated.orderBy(F.desc("log_ratio"), "term").limit(MAX_TERMS)
+
+    # Each other word goes to its most telling stem, and a stem must then hold up on its own words alone.
+    prefixes = F.array_distinct(F.array(*[F.substring("word", 1, length) for length in STEM_LENGTHS]))
+    rare = words.where(~is_toxic).withColumnRenamed("term", "word").withColumn("term", F.explode(prefixes))
+    telling = strongest(summed(rare, F.col("term"))).select("term", "log_ratio")
+    offers = rare.join(F.broadcast(telling), "term").groupBy("word", "toxic", "clean")
+    stems = summed(offers.agg(F.max(F.struct("log_ratio", "term")).alias("best")), F.col("best.term"))
+
+    tables = strongest(words).toArrow(), strongest(stems).toArrow()
+    other_toxic, other_clean = (
+        total - pa.concat_tables(tables)[name].to_numpy().sum()
+        for name, total in (("toxic", all_toxic), ("clean", all_clean))
+    )
+    background = math.log((other_toxic / share + prior) / (other_clean / (1 - share) + prior))
+    return Lexicon(*tables, background if other_toxic < all_toxic else 0.0)
 
 
 def _fit_curve(levels: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:

@@ -15,8 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from leafcast.functions.sql import column
 from leafcast.llm.arrays import flat_bytes
-from leafcast.llm.workers import Columns, column, with_computed
+from leafcast.llm.workers import Columns, with_computed
 
 ALLOW, BLOCK = "allow", "block"
 

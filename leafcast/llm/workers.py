@@ -2,65 +2,25 @@
 
 from __future__ import annotations
 
-import io
 import itertools
-import threading
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from importlib import resources
-from importlib.resources.abc import Traversable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext, TaskContext
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from leafcast.functions import sql
-from leafcast.runtime import scratch_folder
-from leafcast.sources import files
+from leafcast.runtime import ship_library
 
 # The text that a task works on at a time. Its working arrays take up to twenty times as much.
 SLICE_BYTES = 8 * 2**20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
-_shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-_shipping = threading.Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, including those that start later."""
-    with _shipping:
-        if spark.sparkContext in _shipped:
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for name, source in _sources(resources.files("leafcast"), "leafcast"):
-                archive.writestr(name, source)
-        folder = scratch_folder(spark)
-        path = files.join(folder, f"{files.name_of(folder)}.zip")
-        files.publish(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-        _shipped.add(spark.sparkContext)
-
-
-def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{name}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{name}/{entry.name}", entry.read_bytes()
-
-
-def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots."""
-    return F.col(sql.identifier(name))
-
 
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -47,9 +47,10 @@ def model(spark):
 
 def test_passages_are_found_anywhere_in_a_long_text(spark, model):
     filler = "é " + " ".join(prose(2000, seed=3))
-    text = f"{filler} GRUMPH you “zögwig” {filler}\n{STEM}new, grumph {STEM}er."
+    text = f"{filler} GRUMPH you grumph “zögwig” {filler}\n{STEM}new, grumph {STEM}er."
     [row] = score_toxicity(documents(spark, [(1, text)]), model).collect()
-    assert [text[p.start : p.end] for p in row.passages] == ["GRUMPH you “zögwig", f"{STEM}new, grumph {STEM}er"]
+    found = [text[passage.start : passage.end] for passage in row.passages]
+    assert found == ["GRUMPH you grumph “zögwig", f"{STEM}new, grumph {STEM}er"]
     assert row.score > 0.9
 
 
