@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from leafcast.functions import sql
 
-# A funnel's steps are tracked as the bits of one integer.
-MAX_FUNNEL_STEPS = 63
-
 
 @dataclass(frozen=True)
 class PropertyTest:
@@ -87,8 +84,8 @@ class Funnel:
     within: timedelta | None = None
 
     def __post_init__(self) -> None:
-        if not 1 <= len(self.steps) <= MAX_FUNNEL_STEPS:
-            raise ValueError(f"a funnel needs 1 to {MAX_FUNNEL_STEPS} steps")
+        if not self.steps:
+            raise ValueError("a funnel needs at least one step")
         if self.within is not None and self.within < timedelta(0):
             raise ValueError("a funnel's time limit cannot be negative")
 

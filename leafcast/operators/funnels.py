@@ -8,10 +8,15 @@ latest start is the right one to keep: if it breaks the time limit, every other
 A hot customer's events are cut into chunks, and a match may then begin in an earlier chunk.
 ``needs_j`` is the least number of leading steps that earlier chunks must supply for such a match.
 A second pass, over one summary row per chunk, fills in the starts that they do supply.
+
+A window per step makes a plan too deep for a long funnel, so those fold over each chunk's events instead.
+
+Events of one instant are ordered by ``event_id``. In a table without it, steps need strictly rising times.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
@@ -27,6 +32,9 @@ from leafcast.operators.ordering import CHUNK, plan_chunks
 # The customer comes first because Spark sorts fastest when the leading key has many values.
 _TIMELINE = ("customer_id", "track")
 _EVENT_ORDER = ("ts", "event_id")
+_STEPS_PER_MASK = 63
+
+MAX_WINDOW_STEPS = 8
 
 
 def completion_times(events: DataFrame, funnels: Mapping[str, Funnel]) -> DataFrame:
@@ -35,13 +43,11 @@ def completion_times(events: DataFrame, funnels: Mapping[str, Funnel]) -> DataFr
     There is a row for each customer who completed at least one funnel. The names must be plain
     identifiers. All funnels share their scans and shuffles.
     """
-    one_step = {name: funnel for name, funnel in funnels.items() if len(funnel.steps) == 1}
-    longer = {name: funnel for name, funnel in funnels.items() if len(funnel.steps) > 1}
-    parts = [
-        complete(events, chosen)
-        for complete, chosen in ((_one_step_completions, one_step), (_ordered_completions, longer))
-        if chosen
-    ]
+    by_method = defaultdict(dict)
+    for name, funnel in funnels.items():
+        ordered = _ordered_completions if len(funnel.steps) <= MAX_WINDOW_STEPS else _folded_completions
+        by_method[ordered if len(funnel.steps) > 1 else _one_step_completions][name] = funnel
+    parts = [complete(events, chosen) for complete, chosen in by_method.items()]
     return (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
         .where(f"coalesce({', '.join(funnels)}) IS NOT NULL")
@@ -103,15 +109,63 @@ def _ordered_completions(events: DataFrame, funnels: Mapping[str, Funnel]) -> Da
         # Copies of one event cannot be cut apart, but they can be dropped before they are shuffled.
         hits = hits.distinct()
     traced = _trace_starts(chunking.assign(hits), (*_TIMELINE, CHUNK), n_steps)
-    chunks = _carry_starts(_summarise_chunks(traced, local, n_steps), n_steps)
+    lengths = {len(funnel.steps) for funnel in funnels.values()}
+    chunks = _carry_starts(_summarise_chunks(traced, local, lengths), n_steps)
     earliest = []
     for name, funnel in funnels.items():
         last = len(funnel.steps)
-        resumed = [completion(name, f"first_{last}_after_{i}", f"carried_{i}") for i in range(1, last)]
+        resumed = [completion(name, f"first_{last}_after_{i}", f"carried[{i}]") for i in range(1, last)]
         earliest.append(f"least({name}, {', '.join(resumed)}) AS {name}")
     return chunks.selectExpr("customer_id", *earliest)
 
 
+def _folded_completions(events: DataFrame, funnels: Mapping[str, Funnel]) -> DataFrame:
+    """The same with one array of slots, which hold each step's start and need, in a plan of fixed depth.
+
+    An event copies slot j-1 into slot j for every step j that it matches. ``ends`` holds the first time at
+    which the chunk reaches the last step with each need.
+    """
+    hits = _step_hits(events, list(funnels.values()))
+    chunking, time = plan_chunks(hits, _TIMELINE, _EVENT_ORDER), hits.schema["ts"].dataType.simpleString()
+    masks = ", ".join(name for name in hits.columns if name.startswith("hits_"))
+    n_steps = f"array({', '.join(str(len(funnel.steps)) for funnel in funnels.values())})[track]"
+    limits = ", ".join(f"CAST({sql.literal(funnel.within)} AS INTERVAL SECOND)" for funnel in funnels.values())
+
+    def matches(step: str) -> str:
+        return f"bit_get(event.masks[({step}) DIV {_STEPS_PER_MASK}], ({step}) % {_STEPS_PER_MASK}) = 1"
+
+    def may_fit(start: str, end: str) -> str:
+        return f"({end} - {start} <= array({limits})[track]) IS NOT FALSE"
+
+    last_but_one, resumed = f"state.slots[{n_steps} - 2]", "get(state.carried, reached.needs - 1)"
+    summary = f"""aggregate(
+        sort_array(collect_set(struct(ts, event_id, array({masks}) AS masks))),
+        struct(transform(sequence(1, {n_steps}), j -> struct(NULL::{time} AS start, j AS needs)) AS slots,
+               array()::array<struct<ts: {time}, needs: int>> AS ends),
+        (state, event) -> struct(
+            transform(state.slots, (slot, j) -> CASE WHEN NOT {matches("j")} THEN slot
+                WHEN j = 0 THEN struct(event.ts AS start, 0 AS needs) ELSE state.slots[j - 1] END),
+            IF({matches(f"{n_steps} - 1")} AND {may_fit(f"{last_but_one}.start", "event.ts")}
+                    AND NOT array_contains(state.ends.needs, {last_but_one}.needs),
+                concat(state.ends, array(struct(event.ts AS ts, {last_but_one}.needs AS needs))), state.ends)))"""
+    completed = f"""aggregate(
+        sort_array(collect_list(struct({CHUNK}, summary))).summary,
+        struct(array()::array<{time}> AS carried, NULL::{time} AS completed),
+        (state, chunk) -> struct(
+            transform(chunk.slots, reached -> coalesce(reached.start, {resumed})),
+            least(state.completed, array_min(filter(chunk.ends, reached ->
+                reached.needs = 0 OR {resumed} IS NOT NULL AND {may_fit(resumed, "reached.ts")}).ts))),
+        state -> state.completed)"""
+    return (
+        (chunking.assign(hits) if chunking else hits.withColumn(CHUNK, F.lit(0)))
+        .groupBy(*_TIMELINE, CHUNK)
+        .agg(F.expr(summary).alias("summary"))
+        .groupBy(*_TIMELINE)
+        .agg(F.expr(completed).alias("completed"))
+        .selectExpr("customer_id", *[f"IF(track = {i}, completed, NULL) AS {name}" for i, name in enumerate(funnels)])
+    )
+
+
 def _share_tracks(funnels: Mapping[str, Funnel]) -> tuple[list[Funnel], dict[str, int]]:
     """The step sequences to trace, longest first, and the index of the one that serves each funnel.
 
@@ -128,16 +182,32 @@ def _share_tracks(funnels: Mapping[str, Funnel]) -> tuple[list[Funnel], dict[str
 
 
 def _step_hits(events: DataFrame, tracks: Sequence[Funnel]) -> DataFrame:
-    """One narrow row per track and relevant event; bit j-1 of ``hits`` says that it matches step j."""
-    masks = []
-    for track in tracks:
-        bits = " + ".join(f"IF({step.sql()}, {1 << j}L, 0L)" for j, step in enumerate(track.steps))
-        masks.append(f"IF({track.dates.sql()}, {bits}, 0L)")
-    return (
+    """One narrow row per track and relevant event, with a bit for each step in as many masks as that takes."""
+
+    def mask(track: Funnel, first: int) -> str:
+        steps = track.steps[first : first + _STEPS_PER_MASK]
+        bits = sql.sum_of([f"IF({step.sql()}, {1 << j}L, 0L)" for j, step in enumerate(steps)] or ["0L"])
+        return f"IF({track.dates.sql()}, {bits}, 0L)"
+
+    firsts = range(0, max(len(track.steps) for track in tracks), _STEPS_PER_MASK)
+    masks = [f"hits_{number}" for number in range(len(firsts))]
+    rows = [", ".join([str(number), *(mask(track, first) for first in firsts)]) for number, track in enumerate(tracks)]
+    order = [name for name in _EVENT_ORDER if name in events.columns]
+    hits = (
         _relevant(events, tracks)
-        .selectExpr("customer_id", *_EVENT_ORDER, f"posexplode(array({', '.join(masks)})) AS (track, hits)")
-        .where("hits != 0")
+        .selectExpr("customer_id", *order, f"stack({len(rows)}, {', '.join(rows)}) AS (track, {', '.join(masks)})")
+        .where(sql.any_of(f"{name} != 0" for name in masks))
     )
+    if "event_id" not in order:
+        # The events of one instant become one, which can then fill only one step.
+        merged = hits.groupBy(*_TIMELINE, "ts").agg(*[F.bit_or(name).alias(name) for name in masks])
+        hits = merged.withColumn("event_id", F.col("ts"))
+    return hits
+
+
+def _hits(step: int) -> str:
+    mask, bit = divmod(step - 1, _STEPS_PER_MASK)
+    return f"bit_get(hits_{mask}, {bit}) = 1"
 
 
 def _over_earlier(partition: Sequence[str], order: Sequence[str]) -> str:
@@ -153,11 +223,11 @@ def _trace_starts(hits: DataFrame, partition: Sequence[str], n_steps: int) -> Da
     traced = hits.selectExpr(
         "*",
         f"last(event_id) {earlier} <=> event_id AS is_copy",
-        "CASE WHEN bit_get(hits, 0) = 1 THEN ts END AS start_1",
-        "CASE WHEN bit_get(hits, 0) = 1 THEN 0 END AS needs_1",
+        f"CASE WHEN {_hits(1)} THEN ts END AS start_1",
+        f"CASE WHEN {_hits(1)} THEN 0 END AS needs_1",
     )
     for j in range(2, n_steps + 1):
-        matches = f"bit_get(hits, {j - 1}) = 1 AND NOT is_copy"
+        matches = f"{_hits(j)} AND NOT is_copy"
         traced = traced.selectExpr(
             "*",
             f"CASE WHEN {matches} THEN max(start_{j - 1}) {earlier} END AS start_{j}",
@@ -166,30 +236,27 @@ def _trace_starts(hits: DataFrame, partition: Sequence[str], n_steps: int) -> Da
     return traced
 
 
-def _summarise_chunks(traced: DataFrame, local: Mapping[str, str], n_steps: int) -> DataFrame:
-    """Per chunk: its own completions and latest starts, and when it first continues earlier matches.
+def _summarise_chunks(traced: DataFrame, local: Mapping[str, str], lengths: Collection[int]) -> DataFrame:
+    """Per chunk: its own completions, and each step's latest start and least need.
 
-    ``first_j_after_i`` is the first time at which the chunk takes a match of i steps on to step j.
+    For each length j of a funnel, ``first_j_after_i`` is when the chunk first completes a match of i steps.
     """
-    steps = range(1, n_steps + 1)
+    steps = range(1, max(lengths))
     summaries = [
         *[f"min({completion}) AS {name}" for name, completion in local.items()],
         *[f"max(start_{j}) AS start_{j}" for j in steps],
-        *[
-            f"min(CASE WHEN needs_{j} = {i} THEN ts END) AS first_{j}_after_{i}"
-            for j in steps
-            for i in range(1, j)
-        ],
+        *[f"min(needs_{j}) AS needs_{j}" for j in steps],
+        *[f"min(CASE WHEN needs_{j} = {i} THEN ts END) AS first_{j}_after_{i}" for j in lengths for i in range(1, j)],
     ]
     return traced.groupBy(*_TIMELINE, CHUNK).agg(*map(F.expr, summaries))
 
 
 def _carry_starts(chunks: DataFrame, n_steps: int) -> DataFrame:
-    """Add ``carried_j``: the latest start of a match of j steps that ends in an earlier chunk."""
+    """Add the array ``carried``: at j, the latest start of a match of j steps that ends in an earlier chunk."""
     earlier = _over_earlier(_TIMELINE, [CHUNK])
+    chunks = chunks.withColumn("carried", F.array(F.lit(None)))
     for j in range(1, n_steps):
-        # A match that needs fewer steps from before starts no earlier, so the first one present wins.
-        resumed = [f"CASE WHEN first_{j}_after_{i} IS NOT NULL THEN carried_{i} END" for i in range(1, j)]
-        latest = f"coalesce({', '.join([f'start_{j}', *resumed])})"
-        chunks = chunks.selectExpr("*", f"max({latest}) {earlier} AS carried_{j}")
+        # A match that needs fewer steps from before starts no earlier, so the least need wins.
+        latest = f"max(coalesce(start_{j}, carried[needs_{j}])) {earlier}"
+        chunks = chunks.withColumn("carried", F.expr(f"concat(carried, array({latest}))"))
     return chunks

@@ -9,7 +9,8 @@ from leafcast.operators.definitions import NUMBER, definition_features, filtered
 from leafcast.operators.features import feature_rows
 from leafcast.plans.definition_job import run_definitions
 from leafcast.queries import definitions, modelling, shop
-from leafcast.sources.warehouse import read_table
+from leafcast.runtime import small_table
+from leafcast.sources.warehouse import SCHEMAS, read_table
 from tests import brute_force
 from tests.builders import (
     Event,
@@ -85,6 +86,26 @@ def test_training_tables_agree_with_brute_force(spark, either_path):
     assert_same_rows(found.drop(NUMBER), expected)
 
 
+def test_a_funnel_of_seventy_steps_is_supported_everywhere(spark, tmp_path, either_path):
+    steps = "ab" * 34 + "cd"
+    walks = {1: steps, 2: steps[1:], 3: steps[:-2] + "dc", 4: "a" * 30 + steps * 2, 5: "x".join(steps)}
+    events = timeline(*[(customer, name, 60 * i) for customer, walk in walks.items() for i, name in enumerate(walk)])
+    stored, profiles = definition([[]], [[funnel(*steps, minutes=100)]], [step("c")]), dict.fromkeys(walks)
+    tables = {
+        "customer_events": event_table(spark, events),
+        "customer_profiles": profile_table(spark, profiles),
+        "prediction_definitions": small_table(spark, [("long", json.dumps(stored))], SCHEMAS["prediction_definitions"]),
+    }
+    for name, table in tables.items():
+        table.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    expected = [("long", *row) for row in brute_force.training_table(stored, profiles, events)]
+    assert [row[1] for row in expected if row[3]] == [1, 4]
+    assert_same_rows(definitions.definition_training_table(spark, str(tmp_path)), expected)
+    assert definitions.definition_audit(spark, str(tmp_path)).collect() == [("long", None, 2, 3)]
+    assert definitions.definition_feature_events(spark, str(tmp_path)).count() == 6
+
+
 def test_no_definitions_give_no_rows(spark):
     profiles, events = profile_table(spark, {1: {}}), event_table(spark, timeline((1, "a", 0)))
     assert definition_features(profiles, events, [], feature_rows).collect() == []

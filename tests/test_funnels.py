@@ -33,6 +33,12 @@ def test_event_ids_order_events_of_the_same_instant(spark):
     assert_same_rows(funnels.funnel_completions(event_table(spark, events), Funnel(VIEW_THEN_BUY)), [(1, at(5))])
 
 
+def test_without_event_ids_steps_need_rising_times(spark):
+    events = timeline((1, "view", 5), (1, "buy", 5), (2, "view", 5), (2, "buy", 5), (2, "view", 6), (2, "buy", 6))
+    unnumbered = event_table(spark, events).drop("event_id")
+    assert_same_rows(funnels.funnel_completions(unnumbered, Funnel(VIEW_THEN_BUY)), [(2, at(6))])
+
+
 def test_copies_of_an_event_fill_only_one_step(spark, either_path):
     lone, first, second = timeline((1, "view", 5), (2, "view", 5), (2, "view", 5))
     events = event_table(spark, [lone] * 300 + [first] * 300 + [second])
@@ -40,8 +46,9 @@ def test_copies_of_an_event_fill_only_one_step(spark, either_path):
     assert_same_rows(funnels.completion_times(events, {"twice": twice, "thrice": thrice}), [(2, at(5), None)])
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_many_funnels_agree_with_trying_every_start(spark, either_path, seed):
+@pytest.mark.parametrize(("seed", "window_steps"), [(1, 8), (2, 8), (3, 1)])
+def test_many_funnels_agree_with_trying_every_start(spark, either_path, monkeypatch, seed, window_steps):
+    monkeypatch.setattr(funnels, "MAX_WINDOW_STEPS", window_steps)
     events = random_events(seed, n_events=3000, n_customers=90, types="aabcd", n_moments=150)
     delivered = builders.step("a", builders.property_test("status", "delivered"))
     stored = [
