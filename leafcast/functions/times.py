@@ -20,39 +20,49 @@ MICROS_PER_DAY = 86_400_000_000
 FIRST_SECOND = -62_135_596_800
 END_SECOND = 253_402_300_800
 
+# Doubles this large need no rounding, which could only overflow.
+_COARSER_THAN_MICROS_FROM = 2**33
+_WHOLE_FROM = 2**52
+
 
 def moment(value: datetime) -> Column:
     return F.expr(sql.literal(value))
 
 
 def whole_seconds_between(earlier: str, later: str, time_type: DataType) -> Column:
-    """Floored seconds from one time column to another that is not before it."""
+    """Floored seconds from one time column to another that is not before it; a double for epoch seconds."""
+    age = f"{later} - {earlier}"
     if isinstance(time_type, NumericType):
-        return F.expr(f"floor({_micros_between(earlier, later, time_type)} / 1e6)")
-    return F.expr(f"CAST({later} - {earlier} AS BIGINT)")
+        return F.expr(f"IF({age} < {_WHOLE_FROM}, floor({age}), {age})")
+    return F.expr(f"CAST({age} AS BIGINT)")
 
 
 def days_between(earlier: str, later: str, time_type: DataType) -> Column:
-    """Fractional days of 86400 seconds from one time column to another."""
-    return F.expr(f"{_micros_between(earlier, later, time_type)} / {MICROS_PER_DAY}")
+    """Fractional days of 86400 seconds from one time column to another, in whole microseconds."""
+    if not isinstance(time_type, NumericType):
+        return F.expr(f"rint(double(CAST({later} - {earlier} AS DECIMAL(18, 6))) * 1e6) / {MICROS_PER_DAY}")
+    has_micros = f"greatest(abs({earlier}), abs({later})) < {_COARSER_THAN_MICROS_FROM}"
+    exact = f"(rint({later} * 1e6) - rint({earlier} * 1e6)) / {MICROS_PER_DAY}"
+    return F.expr(f"IF({has_micros}, {exact}, ({later} - {earlier}) / 86400)")
 
 
-def _micros_between(earlier: str, later: str, time_type: DataType) -> str:
-    if isinstance(time_type, NumericType):
-        return f"(rint({later} * 1e6) - rint({earlier} * 1e6))"
-    return f"rint(double(CAST({later} - {earlier} AS DECIMAL(18, 6))) * 1e6)"
+def to_whole_micros(epoch_secs: str) -> Column:
+    """A column of epoch seconds at the precision of a timestamp."""
+    return F.expr(f"IF(abs({epoch_secs}) < {_COARSER_THAN_MICROS_FROM}, ({_micros(epoch_secs)}) / 1e6, {epoch_secs})")
 
 
-def to_whole_micros(epoch_secs: Column) -> Column:
-    """Epoch seconds at the precision of a timestamp."""
-    return F.rint(epoch_secs * 1e6) / 1e6
+def epoch_seconds(timestamp: str) -> Column:
+    return F.expr(f"double(CAST({timestamp} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6)))")
 
 
 def timestamp_from_epoch(epoch_secs: str) -> Column:
     """The UTC timestamp nearest to a column of epoch seconds; null outside the years 1 to 9999."""
-    whole = f"floor({epoch_secs})"
-    micros = f"{whole} * 1000000 + bigint(rint(({epoch_secs} - {whole}) * 1e6))"
     return F.expr(
         f"""CASE WHEN {epoch_secs} >= {FIRST_SECOND} AND {epoch_secs} < {END_SECOND}
-            THEN TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * ({micros}) END"""
+            THEN TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * ({_micros(epoch_secs)}) END"""
     )
+
+
+def _micros(epoch_secs: str) -> str:
+    whole = f"floor({epoch_secs})"
+    return f"{whole} * 1000000 + bigint(rint(({epoch_secs} - {whole}) * 1e6))"

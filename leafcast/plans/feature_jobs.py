@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leafcast.functions import sql
 from leafcast.functions.text import percent_decode
+from leafcast.functions.times import to_whole_micros
 from leafcast.models.filters import EventFilter, event
 from leafcast.models.schemes import LOOK_BACK_SECS, Scheme, churn_scheme, conversion_scheme
 from leafcast.operators.anchors import CHURN_HORIZON, DELIVERED_CAMPAIGN, churn_anchors, conversion_anchors
@@ -85,7 +86,7 @@ def run_churn_job(
     ``now`` is in epoch seconds. The wall clock is never read, so a run can be repeated.
     """
     parsed = events_of(EventStore(spark, data_dir).read(), keep=TENANT)
-    events = parse_once(parsed.withColumn("is_activity", activity.matches()))
+    events = parse_once(parsed.withColumns({"ts": to_whole_micros("ts"), "is_activity": activity.matches()}))
     anchors = churn_anchors(events, F.col("is_activity"), now - horizon.total_seconds(), TENANT_CUSTOMER)
     features = feature_maps(events, anchors, scheme or churn_scheme(), TENANT_CUSTOMER)
     records.write_feature_maps(in_few_files(features, TENANT), output, partition_by=TENANT)

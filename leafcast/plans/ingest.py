@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafcast.functions.json_values import json_key_count
+from leafcast.functions.json_values import json_key_count, json_string
 from leafcast.functions.times import timestamp_from_epoch
 from leafcast.sources.event_lines import VALID, classify_lines
-from leafcast.sources.event_store import TENANT, EventStore, any_folder, small_file_settings
+from leafcast.sources.event_store import TENANT, EventStore, Tenant, any_folder, small_file_settings
 from leafcast.sources.stored import DatedTable
 
 _EVENT_FIELDS = ("customer_id", "event_type", "ts", "epoch_secs", "properties", "n_properties")
@@ -24,10 +25,55 @@ class EventTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self._table = DatedTable(spark, path, ["date_dir", "part", *TENANT])
 
     def load(self, store: EventStore, dates: Sequence[str]) -> None:
         """Load some dates of all tenants, replacing what the table held for those dates."""
+        self._replace(store, dict.fromkeys(dates) | store.fingerprints(any_folder(dates)))
+
+    def load_new(self, store: EventStore, dates_per_commit: int = 50) -> list[str]:
+        """Load the dates that are new or whose files have changed, and return them. After a stop, this does the rest.
+
+        A date that has left the store altogether stays in the table.
+        """
+        loaded = self._fingerprints()
+        stale = sorted(item for item in store.fingerprints().items() if item not in loaded.items())
+        for some in itertools.batched(stale, dates_per_commit):
+            self._replace(store, dict(some))
+        if not self.exists():
+            self._replace(store, {})
+        return [day for day, _ in stale]
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def typed_events(self, tenant: Tenant | None = None) -> DataFrame:
+        """The events of one or all tenants as the other jobs take them, less those whose time is in no calendar.
+
+        ``arrived_at`` is the start of the folder's date, and only JSON strings have a value in ``properties``.
+        """
+        events = self.events().where("ts IS NOT NULL")
+        for name, value in zip(TENANT, tenant or ()):
+            events = events.where(F.col(name) == value)
+        strings = f"transform_values(try_cast(properties AS map<string, variant>), (key, v) -> {json_string('v')})"
+        arrival = "CAST(date_dir AS timestamp_ntz) AS arrived_at"
+        return events.selectExpr(*TENANT, "customer_id", "event_type", "ts", f"{strings} AS properties", arrival)
+
+    def events(self) -> DataFrame:
+        return self._part("events").select(*TENANT, "type_dir", "date_dir", *_EVENT_FIELDS)
+
+    def rejects(self) -> DataFrame:
+        return self._part("rejects").select(*TENANT, "type_dir", "date_dir", "line", "reason")
+
+    def obsolete_folders(self) -> list[str]:
+        return self._table.obsolete_folders()
+
+    def _fingerprints(self) -> dict[str, int]:
+        return self._table.manifest().notes.get("fingerprints", {})
+
+    def _replace(self, store: EventStore, dates: Mapping[str, int | None]) -> None:
+        """Load dates whose fingerprints were taken before, so that a file that comes meanwhile is noticed next time."""
         lines = classify_lines(store.read(dates=any_folder(dates)))
         is_valid = F.col("outcome") == VALID
         derived = {"ts": timestamp_from_epoch("epoch_secs"), "n_properties": F.expr(json_key_count("properties"))}
@@ -41,25 +87,7 @@ class EventTable:
             F.when(~is_valid, F.col("outcome")).alias("reason"),
         )
         with small_file_settings(store.spark):
-            self._table.replace_days(rows, dates)
-
-    def load_new(self, store: EventStore, dates_per_commit: int = 50) -> list[str]:
-        """Load the dates that the table lacks, and return them. After a stop, this does the rest."""
-        missing = sorted(set(store.dates()) - self._table.loaded_days())
-        for start in range(0, len(missing), dates_per_commit):
-            self.load(store, missing[start : start + dates_per_commit])
-        if not self._table.exists():
-            self.load(store, [])
-        return missing
-
-    def events(self) -> DataFrame:
-        return self._part("events").select(*TENANT, "type_dir", "date_dir", *_EVENT_FIELDS)
-
-    def rejects(self) -> DataFrame:
-        return self._part("rejects").select(*TENANT, "type_dir", "date_dir", "line", "reason")
-
-    def obsolete_folders(self) -> list[str]:
-        return self._table.obsolete_folders()
+            self._table.replace_days(rows, dates, fingerprints=self._fingerprints() | dates)
 
     def _part(self, name: str) -> DataFrame:
         with small_file_settings(self._table.spark):

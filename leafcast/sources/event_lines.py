@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from leafcast.functions.json_values import OBJECT, json_field, json_kind, json_number, json_string, with_json_object
 from leafcast.functions.text import percent_decode
-from leafcast.functions.times import to_whole_micros
 
 VALID = "valid"
 
@@ -71,7 +70,7 @@ def events_of(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
         *keep,
         "customer_id",
         "event_type",
-        to_whole_micros(F.col("epoch_secs")).alias("ts"),
+        F.col("epoch_secs").alias("ts"),
         F.expr("try_cast(properties AS map<string, string>) AS properties"),
     )
 

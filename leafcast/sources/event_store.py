@@ -18,6 +18,9 @@ from leafcast.sources import files
 from leafcast.sources.warehouse import SCHEMAS
 
 TENANT = ("instance", "company")
+ANY_DATE = "????-??-??"
+
+_FILES = "*.json"
 
 
 class Tenant(NamedTuple):
@@ -58,48 +61,60 @@ class EventStore:
     root: str
 
     def read(
-        self, tenant: Tenant | None = None, event_types: Collection[str] | None = None, dates: str = "*"
+        self, tenant: Tenant | None = None, event_types: Collection[str] | None = None, dates: str = ANY_DATE
     ) -> DataFrame:
         """The lines of one or all tenants, some or all types, and the date folders of a pattern.
 
-        The choice is made in the path, so no other file is listed or opened. A tenant, type or date
-        without a folder adds nothing.
+        The choice is made in the path, so no other file is listed or opened. The path ends at the date
+        folders, whose files Spark lists in parallel. A tenant, type or date without a folder adds nothing.
         """
-        try:
-            with small_file_settings(self.spark):
-                pattern = files.join(self._folders(tenant, event_types, dates), "*.json")
-                return _with_folders(self.spark.read.text(pattern))
-        except AnalysisException as error:
-            store_exists = files.glob(self.spark, files.escape_glob(self.root))
-            if error.getCondition() != "PATH_NOT_FOUND" or not store_exists:
-                raise
-            return small_table(self.spark, [], SCHEMAS["event_lines"])
+        return self._scan("text", self._folders(tenant, event_types, dates), F.col("value"))
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The lines of all present and future files, however old a file is when it turns up."""
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+    def stream(self, max_files_per_batch: int | None = None, dates: str = ANY_DATE) -> DataFrame:
+        """The lines of all present and future files, however old a file is when it turns up.
+
+        Every trigger lists the folders of ``dates`` anew, so a long-lived stream should name only the open ones.
+        """
+        reader = self.spark.readStream.options(maxFileAge="36500d", pathGlobFilter=_FILES)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         with small_file_settings(self.spark):
-            return _with_folders(reader.text(files.join(self._folders(), "*.json")))
+            return _with_folders(reader.text(self._folders(dates=dates)), F.col("value"))
 
     def dates(self) -> list[str]:
         """The names of all date folders."""
         return sorted({files.name_of(path) for path in files.glob(self.spark, self._folders())})
 
+    def fingerprints(self, dates: str = ANY_DATE) -> dict[str, int]:
+        """For each date with files, a number that changes when one is added, removed or rewritten. None is opened."""
+        identity = F.expr("concat_ws(' ', substring_index(path, '/', -6), length, unix_millis(modificationTime))")
+        listed = self._scan("binaryFile", self._folders(dates=dates), identity)
+        with small_file_settings(self.spark):
+            return dict(listed.groupBy("date_dir").agg(F.bit_xor(F.xxhash64("line"))).collect())
+
+    def _scan(self, source: str, folders: str, line: Column) -> DataFrame:
+        try:
+            with small_file_settings(self.spark):
+                return _with_folders(self.spark.read.load(folders, source, pathGlobFilter=_FILES), line)
+        except AnalysisException as error:
+            store_exists = files.glob(self.spark, files.escape_glob(self.root))
+            if error.getCondition() != "PATH_NOT_FOUND" or not store_exists:
+                raise
+            return small_table(self.spark, [], SCHEMAS["event_lines"])
+
     def _folders(
-        self, tenant: Tenant | None = None, event_types: Collection[str] | None = None, dates: str = "*"
+        self, tenant: Tenant | None = None, event_types: Collection[str] | None = None, dates: str = ANY_DATE
     ) -> str:
         tenants = map(files.escape_glob, tenant) if tenant else ("*", "*")
         types = "*" if event_types is None else any_folder([type_folder(name) for name in event_types])
         return files.join(files.escape_glob(self.root), *tenants, "add_event", types, dates)
 
 
-def _with_folders(text: DataFrame) -> DataFrame:
+def _with_folders(text: DataFrame, line: Column) -> DataFrame:
     def folder(levels_up: int) -> Column:
         # Spark reports the path as a URI, which quotes the folder names once more.
         tail = f"substring_index(_metadata.file_path, '/', {-levels_up - 1})"
         return percent_decode(F.expr(f"substring_index({tail}, '/', 1)"))
 
     levels = {"instance": 5, "company": 4, "type_dir": 2, "date_dir": 1}
-    return text.select(*[folder(up).alias(name) for name, up in levels.items()], F.col("value").alias("line"))
+    return text.select(*[folder(up).alias(name) for name, up in levels.items()], line.alias("line"))
