@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -47,11 +48,15 @@ class Feature(NamedTuple):
 
 @dataclass(frozen=True)
 class Scheme:
-    """A unit of age, the measures taken in it, and the event types that yield no features."""
+    """A unit of age, the measures taken in it, and the event types that yield no features.
+
+    ``reach`` is how far before the anchor events are counted, or None if all of them are.
+    """
 
     age: Callable[[str, str, DataType], Column]
     measures: tuple[Measure, ...]
     ignored_types: tuple[str, ...] = ()
+    reach: timedelta | None = None
 
     def features_of(self, event_types: Iterable[str]) -> dict[str, Feature]:
         """All features of some event types, by name."""
@@ -83,7 +88,8 @@ def conversion_scheme(
         for secs in look_back_secs
     ]
     ages = [Measure("last_{}_secs", "min", "age"), Measure("first_{}_secs", "max", "age")]
-    return Scheme(times.whole_seconds_between, (*counts, *ages), tuple(ignored_types))
+    reach = None if None in look_back_secs else timedelta(seconds=max(look_back_secs, default=0))
+    return Scheme(times.whole_seconds_between, (*counts, *ages), tuple(ignored_types), reach)
 
 
 def churn_scheme(
@@ -95,7 +101,7 @@ def churn_scheme(
     measures = [_count(f"c{days}d_{{}}", days) for days in look_back_days]
     if not counts_only:
         measures += [Measure("dLast_{}", "min", "age"), Measure("dFirst_{}_days", "max", "age")]
-    return Scheme(times.days_between, tuple(measures), tuple(ignored_types))
+    return Scheme(times.days_between, tuple(measures), tuple(ignored_types), timedelta(max(look_back_days, default=0)))
 
 
 def _count(template: str, below: int) -> Measure:

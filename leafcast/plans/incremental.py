@@ -1,97 +1,240 @@
 """Keeping a per-customer table current as new and late events arrive.
 
-A late event can move a customer's anchor, which changes the age of all their other events. No
-summary survives that, so the events are kept, and the customers of each load are computed afresh.
+A late event can move a customer's anchor, which changes the age of all their other events, so the
+events are kept. But a load reads them only for the customers whose result it can change, and only for
+the few days that decide that result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date, datetime, time, timedelta
+import itertools
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafcast.functions import sql
-from leafcast.functions.times import moment
-from leafcast.models.filters import event
-from leafcast.models.schemes import conversion_scheme
-from leafcast.operators.anchors import CUSTOMER, conversion_anchors
+from leafcast.functions.times import epoch_seconds, moment
+from leafcast.models.filters import EventFilter, Funnel
+from leafcast.operators.anchors import CUSTOMER, DELIVERED_CAMPAIGN, LABEL
 from leafcast.operators.features import feature_rows
+from leafcast.operators.funnels import funnel_completions
 from leafcast.operators.skew import balanced_join, fits_one_task
-from leafcast.runtime import collect_at_most, temporary_table
+from leafcast.plans import problems
+from leafcast.plans.feature_jobs import TENANT_CUSTOMER
+from leafcast.plans.ingest import EventTable
+from leafcast.plans.problems import Problem
+from leafcast.runtime import Limit, checkpoint, temporary_checkpoints
 from leafcast.sources import files
+from leafcast.sources.event_store import TENANT, EventStore
 from leafcast.sources.stored import KeyedTable, StoredTable
 
-# History files are sorted by a hash bucket of the customer, so Parquet can skip untouched buckets.
-BUCKET = "_bucket"
-BUCKETS = 4096
+# Files are sorted by the day of the event and a hash bucket of the customer, so Parquet can skip by both.
+DAY, BUCKET = "_day", "_bucket"
+BUCKETS = 2**16
 
-MAX_MONTHS = 12_000
+# A load that needs more days or buckets than this skips nothing by them. That never changes a result.
+MAX_PUSHED_VALUES = 2**13
 
+ARRIVED = "_arrived"
+ARRIVAL_DAY_LIMIT = Limit("days of arrival", "spark.leafcast.maxArrivalDays", 100_000)
 
-class CustomerView:
-    """A stored table that always equals ``compute`` over all the events loaded so far.
 
-    ``compute`` must treat customers independently and return a few rows for each at most.
-    """
+class CustomerView(ABC):
+    """A stored table that always equals a computation per customer over all the events loaded so far."""
 
-    def __init__(self, spark: SparkSession, folder: str, compute: Callable[[DataFrame], DataFrame]):
-        self.table = KeyedTable(spark, files.join(folder, "table"), CUSTOMER)
-        self.history = StoredTable(spark, files.join(folder, "history"), sort_by=[BUCKET])
-        self._compute = compute
+    def __init__(self, spark: SparkSession, folder: str, customer: Sequence[str], keep: Sequence[str]):
+        self.customer = list(customer)
+        self.columns = [*customer, "event_type", "ts", *keep]
+        self.table = KeyedTable(spark, files.join(folder, "table"), customer)
+        self.history = StoredTable(spark, files.join(folder, "history"), sort_by=[DAY, BUCKET])
 
-    def load(self, events: DataFrame, load: str) -> None:
+    def load(self, events: DataFrame, load: str, **notes: object) -> None:
         """Merge a named load. Loading it again, also after a stop half-way, counts nothing twice."""
-        if self.table.has_load(load):
+        self.finish()
+        kept = events.select([name for name in (*self.columns, ARRIVED) if name in events.columns])
+        self.history.append(kept.withColumns({DAY: _day("ts"), BUCKET: self._bucket()}), load, notes | {"load": load})
+        self.finish()
+
+    def finish(self) -> None:
+        """Bring the table up to the history, which is one load ahead after a stop."""
+        load = self.history.manifest().notes.get("load")
+        if load is not None and not self.table.has_load(load):
+            with temporary_checkpoints():
+                self._merge(self.history.read_load(load), load)
+
+    def scan_for(self, table: StoredTable, wanted: DataFrame) -> DataFrame:
+        """A scan that skips much of what is not of the ``wanted`` customers, or of their days if it has any."""
+        rows = table.read()
+        if fits_one_task(rows):
+            return rows
+        wanted = wanted.withColumn(BUCKET, self._bucket())
+        for name in {DAY, BUCKET}.intersection(wanted.columns):
+            values = [value for (value,) in wanted.select(name).distinct().take(MAX_PUSHED_VALUES + 1)]
+            if len(values) <= MAX_PUSHED_VALUES:
+                rows = rows.where(sql.is_in(name, values))
+        return rows
+
+    @abstractmethod
+    def _merge(self, added: DataFrame, load: str) -> None:
+        """Upsert what the added events change. They are already in the history."""
+
+    def _history_of(self, wanted: DataFrame) -> DataFrame:
+        return balanced_join(self.scan_for(self.history, wanted), wanted, wanted.columns, "left_semi")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.customer), BUCKETS).cast("long")
+
+
+class FeatureView(CustomerView):
+    """Keeps what ``compute`` makes of the anchors and features of some problems, in a few rows per customer.
+
+    Anchors, recency and tenure need only the first and last event of each kind and day, which are kept
+    as the ``outline``. Counts need every event, but only of the days that the look-back reaches.
+    A kind is an event type together with the further columns to ``keep``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        measured: Sequence[Problem],
+        compute: Callable[[DataFrame], DataFrame],
+        customer: Sequence[str] = CUSTOMER,
+        keep: Sequence[str] = (),
+    ):
+        super().__init__(spark, folder, customer, keep)
+        if any(problem.scheme.reach is None for problem in measured):
+            raise ValueError("features that are kept current need a limited look-back")
+        self.outline = StoredTable(spark, files.join(folder, "outline"), sort_by=[BUCKET])
+        self._problems, self._compute = measured, compute
+
+    def _merge(self, added: DataFrame, load: str) -> None:
+        kinds = added.groupBy(*[name for name in added.columns if name not in ("ts", ARRIVED)])
+        ends = kinds.agg(F.array_distinct(F.array(F.min("ts"), F.max("ts"))).alias("ts"))
+        self.outline.append(ends.withColumn("ts", F.explode("ts")), load)
+        if not self.table.exists():
+            self.table.upsert(self._compute(added), load)
             return
-        self.history.append(events.withColumn(BUCKET, F.pmod(F.hash(*CUSTOMER), BUCKETS)), load)
+
+        touched = added.groupBy(*self.customer).agg(F.min("ts").alias("_earliest"))
+        outline = checkpoint(balanced_join(self.scan_for(self.outline, touched), touched, self.customer))
+        changed = checkpoint(
+            reduce(DataFrame.union, (self._counted_days(outline, problem) for problem in self._problems))
+            .groupBy(*self.customer)
+            .agg(F.flatten(F.collect_list("_days")).alias("_days"), F.bool_or("is_changed").alias("is_changed"))
+            .where("is_changed")
+        )
+        counted = self._history_of(changed.select(*self.customer, F.explode("_days").alias(DAY)))
+        others = balanced_join(outline, changed, self.customer).where(~F.array_contains("_days", F.col(DAY)))
+        events = checkpoint(counted.select(*ends.columns).union(others.select(*ends.columns)))
+        self.table.upsert(self._compute(events), load, changed)
+
+    def _counted_days(self, outline: DataFrame, problem: Problem) -> DataFrame:
+        """The days that each anchor looks back on. New events that all lie after the anchor change nothing."""
+        last = _day("anchor_ts")
+        return problem.anchors(outline, [*self.customer, "_earliest"]).select(
+            *self.customer,
+            F.sequence(last - _in_days(problem.scheme.reach), last).alias("_days"),
+            F.expr("_earliest <= anchor_ts AS is_changed"),
+        )
+
+
+class FunnelView(CustomerView):
+    """Keeps each customer's earliest completion of a funnel.
+
+    Only an event before the stored completion can make it earlier, and only together with events that
+    lie within the funnel's time limit of it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, funnel: Funnel):
+        super().__init__(spark, folder, CUSTOMER, keep=["event_id", "properties"])
+        self._funnel = funnel
+
+    def _merge(self, added: DataFrame, load: str) -> None:
         if not self.table.exists():
-            self.table.upsert(self._compute(self.history.read().drop(BUCKET)), load)
+            self.table.upsert(funnel_completions(added, self._funnel), load)
             return
-        added = self.history.read_load(load)
-        touched = added.select(*CUSTOMER).distinct()
-        theirs = balanced_join(self._history_near(added), touched, CUSTOMER, "left_semi")
-        with temporary_table(self.table.spark, theirs) as affected:
-            self.table.upsert(self._compute(affected), load, touched)
-
-    def _history_near(self, added: DataFrame) -> DataFrame:
-        """The history, narrowed to the buckets of the added events if that saves most of it."""
-        history = self.history.read()
-        if not fits_one_task(history):
-            buckets = [bucket for (bucket,) in added.select(BUCKET).distinct().collect()]
-            if len(buckets) < BUCKETS / 2:
-                history = history.where(sql.is_in(BUCKET, buckets))
-        return history.drop(BUCKET)
-
-
-def conversion_feature_view(spark: SparkSession, folder: str, target_type: str) -> CustomerView:
+        touched = added.groupBy(*CUSTOMER, DAY).agg(F.min("ts").alias("ts"))
+        known = checkpoint(self.table.read().join(touched, self.customer, "left_semi").toDF(*CUSTOMER, "known_ts"))
+        early = touched.join(known, self.customer, "left").where("known_ts IS NULL OR ts < known_ts")
+        reach = math.inf if self._funnel.within is None else _in_days(self._funnel.within)
+        days = [f"explode(sequence({DAY} - {reach}, {DAY} + {reach})) AS {DAY}"] if reach <= 366 else []
+        events = checkpoint(self._history_of(checkpoint(early.selectExpr(*CUSTOMER, *days).distinct())))
+        found = funnel_completions(events, self._funnel).join(known, self.customer, "left")
+        self.table.upsert(found.where("known_ts IS NULL OR completed_ts < known_ts").drop("known_ts"), load)
+
+
+def conversion_feature_view(spark: SparkSession, folder: str, target_type: str) -> FeatureView:
     """Conversion features of all event types, in one row per customer and type."""
+    problem = problems.conversion(target_type)
 
     def compute(events: DataFrame) -> DataFrame:
-        anchors = conversion_anchors(events, event(target_type).matches())
-        return feature_rows(events, anchors, conversion_scheme([target_type]))
+        return feature_rows(events, problem.anchors(events, CUSTOMER), problem.scheme)
 
-    return CustomerView(spark, folder, compute)
+    return FeatureView(spark, folder, [problem], compute)
 
 
-def load_by_month(view: CustomerView, events: DataFrame, before: date | None = None) -> None:
-    """Load the calendar months of ``arrived_at`` that the view lacks, oldest first.
+def load_by_month(view: FeatureView, events: DataFrame) -> None:
+    """Load the events that the view lacks, one calendar month of ``arrived_at`` at a time, oldest first.
 
-    A month is loaded only once, so it has to be complete. Pass today's date as ``before`` to leave
-    out the month that is still filling.
+    The view notes how many events it has of each day of arrival. Of a day that has grown since, such as
+    today, just the difference is loaded. Events must never be changed or taken out of a day.
     """
-    if before:
-        events = events.where(F.col("arrived_at") < _midnight(before.replace(day=1)))
-    first_days = events.select(F.trunc(F.col("arrived_at").cast("date"), "month")).distinct()
-    narrow = ("customer_id", "event_type", "ts")
-    for (first_day,) in sorted(collect_at_most(first_days, MAX_MONTHS, "months to load")):
-        start, end = _midnight(first_day), _midnight((first_day + timedelta(days=31)).replace(day=1))
-        month = events.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
-        view.load(month.select(*narrow), f"{first_day:%Y-%m}")
+    view.finish()
+    arrival_day = F.col("arrived_at").cast("date").cast("string").alias(ARRIVED)
+    columns = [*view.columns, arrival_day]
+    loaded = view.history.manifest().notes.get("arrivals", {})
+    sizes = dict(ARRIVAL_DAY_LIMIT.collect(events.groupBy(arrival_day).count()))
+    grown = sorted(day for day, size in sizes.items() if size > loaded.get(day, 0))
+    for month, of_month in itertools.groupby(grown, lambda day: day[: len("yyyy-MM")]):
+        days = list(of_month)
+        start, end = datetime.fromisoformat(days[0]), datetime.fromisoformat(f"{days[-1]} 23:59:59.999999")
+        new = events.where(F.col("arrived_at").between(moment(start), moment(end))).select(*columns)
+        new = new.where(sql.is_in(ARRIVED, days))
+        if reopened := [day for day in days if day in loaded]:
+            new = new.exceptAll(view.history.read().where(sql.is_in(ARRIVED, reopened)).select(*new.columns))
+        loaded |= {day: sizes[day] for day in days}
+        view.load(new, f"{month}-{sum(loaded.values())}", arrivals=loaded)
     if not view.table.exists():
-        view.load(events.select(*narrow), "empty")
+        view.load(events.select(*columns), "empty")
+
+
+class StoreFeatures:
+    """Every tenant's conversion and churn features, kept current from the raw event store."""
+
+    def __init__(self, spark: SparkSession, folder: str, target_type: str, activity: EventFilter = DELIVERED_CAMPAIGN):
+        self.events = EventTable(spark, files.join(folder, "events"))
+        self._activity = activity
+        # Time alone changes the churn label, so it is set when the table is read.
+        self._problems = [problems.conversion(target_type), problems.churn(datetime.min, F.col("is_activity"))]
+        self.view = FeatureView(spark, folder, self._problems, self._compute, TENANT_CUSTOMER, keep=["is_activity"])
+
+    def refresh(self, store: EventStore) -> list[str]:
+        """Ingest all new files, late ones included, update their customers, and return the dates that had any."""
+        dates = self.events.load_new(store)
+        load_by_month(self.view, self.events.typed_events().withColumn("is_activity", self._activity.matches()))
+        return dates
+
+    def read(self, lapsed_by: datetime) -> DataFrame:
+        """One row per tenant, ``feature_set``, customer and ``feature``, the label and the anchor among them."""
+        label = F.expr(f"IF(feature_set = 'churn', int(anchor_ts <= {sql.literal(lapsed_by)}), {LABEL})")
+        heading = F.create_map(F.lit(LABEL), label, F.lit("target_events_ts"), epoch_seconds("anchor_ts"))
+        values = F.explode(F.map_concat(heading, F.coalesce("features", F.create_map()))).alias("feature", "value")
+        return self.view.table.read().select(*TENANT, "feature_set", "customer_id", values)
+
+    def _compute(self, events: DataFrame) -> DataFrame:
+        sets = (p.features(events, TENANT_CUSTOMER).withColumn("feature_set", F.lit(p.name)) for p in self._problems)
+        return reduce(DataFrame.unionByName, sets)
+
+
+def _day(time: str) -> Column:
+    return F.unix_date(F.col(time).cast("date")).cast("long")
 
 
-def _midnight(day: date) -> Column:
-    return moment(datetime.combine(day, time()))
+def _in_days(span: timedelta) -> int:
+    return math.ceil(span / timedelta(days=1))

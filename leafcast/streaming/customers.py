@@ -1,51 +1,38 @@
 """Streaming jobs whose result depends on a customer's whole history.
 
-They keep the few columns of the relevant events in a table, and run the ordinary batch operator for
-the customers of each micro-batch. No customer's history has to fit into a task's memory.
+They keep the few columns of the relevant events in a table, and run the ordinary batch operator on
+the part of it that a micro-batch can affect. No customer's history has to fit into a task's memory.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafcast.functions import sql
 from leafcast.models.filters import EventFilter, Funnel, event
-from leafcast.models.schemes import churn_scheme, conversion_scheme
 from leafcast.models.tree import Tree, features_used
-from leafcast.operators.anchors import CUSTOMER, DELIVERED_CAMPAIGN, conversion_anchors
+from leafcast.operators.anchors import CUSTOMER, DELIVERED_CAMPAIGN, LABEL
 from leafcast.operators.events import matches_any
 from leafcast.operators.features import feature_columns
-from leafcast.operators.funnels import funnel_completions
 from leafcast.operators.scoring import score_from_events
-from leafcast.plans.incremental import CustomerView
+from leafcast.plans import problems
+from leafcast.plans.incremental import CustomerView, FeatureView, FunnelView
 from leafcast.streaming.job import StreamingJob
 
+_EVENT = ("customer_id", "event_type", "ts")
 
-class CustomerStream(StreamingJob):
-    """Keeps ``compute`` current over the events that pass one of the ``relevant`` filters."""
 
-    kept_columns = ("customer_id", "event_type", "ts")
+class CustomerStream(StreamingJob):
+    """Loads each micro-batch into a ``CustomerView``."""
 
-    def __init__(self, spark: SparkSession, folder: str, relevant: Sequence[EventFilter]):
+    def __init__(self, spark: SparkSession, folder: str, view: CustomerView):
         super().__init__(spark, folder)
-        self._view = CustomerView(spark, folder, self.compute)
-        self._relevant = relevant
-        self.table = self._view.table
-
-    @abstractmethod
-    def compute(self, events: DataFrame) -> DataFrame:
-        """The result for some customers, from all of their events."""
-
-    def prepare(self, events: DataFrame) -> DataFrame:
-        columns = list(self.kept_columns)
-        if tested := sorted({test.name for entry in self._relevant for test in entry.tests}):
-            entries = ", ".join(f"{name}, properties[{name}]" for name in map(sql.literal, tested))
-            columns.append(f"map({entries}) AS properties")
-        return events.where(matches_any(self._relevant)).selectExpr(*columns)
+        self._view = view
+        self.table = view.table
 
     def store(self, events: DataFrame, load: str) -> None:
         self._view.load(events, load)
@@ -55,13 +42,13 @@ class ConversionFeatures(CustomerStream):
     """Each customer's conversion label, anchor and features for some event types."""
 
     def __init__(self, spark: SparkSession, folder: str, target_type: str, event_types: Sequence[str]):
-        super().__init__(spark, folder, [event(name) for name in (target_type, *event_types)])
-        self._target = event(target_type)
-        self._scheme = conversion_scheme([target_type])
-        self._features = self._scheme.features_of(event_types)
+        self._problem = problems.conversion(target_type)
+        super().__init__(spark, folder, FeatureView(spark, folder, [self._problem], self.compute))
+        self._relevant = [event(name) for name in (target_type, *event_types)]
+        self._features = self._problem.scheme.features_of(event_types)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return events.select(*self.kept_columns)
+        return events.select(*_EVENT)
 
     def store(self, events: DataFrame, load: str) -> None:
         # Of all other types only a customer's newest time matters, as it can be a non-converter's anchor.
@@ -70,21 +57,22 @@ class ConversionFeatures(CustomerStream):
         super().store(events.where(relevant).unionByName(others, allowMissingColumns=True), load)
 
     def compute(self, events: DataFrame) -> DataFrame:
-        anchors = conversion_anchors(events, self._target.matches())
-        return feature_columns(events, anchors, self._scheme, self._features)
+        return feature_columns(events, self._problem.anchors(events, CUSTOMER), self._problem.scheme, self._features)
 
 
 class FunnelCompletions(CustomerStream):
     """Who has completed a funnel, and when. A late event can create a match or make it earlier."""
 
-    kept_columns = (*CustomerStream.kept_columns, "event_id")
-
     def __init__(self, spark: SparkSession, folder: str, funnel: Funnel):
-        super().__init__(spark, folder, funnel.steps)
-        self._funnel = funnel
+        super().__init__(spark, folder, FunnelView(spark, folder, funnel))
+        self._steps = funnel.steps
 
-    def compute(self, events: DataFrame) -> DataFrame:
-        return funnel_completions(events, self._funnel)
+    def prepare(self, events: DataFrame) -> DataFrame:
+        columns = [*_EVENT, "event_id"]
+        if tested := sorted({test.name for step in self._steps for test in step.tests}):
+            entries = ", ".join(f"{name}, properties[{name}]" for name in map(sql.literal, tested))
+            columns.append(f"map({entries}) AS properties")
+        return events.where(matches_any(self._steps)).selectExpr(*columns)
 
 
 class ChurnScores(CustomerStream):
@@ -93,10 +81,16 @@ class ChurnScores(CustomerStream):
     def __init__(
         self, spark: SparkSession, folder: str, trees: Sequence[Tree], activity: EventFilter = DELIVERED_CAMPAIGN
     ):
-        self._scheme, self._trees, self._activity = churn_scheme(), trees, activity
-        measured = self._scheme.features_named(features_used(trees)).values()
-        super().__init__(spark, folder, [activity, *(event(feature.event_type) for feature in measured)])
+        # Scores need no label, so any moment serves as the present.
+        self._problem = problems.churn(datetime.min, F.col("is_activity"))
+        super().__init__(spark, folder, FeatureView(spark, folder, [self._problem], self.compute, keep=["is_activity"]))
+        self._trees, self._activity = trees, activity
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        measured = self._problem.scheme.features_named(features_used(self._trees)).values()
+        relevant = matches_any([self._activity, *(event(feature.event_type) for feature in measured)])
+        return events.where(relevant).select(*_EVENT, self._activity.matches().alias("is_activity"))
 
     def compute(self, events: DataFrame) -> DataFrame:
-        anchors = events.where(self._activity.matches()).groupBy(*CUSTOMER).agg(F.max("ts").alias("anchor_ts"))
-        return score_from_events(events, anchors, self._scheme, self._trees)
+        anchors = self._problem.anchors(events, CUSTOMER).drop(LABEL)
+        return score_from_events(events, anchors, self._problem.scheme, self._trees)

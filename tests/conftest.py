@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
+from leafcast import cli
 from leafcast.operators import skew
 from leafcast.runtime import default_settings
 
@@ -64,3 +66,17 @@ def either_path(request):
     """Run a test once as it is, and once with ``split_hot_keys``."""
     if request.param == "split":
         request.getfixturevalue("split_hot_keys")
+
+
+@pytest.fixture
+def run(spark, capsys):
+    """Run a job of the command line, and return its report."""
+
+    def run_job(job, **options):
+        arguments = [job]
+        for name, value in options.items():
+            arguments += [f"--{name.replace('_', '-')}", *map(str, value if isinstance(value, list) else [value])]
+        cli.main(arguments)
+        return json.loads(capsys.readouterr().out or "null")
+
+    return run_job

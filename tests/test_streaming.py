@@ -96,6 +96,23 @@ def test_conversion_features(spark, tmp_path, replayed):
     assert_same_rows(replayed(job), job.compute(event_table(spark, EVENTS)))
 
 
+def test_late_events_move_anchors_both_ways(spark, tmp_path, replayed):
+    views = [(c, "view", second) for c in (1, 2, 3) for second in (10, 20, 30, 5 * DAY + 10, 5 * DAY + 20, 5 * DAY + 30)]
+    parts = [
+        timeline(*views, (3, "payment", 6 * DAY)),
+        timeline((1, "other", 6 * DAY + 15), (2, "payment", DAY + 15)),
+        timeline((3, "view", 5 * DAY + 25), (2, "view", 9 * DAY)),
+    ]
+    assert_same_rows(
+        replayed(customers.ConversionFeatures(spark, tmp_path, "payment", ["view"]), parts),
+        [
+            (1, 0, at(6 * DAY + 15), 2, DAY - 15, 6 * DAY + 5),
+            (2, 1, at(DAY + 15), 2, DAY - 15, DAY + 5),
+            (3, 1, at(6 * DAY), 4, DAY - 30, 6 * DAY - 10),
+        ],
+    )
+
+
 def test_funnel_completions(spark, tmp_path, replayed):
     steps = ("view", "view", "cart")
     job = customers.FunnelCompletions(spark, tmp_path, Funnel(tuple(map(event, steps)), within=timedelta(days=20)))
@@ -111,7 +128,14 @@ def test_churn_scores(spark, tmp_path, replayed):
     job = customers.ChurnScores(spark, tmp_path, [tree])
     found = replayed(job).collect()
     assert {row.node_id for row in found} == {4, 5, 6}
-    assert_same_rows(found, job.compute(event_table(spark, EVENTS)))
+    expected = []
+    for customer, own in TIMELINES.items():
+        delivered = [e.ts for e in own if e.event_type == "campaign" and (e.properties or {}).get("status") == "delivered"]
+        if delivered:
+            ages = [(delivered[-1] - e.ts) / timedelta(1) for e in own if e.event_type == "view" and e.ts <= delivered[-1]]
+            leaf = 6 if min(ages, default=0) > 5 else 4 + any(age < 3 for age in ages)
+            expected.append((customer, delivered[-1], "tree", leaf, float(leaf == 5)))
+    assert_same_rows(found, expected)
 
 
 @pytest.fixture
