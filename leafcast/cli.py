@@ -12,23 +12,36 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leafcast.functions.times import moment
 from leafcast.models.schemes import LOOK_BACK_DAYS, LOOK_BACK_SECS, churn_scheme
-from leafcast.operators import scoring
-from leafcast.operators.anchors import CHURN_HORIZON
-from leafcast.operators.columns import with_label
+from leafcast.models.tree import Tree
+from leafcast.operators import group_trees, scoring
+from leafcast.operators.anchors import CHURN_HORIZON, CUSTOMER
+from leafcast.operators.columns import OUTCOME, with_label
 from leafcast.operators.events import usable_events
-from leafcast.plans import binning_job, definition_job, feature_jobs, incremental, segmentation, snapshots
+from leafcast.plans import (
+    binning_job,
+    definition_job,
+    feature_jobs,
+    incremental,
+    problems,
+    record_models,
+    segmentation,
+    snapshots,
+    tenant_models,
+)
 from leafcast.plans.ingest import EventTable
 from leafcast.sources import catalog
-from leafcast.sources.event_store import EventStore, Tenant
+from leafcast.sources.event_store import ANY_DATE, TENANT, EventStore, Tenant
 
 Job = Callable[[SparkSession, argparse.Namespace], object]
 
 
 def _utc(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    parsed = datetime.fromisoformat(text)
+    return parsed.astimezone(UTC).replace(tzinfo=None) if parsed.tzinfo else parsed
 
 
 def _days(text: str) -> timedelta:
@@ -41,14 +54,15 @@ def _look_back(text: str) -> int | None:
 
 OPTIONS = {
     "store": dict(required=True, help="root folder of the raw event store"),
-    "events": dict(required=True, help="Parquet table of typed events"),
+    "events": dict(required=True, help="Parquet table of typed events, or an ingested table with --tenant"),
+    "ingested": dict(required=True, help="folder of the table that the ingest job keeps"),
     "profiles": dict(required=True, help="Parquet table of customer profiles"),
     "records": dict(required=True, help="folder of JSON feature records"),
     "rows": dict(required=True, help="Parquet feature table"),
-    "trees": dict(required=True, help="folder of trees, as the training jobs write it"),
+    "trees": dict(required=True, nargs="+", help="folders of trees, as the training jobs write them"),
     "definition": dict(required=True, nargs="+", type=Path, help="JSON files of prediction definitions"),
     "tenant": dict(required=True, nargs=2, metavar=("INSTANCE", "COMPANY")),
-    "date-pattern": dict(default="*", help="pattern for the date folders, such as 2016*"),
+    "date-pattern": dict(default=ANY_DATE, help="pattern for the date folders, such as 2016*"),
     "reload": dict(nargs="+", metavar="DATE", help="dates to load again, instead of all new ones"),
     "target": dict(required=True, help="the event type that counts as a conversion"),
     "types": dict(required=True, nargs="+", help="the event types to build features from"),
@@ -58,6 +72,7 @@ OPTIONS = {
     "look-back-secs": dict(nargs="+", type=_look_back, default=LOOK_BACK_SECS, help="periods to count in, or all"),
     "look-back-days": dict(nargs="+", type=int, default=LOOK_BACK_DAYS, help="periods to count in"),
     "counts-only": dict(action="store_true", help="leave out recency and tenure"),
+    "label": dict(help="the key that holds the label, if it is not target"),
     "rules": dict(help="rules folder of an earlier run, to apply instead of fitting new rules"),
     "table": dict(required=True, help="folder of the stored table to update"),
     "output": dict(required=True, help="new folder for the results"),
@@ -88,9 +103,14 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring a stored conversion feature table up to the last month that has ended."""
+    """Bring a stored conversion feature table up to the events that have arrived by now."""
     view = incremental.conversion_feature_view(spark, args.table, args.target)
-    incremental.load_by_month(view, _events(spark, args), before=args.now.date())
+    incremental.load_by_month(view, _events(spark, args).where(F.col("arrived_at") <= moment(args.now)))
+
+
+def refresh_store(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Ingest new and late files, and bring every tenant's conversion and churn features up to them."""
+    return {"loaded": incremental.StoreFeatures(spark, args.table, args.target).refresh(EventStore(spark, args.store))}
 
 
 def weekly_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,12 +121,23 @@ def weekly_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def bin_records(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit bins for JSON feature records, and write the rules and the recoded records."""
-    binning_job.run_binning_job(spark, args.records, args.output, args.rules)
+    binning_job.run_binning_job(spark, args.records, args.output, args.rules, args.label or OUTCOME)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> object:
     """Train an annotated tree on JSON feature records."""
-    return segmentation.run_modelling_job(spark, args.records, args.output).summary()
+    return record_models.run_modelling_job(spark, args.records, args.output, args.label).summary()
+
+
+def train_feature_sets(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Bin each feature set that conversion-features wrote, and train an annotated tree on it."""
+    results = record_models.run_feature_set_job(spark, args.records, args.types, args.output)
+    return {name: result.summary() for name, result in results.items()}
+
+
+def scorecard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bin JSON feature records, and write the rules with a logistic regression's weight for every bin."""
+    record_models.run_scorecard_job(spark, args.records, args.output, args.label)
 
 
 def churn_model(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -117,48 +148,109 @@ def churn_model(spark: SparkSession, args: argparse.Namespace) -> object:
 
 def store_to_tree(spark: SparkSession, args: argparse.Namespace) -> object:
     """Go from the raw event store to one conversion tree per tenant."""
-    results = segmentation.run_store_to_tree_job(spark, args.store, args.target, args.output)
-    return {"/".join(tenant): result.summary() for tenant, result in results.items()}
+    return _summaries(tenant_models.run_store_to_tree_job(spark, args.store, args.target, args.output), TENANT)
+
+
+def store_churn_model(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Train one churn tree per tenant of an ingested table."""
+    events, problem = EventTable(spark, args.ingested).typed_events(), problems.churn(args.now - args.horizon_days)
+    return _summaries(tenant_models.train_tenants(events, problem, args.output), TENANT)
 
 
 def annotate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write stored trees back with a feature table's class counts at every node."""
     labelled = with_label(spark.read.parquet(args.rows))
-    segmentation.run_annotation_job(labelled, catalog.read_trees(spark, args.trees, "training"), args.output)
+    segmentation.run_annotation_job(labelled, _trees(spark, args, "training"), args.output)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write every customer's leaf, prediction and rule path under stored trees."""
-    trees = catalog.read_trees(spark, args.trees, "training")
-    scored = scoring.with_rule_paths(scoring.score(spark.read.parquet(args.rows), trees), trees)
-    scored.select("customer_id", *scoring.LEAF, "prediction", "rule_path").write.parquet(args.output)
+    """Write the leaf, prediction and rule path of every row of a feature table under stored trees."""
+    trees = _trees(spark, args, "training")
+    _write_scores(scoring.score(spark.read.parquet(args.rows), trees), trees, args.output)
+
+
+def score_events(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score customers from their events: with conversion trees given --target, with churn trees given --now."""
+    if bool(args.target) == bool(args.now):
+        raise ValueError("give either --target or --now")
+    [problem], events = _problems(args), _events(spark, args)
+    trees = _trees(spark, args, problem.name)
+    scored = scoring.score_from_events(events, problem.anchors(events, CUSTOMER), problem.scheme, trees)
+    _write_scores(scored, trees, args.output)
+
+
+def score_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score each tenant of an ingested table with its own trees: conversion given --target, churn given --now."""
+    tenant_models.run_store_scoring_job(EventTable(spark, args.ingested), args.trees, _problems(args), args.output)
 
 
 def predict(spark: SparkSession, args: argparse.Namespace) -> object:
     """Run prediction definitions, and write each one's tree, AUC and lift."""
-    texts = {path.stem: path.read_text(encoding="utf-8") for path in args.definition}
-    profiles = spark.read.parquet(args.profiles)
-    predictions = definition_job.run_definitions(_events(spark, args), profiles, texts, args.output)
-    return {name: found.segmentation.summary() for name, found in predictions.items()}
+    events, profiles = _events(spark, args), spark.read.parquet(args.profiles)
+    return _summaries(definition_job.run_definitions(events, profiles, _texts(args), args.output), ["definition_name"])
+
+
+def predict_store(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Run prediction definitions for one or every tenant of an ingested table."""
+    events = EventTable(spark, args.ingested).typed_events(args.tenant and Tenant(*args.tenant))
+    nodes = definition_job.run_tenant_definitions(events, _texts(args), args.output)
+    return _summaries(nodes, [*TENANT, "definition_name"])
 
 
 def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    ingested = EventTable(spark, args.events)
+    if ingested.exists() != bool(args.tenant):
+        raise ValueError("--tenant is needed for an ingested table, and only for one")
+    if args.tenant:
+        return ingested.typed_events(Tenant(*args.tenant))
     return usable_events(spark.read.parquet(args.events))
 
 
+def _problems(args: argparse.Namespace) -> list[problems.Problem]:
+    chosen = [problems.conversion(args.target)] if args.target else []
+    return [*chosen, problems.churn(args.now - args.horizon_days)] if args.now else chosen
+
+
+def _trees(spark: SparkSession, args: argparse.Namespace, feature_set: str) -> list[Tree]:
+    if trees := catalog.trees_from(catalog.read_tree_table(spark, *args.trees), feature_set):
+        return trees
+    raise ValueError(f"no {feature_set} tree in {args.trees}; see the jobs score, score-events and score-store")
+
+
+def _texts(args: argparse.Namespace) -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in args.definition}
+
+
+def _write_scores(scored: DataFrame, trees: Sequence[Tree], output: str) -> None:
+    explained = scoring.with_rule_paths(scored, trees)
+    explained.select("customer_id", *scoring.LEAF, "prediction", "rule_path").write.parquet(output)
+
+
+def _summaries(nodes: DataFrame, group: Sequence[str]) -> dict[str, list]:
+    return {"/".join(key): found.summary() for key, found in group_trees.segmentations(nodes, group)}
+
+
+# A question mark makes an option optional for one job.
 JOBS: dict[Job, tuple[str, ...]] = {
     conversion_features: ("store", "tenant", "date-pattern", "target", "types", "look-back-secs", "output"),
     churn_features: ("store", "now", "horizon-days", "look-back-days", "counts-only", "output"),
     ingest: ("store", "table", "reload"),
-    refresh: ("events", "target", "now", "table"),
-    weekly_snapshots: ("events", "types", "since", "now", "table"),
-    bin_records: ("records", "rules", "output"),
-    train: ("records", "output"),
-    churn_model: ("events", "now", "horizon-days", "output"),
+    refresh: ("events", "tenant?", "target", "now", "table"),
+    refresh_store: ("store", "target", "table"),
+    weekly_snapshots: ("events", "tenant?", "types", "since", "now", "table"),
+    bin_records: ("records", "label", "rules", "output"),
+    train: ("records", "label", "output"),
+    train_feature_sets: ("records", "types", "output"),
+    scorecard: ("records", "label", "output"),
+    churn_model: ("events", "tenant?", "now", "horizon-days", "output"),
     store_to_tree: ("store", "target", "output"),
+    store_churn_model: ("ingested", "now", "horizon-days", "output"),
     annotate: ("rows", "trees", "output"),
     score: ("rows", "trees", "output"),
-    predict: ("events", "profiles", "definition", "output"),
+    score_events: ("events", "tenant?", "trees", "target?", "now?", "horizon-days", "output"),
+    score_store: ("ingested", "trees", "target?", "now?", "horizon-days", "output"),
+    predict: ("events", "tenant?", "profiles", "definition", "output"),
+    predict_store: ("ingested", "tenant?", "definition", "output"),
 }
 
 
@@ -169,7 +261,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for option in options:
-            command.add_argument(f"--{option}", **OPTIONS[option])
+            name = option.removesuffix("?")
+            command.add_argument(f"--{name}", **OPTIONS[name] | ({} if name == option else {"required": False}))
     args = parser.parse_args(argv)
     report = args.job(SparkSession.builder.getOrCreate(), args)
     if report is not None:

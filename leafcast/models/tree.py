@@ -8,6 +8,7 @@ tree's features), ``threshold`` and two ``children``, the first for values up to
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -118,6 +119,11 @@ class Tree:
     def named(self, name: str, feature_set: str | None = None) -> Tree:
         return replace(self, name=name, feature_set=feature_set or self.feature_set)
 
+    def to_json(self) -> str:
+        return json.dumps(
+            {"model_name": self.name, "feature_set": self.feature_set, "features": self.features, "tree": self.root}
+        )
+
     @cached_property
     def nodes(self) -> dict[int, Node]:
         """All nodes in the order of their ids."""
@@ -142,9 +148,13 @@ class Tree:
         """The leaves that the tree would have if it were cut off at ``depth``."""
         return [n for n in self.nodes.values() if n.depth == depth or (n.is_leaf and n.depth < depth)]
 
+    @property
+    def splits(self) -> dict[int, Split]:
+        return {n.node_id: Split(n.feature, n.threshold) for n in self.nodes.values() if not n.is_leaf}
+
     @property
     def split_features(self) -> set[str]:
-        return {node.feature for node in self.nodes.values() if not node.is_leaf}
+        return {split.feature for split in self.splits.values()}
 
     def roll_up(self, leaf_counts: Mapping[int, ClassCounts]) -> dict[int, ClassCounts]:
         """The counts of every node. A leaf's ancestors are the binary prefixes of its id."""

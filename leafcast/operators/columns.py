@@ -50,7 +50,11 @@ def model_columns(
 ) -> list[str]:
     """The numeric columns that a model may use, in the table's order."""
     numeric = _columns_of_type(table, NumericType, [outcome])
-    return [name for name in numeric if not any(part in name for part in leaking)]
+    return [name for name in numeric if not leaks_label(name, leaking)]
+
+
+def leaks_label(name: str, leaking: Collection[str] = LEAKING_NAME_PARTS) -> bool:
+    return any(part in name for part in leaking)
 
 
 def _columns_of_type(table: DataFrame, types: type | tuple, skip: Collection[str]) -> list[str]:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafcast.functions import sql
 from leafcast.models.definition import Definition
 from leafcast.models.schemes import conversion_scheme
 from leafcast.operators.anchors import CUSTOMER, LABEL
@@ -60,13 +61,17 @@ def definition_features(
 ) -> DataFrame:
     """The labelled features of all definitions, in the layout of ``feature_rows`` or ``feature_maps``.
 
-    An event is shuffled once, with a flag for each definition, and not once for each that it feeds.
+    An event is shuffled once, with a flag for each definition, and not once for each that it feeds. It
+    meets only the anchors of those definitions that use its type.
     """
     anchors = checkpoint(definition_anchors(profiles, events, definitions))
     feeds = F.concat(*[F.when(matches_any(d.feature_filters, d.dates), "y").otherwise("n") for d in definitions])
     flagged = _relevant(events, definitions).select(*CUSTOMER, "event_type", "ts", feeds.alias("feeds"))
     is_fed = F.expr(f"substring(feeds, {NUMBER}, 1) = 'y'")
-    return _named(layout(flagged, anchors, SCHEME, where=is_fed), definitions)
+    own_types = (sorted({sql.literal(entry.event_type) for entry in d.feature_filters}) for d in definitions)
+    listed = ", ".join(f"array({', '.join(names)})" for names in own_types)
+    types = F.expr(f"element_at(CAST(array({listed}) AS array<array<string>>), {NUMBER})")
+    return _named(layout(flagged, anchors, SCHEME, where=is_fed, types=types), definitions)
 
 
 def _facts(profiles: DataFrame, events: DataFrame, definitions: Sequence[Definition]) -> CustomerFacts:

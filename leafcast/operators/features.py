@@ -60,10 +60,14 @@ def feature_rows(
     scheme: Scheme,
     on: Sequence[str] = CUSTOMER,
     where: Column | None = None,
+    types: Column | None = None,
 ) -> DataFrame:
-    """One row per anchor and event type; an anchor without events has one row with a null type."""
+    """One row per anchor and event type; an anchor without events has one row with a null type.
+
+    ``types`` lists, for each anchor, the only event types that it is joined to.
+    """
     anchors, keys = as_lookup(anchors, events), _keys(anchors)
-    return anchors.join(_by_type(events, anchors, scheme, on, where), keys, "left").select(
+    return anchors.join(_by_type(events, anchors, scheme, on, where, types), keys, "left").select(
         *keys, "event_type", LABEL, "anchor_ts", *[measure.column for measure in scheme.measures]
     )
 
@@ -83,6 +87,7 @@ def feature_maps(
     scheme: Scheme,
     on: Sequence[str] = CUSTOMER,
     where: Column | None = None,
+    types: Column | None = None,
 ) -> DataFrame:
     """The anchors with the map ``features`` of all that each one has.
 
@@ -93,7 +98,7 @@ def feature_maps(
     entries = F.filter(F.flatten(F.collect_list(_entries(scheme))), lambda e: e["value"].isNotNull())
     # Partial lists would save nothing, so the rows are shuffled first; the join reuses that shuffle.
     maps = (
-        _by_type(events, anchors, scheme, on, where)
+        _by_type(events, anchors, scheme, on, where, types)
         .repartition(*keys)
         .groupBy(*keys)
         .agg(F.map_from_entries(entries).alias("features"))
@@ -120,11 +125,15 @@ def _by_type(
     scheme: Scheme,
     on: Sequence[str],
     where: Column | None = None,
+    types: Column | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
+    keys = _keys(anchors)
+    if types is not None:
+        anchors, on = anchors.withColumn("event_type", F.explode(types)), [*on, "event_type"]
     return (
         _aged(events, anchors, scheme, on, where)
-        .groupBy(*_keys(anchors), *keep, "event_type")
+        .groupBy(*keys, *keep, "event_type")
         .agg(*[F.expr(measure.sql()).alias(measure.column) for measure in scheme.measures])
     )
 

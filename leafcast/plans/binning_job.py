@@ -2,53 +2,64 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafcast.models.bin_rules import OTHERS, BinRule
 from leafcast.operators import binning
-from leafcast.operators.columns import BOOKKEEPING, number_columns, string_columns
+from leafcast.operators.columns import BOOKKEEPING, OUTCOME, number_columns, string_columns
 from leafcast.runtime import checkpoint, run_concurrently
 from leafcast.sources import catalog, files, records
 
 
-def fit_all_rules(table: DataFrame) -> list[BinRule]:
+def fit_all_rules(table: DataFrame, keep: Collection[str] = BOOKKEEPING) -> list[BinRule]:
     """Rules for every feature of a table: categories for strings, ranges for everything else."""
     n_rows = table.count()
     categories, ranges = run_concurrently(
         table.sparkSession,
         [
-            lambda: binning.fit_category_rules(table, string_columns(table), n_rows),
-            lambda: binning.fit_range_rules(table, number_columns(table), n_rows),
+            lambda: binning.fit_category_rules(table, string_columns(table, keep), n_rows),
+            lambda: binning.fit_range_rules(table, number_columns(table, keep), n_rows),
         ],
     )
     return categories + ranges
 
 
-def bin_features(table: DataFrame, rules: list[BinRule]) -> DataFrame:
-    """Recode every feature of a table; ids and targets stay as they are.
+def bin_features(table: DataFrame, rules: list[BinRule], keep: Collection[str] = BOOKKEEPING) -> DataFrame:
+    """Recode every feature of a table; the columns to ``keep``, such as ids and targets, stay as they are.
 
     Types inferred from JSON vary between exports, and rare keys come and go. So the rules decide
     which features are categories, and a feature that the table lacks is binned as null.
     """
     absent = sorted({rule.column_name for rule in rules} - set(table.columns))
     complete = table.select("*", *[F.lit(None).alias(name) for name in absent])
-    features = [*string_columns(table), *number_columns(table), *absent]
+    features = [*string_columns(table, keep), *number_columns(table, keep), *absent]
     categorical = [rule.column_name for rule in rules if rule.kind == OTHERS]
     return binning.apply_rules(complete, rules, features, categorical)
 
 
-def run_binning_job(spark: SparkSession, source: str, output: str, saved_rules: str | None = None) -> DataFrame:
+def run_binning_job(
+    spark: SparkSession, source: str, output: str, saved_rules: str | None = None, label: str = OUTCOME
+) -> DataFrame:
+    """``write_binned`` for a folder of JSON records."""
+    table = records.typed_records(records.read_lines(spark, source), untyped=[*BOOKKEEPING, label])
+    return write_binned(table, output, saved_rules, label)
+
+
+def write_binned(table: DataFrame, output: str, saved_rules: str | None = None, label: str = OUTCOME) -> DataFrame:
     """Write ``rules`` and the ``binned`` JSON records under ``output``, and return the written table.
 
-    With ``saved_rules``, the rules folder of an earlier run, nothing is fitted. Either way the table
-    is recoded with rules as they were read from files, so both kinds of run give the same bins.
+    Ids, targets and the ``label`` stay as they are. With ``saved_rules``, the rules folder of an earlier
+    run, nothing is fitted. Either way the table is recoded with rules as they were read from files, so
+    both kinds of run give the same bins.
     """
+    spark, keep = table.sparkSession, [*BOOKKEEPING, label]
     rules_path, binned_path = saved_rules or files.join(output, "rules"), files.join(output, "binned")
-    table = records.typed_records(records.read_lines(spark, source), untyped=BOOKKEEPING)
     if not saved_rules:
         table = checkpoint(table)
-        catalog.write_rules(spark, fit_all_rules(table), rules_path)
-    binned = bin_features(table, catalog.read_rules(spark, rules_path))
+        catalog.write_rules(spark, fit_all_rules(table, keep), rules_path)
+    binned = bin_features(table, catalog.read_rules(spark, rules_path), keep)
     records.write_records(binned, binned_path)
     return records.parse_records(records.read_lines(spark, binned_path), binned.schema)

@@ -1,105 +1,99 @@
-"""Running prediction definitions end to end: cohorts, features, a tree, AUC and lift."""
+"""Running prediction definitions end to end: cohorts, features, a tree, AUC and lift.
+
+All definitions, and all tenants, share the same passes, so more of them add no Spark jobs.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafcast.models.definition import Definition, parse_definitions
-from leafcast.operators import metrics
-from leafcast.operators.definitions import NUMBER, SCHEME, definition_features
+from leafcast.models.definition import parse_definitions
+from leafcast.models.segmentation import Segmentation
+from leafcast.models.tree import ROOT
+from leafcast.operators import group_trees
+from leafcast.operators.definitions import SCHEME, definition_features
 from leafcast.operators.features import feature_maps
 from leafcast.operators.sampling import EVALUATION, TRAINING
-from leafcast.operators.vectors import MapFeatures
-from leafcast.plans.segmentation import Segmentation, segment, segmentation_table
-from leafcast.runtime import run_concurrently, scratch_table, small_table
+from leafcast.runtime import checkpoint, scratch_table, small_table
 from leafcast.sources import catalog
+from leafcast.sources.event_store import TENANT
 
+_NAME = "definition_name"
 
-@dataclass(frozen=True)
-class Prediction:
-    """The outcome of one definition. ``statistics`` holds the AUC and lift points of both halves."""
+_NOBODY = f"""array(struct({ROOT}L AS node_id, string(NULL) AS split_feature, double(NULL) AS threshold,
+    {", ".join(f"0L AS {name}" for name in group_trees.COUNTS)}))"""
 
-    segmentation: Segmentation
-    statistics: dict
 
-    def document(self) -> dict:
-        """The result as shown to the user; its counts cover all eligible customers."""
-        tree = self.segmentation.tree.with_counts(self.segmentation.population)
-        labels = {
-            node_id: {"name": node_id, "allowed_attributes": tree.features, "expression": node.rule_path}
-            | ({"children": []} if node.is_leaf else {})
-            for node_id, node in tree.nodes.items()
-        }
-        return {"decision_tree": tree.with_keys(labels).root, "statistics": self.statistics}
+def run_definitions(events: DataFrame, profiles: DataFrame, texts: Mapping[str, str], output: str) -> DataFrame:
+    """Run JSON definitions, by name, and write one JSON result for each to ``output``.
 
+    An unsupported definition gets a result with its ``error`` and does not hold up the others. Returns
+    one row per definition and node, with its class counts and the definition's AUC on both halves.
+    """
+    return _run(events, profiles, texts, output, scope={})
 
-def run_definitions(
-    events: DataFrame, profiles: DataFrame, texts: Mapping[str, str], output: str
-) -> dict[str, Prediction]:
-    """Run JSON definitions, by name, and write one JSON result for each to ``output``.
 
-    An unsupported definition gets a result with its ``error`` and does not hold up the others.
+def run_tenant_definitions(events: DataFrame, texts: Mapping[str, str], output: str) -> DataFrame:
+    """``run_definitions`` for each tenant of ``EventTable.typed_events`` alone.
+
+    The store has no profiles, so every customer with an event counts as a profile without properties.
+    A tenant without eligible customers gets a result, but no rows.
     """
-    spark = events.sparkSession
+    # Folder names hold no slash, so these ids are unique across tenants and still tell the tenant.
+    events = events.withColumn("customer_id", F.concat_ws("/", *TENANT, "customer_id")).drop(*TENANT)
+    scope = {name: F.split("customer_id", "/")[position] for position, name in enumerate(TENANT)}
+    customers = checkpoint(events.select("customer_id").distinct())
+    profiles = customers.withColumn("properties", F.lit(None).cast("map<string, string>"))
+    return _run(events, profiles, texts, output, scope).where("n_pos + n_neg > 0")
+
+
+def result_document(found: Segmentation) -> dict:
+    """A result as shown to the user; the tree's counts cover all eligible customers."""
+    tree = found.tree.with_counts(found.population)
+    labels = {
+        node_id: {"name": node_id, "allowed_attributes": tree.features, "expression": node.rule_path}
+        | ({"children": []} if node.is_leaf else {})
+        for node_id, node in tree.nodes.items()
+    }
+    statistics = {}
+    for half, counts in ((TRAINING, found.training), (EVALUATION, found.evaluation)):
+        statistics[f"{half}_auc"], statistics[f"{half}_lift"] = found.auc_and_lift(counts)
+    return {"decision_tree": tree.with_keys(labels).root, "statistics": statistics}
+
+
+def _run(
+    events: DataFrame, profiles: DataFrame, texts: Mapping[str, str], output: str, scope: dict[str, Column]
+) -> DataFrame:
+    """Run every definition once for each value of the ``scope``, whose columns derive from the customer id."""
+    spark, group = events.sparkSession, [*scope, _NAME]
     definitions, errors = parse_definitions(texts)
-    segmentations = _segment_all(events, profiles, definitions)
-    statistics = _statistics(spark, segmentations)
-    predictions = {name: Prediction(found, statistics[name]) for name, found in segmentations.items()}
-    documents = [{"definition_name": name} | found.document() for name, found in predictions.items()]
-    documents += [{"definition_name": name, "error": error} for name, error in errors.items()]
-    catalog.write_documents(spark, documents, output)
-    return predictions
-
-
-def prediction_table(spark: SparkSession, predictions: Mapping[str, Prediction]) -> DataFrame:
-    """One row per definition and node, with its class counts and the definition's AUC on both halves."""
-    aucs = ("training_auc", "evaluation_auc")
-    results = {(name, *map(found.statistics.get, aucs)): found.segmentation for name, found in predictions.items()}
-    nodes = segmentation_table(spark, results, "definition_name string", *[f"{auc} double" for auc in aucs])
-    counts = [f"{part}_{side}" for part in ("n", "train", "eval") for side in ("pos", "neg")]
-    return nodes.select("definition_name", "node_id", "split_feature", "threshold", *counts, *aucs)
-
-
-def _segment_all(
-    events: DataFrame, profiles: DataFrame, definitions: Sequence[Definition]
-) -> dict[str, Segmentation]:
-    """Build the features of all definitions together, and then train their trees side by side."""
-    if not definitions:
-        return {}
-    table = scratch_table(definition_features(profiles, events, definitions, feature_maps), [NUMBER])
-
-    def segment_one(number: int, definition: Definition) -> Segmentation:
-        measured = SCHEME.features_of(entry.event_type for entry in definition.feature_filters)
-        return segment(table.where(F.col(NUMBER) == number), MapFeatures(sorted(measured)))
-
-    tasks = [partial(segment_one, *numbered) for numbered in enumerate(definitions, start=1)]
-    return {d.name: found for d, found in zip(definitions, run_concurrently(events.sparkSession, tasks))}
-
-
-def _statistics(spark: SparkSession, segmentations: Mapping[str, Segmentation]) -> dict[str, dict]:
-    """AUC and lift of each half, with customers ranked by their leaf's positive share in training."""
-    leaves = [
-        (name, half, found.training[leaf.node_id].rate, *counts[leaf.node_id])
-        for name, found in segmentations.items()
-        for half, counts in ((TRAINING, found.training), (EVALUATION, found.evaluation))
-        for leaf in found.tree.leaves
-        if counts[leaf.node_id].total
-    ]
-    group = ["name", "half"]
-    table = small_table(spark, leaves, "name string, half string, score double, n_pos bigint, n_neg bigint")
-    ranked = metrics.rank_few_scores(table, group)
-
-    statistics = {name: {} for name in segmentations}
-    for found in statistics.values():
-        for half in (TRAINING, EVALUATION):
-            found.update({f"{half}_auc": None, f"{half}_lift": [{"x": 0.0, "y": 0.0}]})
-    for row in metrics.roc_auc(ranked, group).collect():
-        statistics[row.name][f"{row.half}_auc"] = row.auc
-    for row in sorted(metrics.lift_curve(ranked, group).where("point > 0").collect()):
-        statistics[row.name][f"{row.half}_lift"].append({"x": row.x, "y": row.y})
-    return statistics
+    table = scratch_table(definition_features(profiles, events, definitions, feature_maps).withColumns(scope))
+    allowed = {d.name: sorted(SCHEME.features_of(entry.event_type for entry in d.feature_filters)) for d in definitions}
+
+    scopes = profiles.withColumns(scope).select(*scope).distinct() if scope else spark.range(1, numPartitions=1)
+    results = checkpoint(
+        scopes.select(*scope, F.explode(F.lit(list(allowed)).cast("array<string>")).alias(_NAME))
+        .join(group_trees.segment_groups(table, group), group, "left")
+        .withColumn("nodes", F.coalesce("nodes", F.expr(_NOBODY)))
+        .withColumn("document", _document(group, allowed))
+    )
+    refusals = [(json.dumps({_NAME: name, "error": error}),) for name, error in errors.items()]
+    catalog.write_documents(results.select("document").union(small_table(spark, refusals, "document string")), output)
+
+    aucs = F.from_json("document", "statistics struct<training_auc: double, evaluation_auc: double>")["statistics"]
+    return results.select(*group, F.inline("nodes"), aucs.alias("aucs")).select(*group, *group_trees.NODE, "aucs.*")
+
+
+def _document(group: Sequence[str], allowed: Mapping[str, Sequence[str]]) -> Column:
+    def to_json(keys: pa.Array, trees: pa.Array) -> pa.Array:
+        return pa.array(
+            json.dumps(key | result_document(Segmentation.from_nodes(nodes, allowed[key[_NAME]])))
+            for key, nodes in zip(keys.to_pylist(), trees.to_pylist())
+        )
+
+    return F.arrow_udf(to_json, "string")(F.struct(*group), "nodes")

@@ -3,59 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafcast.functions import sql
-from leafcast.functions.json_values import json_number
-from leafcast.models.filters import EventFilter, event
-from leafcast.models.schemes import churn_scheme, conversion_scheme
-from leafcast.models.tree import ClassCounts, Tree
+from leafcast.models.filters import EventFilter
+from leafcast.models.segmentation import Segmentation
+from leafcast.models.tree import Tree
 from leafcast.operators import sampling, scoring
-from leafcast.operators.anchors import DELIVERED_CAMPAIGN, churn_anchors, conversion_anchors
-from leafcast.operators.columns import OUTCOME, model_columns, with_label, with_plain_names
-from leafcast.operators.features import feature_maps
+from leafcast.operators.anchors import CUSTOMER, DELIVERED_CAMPAIGN
 from leafcast.operators.sampling import CLASS_CAP, EVALUATION, TRAINING
 from leafcast.operators.training import CLASSIFIER_TREE, TreeSettings, fit_tree
-from leafcast.operators.vectors import ColumnFeatures, Features, MapFeatures
-from leafcast.plans.feature_jobs import TENANT_CUSTOMER, parse_once
-from leafcast.runtime import checkpoint, collect_at_most, in_few_files, run_concurrently, small_table, write_and_read
-from leafcast.sources import catalog, files, records
-from leafcast.sources.event_lines import events_of
-from leafcast.sources.event_store import TENANT, EventStore, Tenant
-
-MAX_TENANTS = 10_000
+from leafcast.operators.vectors import Features, MapFeatures
+from leafcast.plans import problems
+from leafcast.runtime import checkpoint, small_table
+from leafcast.sources import catalog
 
 _NODE_FIELDS = """node_id bigint, split_feature string, threshold double, prediction double,
     sample_pos bigint, sample_neg bigint, n_pos bigint, n_neg bigint,
     train_pos bigint, train_neg bigint, eval_pos bigint, eval_neg bigint"""
 
-NodeCounts = dict[int, ClassCounts]
-
-
-@dataclass(frozen=True)
-class Segmentation:
-    """A trained tree, and the class counts at its nodes for each half of the sample and for all rows."""
-
-    tree: Tree
-    training: NodeCounts
-    evaluation: NodeCounts
-    population: NodeCounts
-
-    @property
-    def sample(self) -> NodeCounts:
-        return {node_id: counts + self.evaluation[node_id] for node_id, counts in self.training.items()}
-
-    def summary(self) -> list[dict]:
-        """The segments in readable form, with their sizes and rates among all rows, best first."""
-        counts = {leaf.rule_path: self.population[leaf.node_id] for leaf in self.tree.leaves}
-        ranked = sorted(counts.items(), key=lambda item: -item[1].rate)
-        return [{"segment": path, "size": n.total, "rate": n.rate} for path, n in ranked]
-
 
 def segmentation_table(spark: SparkSession, results: Mapping[tuple, Segmentation], *key_fields: str) -> DataFrame:
     """One row per result and node, with all its counts. ``key_fields`` name and type the parts of the keys."""
@@ -94,58 +62,17 @@ def segment(
     return Segmentation(tree.predicting_majority(training), training, evaluation, population)
 
 
-def run_modelling_job(spark: SparkSession, source: str, output: str, cap: int = CLASS_CAP) -> Segmentation:
-    """Segment a folder of JSON feature records, and write the tree with its sample counts."""
-    table = records.typed_records(records.read_lines(spark, source), untyped=[OUTCOME])
-    renamed, plain = with_plain_names(table, [*model_columns(table), OUTCOME])
-    outcome = plain.pop(OUTCOME)
-    outcome = json_number(outcome) if OUTCOME in table.columns else "NULL"
-    # Records need not have an id, and repeated ones are drawn independently of each other.
-    numbered = renamed.selectExpr(
-        "monotonically_increasing_id() AS record_id", f"{outcome} AS {OUTCOME}", *plain.values()
-    )
-    result = segment(checkpoint(with_label(numbered)), ColumnFeatures(plain), "record_id", cap)
-    catalog.write_trees(spark, [result.tree.with_counts(result.sample)], output)
-    return result
-
-
 def run_churn_model_job(
     events: DataFrame, lapsed_by: datetime, output: str, activity: EventFilter = DELIVERED_CAMPAIGN
 ) -> Segmentation:
     """Learn from all event types what comes before churn, and write the tree with all customers' counts."""
-    anchors = churn_anchors(events, activity.matches(), lapsed_by)
-    table = checkpoint(feature_maps(events, anchors, churn_scheme()))
+    table = checkpoint(problems.churn(lapsed_by, activity.matches()).features(events, CUSTOMER))
     result = segment(table, MapFeatures.found_in(table))
     tree = result.tree.named("churn", "churn").with_counts(result.population)
     catalog.write_trees(events.sparkSession, [tree], output)
     return result
 
 
-def run_store_to_tree_job(
-    spark: SparkSession, data_dir: str, target_type: str, output: str
-) -> dict[Tenant, Segmentation]:
-    """Go from raw event files to one conversion tree per tenant, over that tenant's own event types.
-
-    Writes ``features``, partitioned by tenant, and ``trees`` under ``output``. The features of all
-    tenants are built together; each tree then reads only its own partition.
-    """
-    events = parse_once(events_of(EventStore(spark, data_dir).read(), keep=TENANT))
-    anchors = conversion_anchors(events, event(target_type).matches(), TENANT_CUSTOMER)
-    features = feature_maps(events, anchors, conversion_scheme([target_type]), TENANT_CUSTOMER)
-    table = write_and_read(in_few_files(features, TENANT), files.join(output, "features"), partition_by=TENANT)
-
-    def segment_tenant(tenant: Tenant) -> Segmentation:
-        own = table.where(sql.all_of(f"{key} = {sql.literal(name)}" for key, name in zip(TENANT, tenant)))
-        return segment(own, MapFeatures.found_in(own))
-
-    found = collect_at_most(table.select(*TENANT).distinct(), MAX_TENANTS, "tenants")
-    tenants = sorted(Tenant(*row) for row in found)
-    results = dict(zip(tenants, run_concurrently(spark, [partial(segment_tenant, t) for t in tenants])))
-    trees = [r.tree.named("/".join(t), "conversion").with_counts(r.population) for t, r in results.items()]
-    catalog.write_trees(spark, trees, files.join(output, "trees"))
-    return results
-
-
 def run_annotation_job(labelled: DataFrame, trees: Sequence[Tree], output: str) -> list[Tree]:
     """Count a table's classes at every node of stored trees in one pass, and write the trees with them."""
     in_leaves = scoring.leaf_counts(scoring.score(labelled, trees), "model_name")

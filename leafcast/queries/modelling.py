@@ -129,5 +129,4 @@ def run_definition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supported definition's tree, with its class counts and its AUC on both halves."""
     events, profiles = shop.events(spark, data_dir), shop.profiles(spark, data_dir)
     texts = shop.definition_texts(spark, data_dir)
-    predictions = definition_job.run_definitions(events, profiles, texts, shop.output_folder(spark))
-    return definition_job.prediction_table(spark, predictions)
+    return definition_job.run_definitions(events, profiles, texts, shop.output_folder(spark))

@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 from leafcast.models.bin_rules import RULE_SCHEMA, BinRule
 from leafcast.models.tree import Tree
-from leafcast.runtime import collect_at_most, small_table
+from leafcast.runtime import Limit, small_table
 from leafcast.sources.warehouse import SCHEMAS
 
-MAX_TREES = 1000
-MAX_DEFINITIONS = 1000
-MAX_RULES = 1_000_000
+TREE_LIMIT = Limit("trees", "spark.leafcast.maxTrees", 1000)
+DEFINITION_LIMIT = Limit("definitions", "spark.leafcast.maxDefinitions", 1000)
+RULE_LIMIT = Limit("bin rules", "spark.leafcast.maxBinRules", 1_000_000)
 
 
 def trees_from(table: DataFrame, feature_set: str | None = None) -> list[Tree]:
     """The trees of a table with ``model_name``, ``feature_set``, ``features`` and JSON ``tree``."""
     if feature_set is not None:
         table = table.where(F.col("feature_set") == feature_set)
-    rows = collect_at_most(table, MAX_TREES, "trees")
+    rows = TREE_LIMIT.collect(table)
     trees = (Tree(r.model_name, r.feature_set, tuple(r.features), json.loads(r.tree)) for r in rows)
     return sorted(trees, key=lambda tree: tree.name)
 
@@ -37,30 +37,30 @@ def trees_table(spark: SparkSession, trees: Iterable[Tree]) -> DataFrame:
 
 def rules_from(table: DataFrame) -> list[BinRule]:
     fields = [name for name in BinRule._fields if name in table.columns]
-    return [BinRule(**row.asDict()) for row in collect_at_most(table.select(fields), MAX_RULES, "bin rules")]
+    return [BinRule(**row.asDict()) for row in RULE_LIMIT.collect(table.select(fields))]
 
 
 def definition_texts_from(table: DataFrame) -> dict[str, str]:
     stored = table.select("definition_name", "definition")
-    return dict(map(tuple, collect_at_most(stored, MAX_DEFINITIONS, "definitions")))
+    return dict(map(tuple, DEFINITION_LIMIT.collect(stored)))
 
 
-def write_documents(spark: SparkSession, documents: Iterable[dict], path: str) -> None:
-    """Write a few JSON documents, each as one line in a file of its own, to a new folder."""
-    lines = [(json.dumps(document),) for document in documents]
-    small_table(spark, lines, "value string").coalesce(1).write.option("maxRecordsPerFile", 1).text(path)
+def write_documents(texts: DataFrame, path: str) -> None:
+    """Write a column of JSON documents to a new folder, each as one line in a file of its own."""
+    texts.write.option("maxRecordsPerFile", 1).text(path)
 
 
 def write_trees(spark: SparkSession, trees: Iterable[Tree], path: str) -> None:
-    documents = (
-        {"model_name": t.name, "feature_set": t.feature_set, "features": t.features, "tree": t.root}
-        for t in trees
-    )
-    write_documents(spark, documents, path)
+    write_documents(small_table(spark, [(tree.to_json(),) for tree in trees], "value string").coalesce(1), path)
+
+
+def read_tree_table(spark: SparkSession, *paths: str) -> DataFrame:
+    """Any number of written trees, without loading them."""
+    return spark.read.schema(SCHEMAS["tree_models"]).json(list(paths))
 
 
 def read_trees(spark: SparkSession, path: str, feature_set: str | None = None) -> list[Tree]:
-    return trees_from(spark.read.schema(SCHEMAS["tree_models"]).json(path), feature_set)
+    return trees_from(read_tree_table(spark, path), feature_set)
 
 
 def write_rules(spark: SparkSession, rules: Iterable[BinRule], path: str) -> None:

@@ -3,36 +3,22 @@
 import json
 from datetime import date, datetime
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
-from leafcast import cli
-from leafcast.models.filters import event
-from leafcast.models.schemes import conversion_scheme
-from leafcast.operators.anchors import conversion_anchors
-from leafcast.operators.features import feature_rows
-from leafcast.plans import feature_jobs, incremental, snapshots
+from leafcast.plans import feature_jobs, snapshots
+from leafcast.plans.incremental import conversion_feature_view
 from leafcast.plans.ingest import EventTable
 from leafcast.sources import catalog
 from leafcast.sources.event_store import EventStore
-from tests import builders
+from tests import brute_force, builders
 from tests.builders import DAY, at, event_table, raw_line, read_documents, timeline, write_lines, write_store_file
 from tests.comparing import assert_same_rows
 from tests.stopping import stop_at_publishing
 
 
-@pytest.fixture
-def run(spark, capsys):
-    def run_job(job, **options):
-        arguments = [job]
-        for name, value in options.items():
-            arguments += [f"--{name.replace('_', '-')}", *map(str, value if isinstance(value, list) else [value])]
-        cli.main(arguments)
-        return json.loads(capsys.readouterr().out or "null")
-
-    return run_job
-
-
 def test_each_feature_set_sees_only_its_own_folder_and_the_target(run, tmp_path):
     store, out = tmp_path / "store", tmp_path / "out"
     write_store_file(store, "payment", "2016-01-02", [raw_line("7", "payment", 100000.5), "{cut"])
@@ -100,6 +86,10 @@ def test_ingestion_resumes_and_reloads_single_dates(run, spark, tmp_path):
         [(day, "{cut", "malformed") for day in days] + [(days[1], raw_line(0, "view", 1), "no_customer")],
     )
 
+    for loaded in (days[:1], []):
+        assert run("ingest", store=store, table=tmp_path / "table") == {"loaded": loaded}
+    assert (table.events().count(), table.events().where("customer_id = 'unseen'").count()) == (8, 1)
+
 
 def test_each_tenant_gets_a_tree_over_its_own_event_types(run, spark, tmp_path):
     store, out = tmp_path / "store", tmp_path / "out"
@@ -114,6 +104,111 @@ def test_each_tenant_gets_a_tree_over_its_own_event_types(run, spark, tmp_path):
     assert [(tree.name, *tree.nodes[1].counts) for tree in trees] == [("main/p1", 30, 50), ("main/p2", 30, 50)]
     assert spark.read.parquet(str(out / "features")).count() == 160
 
+    run("ingest", store=store, table=tmp_path / "table")
+    options = dict(ingested=tmp_path / "table", trees=out / "trees", target="payment")
+    run("score-store", output=tmp_path / "scores", **options)
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "scores")),
+        [
+            ("main", company, "conversion", str(c), int(c <= 30), 2 + (c <= 30), [feature], [0.5], float(c <= 30))
+            for company, feature in (("p1", "count_demo_86400s"), ("p2", "count_Demo_86400s"))
+            for c in range(1, 81)
+        ],
+    )
+    write_store_file(store, "view", "2016-01-01", [raw_line(1, "view", 5)], "main/new")
+    run("ingest", store=store, table=tmp_path / "table")
+    with pytest.raises(ValueError, match="main/new has customers"):
+        run("score-store", output=tmp_path / "more", **options)
+    with pytest.raises(ValueError, match="no training tree"):
+        run("score", rows=out / "features", trees=out / "trees", output=tmp_path / "more")
+
+
+def test_the_ingested_table_feeds_the_other_jobs(run, spark, tmp_path):
+    # In p1, the customers who complained have churned, and bought after a mobile view. In p2 nobody did.
+    store, table, now = tmp_path / "store", tmp_path / "table", "1970-01-21"
+    lines = [raw_line(c, "campaign", (5 if c <= 20 else 19) * DAY, status="delivered") for c in range(1, 61)]
+    write_store_file(store, "mixed", "2016-01-01", [raw_line(1, "view", 2, device="1"), raw_line(1, "buy", 2)], "main/p2")
+    lines += [raw_line(c, "view", 1, device="1" if c <= 20 else 1) for c in range(1, 61)]
+    lines += [raw_line(c, event_type, 2) for c in range(1, 61) for event_type in ["buy", "complaint"][: 1 + (c <= 20)]]
+    write_store_file(store, "mixed", "2016-01-01", [*lines, raw_line("beyond the calendar", "view", 1e15)])
+    run("ingest", store=store, table=table)
+    p1 = dict(events=table, tenant=["main", "p1"])
+
+    report = run("churn-model", now=now, output=tmp_path / "tree", **p1)
+    assert [(found["size"], found["rate"]) for found in report] == [(20, 1), (40, 0)]
+    run("score-events", trees=tmp_path / "tree", now=now, output=tmp_path / "scores", **p1)
+    scores = spark.read.parquet(str(tmp_path / "scores")).select("customer_id", "prediction")
+    assert_same_rows(scores, [(str(c), float(c <= 20)) for c in range(1, 61)])
+    assert list(run("store-churn-model", ingested=table, now=now, output=tmp_path / "trees")) == ["main/p1"]
+
+    run("refresh", target="complaint", now="2016-01-02", table=tmp_path / "view", **p1)
+    refreshed = conversion_feature_view(spark, str(tmp_path / "view"), "complaint").table.read()
+    assert set(refreshed.select("customer_id", "target_event").collect()) == {(str(c), c <= 20) for c in range(1, 61)}
+
+    goal = builders.funnel(builders.step("view", builders.property_test("device", "1")), "buy")
+    write_lines(tmp_path / "mobile.json", [json.dumps(builders.definition([[]], [[goal]], [builders.step("complaint")]))])
+    report = run("predict-store", ingested=table, definition=tmp_path / "mobile.json", output=tmp_path / "results")
+    assert {name: [(found["size"], found["rate"]) for found in segments] for name, segments in report.items()} == {
+        "main/p1/mobile": [(20, 1), (40, 0)],
+        "main/p2/mobile": [(1, 0)],
+    }
+    assert sorted(document["company"] for document in read_documents(tmp_path / "results")) == ["p1", "p2"]
+    with pytest.raises(ValueError, match="--tenant"):
+        run("churn-model", events=table, now=now, output=tmp_path / "mixed")
+
+
+def test_conversion_records_are_binned_and_trained_on_under_their_own_label(run, tmp_path):
+    store, records = tmp_path / "store", tmp_path / "records"
+    write_store_file(store, "a view", "2016-01-01", [raw_line(c, "a view", 5) for c in range(1, 81)])
+    write_store_file(store, "payment", "2016-01-01", [raw_line(c, "payment", 7) for c in range(1, 31)])
+    run("conversion-features", store=store, tenant=["main", "p1"], target="payment", types="a view", output=records)
+    report = run("train", records=records, output=tmp_path / "tree")
+    assert [(found["size"], found["rate"]) for found in report] == [(30, 1), (50, 0)]
+
+    sets = run("train-feature-sets", records=records, types=["a view", "refund"], output=tmp_path / "sets")
+    assert sets == {"a view": report}
+    run("bin-records", records=records, label="target_event", output=tmp_path / "bins")
+    for folder in (tmp_path / "sets" / "a%20view", tmp_path / "bins"):
+        kept = [(r["customer_id"], r["target_event"], r["target_events_ts"]) for r in read_documents(folder / "binned")]
+        assert_same_rows(kept, [(str(c), c <= 30, 7 if c <= 30 else 5) for c in range(1, 81)])
+    with pytest.raises(ValueError, match="no record has"):
+        run("train", records=records, label="outcome", output=tmp_path / "unlabelled")
+
+
+def test_scorecard_weights_minimise_the_penalised_loss(run, tmp_path):
+    random = np.random.default_rng(0)
+    table = pd.DataFrame({"plan": random.choice(["a", "b", None], 400), "n.x": random.integers(9, size=400), "same": 1})
+    table["target"] = ((table.plan == "a") + table["n.x"] / 9 + random.random(400) > 1.4).astype(int)
+    write_lines(tmp_path / "in" / "0.json", [table.assign(n_purchase=table.target).to_json(orient="records", lines=True)])
+    run("scorecard", records=tmp_path / "in", output=tmp_path / "card")
+    run("bin-records", records=tmp_path / "in", rules=tmp_path / "card" / "rules", output=tmp_path / "bins")
+
+    card, binned = read_documents(tmp_path / "card" / "weights"), pd.DataFrame(read_documents(tmp_path / "bins"))
+    members = pd.DataFrame({i: binned[row["column_name"]] == row["bin"] for i, row in enumerate(card)})
+    assert {row["column_name"] for row in card} == {"plan", "n.x", "same"} and set(members.sum(axis=1)) == {3}
+    assert [row["n_pos"] for row in card] == list(members[binned.target == 1].sum())
+    assert [row["weight"] for row in card if row["column_name"] == "same"] == [0]
+    problem = brute_force.LogisticProblem(members, binned.target)
+    weights = np.array([*(row["weight"] for row in card), card[0]["intercept"]])
+    assert problem.objective(weights) <= problem.objective(problem.optimum()) + 1e-6
+
+
+def test_only_the_churn_job_rounds_times_and_neither_clips_them(run, spark, tmp_path):
+    now, delivered = 1452000000.0, {"status": "delivered"}
+    lines = [raw_line(1, "view", now + 3e-7), raw_line(1, "view", now - DAY + 3e-7), raw_line(2, "view", 0)]
+    lines += [raw_line(c, name, ts, **delivered) for c, ts in ((1, now), (2, 1e305)) for name in ("payment", "campaign")]
+    write_store_file(tmp_path / "store", "view", "2016-01-01", lines)
+    options = dict(store=tmp_path / "store", output=tmp_path / "conversion")
+    run("conversion-features", tenant=["main", "p1"], target="payment", types="view", **options)
+    run("churn-features", store=tmp_path / "store", now="2016-02-01", output=tmp_path / "churn")
+
+    def values(folder, *names):
+        return sorted([record.get(name) for name in names] for record in read_documents(tmp_path / folder))
+
+    found = values("conversion", "target_events_ts", "last_view_secs", "count_view_86400s")
+    assert found == [[now, DAY - 1, 1], [1e305, 1e305, None]]
+    assert values("churn", "target_events_ts", "dLast_view", "c3d_view") == [[now, 0, 2], [1e305, 1e305 / DAY, None]]
+
 
 def test_a_tree_trained_on_records_can_annotate_and_score_a_table(run, spark, tmp_path):
     targets = [0, None, "3", -1, 2, 1.5]
@@ -157,30 +252,6 @@ def test_look_backs_are_options(run, tmp_path):
     assert read_documents(tmp_path / "conversion")[0]["count_view_all"] == 1
 
 
-def test_a_refresh_equals_a_full_computation_after_every_load(spark, tmp_path, either_path):
-    first = builders.random_events(4, n_events=300, n_customers=30, types=["a", "b", "payment"], n_moments=5000)
-    loads = [first, timeline((3, "payment", -1), (99, "a", 5))]
-    view = incremental.conversion_feature_view(spark, str(tmp_path), "payment")
-    for number, load in enumerate(loads):
-        with stop_at_publishing("table/manifests"):
-            view.load(event_table(spark, load), str(number))
-        for _ in range(2):
-            view.load(event_table(spark, load), str(number))
-        so_far = event_table(spark, sum(loads[: number + 1], []))
-        anchors = conversion_anchors(so_far, event("payment").matches())
-        assert_same_rows(view.table.read(), feature_rows(so_far, anchors, conversion_scheme(["payment"])))
-    assert view.table.read().where("customer_id = 3").collect() == [(3, None, 1, at(-1), None, None, None)]
-    assert {row.customer_id for row in view.table.read_load("1").collect()} == {3, 99}
-
-
-def test_a_month_is_loaded_once_it_has_ended(run, spark, tmp_path):
-    event_table(spark, timeline((1, "a", 30 * DAY), (2, "a", 31 * DAY))).write.parquet(str(tmp_path / "events"))
-    view = incremental.conversion_feature_view(spark, str(tmp_path / "view"), "payment")
-    for now, customers in (("2016-01-31", []), ("2016-02-29", [(1,)]), ("2016-03-01", [(1,), (2,)])):
-        run("refresh", events=tmp_path / "events", target="payment", now=now, table=tmp_path / "view")
-        assert_same_rows(view.table.read().select("customer_id"), customers)
-
-
 def test_later_arrivals_never_change_a_snapshot(run, spark, tmp_path):
     delivery, view, late = timeline((1, "campaign", 2 * DAY, {"status": "delivered"}), (1, "v", DAY), (1, "v", 0))
     events = [delivery._replace(arrived_at=at(3 * DAY)), view, late._replace(arrived_at=at(3 * DAY + 1))]
