@@ -22,7 +22,7 @@ from leafcast.functions.sql import column
 from leafcast.llm.arrays import flat_bytes, owners, run_starts
 from leafcast.llm.words import located_terms, longer_ngrams, terms
 from leafcast.llm.workers import Columns, map_batches, sliced, with_computed
-from leafcast.runtime import checkpoint
+from leafcast.runtime import checkpoint, scratch_table
 
 # A word that is too rare to judge alone is pooled with those that start alike.
 STEM_LENGTHS = range(3, 9)
@@ -131,9 +131,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose key has the label 0 or 1 in ``labels``.
 
-    At most ``max_examples`` labels are used, picked by a hash of the key. They are broadcast, so no
-    text is shuffled. ``prior`` is each term's weight in the Dirichlet prior, under which it is as
-    frequent in toxic as in clean texts.
+    At most ``max_examples`` labels are used, picked by a hash of the key. They are broadcast, so the corpus
+    is read once and not shuffled. ``prior`` is each term's weight in the Dirichlet prior, under which it is
+    as frequent in toxic as in clean texts.
 
     Null keys and labels are ignored, and a key with both labels is toxic. Copies and near copies count
     as one example. If a class is missing or no term tells the classes apart, the model scores all texts 0.
@@ -147,7 +147,8 @@ def fit_toxicity(
         .limit(max_examples)
     )
     texts = docs.select(column(key).alias("key"), column(text).cast("string").alias("text"))
-    examples = texts.join(F.broadcast(_without_copies(texts.join(F.broadcast(sample), "key"))), "key")
+    labelled = scratch_table(texts.join(F.broadcast(sample), "key"))
+    examples = labelled.join(F.broadcast(_without_copies(labelled)), "key", "left_semi")
     lexicon = _fit_lexicon(examples, prior)
     if not lexicon.background:
         return ToxicityModel(lexicon, -math.inf, 0.0)
@@ -194,7 +195,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     signed = with_computed(examples, F.col("text"), min_hashes, "of_four long, of_five long")
     fewer = signed.groupBy("toxic", "of_four").agg(F.min(F.struct("key", "of_five")).alias("first"))
     fewest = fewer.groupBy("toxic", "first.of_five").agg(F.min("first.key").alias("key"))
-    return checkpoint(fewest.select("key", "toxic").distinct())
+    return checkpoint(fewest.select("key").distinct())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
