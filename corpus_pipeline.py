@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, data_dir). Its result is written as Parquet and read again as the next
 one's ``docs``, so a lost executor never costs more than part of one stage.
+
+Every stage reads texts whole however long they are, accepts null in any column, and turns an empty table
+into an empty one. All but the last return the columns that they were given, whatever their names.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from leafcast.sources.warehouse import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove the documents that a model of the warehouse's ``labels`` finds toxic.
 
-    Null and empty texts count as texts without toxic words, and repeated rows share one fate. All columns stay.
+    Null and empty texts count as texts without toxic words, and repeated rows share one fate.
     """
     model = queries.toxicity_model(docs, read_table(spark, data_dir, "labels"))
     scored = toxicity.score_toxicity(_boxed(docs, "text"), model)
@@ -28,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group.
 
-    Null and empty texts form one group, and so do repeated rows. All columns stay.
+    Null and empty texts form one group, and so do repeated rows. A null id counts as the largest.
     """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
@@ -36,7 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source meets its target, and sort them into training order.
 
-    Documents without words are left out, null is a source, and repeated rows are separate documents. All columns stay.
+    Documents without words are left out, null is a source, and repeated rows are separate documents.
+    Equal positions go by id.
     """
     schedules = curriculum.repeating_schedules(docs, queries.SCHEDULES)
     size = curriculum.word_count(F.col("document.text"))
