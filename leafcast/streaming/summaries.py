@@ -28,7 +28,7 @@ class DailyActivity(StreamingJob):
 
     Spark's state holds a mark for each event and customer of a day and type. Marks are aggregated
     rather than de-duplicated, because de-duplication would shuffle all rows of a hot customer to one
-    task. A mark is new in the batch in which it was first seen, and only new ones add to the counts.
+    task. A mark is new if all the rows that it has counted are in this batch, and only new ones add up.
     """
 
     output_mode = "update"
@@ -43,14 +43,15 @@ class DailyActivity(StreamingJob):
         marks = events.selectExpr(
             "date(ts) AS event_day",
             "event_type",
-            "current_timestamp() AS batch_time",
             "stack(3, 'row', NULL, 'event', event_id, 'customer', customer_id) AS (kind, id)",
         )
-        return marks.groupBy(*self.keys, "kind", "id").agg(
-            F.count("*").alias("n_rows"), F.expr("min(batch_time) = max(batch_time) AS is_new")
-        )
+        totals = marks.groupBy(*marks.columns).agg(F.count("*").alias("n_rows"))
+        return totals.unionByName(marks, allowMissingColumns=True)
 
-    def store(self, marks: DataFrame, load: str) -> None:
+    def store(self, totals_and_rows: DataFrame, load: str) -> None:
+        marks = totals_and_rows.groupBy(*self.keys, "kind", "id").agg(
+            F.max("n_rows").alias("n_rows"), F.expr("max(n_rows) = count_if(n_rows IS NULL) AS is_new")
+        )
         days = marks.groupBy(*self.keys).agg(
             F.expr("max(CASE WHEN kind = 'row' THEN n_rows END) AS n_rows"),
             F.expr("count_if(is_new AND kind = 'event') AS n_events"),
