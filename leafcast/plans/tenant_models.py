@@ -106,9 +106,10 @@ def _routes(trees: DataFrame, problem: Problem) -> DataFrame:
     def flatten(features: list[str], root: str) -> dict:
         tree = Tree("", "", tuple(features), json.loads(root))
         rates = {node_id: node.counts.rate for node_id, node in tree.nodes.items()}
+        measured = scheme.features_named(tree.split_features).values()
         return group_trees.routes_of(tree.splits) | {
             "rates": list(map(rates.get, range(max(rates) + 1))),
-            "event_types": sorted({event_type for event_type, _ in scheme.features_named(tree.split_features).values()}),
+            "event_types": sorted({feature.event_type for feature in measured}),
         }
 
     def flatten_all(features: pa.Array, roots: pa.Array) -> pa.Array:

@@ -34,17 +34,19 @@ def in_dates(event: Event, node: dict) -> bool:
 
 
 def completion(timeline: Sequence[Event], funnel: dict) -> datetime | None:
-    """Try every start, and from each take the earliest event that fits the next step."""
-    events = list({e.event_id: e for e in timeline if in_dates(e, funnel)}.values())
+    """Try every start, and from each take the earliest strictly later event that fits the next step."""
+    events = [e for e in timeline if in_dates(e, funnel)]
     limit, duration = timedelta.max, funnel["duration_filter"]
     if duration["enabled"]:
         limit = timedelta(**{duration["duration"]["units"]: duration["duration"]["count"]})
     for position, start in enumerate(events):
         if matches(start, funnel["steps"][0]):
-            remaining = iter(events[position:])
-            found = [next((e for e in remaining if matches(e, step)), None) for step in funnel["steps"]]
-            if found[-1] and found[-1].ts - start.ts <= limit:
-                return found[-1].ts
+            last, remaining = start, iter(events[position:])
+            for step in funnel["steps"][1:]:
+                later = (e for e in remaining if (e.ts, e.event_id) > (last.ts, last.event_id))
+                last = next((e for e in later if matches(e, step)), None)
+            if last and last.ts - start.ts <= limit:
+                return last.ts
     return None
 
 

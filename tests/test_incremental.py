@@ -84,7 +84,8 @@ def test_a_late_file_moves_an_anchor_back_in_its_own_tenant_only(run, spark, tmp
     write_store_file(tmp_path / "store", "mixed", "2016-01-01", [raw_line(1, "payment", 0.5)], name="late.json")
     assert [run("refresh-store", **options)["loaded"] for _ in range(2)] == [["2016-01-01"], []]
 
-    stored = incremental.StoreFeatures(spark, str(tmp_path / "features"), "payment").read(datetime(1970, 1, 4)).collect()
+    features = incremental.StoreFeatures(spark, str(tmp_path / "features"), "payment")
+    stored = features.read(lapsed_by=datetime(1970, 1, 4)).collect()
 
     def values(*key):
         return {row.feature: row.value for row in stored if (row.company, row.feature_set) == key}

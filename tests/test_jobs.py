@@ -127,7 +127,8 @@ def test_the_ingested_table_feeds_the_other_jobs(run, spark, tmp_path):
     # In p1, the customers who complained have churned, and bought after a mobile view. In p2 nobody did.
     store, table, now = tmp_path / "store", tmp_path / "table", "1970-01-21"
     lines = [raw_line(c, "campaign", (5 if c <= 20 else 19) * DAY, status="delivered") for c in range(1, 61)]
-    write_store_file(store, "mixed", "2016-01-01", [raw_line(1, "view", 2, device="1"), raw_line(1, "buy", 2)], "main/p2")
+    same_instant = [raw_line(1, "view", 2, device="1"), raw_line(1, "buy", 2)]
+    write_store_file(store, "mixed", "2016-01-01", same_instant, "main/p2")
     lines += [raw_line(c, "view", 1, device="1" if c <= 20 else 1) for c in range(1, 61)]
     lines += [raw_line(c, event_type, 2) for c in range(1, 61) for event_type in ["buy", "complaint"][: 1 + (c <= 20)]]
     write_store_file(store, "mixed", "2016-01-01", [*lines, raw_line("beyond the calendar", "view", 1e15)])
@@ -146,7 +147,8 @@ def test_the_ingested_table_feeds_the_other_jobs(run, spark, tmp_path):
     assert set(refreshed.select("customer_id", "target_event").collect()) == {(str(c), c <= 20) for c in range(1, 61)}
 
     goal = builders.funnel(builders.step("view", builders.property_test("device", "1")), "buy")
-    write_lines(tmp_path / "mobile.json", [json.dumps(builders.definition([[]], [[goal]], [builders.step("complaint")]))])
+    stored = builders.definition([[]], [[goal]], [builders.step("complaint")])
+    write_lines(tmp_path / "mobile.json", [json.dumps(stored)])
     report = run("predict-store", ingested=table, definition=tmp_path / "mobile.json", output=tmp_path / "results")
     assert {name: [(found["size"], found["rate"]) for found in segments] for name, segments in report.items()} == {
         "main/p1/mobile": [(20, 1), (40, 0)],
@@ -179,7 +181,8 @@ def test_scorecard_weights_minimise_the_penalised_loss(run, tmp_path):
     random = np.random.default_rng(0)
     table = pd.DataFrame({"plan": random.choice(["a", "b", None], 400), "n.x": random.integers(9, size=400), "same": 1})
     table["target"] = ((table.plan == "a") + table["n.x"] / 9 + random.random(400) > 1.4).astype(int)
-    write_lines(tmp_path / "in" / "0.json", [table.assign(n_purchase=table.target).to_json(orient="records", lines=True)])
+    table["n_purchase"] = table.target
+    write_lines(tmp_path / "in" / "0.json", [table.to_json(orient="records", lines=True)])
     run("scorecard", records=tmp_path / "in", output=tmp_path / "card")
     run("bin-records", records=tmp_path / "in", rules=tmp_path / "card" / "rules", output=tmp_path / "bins")
 
@@ -194,9 +197,10 @@ def test_scorecard_weights_minimise_the_penalised_loss(run, tmp_path):
 
 
 def test_only_the_churn_job_rounds_times_and_neither_clips_them(run, spark, tmp_path):
-    now, delivered = 1452000000.0, {"status": "delivered"}
+    now = 1452000000.0
     lines = [raw_line(1, "view", now + 3e-7), raw_line(1, "view", now - DAY + 3e-7), raw_line(2, "view", 0)]
-    lines += [raw_line(c, name, ts, **delivered) for c, ts in ((1, now), (2, 1e305)) for name in ("payment", "campaign")]
+    for customer, ts in ((1, now), (2, 1e305)):
+        lines += [raw_line(customer, "payment", ts), raw_line(customer, "campaign", ts, status="delivered")]
     write_store_file(tmp_path / "store", "view", "2016-01-01", lines)
     options = dict(store=tmp_path / "store", output=tmp_path / "conversion")
     run("conversion-features", tenant=["main", "p1"], target="payment", types="view", **options)

@@ -52,7 +52,8 @@ EXPECTED = {
     bins.bin_event_features: [
         *[("count_view_86400s", -1, None, 0, 2), ("count_view_86400s", 1, 1, 1, 0)],
         *[("last_view_secs", -1, None, 0, 1), ("last_view_secs", 1, 10, 1, 0), ("last_view_secs", 2, DAY, 0, 1)],
-        *[("first_view_secs", -1, None, 0, 1), ("first_view_secs", 1, DAY, 0, 1), ("first_view_secs", 2, 2 * DAY, 1, 0)],
+        *[("first_view_secs", -1, None, 0, 1), ("first_view_secs", 1, DAY, 0, 1)],
+        ("first_view_secs", 2, 2 * DAY, 1, 0),
         *[("count_campaign_86400s", -1, None, 1, 0), ("count_campaign_86400s", 1, 1, 0, 2)],
         *[(f"{end}_campaign_secs", *rest) for end in ("first", "last") for rest in ((-1, None, 1, 0), (1, 0, 0, 2))],
         *[(f"{end}_checkout_secs", *rest) for end in ("first", "last") for rest in ((-1, None, 1, 1), (1, DAY, 0, 1))],

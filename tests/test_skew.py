@@ -69,7 +69,9 @@ def test_joins_that_would_show_the_repeated_lookup_rows_are_refused(rows):
         (10, "'short'", "BroadcastHashJoin"),
         (1, "repeat('x', 3000)", "ShuffledHashJoin"),
         (1000, "id", "SortMergeJoin"),
-        (1, "array(id)", "SortMergeJoin"),
+        (1, "array('short', NULL)", "BroadcastHashJoin"),
+        (1, "array_repeat(id, 400)", "ShuffledHashJoin"),
+        (1, "map(id, id)", "SortMergeJoin"),
     ],
 )
 def test_the_join_strategy_goes_by_measured_bytes(spark, rows, capsys, n_keys, payload, strategy):

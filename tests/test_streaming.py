@@ -97,7 +97,7 @@ def test_conversion_features(spark, tmp_path, replayed):
 
 
 def test_late_events_move_anchors_both_ways(spark, tmp_path, replayed):
-    views = [(c, "view", second) for c in (1, 2, 3) for second in (10, 20, 30, 5 * DAY + 10, 5 * DAY + 20, 5 * DAY + 30)]
+    views = [(c, "view", day * DAY + second) for c in (1, 2, 3) for day in (0, 5) for second in (10, 20, 30)]
     parts = [
         timeline(*views, (3, "payment", 6 * DAY)),
         timeline((1, "other", 6 * DAY + 15), (2, "payment", DAY + 15)),
@@ -128,13 +128,12 @@ def test_churn_scores(spark, tmp_path, replayed):
     job = customers.ChurnScores(spark, tmp_path, [tree])
     found = replayed(job).collect()
     assert {row.node_id for row in found} == {4, 5, 6}
-    expected = []
+    expected, delivery = [], builders.step("campaign", builders.property_test("status", "delivered"))
     for customer, own in TIMELINES.items():
-        delivered = [e.ts for e in own if e.event_type == "campaign" and (e.properties or {}).get("status") == "delivered"]
-        if delivered:
-            ages = [(delivered[-1] - e.ts) / timedelta(1) for e in own if e.event_type == "view" and e.ts <= delivered[-1]]
+        if anchor := max((e.ts for e in own if brute_force.matches(e, delivery)), default=None):
+            ages = [(anchor - e.ts) / timedelta(days=1) for e in own if e.event_type == "view" and e.ts <= anchor]
             leaf = 6 if min(ages, default=0) > 5 else 4 + any(age < 3 for age in ages)
-            expected.append((customer, delivered[-1], "tree", leaf, float(leaf == 5)))
+            expected.append((customer, anchor, "tree", leaf, float(leaf == 5)))
     assert_same_rows(found, expected)
 
 
