@@ -9,6 +9,8 @@ into an empty one. All but the last return the columns that they were given, wha
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,3 +82,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
     """Put each row into the struct ``document``, where no new column can replace one of its own."""
     return docs.select(*needed, F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("warehouse", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), args.warehouse).write.parquet(args.output)
