@@ -3,8 +3,8 @@
 Two fingerprints differ in at least as many bits as their population counts do, and that holds for
 each part of the 64 bits. So fingerprints are filed in cells by the population counts of their parts,
 cells are cut into tiles, and two tiles meet only if their counts differ by at most the radius in all.
-More fingerprints get more parts, which keeps the comparisons per fingerprint from growing with the
-corpus. Neither parts nor tiles change the result.
+More fingerprints get more parts, so that a cell stays about one tile and only the number of its
+neighbours grows. Neither parts nor tiles change the result.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def near_duplicate_groups(
     a null ``component_id``. An empty table gives no rows, and other columns are ignored.
     """
     prints = _fingerprints(docs, column(key), column(text), shingle)
-    nodes = _distinct(prints)
+    nodes = scratch_table(prints.groupBy("node").agg(F.min("id").alias("first_id")))
     linked = smallest_reachable(nodes, close_fingerprints(nodes, radius, tile_size))
     groups = nodes.join(linked, "node", "left").select("node", F.coalesce("component_id", "first_id").alias("smallest"))
     members = salted_join(prints, groups, ["node"]).select("id", "node", "smallest")
@@ -133,10 +133,6 @@ def _fingerprints(docs: DataFrame, key: Column, text: Column, shingle: int) -> D
     return scratch_table(with_computed(rows, F.col("text"), compute, "node long").drop("text"))
 
 
-def _distinct(prints: DataFrame) -> DataFrame:
-    return scratch_table(prints.groupBy("node").agg(F.min("id").alias("first_id")))
-
-
 def _compare_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> Columns:
     """A spanning forest of the close pairs of two tiles, so there are fewer links than fingerprints."""
     forest, step = Forest(len(left) + len(right)), max(1, _PAIRS_AT_ONCE // len(right))

@@ -38,7 +38,8 @@ def test_odd_rows_and_a_hot_key_survive_a_round_trip(spark, tmp_path, either_pat
 
 
 def test_the_corpus_is_sharded_evenly_with_one_shuffle(spark, odd_warehouse):
-    docs, listed = read_table(spark, odd_warehouse, "documents"), queries.document_shards(spark, odd_warehouse).collect()
+    docs = read_table(spark, odd_warehouse, "documents")
+    listed = queries.document_shards(spark, odd_warehouse).collect()
     contents = {doc.doc_id: (doc.text or "").encode() for doc in docs.collect()}
     assert sorted(row[:3] for row in listed) == sorted((i, len(c) + 1, zlib.crc32(c)) for i, c in contents.items())
     assert_even_and_gapless(listed, 8)

@@ -32,7 +32,8 @@ def test_tiles_connect_the_same_fingerprints_as_all_pairs(spark, radius, tile_si
     draw = random.Random(0)
     prints = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(200))]
     for _ in range(900):
-        prints.append(draw.choice(prints) ^ sum(1 << bit for bit in draw.sample(range(64), radius + draw.randint(0, 1))))
+        flipped = draw.sample(range(64), radius + draw.randint(0, 1))
+        prints.append(draw.choice(prints) ^ sum(1 << bit for bit in flipped))
     nodes = small_table(spark, {(bits - (bits >> 63 << 64),) for bits in prints}, "node long")
     links = [(a % 2**64, b % 2**64) for a, b in simhash.close_fingerprints(nodes, radius, tile_size).collect()]
     assert smallest_in_group(prints, links) == smallest_in_group(prints, close_pairs(dict(zip(prints, prints)), radius))
@@ -43,8 +44,8 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, long), (4, long.upper() + " more"), (None, long), (None, "alone")]
     rows += [(5, "said twice"), (5, "said twice"), (5, "another text with the same id")]
     docs = documents(spark, rows, "id node row fingerprint component_id")
-    groups = simhash.near_duplicate_groups(docs).select("doc_id", "component_id")
-    assert Counter(groups.collect()) == Counter([(1, 1), (2, 1), (3, 3), (4, 3), (None, 3), (None, None)] + [(5, 5)] * 3)
+    groups = simhash.near_duplicate_groups(docs).select("doc_id", "component_id").collect()
+    assert Counter(groups) == Counter([(1, 1), (2, 1), (3, 3), (4, 3), (None, 3), (None, None)] + [(5, 5)] * 3)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter(rows[index] for index in (0, 2, 5, 6, 8))
