@@ -5,6 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
+
+def scrambled(bits: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit numbers."""
+    return (bits ^ (bits >> np.uint64(32))) * GOLDEN_RATIO
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""

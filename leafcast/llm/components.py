@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafcast.llm.arrays import scrambled
+from leafcast.llm.workers import Columns, map_batches
 from leafcast.operators.skew import salted_join
 from leafcast.runtime import scratch_table
 
+# About a million links.
+_BATCHES_AT_ONCE = 100
+
 
 class Forest:
     """Union-find over the items of one task. ``roots`` holds the smallest index that each can reach."""
@@ -38,23 +48,32 @@ def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _groups(links: DataFrame) -> DataFrame:
     """Name the ``group`` of each linked node by local contraction (Lacki, Mirrokni and Wlodarczyk, 2018).
 
-    In each round, every node joins the one of lowest hash among itself and its neighbours. That
-    shrinks even a chain by a constant factor, so the number of rounds is logarithmic.
+    In each pass, every node joins the one of lowest hash that any task has seen it connected to. Those include
+    its neighbours, so even a chain shrinks by a constant factor and the number of passes is logarithmic.
     """
-    rounds = []
-    while not rounds or not links.isEmpty():
-        ends = F.array("node", "other")
-        offers = links.select(F.explode(ends).alias("node"), ends.alias("ends"))
-        offers = offers.select("node", F.explode("ends").alias("group"))
-        choice = F.min_by("group", F.xxhash64(F.lit(len(rounds)), "group"))
-        rounds.append(scratch_table(offers.groupBy("node").agg(choice.alias("group"))))
+    passes = []
+    while not passes or not links.isEmpty():
+        offers = map_batches(links, partial(_offers, seed=len(passes)), "node long, group long, hash long")
+        passes.append(scratch_table(offers.groupBy("node").agg(F.min_by("group", "hash").alias("group"))))
         for _ in range(2):
-            links = salted_join(links, rounds[-1], ["node"]).selectExpr("other AS node", "group AS other")
+            links = salted_join(links, passes[-1], ["node"]).selectExpr("other AS node", "group AS other")
         apart = links.where("node != other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
         links = scratch_table(apart.distinct())
 
-    groups = rounds.pop()
-    for earlier in reversed(rounds):
+    groups = passes.pop()
+    for earlier in reversed(passes):
         merged = salted_join(earlier, groups.toDF("group", "later"), ["group"], "left")
         groups = merged.selectExpr("node", "coalesce(later, group) AS group")
     return groups
+
+
+def _offers(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[Columns]:
+    """For each node of some links, the node of lowest hash that those links connect it to."""
+    for some in itertools.batched(batches, _BATCHES_AT_ONCE):
+        links = pa.Table.from_batches(some)
+        ends = np.concatenate([links["node"].to_numpy(), links["other"].to_numpy()])
+        hashes = scrambled(scrambled(ends.view(np.uint64)) + np.uint64(seed)).view(np.int64)
+        hashes, firsts, places = np.unique(hashes, return_index=True, return_inverse=True)
+        forest = Forest(len(hashes))
+        forest.link(*places.reshape(2, -1))
+        yield {"node": ends[firsts], "group": ends[firsts[forest.roots]], "hash": hashes[forest.roots]}

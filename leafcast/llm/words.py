@@ -10,12 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from leafcast.llm.arrays import cut_bytes, flat_bytes, offsets_of, ranges
+from leafcast.llm.arrays import GOLDEN_RATIO, cut_bytes, flat_bytes, offsets_of, ranges, scrambled
 
 MEMO_BYTES = 64 * 2**20
 
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-
 
 @dataclass(frozen=True)
 class Words:
@@ -72,8 +70,7 @@ def longer_ngrams(ngrams: np.ndarray, words: np.ndarray, bounds: np.ndarray) ->
     """From the hash of the n-gram that ends at each word, that of the (n+1)-gram. None spans two texts."""
     before = np.concatenate([np.zeros(1, np.uint64), ngrams])
     before[bounds] = 0
-    mixed = before[:-1] * _GOLDEN_RATIO + words
-    return (mixed ^ (mixed >> np.uint64(32))) * _GOLDEN_RATIO
+    return scrambled(before[:-1] * GOLDEN_RATIO + words)
 
 
 class WordMemo:

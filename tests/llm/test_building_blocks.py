@@ -61,11 +61,11 @@ def test_a_forest_finds_the_smallest_reachable_item(batches):
     assert dict(enumerate(forest.roots)) == smallest_in_group(range(20), itertools.chain(*batches))
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, either_path):
+def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, split_hot_keys):
     draw = random.Random(0)
     links = [*itertools.pairwise(range(60)), *((500, spoke) for spoke in range(100, 200)), (700, 700)]
     links += [(draw.randrange(200, 300), draw.randrange(200, 300)) for _ in range(50)]
     nodes = spark.range(1000).selectExpr("id AS node", "id + 5 AS first_id")
-    found = smallest_reachable(nodes, small_table(spark, links, "node long, other long"))
+    found = smallest_reachable(nodes, small_table(spark, links, "node long, other long").repartition(24, "other"))
     expected = smallest_in_group(itertools.chain(*links), links)
     assert sorted(found.collect()) == sorted((node, smallest + 5) for node, smallest in expected.items())
