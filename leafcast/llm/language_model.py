@@ -27,6 +27,7 @@ from leafcast.functions.sql import column
 from leafcast.llm.arrays import as_one_list, cut_bytes, flat_bytes, from_varints, owners, run_starts, to_varints
 from leafcast.llm.words import longer_ngrams, spaced_words
 from leafcast.llm.workers import (
+    BATCH_BYTES,
     Columns,
     first_id_of_task,
     map_batches,
@@ -157,7 +158,7 @@ def _maximise(buckets: np.ndarray, estimates: np.ndarray, counts: np.ndarray, pr
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     numbers = itertools.count(first_id_of_task())
-    for batch in sliced(batches):
+    for batch in sliced(batches, BATCH_BYTES):
         for deleted in pc.unique(batch["deleted"]).to_pylist():
             docs = batch.filter(pc.equal(batch["deleted"], deleted))
             words = spaced_words(docs["text"])

@@ -1,7 +1,7 @@
 """Packing documents into fixed windows by best-fit decreasing (Ding et al., 2024).
 
 A document is cut only if it is longer than a window. Each task packs the documents that it reads, a
-slice at a time. A slice fills over a thousand windows, so packing more at once would gain next to
+slice at a time. A slice holds a million tokens or so, so packing more at once would gain next to
 nothing, and this way no token is shuffled and a sorted input keeps its coarse order.
 """
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from leafcast.functions.sql import column
 from leafcast.llm.arrays import as_one_list, from_varints, offsets_of, owners, ranges, run_starts, to_varints
 from leafcast.llm.words import terms
-from leafcast.llm.workers import Columns, map_batches, records, sliced
+from leafcast.llm.workers import BATCH_BYTES, Columns, map_batches, records, sliced
 from leafcast.runtime import checkpoint, in_few_files, scratch_folder, scratch_table
 from leafcast.sources import files
 
@@ -37,7 +37,7 @@ BLOCK_SIZE = 64
 
 # Queries are broadcast in batches of about this many, and about this much text, at most.
 QUERIES_PER_BATCH = 4096
-BYTES_PER_BATCH = 12 * 2**20
+QUERY_BYTES_PER_BATCH = 12 * 2**20
 
 # The terms that queries and documents share most are held as a matrix, and the others as lists.
 _DENSE_TERMS = 512
@@ -137,7 +137,7 @@ def search(
         raise ValueError("k is at least 1")
     spark, asked = queries.sparkSession, scratch_table(_texts(queries, key, text))
     n_queries, n_bytes = asked.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
-    n_batches = max(1, math.ceil(n_queries / QUERIES_PER_BATCH), math.ceil(n_bytes / BYTES_PER_BATCH))
+    n_batches = max(1, math.ceil(n_queries / QUERIES_PER_BATCH), math.ceil(n_bytes / QUERY_BYTES_PER_BATCH))
     dealt = asked.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(n_batches)))
     batches, folder = scratch_table(in_few_files(dealt, ["batch"]), ["batch"]), scratch_folder(spark)
 
@@ -229,7 +229,7 @@ def _invert(codes: np.ndarray, rows: np.ndarray, n_terms: int) -> tuple[np.ndarr
 
 def _to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Documents are numbered by their commonest term and length. Blocks are then of one language, with low maxima."""
-    for batch in sliced(batches):
+    for batch in sliced(batches, BATCH_BYTES):
         words = terms(batch["text"])
         rows, lengths = owners(words.bounds), np.diff(words.bounds)
         commonest = np.zeros(len(batch), np.int64)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import functools
 import itertools
-import json
 import os
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from leafcast.llm.arrays import cut_bytes, flat_bytes, offsets_of
 from leafcast.llm.words import WordMemo, cut_before, is_ascii_letter
@@ -35,15 +34,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
+        splitter = self._tokenizer.pre_tokenizer
         self._splits_plainly = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
         )
-        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
+        self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._ids_of = WordMemo(self._encode_each)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

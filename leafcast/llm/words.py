@@ -12,7 +12,7 @@ import xxhash
 
 from leafcast.llm.arrays import GOLDEN_RATIO, cut_bytes, flat_bytes, offsets_of, ranges, scrambled
 
-MEMO_BYTES = 64 * 2**20
+MEMO_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)

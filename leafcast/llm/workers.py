@@ -9,35 +9,46 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leafcast.runtime import ship_library
 
+# What Spark hands to Python at a time. It is held several times over outside the executor's heap.
+BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The text that a task works on at a time. Its working arrays take up to twenty times as much.
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and limit the session's Arrow batches unless it sets a limit itself."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def slices(texts: pa.Array) -> list[slice]:
-    """Cut rows into even runs of about ``SLICE_BYTES`` at most. A longer text stays whole."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
+    """Cut rows into even runs of about ``size`` bytes. A longer text stays whole."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     total = int(ends[-1]) if len(ends) else 0
-    count = total // SLICE_BYTES + 1
+    count = max(1, round(total / size))
     cuts = {0, len(texts), *np.searchsorted(ends, np.arange(1, count) * (total / count)).tolist()}
     return [slice(*pair) for pair in itertools.pairwise(sorted(cuts))]
 
 
-def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of a task in ``slices`` of their ``text`` column."""
-    return (batch[part] for batch in batches for part in slices(batch["text"]))
+    return (batch[part] for batch in batches for part in slices(batch["text"], size))
 
 
 def first_id_of_task() -> int:
@@ -50,11 +61,12 @@ def with_computed(rows: DataFrame, text: Column, compute: Callable[[pa.Array], C
 
     Only the text goes to Python. New columns replace those of the same name.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def in_slices(texts: pa.Array) -> pa.Array:
         parts = [pa.RecordBatch.from_pydict(compute(texts[part].fill_null("")), fields) for part in slices(texts)]
+        _return_free_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     computed = F.arrow_udf(in_slices, StructType.fromDDL(schema))(text.cast("string"))
@@ -67,14 +79,19 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields named arrays, which get the types of the schema."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict(out, fields) for out in work(batches)), schema)
+
+    def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.RecordBatch.from_pydict(columns, fields) for columns in work(batches))
+        _return_free_memory()
+
+    return rows.mapInArrow(typed, schema)
 
 
 def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """The same for ``applyInArrow``. The caller sees to it that each group is of bounded size."""
-    ship_library(groups.session)
+    prepare_workers(groups.session)
     fields = arrow_schema(schema)
     return groups.applyInArrow(lambda rows: pa.table(work(rows), schema=fields), schema)
 
@@ -83,7 +100,7 @@ def map_cogroups(
     left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], Columns], schema: str
 ) -> DataFrame:
     """``map_groups`` over the rows that two tables have for each key."""
-    ship_library(left.sparkSession)
+    prepare_workers(left.sparkSession)
     fields = arrow_schema(schema)
     paired = left.groupBy(key).cogroup(right.groupBy(key))
     return paired.applyInArrow(lambda ours, theirs: pa.table(work(ours, theirs), schema=fields), schema)
@@ -92,3 +109,9 @@ def map_cogroups(
 def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     """The rows of a task one by one, for tables in which a row is a whole block of work."""
     return (row for batch in batches for row in batch.to_struct_array())
+
+
+def _return_free_memory() -> None:
+    """Python workers outlive their tasks, and would otherwise stay as large as they ever were."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

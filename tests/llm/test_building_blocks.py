@@ -34,10 +34,9 @@ def test_varints_round_trip_in_runs(runs):
     assert [arrays.from_varints(run.as_buffer()).tolist() for run in packed] == runs
 
 
-def test_slices_cover_all_rows_and_stay_small(monkeypatch):
-    monkeypatch.setattr(workers, "SLICE_BYTES", 10)
+def test_slices_cover_all_rows_and_stay_small():
     texts = ["abc"] * 9 + [None, "x" * 50, ""] + ["abc"] * 4
-    parts = [texts[part] for part in workers.slices(pa.array(texts))]
+    parts = [texts[part] for part in workers.slices(pa.array(texts), 10)]
     assert sum(parts, []) == texts and max(part.count("abc") for part in parts) <= 4
 
 
