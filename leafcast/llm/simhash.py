@@ -84,7 +84,9 @@ def drop_near_duplicates(
     identity = F.struct(column(key).isNull().alias("last"), column(key).alias("key"), F.xxhash64(column(text)))
     rows = docs.select(identity.alias("id"), column(text).alias("text"), F.struct("*").alias("row"))
     kept = near_duplicate_groups(rows, shingle, radius, key="id").where("id = component_id")
-    return rows.select("id", "row").dropDuplicates(["id"]).join(kept, "id", "left_semi").select("row.*")
+    # With exactly the same type on both sides, the join reuses the shuffle that drops repeated rows.
+    once = rows.select(F.col("id").cast(kept.schema["id"].dataType), "row").dropDuplicates(["id"])
+    return once.join(kept, "id", "left_semi").select("row.*")
 
 
 def close_fingerprints(nodes: DataFrame, radius: int, tile_size: int = TILE_SIZE) -> DataFrame:

@@ -8,7 +8,7 @@ import xxhash
 from leafcast.llm import queries, simhash
 from leafcast.runtime import small_table
 from leafcast.sources.warehouse import read_table
-from tests.llm.corpora import ODD_TEXTS, ascii_words, documents, prose, smallest_in_group
+from tests.llm.corpora import ODD_TEXTS, ascii_words, documents, plan_of, prose, smallest_in_group
 
 
 def brute_force_fingerprint(text):
@@ -39,7 +39,7 @@ def test_tiles_connect_the_same_fingerprints_as_all_pairs(spark, radius, tile_si
     assert smallest_in_group(prints, links) == smallest_in_group(prints, close_pairs(dict(zip(prints, prints)), radius))
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, split_hot_keys):
     long = " ".join(prose(200))
     rows = [(1, None), (2, ""), (3, long), (4, long.upper() + " more"), (None, long), (None, "alone")]
     rows += [(5, "said twice"), (5, "said twice"), (5, "another text with the same id")]
@@ -47,7 +47,7 @@ def test_odd_rows(spark):
     groups = simhash.near_duplicate_groups(docs).select("doc_id", "component_id").collect()
     assert Counter(groups) == Counter([(1, 1), (2, 1), (3, 3), (4, 3), (None, 3), (None, None)] + [(5, 5)] * 3)
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and "hashpartitioning(cast(id" not in plan_of(kept)
     assert Counter(row[:2] for row in kept.collect()) == Counter(rows[index] for index in (0, 2, 5, 6, 8))
     assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []
 
