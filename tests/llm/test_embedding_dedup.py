@@ -6,7 +6,7 @@ import pytest
 
 from leafcast.llm import embedding_dedup, queries
 from leafcast.llm.embedding_dedup import near_duplicate_vectors
-from leafcast.runtime import small_table
+from leafcast.runtime import checkpoint, small_table
 from leafcast.sources.warehouse import read_table
 from tests.llm.corpora import smallest_in_group, with_extras
 
@@ -24,7 +24,7 @@ def turned(vectors, cosine, random):
 
 
 def found_and_expected(spark, vectors, labels, **options):
-    table = small_table(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), SCHEMA)
+    table = checkpoint(small_table(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), SCHEMA))
     found = sorted(near_duplicate_vectors(table, 0.93, label="label", **options).collect())
     is_link = (units(vectors) @ units(vectors).T >= 0.93) & (labels[:, None] == labels)
     smallest = smallest_in_group(range(len(vectors)), np.argwhere(is_link).tolist())
