@@ -192,8 +192,8 @@ def predict(spark: SparkSession, args: argparse.Namespace) -> object:
 
 def predict_store(spark: SparkSession, args: argparse.Namespace) -> object:
     """Run prediction definitions for one or every tenant of an ingested table."""
-    events = EventTable(spark, args.ingested).typed_events(args.tenant and Tenant(*args.tenant))
-    nodes = definition_job.run_tenant_definitions(events, _texts(args), args.output)
+    table, tenant = EventTable(spark, args.ingested), args.tenant and Tenant(*args.tenant)
+    nodes = definition_job.run_tenant_definitions(table, _texts(args), args.output, tenant)
     return _summaries(nodes, [*TENANT, "definition_name"])
 
 

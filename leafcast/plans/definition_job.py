@@ -19,9 +19,10 @@ from leafcast.operators import group_trees
 from leafcast.operators.definitions import SCHEME, definition_features
 from leafcast.operators.features import feature_maps
 from leafcast.operators.sampling import EVALUATION, TRAINING
+from leafcast.plans.ingest import EventTable
 from leafcast.runtime import checkpoint, scratch_table, small_table
 from leafcast.sources import catalog
-from leafcast.sources.event_store import TENANT
+from leafcast.sources.event_store import TENANT, Tenant
 
 _NAME = "definition_name"
 
@@ -38,12 +39,15 @@ def run_definitions(events: DataFrame, profiles: DataFrame, texts: Mapping[str,
     return _run(events, profiles, texts, output, scope={})
 
 
-def run_tenant_definitions(events: DataFrame, texts: Mapping[str, str], output: str) -> DataFrame:
-    """``run_definitions`` for each tenant of ``EventTable.typed_events`` alone.
+def run_tenant_definitions(
+    table: EventTable, texts: Mapping[str, str], output: str, tenant: Tenant | None = None
+) -> DataFrame:
+    """``run_definitions`` over the ingested events of one tenant, or of each tenant alone.
 
     The store has no profiles, so every customer with an event counts as a profile without properties.
     A tenant without eligible customers gets a result, but no rows.
     """
+    events = table.typed_events(tenant)
     # Folder names hold no slash, so these ids are unique across tenants and still tell the tenant.
     events = events.withColumn("customer_id", F.concat_ws("/", *TENANT, "customer_id")).drop(*TENANT)
     scope = {name: F.split("customer_id", "/")[position] for position, name in enumerate(TENANT)}
