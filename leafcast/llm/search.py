@@ -9,7 +9,8 @@ together, which turns each step of the algorithm into a few array operations:
 2. Block-max: a pivot is dropped if the maxima of those lists within the block do not reach it.
 3. The postings of the block are scored only for the queries that are left.
 
-Every shard scores with the statistics of the whole corpus, so merging the shards' best is exact.
+Every shard scores with the statistics of the whole corpus, so merging the shards' best is exact. A few
+partitions are searched first, and their k-th best scores are the thresholds that all others start from.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ from leafcast.functions.sql import column
 from leafcast.llm.arrays import as_one_list, from_varints, offsets_of, owners, ranges, run_starts, to_varints
 from leafcast.llm.words import terms
 from leafcast.llm.workers import BATCH_BYTES, Columns, map_batches, records, sliced
-from leafcast.runtime import checkpoint, in_few_files, scratch_folder, scratch_table
+from leafcast.runtime import checkpoint, in_few_files, scratch_folder, scratch_table, write_and_read
 from leafcast.sources import files
 
 BLOCK_SIZE = 64
@@ -79,8 +79,8 @@ class QueryBatch:
 class TopK:
     """Each query's best hits so far. ``thresholds`` are the scores that a further hit has to reach."""
 
-    def __init__(self, n_queries: int, k: int):
-        self._k, self._best = k, np.full((n_queries, k), _SCORE_STEP)
+    def __init__(self, floors: np.ndarray, k: int):
+        self._k, self._best = k, np.maximum(floors, _SCORE_STEP)[:, None].repeat(k, axis=1)
         self._hits, self._n_pending = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
         self.thresholds = self._best[:, 0]
 
@@ -142,13 +142,10 @@ def search(
     batches, folder = scratch_table(in_few_files(dealt, ["batch"]), ["batch"]), scratch_folder(spark)
 
     for number in range(n_batches):
-        shared = spark.sparkContext.broadcast(_query_batch(batches.where(F.col("batch") == number).toArrow(), index))
-        _best_of_each_task(index, shared, k, k1, b).write.parquet(files.join(folder, f"batch={number}"))
-        shared.destroy()
-
-    hits = spark.read.schema(f"{_HITS}, batch long").parquet(folder)
-    rank = F.row_number().over(Window.partitionBy("batch", "query").orderBy(F.desc("score"), "doc_id"))
-    return hits.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
+        batch = _query_batch(batches.where(F.col("batch") == number).toArrow(), index)
+        _write_hits(index, batch, files.join(folder, f"batch={number}"), k, k1, b)
+    hits = _ranked(spark.read.schema(f"{_HITS}, batch long").parquet(folder), "batch", "query")
+    return hits.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
 def search_shard(shard: pa.StructScalar, batch: QueryBatch, top: TopK, mean_length: float, k1: float, b: float) -> int:
@@ -262,14 +259,29 @@ def _query_batch(asked: pa.Table, index: Index) -> QueryBatch:
     return QueryBatch(asked["id"].to_numpy(), spellings.take(order), idf, offsets, queries, counts.astype(float), dense)
 
 
-def _best_of_each_task(index: Index, shared: Broadcast[QueryBatch], k: int, k1: float, b: float) -> DataFrame:
-    mean_length = index.mean_length
+def _write_hits(index: Index, batch: QueryBatch, folder: str, k: int, k1: float, b: float) -> None:
+    """Write each task's best hits. With the square root of all partitions as the pilot, both waves write as many."""
+    shared, mean_length = index.shards.sparkSession.sparkContext.broadcast(batch), index.mean_length
+
+    def run_wave(name: str, shards: DataFrame, floors: np.ndarray) -> DataFrame:
+        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            top = TopK(floors, k)
+            for shard in records(batches):
+                search_shard(shard, shared.value, top, mean_length, k1, b)
+            queries, ids, scores = top.hits()
+            yield {"query": queries, "query_id": shared.value.ids[queries], "doc_id": ids, "score": scores}
+
+        return write_and_read(map_batches(shards, search_shards, _HITS), files.join(folder, f"wave={name}"))
+
+    stride = max(1, math.isqrt(index.shards.rdd.getNumPartitions()))
+    is_pilot, floors = F.spark_partition_id() % stride == 0, np.zeros(len(batch.ids))
+    pilot = run_wave("pilot", index.shards.where(is_pilot), floors)
+    if stride > 1:
+        for query, score in _ranked(pilot, "query").where(F.col("rank") == k).select("query", "score").collect():
+            floors[query] = score
+        run_wave("rest", index.shards.where(~is_pilot), floors)
+    shared.destroy()
 
-    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        top = TopK(len(shared.value.ids), k)
-        for shard in records(batches):
-            search_shard(shard, shared.value, top, mean_length, k1, b)
-        queries, ids, scores = top.hits()
-        yield {"query": queries, "query_id": shared.value.ids[queries], "doc_id": ids, "score": scores}
 
-    return map_batches(index.shards, search_shards, _HITS)
+def _ranked(hits: DataFrame, *query: str) -> DataFrame:
+    return hits.withColumn("rank", F.row_number().over(Window.partitionBy(*query).orderBy(F.desc("score"), "doc_id")))

@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -43,7 +44,7 @@ def test_hits_equal_brute_force_over_several_shards_and_batches(spark, monkeypat
     monkeypatch.setattr(search, "_DENSE_TERMS", 10)
     rows = [*enumerate(ODD_TEXTS + prose(700) + ["the same text"] * 300), (None, "no id"), (3, "one")]
     asked = [*rows[:40], *rows[-3:], (5000, "unheard"), *enumerate(prose(20, seed=1, longest=3), 6000)]
-    index = search.build_index(documents(spark, rows, "id score terms"))
+    index = search.build_index(documents(spark, rows, "id score terms", partitions=4))
     found = search.search(index, documents(spark, asked, "id batch rank"), k)
     assert_same_hits(found, brute_force(rows, asked, k))
 
@@ -52,7 +53,8 @@ def test_short_queries_skip_most_blocks(spark, monkeypatch):
     monkeypatch.setattr(search, "_PENDING_HITS", 5)
     rows, asked = list(enumerate(prose(100 * search.BLOCK_SIZE))), list(enumerate(prose(10, seed=1, longest=2)))
     index = search.build_index(documents(spark, rows, partitions=1))
-    batch, top = search._query_batch(pa.table(list(zip(*asked)), ["id", "text"]), index), search.TopK(len(asked), 3)
+    batch = search._query_batch(pa.table(list(zip(*asked)), ["id", "text"]), index)
+    top = search.TopK(np.zeros(len(asked)), 3)
     [shard] = records(index.shards.toArrow().to_batches())
     assert search.search_shard(shard, batch, top, index.mean_length, 1.2, 0.75) < 0.5 * 100 * len(asked)
     assert top.hits()[1].tolist() == [hit[2] for hit in brute_force(rows, asked, 3)]
