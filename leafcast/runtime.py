@@ -53,7 +53,7 @@ class Limit(NamedTuple):
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -61,6 +61,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="leafcast-")
+        file_system, made_here = files.resolve(spark, folder)
+        file_system.deleteOnExit(made_here)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

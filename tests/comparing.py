@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SPARK_TYPE_OF = {
     "BIGINT": "bigint",
@@ -45,6 +46,14 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows, but expected {len(expected)}"
 
 
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    name = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    work()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
 def _in_order(rows: DataFrame | Iterable) -> list[tuple]:
     def key(row: tuple) -> tuple:
         coarse = [float(f"{value:.11g}") if isinstance(value, float) else value for value in row]

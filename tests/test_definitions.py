@@ -104,6 +104,10 @@ def test_a_funnel_of_seventy_steps_is_supported_everywhere(spark, tmp_path, eith
     assert_same_rows(definitions.definition_training_table(spark, str(tmp_path)), expected)
     assert definitions.definition_audit(spark, str(tmp_path)).collect() == [("long", None, 2, 3)]
     assert definitions.definition_feature_events(spark, str(tmp_path)).count() == 6
+    labels = [(name, customer, label) for name, customer, _, label, *_ in expected]
+    assert_same_rows(definitions.eligible_target_labels(spark, str(tmp_path)), labels)
+    root = modelling.run_definition_job(spark, str(tmp_path)).where("node_id = 1").first()
+    assert (root.n_pos, root.n_neg) == (2, 3)
 
 
 def test_no_definitions_give_no_rows(spark):

@@ -1,5 +1,4 @@
 import json
-import uuid
 
 import numpy as np
 import pandas as pd
@@ -12,6 +11,7 @@ from leafcast.plans.definition_job import run_definitions
 from leafcast.runtime import small_table
 from tests import brute_force
 from tests.builders import definition, event_table, funnel, profile_table, random_events, step
+from tests.comparing import count_jobs
 
 SCHEMA = "tenant int, customer_id bigint, target_event int, features map<string, double>"
 
@@ -28,14 +28,6 @@ def as_entries(maps: list[dict]) -> pa.Array:
     return pa.array([one and [{"key": k, "value": v} for k, v in one.items()] for one in maps])
 
 
-def count_jobs(spark, work) -> int:
-    name = uuid.uuid4().hex
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
-    work()
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
-
-
 @pytest.mark.parametrize("seed", range(5))
 def test_with_a_bin_for_every_value_the_tree_is_the_greedy_one(seed):
     features, labels, maps = sparse_features(300, 20, seed)

@@ -14,7 +14,7 @@ from leafcast.sources.event_lines import audit_lines, classify_lines
 from leafcast.sources.event_store import EventStore, Tenant, type_folder
 from leafcast.sources.warehouse import SCHEMAS, read_table
 from tests.builders import raw_line, write_store_file
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, count_jobs
 
 GOOD = raw_line("a", "payment", 1000.5, amount=9.5)
 
@@ -90,6 +90,15 @@ def test_the_store_opens_only_the_chosen_files(spark, tmp_path):
     assert store.dates() == ["2015-12-31", "2016-01-01", "2016-01-02"]
 
 
+def test_tasks_list_the_files_of_many_folders(spark, tmp_path):
+    for number in range(40):
+        write_store_file(tmp_path, "one folder", "2016-01-01", [GOOD], name=f"{number}.json")
+        write_store_file(tmp_path, f"type {number}", "2016-01-02", ["not an event file"], name="notes.txt")
+    store = EventStore(spark, str(tmp_path))
+    assert count_jobs(spark, lambda: store.read(dates="2016-01-01")) == 0
+    assert count_jobs(spark, store.read) == 1 and store.read().count() == 40
+
+
 def test_a_missing_folder_is_empty_but_a_missing_store_is_an_error(spark, tmp_path):
     write_store_file(tmp_path, "view", "2016-01-01", [GOOD])
     assert EventStore(spark, str(tmp_path)).read(event_types=["refund"]).collect() == []
