@@ -94,14 +94,19 @@ def running_totals(
     """Add ``cum_<name>`` and ``total_<name>`` for each named, non-null SQL amount.
 
     ``cum_`` sums the group in ascending ``order`` up to and including the row; ``total_`` sums all
-    of it. The amount ``1`` gives row numbers. Large input is read several times, so it is
-    checkpointed first unless ``rescan`` says that it is a plain scan.
+    of it. The amount ``1`` gives row numbers. Rows that are equal in the order come in no set order,
+    and may be any number. Large input is read several times, so it is checkpointed first unless
+    ``rescan`` says that it is a plain scan.
     """
     if not (rescan or skew.fits_one_task(rows)):
         rows = checkpoint(rows)
     chunking = plan_chunks(rows, group, order)
     if chunking is None:
         return window_totals(rows, group, order, amounts)
+    if chunking.has_large_ties():
+        # Numbers let equal rows be cut apart. They are stored, so that a retried task sees the same ones.
+        numbered = checkpoint(rows.withColumn("_number", F.monotonically_increasing_id()))
+        return running_totals(numbered, group, [*order, "_number"], amounts).drop("_number")
 
     chunk_sums = (
         chunking.assign(chunking.hot_rows(rows))

@@ -68,3 +68,8 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, int | float):
         return math.isclose(got, wanted, rel_tol=1e-13, abs_tol=1e-12)
     return got == wanted
+
+
+def largest_task(table: DataFrame) -> int:
+    """The most rows that any task of the table's last stage holds. All columns are computed, so no step is pruned."""
+    return max(table.rdd.glom().map(len).collect())

@@ -61,6 +61,19 @@ def split_hot_keys(spark):
         yield
 
 
+@pytest.fixture
+def large(spark):
+    """Make a key of a thousand rows hot, and keep partitions as they are dealt so that their sizes can be seen."""
+    settings = {
+        skew.ROWS_PER_SLICE_SETTING: "500",
+        skew.LOOKUP_BYTES_SETTING: "2000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with default_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(params=["whole", "split"])
 def either_path(request):
     """Run a test once as it is, and once with ``split_hot_keys``."""

@@ -6,24 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from leafcast.operators import ordering, skew
-from leafcast.runtime import default_settings
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, largest_task
 
 N_ROWS = 48_000
 
 
-@pytest.fixture
-def large(spark):
-    settings = {
-        skew.ROWS_PER_SLICE_SETTING: "500",
-        skew.LOOKUP_BYTES_SETTING: "2000",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": "false",
-    }
-    with default_settings(spark, settings):
-        yield
-
-
 @pytest.fixture
 def rows(spark, large):
     """Key 7 holds half of the rows, and its values crowd into a very narrow range."""
@@ -32,10 +19,6 @@ def rows(spark, large):
     )
 
 
-def largest_task(table) -> int:
-    return table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-
-
 def test_only_the_hot_key_is_found(rows):
     (slices,) = skew.hot_keys(skew.sample_keys(rows, ["key"])).values()
     assert slices * skew.rows_per_slice(rows.sparkSession) == pytest.approx(N_ROWS / 2, rel=0.1)
@@ -102,6 +85,13 @@ def test_chunked_running_totals_equal_a_plain_window(rows):
     assert_same_rows(ordering.running_totals(*arguments), ordering.window_totals(*arguments))
 
 
+def test_running_totals_spread_a_flood_of_equal_rows(rows):
+    arguments = (rows.selectExpr("key", "IF(id % 8 = 0, id, 9000) AS value"), ["key"], ["value"], {"rows": "1"})
+    split, whole = ordering.running_totals(*arguments), ordering.window_totals(*arguments)
+    assert largest_task(split) < N_ROWS / 4 and largest_task(whole) > N_ROWS / 2
+    assert_same_rows(split, whole)
+
+
 def collect_while_losing_shuffles(table) -> list:
     """Fetch a result piece by piece, and keep dropping all shuffle output as the loss of an executor does."""
     environment, collected = table.sparkSession._jvm.org.apache.spark.SparkEnv.get(), []
