@@ -34,9 +34,9 @@ def assign_shards(
     are at most one apart. Adding a shard moves about the new shard's share of the rows, plus those that
     overflow; more virtual nodes or more slack mean fewer of those.
 
-    Null is a key like any other. Rows with equal keys are neighbours in no set order, and overflow like
-    any others. Only the key is read, so texts may be null or of any length. An empty table stays empty,
-    and the two columns replace any of their names.
+    Null is a key like any other. Rows with equal keys are neighbours in no set order; they overflow like
+    any others, and very many are spread over tasks. Only the key is read, so texts may be null or of any
+    length. An empty table stays empty, and the two columns replace any of their names.
     """
     if min(n_shards, virtual_nodes) < 1 or n_shards * virtual_nodes > MAX_NODES or slack < 0:
         raise ValueError(f"a ring has 1 to {MAX_NODES} virtual nodes, and slack is not negative")

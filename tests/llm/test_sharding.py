@@ -6,6 +6,7 @@ import pytest
 from leafcast.llm import queries
 from leafcast.llm.sharding import _walks, assign_shards, write_shards
 from leafcast.sources.warehouse import read_table
+from tests.comparing import largest_task
 from tests.llm.corpora import ODD_TEXTS, documents, plan_of
 
 
@@ -37,6 +38,16 @@ def test_odd_rows_and_a_hot_key_survive_a_round_trip(spark, tmp_path, either_pat
     assert write_shards(assign_shards(docs.limit(0), 5), str(tmp_path / "empty")).collect() == []
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_key_with_half_of_the_rows_is_spread_over_tasks(spark, large, hot_key):
+    docs = spark.range(24_000, numPartitions=16).selectExpr(f"IF(id % 2 = 0, {hot_key}, id) AS doc_id", "id")
+    assigned = assign_shards(docs, 5)
+    assert largest_task(assigned) < 24_000 / 3
+    rows = assigned.collect()
+    assert sorted(row.id for row in rows) == list(range(24_000))
+    assert_even_and_gapless(rows, 5)
+
+
 def test_the_corpus_is_sharded_evenly_with_one_shuffle(spark, odd_warehouse):
     docs = read_table(spark, odd_warehouse, "documents")
     listed = queries.document_shards(spark, odd_warehouse).collect()
