@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 
 from leafcast.functions.sql import column
 from leafcast.operators.ordering import running_totals
+from leafcast.operators.skew import rows_per_slice, salted_join
 from leafcast.runtime import checkpoint
 
+_STRETCH = ["source", "stretch"]
+_QUEUE_ORDER = ["turn", "size"]
+
 
 def word_count(text: Column) -> Column:
     """The number of runs between ASCII white space; 0 for null."""
@@ -56,9 +60,9 @@ def plan_curriculum(
     Documents stay whole, however long, so a source misses its target by half a document at most.
 
     Null is a source like any other, and one without a schedule weighs 0. A null size is 0, and such a
-    document is never used. Repeated rows and null keys are separate documents. The result depends on the
-    seed and not on the layout of the table. An empty table stays empty, and the new columns replace any
-    of their names.
+    document is never used. Repeated rows and null keys are separate documents, however many; those of
+    equal source, key and size may swap their places. Otherwise the result depends on the seed and not on
+    the layout of the table. An empty table stays empty, and the new columns replace any of their names.
     """
     rows = docs.select(
         F.struct("*").alias("row"),
@@ -69,14 +73,11 @@ def plan_curriculum(
     )
     # A queue is summed in two levels, so no window sees much more than the square root of all rows.
     rows = rows.withColumn("stretch", F.pmod("turn", F.lit(math.isqrt(docs.count()) + 1)))
-    stretches = checkpoint(rows.groupBy("source", "stretch").agg(F.sum("size").alias("size")))
+    stretches = checkpoint(rows.groupBy(_STRETCH).agg(F.sum("size").alias("size"), F.count("*").alias("n_rows")))
     sources, n_weights = _targets(stretches, schedules, budget, max_epochs)
     rates = [F.col("rates")[moment] for moment in range(n_weights)]
     total_rates = [rate or 0.0 for rate in sources.agg(*[_exact_sum(rate) for rate in rates]).first()]
-
-    offsets = stretches.select("source", "stretch", _size_before(["source"], ["stretch"]).alias("offset"))
-    queued = rows.withColumn("before", _size_before(["source", "stretch"], ["turn", "size"]))
-    queued = queued.join(offsets.join(sources, "source"), ["source", "stretch"])
+    queued = _queued(rows, stretches, sources)
 
     middle = F.col("offset") + F.col("before") + F.col("size") / 2
     uses = F.when(F.col("size") > 0, F.ceil((F.col("target") - middle) / F.col("source_size"))).otherwise(0)
@@ -95,6 +96,16 @@ def training_order(plan: DataFrame, key: str = "doc_id") -> DataFrame:
     return plan.withColumn("position", F.explode("positions")).drop("positions").orderBy("position", column(key))
 
 
+def _queued(rows: DataFrame, stretches: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of each row's source, the ``offset`` of its stretch, and the size ``before`` it there."""
+    offsets = stretches.select(*_STRETCH, _size_before(["source"], ["stretch"]).alias("offset")).join(sources, "source")
+    if stretches.where(F.col("n_rows") > rows_per_slice(rows.sparkSession)).isEmpty():
+        return rows.withColumn("before", _size_before(_STRETCH, _QUEUE_ORDER)).join(offsets, _STRETCH)
+    # All rows of one key share a stretch, so a frequent key makes it too large for one task.
+    summed = running_totals(rows, _STRETCH, _QUEUE_ORDER, {"size": "size"})
+    return salted_join(summed.withColumn("before", F.expr("cum_size - size")), offsets, _STRETCH)
+
+
 def _size_before(group: Sequence[str], order: Sequence[str]) -> Column:
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")

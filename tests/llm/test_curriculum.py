@@ -9,6 +9,7 @@ from leafcast.llm import queries
 from leafcast.llm.curriculum import plan_curriculum, repeating_schedules, training_order, word_count
 from leafcast.runtime import small_table
 from leafcast.sources.warehouse import read_table
+from tests.comparing import largest_task
 from tests.llm.corpora import ODD_TEXTS, ascii_words, plan_of, with_extras
 
 SCHEDULES = "source string, schedule array<double>"
@@ -72,6 +73,18 @@ def test_odd_rows_and_sources_that_reach_their_limit(spark, either_path):
     assert training_order(plan(docs.limit(0))).collect() == []
 
 
+def test_a_key_with_half_of_the_rows_is_spread_over_tasks_with_the_same_result(spark, request):
+    docs = spark.range(24_000, numPartitions=16).selectExpr(
+        "IF(id % 2 = 0, NULL, id) AS doc_id", "IF(id % 4 = 1, 'b', NULL) AS source", "IF(id % 2 = 0, 3, id % 9) AS n"
+    )
+    schedules = small_table(spark, [(None, [3, 1]), ("b", [1, 2])], SCHEDULES)
+    whole = plan_curriculum(docs, schedules, F.col("n")).collect()
+    request.getfixturevalue("large")
+    split = plan_curriculum(docs, schedules, F.col("n"))
+    assert largest_task(split) < 24_000 / 3
+    assert Counter(map(repr, split.collect())) == Counter(map(repr, whole))
+
+
 @pytest.mark.parametrize("schedules", [[[1]], [[1, -1]], [[1, None]], [[1, 1], [1, 1]]])
 def test_bad_schedules_are_refused(spark, schedules):
     docs = small_table(spark, [(1, "a")], "doc_id long, source string")
