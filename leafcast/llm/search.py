@@ -30,12 +30,13 @@ from leafcast.functions.sql import column
 from leafcast.llm.arrays import as_one_list, from_varints, offsets_of, owners, ranges, run_starts, to_varints
 from leafcast.llm.words import terms
 from leafcast.llm.workers import BATCH_BYTES, Columns, map_batches, records, sliced
+from leafcast.operators.ordering import running_totals
 from leafcast.runtime import checkpoint, in_few_files, scratch_folder, scratch_table, write_and_read
 from leafcast.sources import files
 
 BLOCK_SIZE = 64
 
-# Queries are broadcast in batches of about this many, and about this much text, at most.
+# Queries are broadcast in batches of at most this many, with at most this much text before the last one.
 QUERIES_PER_BATCH = 4096
 QUERY_BYTES_PER_BATCH = 12 * 2**20
 
@@ -135,13 +136,10 @@ def search(
     """
     if k < 1:
         raise ValueError("k is at least 1")
-    spark, asked = queries.sparkSession, scratch_table(_texts(queries, key, text))
-    n_queries, n_bytes = asked.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
-    n_batches = max(1, math.ceil(n_queries / QUERIES_PER_BATCH), math.ceil(n_bytes / QUERY_BYTES_PER_BATCH))
-    dealt = asked.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(n_batches)))
-    batches, folder = scratch_table(in_few_files(dealt, ["batch"]), ["batch"]), scratch_folder(spark)
+    spark, batches = queries.sparkSession, _in_batches(_texts(queries, key, text))
+    folder, last_batch = scratch_folder(spark), batches.agg(F.max("batch")).first()[0] or 0
 
-    for number in range(n_batches):
+    for number in range(last_batch + 1):
         batch = _query_batch(batches.where(F.col("batch") == number).toArrow(), index)
         _write_hits(index, batch, files.join(folder, f"batch={number}"), k, k1, b)
     hits = _ranked(spark.read.schema(f"{_HITS}, batch long").parquet(folder), "batch", "query")
@@ -216,6 +214,15 @@ def _texts(rows: DataFrame, key: str, text: str) -> DataFrame:
     return rows.select(column(key).cast("long"), column(text).cast("string")).toDF("id", "text").where("id IS NOT NULL")
 
 
+def _in_batches(asked: DataFrame) -> DataFrame:
+    """Store queries by ``batch``. Cutting their running size bounds every batch, whatever the keys and lengths."""
+    size = f"greatest(octet_length(text), {math.ceil(QUERY_BYTES_PER_BATCH / QUERIES_PER_BATCH)})"
+    stored = scratch_table(asked.withColumn("all", F.lit(0)))
+    summed = running_totals(stored, ["all"], ["id"], {"size": size}, rescan=True)
+    dealt = summed.selectExpr("id", "text", f"(cum_size - {size}) DIV {QUERY_BYTES_PER_BATCH} AS batch")
+    return scratch_table(in_few_files(dealt, ["batch"]), ["batch"])
+
+
 def _invert(codes: np.ndarray, rows: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From the term and row of each word: the length of each term's list, and the rows and counts of all lists."""
     pairs = np.sort(codes.astype(np.int64) << 32 | rows)

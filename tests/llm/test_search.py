@@ -49,6 +49,17 @@ def test_hits_equal_brute_force_over_several_shards_and_batches(spark, monkeypat
     assert_same_hits(found, brute_force(rows, asked, k))
 
 
+def test_batches_keep_their_bounds_when_all_queries_share_a_key(spark, monkeypatch):
+    batches, invert = [], search._query_batch
+    monkeypatch.setattr(search, "QUERIES_PER_BATCH", 20)
+    monkeypatch.setattr(search, "QUERY_BYTES_PER_BATCH", 4000)
+    monkeypatch.setattr(search, "_query_batch", lambda asked, index: batches.append(asked) or invert(asked, index))
+    rows, asked = [(1, "short"), (2, "long")], [(7, "short")] * 25 + [(7, "long " * 200)] * 6
+    found = search.search(search.build_index(documents(spark, rows)), documents(spark, asked))
+    assert_same_hits(found, brute_force(rows, asked, 10))
+    assert all(len(batch) <= 20 and len("".join(batch["text"].to_pylist())) < 4000 + 1000 for batch in batches)
+
+
 def test_short_queries_skip_most_blocks(spark, monkeypatch):
     monkeypatch.setattr(search, "_PENDING_HITS", 5)
     rows, asked = list(enumerate(prose(100 * search.BLOCK_SIZE))), list(enumerate(prose(10, seed=1, longest=2)))
