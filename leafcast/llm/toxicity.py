@@ -135,8 +135,9 @@ def fit_toxicity(
     is read once and not shuffled. ``prior`` is each term's weight in the Dirichlet prior, under which it is
     as frequent in toxic as in clean texts.
 
-    Null keys and labels are ignored, and a key with both labels is toxic. Copies and near copies count
-    as one example. If a class is missing or no term tells the classes apart, the model scores all texts 0.
+    Null keys and labels are ignored, and a key with both labels is toxic. Copies, near copies and all rows
+    of one key count as one example. If a class is missing or no term tells the classes apart, the model
+    scores all texts 0.
     """
     sample = checkpoint(
         labels.select(column(key).alias("key"), column(label).try_cast("int").alias("toxic"))
@@ -147,8 +148,8 @@ def fit_toxicity(
         .limit(max_examples)
     )
     texts = docs.select(column(key).alias("key"), column(text).cast("string").alias("text"))
-    labelled = scratch_table(texts.join(F.broadcast(sample), "key"))
-    examples = labelled.join(F.broadcast(_without_copies(labelled)), "key", "left_semi")
+    labelled = scratch_table(texts.join(F.broadcast(sample), "key").withColumn("row", F.monotonically_increasing_id()))
+    examples = labelled.join(F.broadcast(_without_copies(labelled)), "row", "left_semi")
     lexicon = _fit_lexicon(examples, prior)
     if not lexicon.background:
         return ToxicityModel(lexicon, -math.inf, 0.0)
@@ -180,7 +181,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """One key per label and MinHash. Otherwise every rare word of a much copied toxic text would look toxic."""
+    """One ``row`` per label and MinHash, and per key. Otherwise all words of a much copied toxic text look toxic."""
 
     def min_hashes(texts: pa.Array) -> Columns:
         words = terms(texts)
@@ -193,9 +194,11 @@ def _without_copies(examples: DataFrame) -> DataFrame:
         return {"of_four": lowest[4], "of_five": lowest[5]}
 
     signed = with_computed(examples, F.col("text"), min_hashes, "of_four long, of_five long")
-    fewer = signed.groupBy("toxic", "of_four").agg(F.min(F.struct("key", "of_five")).alias("first"))
-    fewest = fewer.groupBy("toxic", "first.of_five").agg(F.min("first.key").alias("key"))
-    return checkpoint(fewest.select("key").distinct())
+    # The hash of the text comes before the row number, so the choice does not depend on the table's layout.
+    kept = signed.select("key", F.xxhash64("text").alias("hash"), "row", "toxic", "of_four", "of_five")
+    for alike in (["toxic", "of_four"], ["toxic", "of_five"], ["key"]):
+        kept = kept.groupBy(alike).agg(F.min(F.struct(*kept.columns)).alias("first")).select("first.*")
+    return checkpoint(kept.select("row"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

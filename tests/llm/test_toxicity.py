@@ -63,6 +63,16 @@ def test_clean_and_odd_rows_score_low_and_alike(spark, model):
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+def test_a_much_repeated_row_is_one_example(spark):
+    clean, toxic = prose(300), [f"{text} grumph" for text in prose(30, seed=1)] + ["grumph said the harmless gardener"]
+    rows = list(enumerate(clean + toxic))
+    labels = small_table(spark, [(doc_id, int(doc_id >= len(clean))) for doc_id, _ in rows], "doc_id long, toxic int")
+    model = fit_toxicity(documents(spark, rows + rows[-1:] * 50), labels)
+    scored = score_toxicity(documents(spark, [(1, "said the harmless gardener"), (2, "grumph you grumph")]), model)
+    assert {row.doc_id: row.score > 0.3 for row in scored.collect()} == {1: False, 2: True}
+    assert model == fit_toxicity(documents(spark, rows), labels)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(0, 1), (1, 1)]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     docs = documents(spark, enumerate(["grumph", "fine", None]))
