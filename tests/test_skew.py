@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leafcast.operators import ordering, skew
+from leafcast.runtime import default_settings, write_and_read
 from tests.comparing import assert_same_rows, largest_task
 
 N_ROWS = 48_000
@@ -62,6 +63,29 @@ def test_the_join_strategy_goes_by_measured_bytes(spark, rows, capsys, n_keys, p
     assert strategy in capsys.readouterr().out
 
 
+@pytest.fixture
+def underestimated(spark, tmp_path):
+    """Key 7 holds half of the rows. Keys come out of a variant, to which Spark assigns nearly all the bytes."""
+    properties = "to_variant_object(map('key', IF(id % 2 = 0, 7, id))) AS properties"
+    stored = write_and_read(spark.range(N_ROWS).selectExpr(properties), str(tmp_path / "rows"))
+    with default_settings(spark, {skew.ROWS_PER_SLICE_SETTING: "500", skew.LOOKUP_BYTES_SETTING: "2000"}):
+        yield stored.selectExpr("bigint(CAST(properties AS map<string, variant>)['key']) AS key")
+
+
+def test_hot_keys_are_found_in_rows_that_spark_underestimates(underestimated):
+    assert not skew.fits_one_task(underestimated)
+    assert len(ordering.plan_chunks(underestimated, ["key"], ["key"]).hot_hashes) == 1
+
+
+@pytest.mark.parametrize("n_keys", [200, 1000])
+def test_no_large_side_is_broadcast_on_a_low_estimate(spark, underestimated, capsys, n_keys):
+    lookup = spark.range(n_keys).selectExpr("id AS key", "-id AS payload")
+    joined = skew.balanced_join(underestimated, lookup, ["key"])
+    assert_same_rows(joined, underestimated.join(lookup, "key"))
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_chunks_are_small_and_follow_the_order(rows):
     chunked = ordering.plan_chunks(rows, ["key"], ["value"]).assign(rows.where("key = 7 AND value IS NOT NULL"))
     chunks = sorted(chunked.groupBy(ordering.CHUNK).agg(F.min("value"), F.max("value"), F.count("*")).collect())
