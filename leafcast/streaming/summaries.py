@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,44 +27,46 @@ from leafcast.streaming.job import LARGE_STATE, StreamingJob
 class DailyActivity(StreamingJob):
     """Exact rows, distinct events and distinct customers per day of ``ts`` and event type.
 
-    Spark's state holds a mark for each event and customer of a day and type. Marks are aggregated
-    rather than de-duplicated, because de-duplication would shuffle all rows of a hot customer to one
-    task. A mark is new if all the rows that it has counted are in this batch, and only new ones add up.
+    Spark's state holds a mark for each event and customer of a day and type, and only new ones add up.
+    Marks are de-duplicated one by one against that state on disk. An aggregation would hold all marks
+    of a batch in the tasks' memory, and a batch can be as large as the whole backlog.
     """
 
-    output_mode = "update"
     settings = LARGE_STATE
     keys = ("event_day", "event_type")
+    counts = {"n_rows": "row", "n_events": "event", "n_customers": "customer"}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, self.table_path, self.keys)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        marks = events.selectExpr(
-            "date(ts) AS event_day",
-            "event_type",
-            "stack(3, 'row', NULL, 'event', event_id, 'customer', customer_id) AS (kind, id)",
-        )
-        totals = marks.groupBy(*marks.columns).agg(F.count("*").alias("n_rows"))
-        return totals.unionByName(marks, allowMissingColumns=True)
-
-    def store(self, totals_and_rows: DataFrame, load: str) -> None:
-        marks = totals_and_rows.groupBy(*self.keys, "kind", "id").agg(
-            F.max("n_rows").alias("n_rows"), F.expr("max(n_rows) = count_if(n_rows IS NULL) AS is_new")
-        )
-        days = marks.groupBy(*self.keys).agg(
-            F.expr("max(CASE WHEN kind = 'row' THEN n_rows END) AS n_rows"),
-            F.expr("count_if(is_new AND kind = 'event') AS n_events"),
-            F.expr("count_if(is_new AND kind = 'customer') AS n_customers"),
+        events = events.withColumn("event_day", F.expr("date(ts)"))
+        marks = events.selectExpr(*self.keys, "stack(2, 'event', event_id, 'customer', customer_id) AS (kind, id)")
+        new_marks = _thin_repeats(marks).dropDuplicates()
+        return new_marks.drop("id").unionByName(events.selectExpr(*self.keys, "'row' AS kind"))
+
+    def store(self, new_marks_and_rows: DataFrame, load: str) -> None:
+        days = new_marks_and_rows.groupBy(*self.keys).agg(
+            *[F.count_if(F.col("kind") == kind).alias(name) for name, kind in self.counts.items()]
         )
         if self.table.exists():
             joined = days.alias("new").join(self.table.read().alias("old"), list(self.keys), "left")
-            totals = [f"new.{n} + coalesce(old.{n}, 0) AS {n}" for n in ("n_events", "n_customers")]
-            days = joined.selectExpr(*self.keys, "new.n_rows", *totals)
+            days = joined.selectExpr(*self.keys, *[f"new.{n} + coalesce(old.{n}, 0) AS {n}" for n in self.counts])
         self.table.upsert(days, load)
 
 
+def _thin_repeats(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows of each Arrow batch, so that a hot key floods no task after the shuffle."""
+
+    def distinct(batches):
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 class LastProperties(StreamingJob):
     """The properties of each customer's latest event of each type, by event time and not by arrival."""
 

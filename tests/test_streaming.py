@@ -62,6 +62,39 @@ def test_daily_activity(spark, tmp_path, replayed, stop_after_publishing):
     )
 
 
+def metric_total(plan, name):
+    """The sum of one metric over all steps of a plan that has run."""
+    metric, children = plan.metrics().get(name), plan.children()
+    own = metric.get().value() if metric.isDefined() else 0
+    return own + sum(metric_total(children.apply(position), name) for position in range(children.size()))
+
+
+def test_daily_activity_neither_holds_a_batch_in_memory_nor_shuffles_its_repeats(spark, tmp_path):
+    n_rows, n_events = 100_000, 50_000
+    # One customer has all the rows, and half of them are copies of one event.
+    spark.range(n_rows).selectExpr(
+        f"least(id + 1, {n_events}) AS event_id",
+        "7L AS customer_id",
+        "'view' AS event_type",
+        "TIMESTAMP_NTZ '2016-01-01 12:00:00' AS ts",
+    ).write.parquet(str(tmp_path / "inbox"))
+    job = summaries.DailyActivity(spark, tmp_path)
+    query = job.start(event_stream(spark, str(tmp_path / "inbox")))
+    query.awaitTermination()
+    assert_same_rows(job.read(), [(at(0).date(), "view", n_rows, n_events, 1)])
+    plan = query._jsq.streamingQuery().lastExecution().executedPlan()
+    assert n_events < metric_total(plan, "shuffleRecordsWritten") < 1.01 * n_events
+    assert metric_total(plan, "peakMemory") < 8 * n_events
+
+
+def test_daily_activity_counts_a_redelivered_event_only_as_a_row(spark, tmp_path, replayed):
+    first, second, ancient = timeline((1, "view", 5), (1, "view", 9), (1, "view", -20000 * DAY))
+    assert_same_rows(
+        replayed(summaries.DailyActivity(spark, tmp_path), [[first, first, ancient], [first], [second, first]]),
+        [(first.ts.date(), "view", 5, 2, 1), (ancient.ts.date(), "view", 1, 1, 1)],
+    )
+
+
 def test_last_properties(spark, tmp_path, replayed):
     latest = {(e.customer_id, e.event_type): e for e in sum(TIMELINES.values(), [])}
     expected = [(*key, e.ts, *entry) for key, e in latest.items() for entry in (e.properties or {}).items()]
