Find anchors once per load and stop copying the history

Symptom: stream_churn_scores read nearly nine times the rows of its events table. Every batch wrote most of the history to scratch tables and read it back, as did the loads of all other feature views.
Evidence: On 3.05 million events it read 26,809,094 rows in 54 scans and 79 stages. The last batch copied 1,234,149 outline rows and 1,017,921 events, and aggregated the same anchors from both copies.
Fix: A load stores the anchors of its changed customers and measures features against them straight from the history and the outline, which is sorted so that the search for anchors skips other kinds of event. Only a load that is a small part of the history still copies its customers' rows, as that is cheaper than a second scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 717 -> 631 s, shuffle 0.65 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.20 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2592 -> 2052 s, shuffle 12.50 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 20.45 -> 14.54 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 712 -> 619 s, shuffle 0.57 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.12 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import itertools
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -23,7 +23,7 @@ from leafcast.models.filters import EventFilter, Funnel
 from leafcast.operators.anchors import CUSTOMER, DELIVERED_CAMPAIGN, LABEL
 from leafcast.operators.features import feature_rows
 from leafcast.operators.funnels import funnel_completions
-from leafcast.operators.skew import balanced_join, fits_one_task
+from leafcast.operators.skew import as_lookup, balanced_join, fits_one_task
 from leafcast.plans import problems
 from leafcast.plans.feature_jobs import TENANT_CUSTOMER
 from leafcast.plans.ingest import EventTable
@@ -40,6 +40,9 @@ BUCKETS = 2**16
 # A load that needs more days or buckets than this skips nothing by them. That never changes a result.
 MAX_PUSHED_VALUES = 2**13
 
+# The customers of a load below this share of the outline may have so few rows that a copy beats a second scan.
+SMALL_LOAD_SHARE = 0.25
+
 ARRIVED = "_arrived"
 ARRIVAL_DAY_LIMIT = Limit("days of arrival", "spark.leafcast.maxArrivalDays", 100_000)
 
@@ -67,24 +70,30 @@ class CustomerView(ABC):
             with temporary_checkpoints():
                 self._merge(self.history.read_load(load), load)
 
-    def scan_for(self, table: StoredTable, wanted: DataFrame) -> DataFrame:
-        """A scan that skips much of what is not of the ``wanted`` customers, or of their days if it has any."""
-        rows = table.read()
-        if fits_one_task(rows):
-            return rows
-        wanted = wanted.withColumn(BUCKET, self._bucket())
-        for name in {DAY, BUCKET}.intersection(wanted.columns):
-            values = [value for (value,) in wanted.select(name).distinct().take(MAX_PUSHED_VALUES + 1)]
-            if len(values) <= MAX_PUSHED_VALUES:
-                rows = rows.where(sql.is_in(name, values))
-        return rows
+    def scan_for(self, table: StoredTable, wanted: Mapping[str, Sequence[int]]) -> DataFrame:
+        """A scan that skips all but the ``wanted`` values of some columns."""
+        return table.read().where(sql.all_of(sql.is_in(name, values) for name, values in wanted.items()))
 
     @abstractmethod
     def _merge(self, added: DataFrame, load: str) -> None:
         """Upsert what the added events change. They are already in the history."""
 
-    def _history_of(self, wanted: DataFrame) -> DataFrame:
-        return balanced_join(self.scan_for(self.history, wanted), wanted, wanted.columns, "left_semi")
+    def _locate(self, table: StoredTable, wanted: DataFrame) -> dict[str, list[int]]:
+        """The buckets of the ``wanted`` customers, and their days if it has any, where skipping by them pays."""
+        if fits_one_task(table.read()):
+            return {}
+        wanted = wanted.withColumn(BUCKET, self._bucket())
+        names = [name for name in (DAY, BUCKET) if name in wanted.columns]
+        (found,) = wanted.select([F.slice(F.collect_set(name), 1, MAX_PUSHED_VALUES + 1) for name in names]).collect()
+        return {name: values for name, values in zip(names, found) if len(values) <= MAX_PUSHED_VALUES}
+
+    def _history_of(self, wanted: DataFrame, outline: DataFrame | None = None) -> DataFrame:
+        """The events of the ``wanted`` customers and days, among others. An ``outline`` fills in for skipped days."""
+        located = self._locate(self.history, wanted)
+        events = self.scan_for(self.history, located)
+        if outline is None or DAY not in located:
+            return events
+        return events.select(*outline.columns).union(outline.where(f"NOT {sql.is_in(DAY, located[DAY])}"))
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self.customer), BUCKETS).cast("long")
@@ -96,6 +105,9 @@ class FeatureView(CustomerView):
     Anchors, recency and tenure need only the first and last event of each kind and day, which are kept
     as the ``outline``. Counts need every event, but only of the days that the look-back reaches.
     A kind is an event type together with the further columns to ``keep``.
+
+    ``compute`` takes events and then each problem's anchors, and returns rows for the anchored customers
+    only. The events may include those of other customers.
     """
 
     def __init__(
@@ -103,14 +115,15 @@ class FeatureView(CustomerView):
         spark: SparkSession,
         folder: str,
         measured: Sequence[Problem],
-        compute: Callable[[DataFrame], DataFrame],
+        compute: Callable[..., DataFrame],
         customer: Sequence[str] = CUSTOMER,
         keep: Sequence[str] = (),
     ):
         super().__init__(spark, folder, customer, keep)
         if any(problem.scheme.reach is None for problem in measured):
             raise ValueError("features that are kept current need a limited look-back")
-        self.outline = StoredTable(spark, files.join(folder, "outline"), sort_by=[BUCKET])
+        # Anchors that come from one kind of event, such as activities, can skip the pages of the others.
+        self.outline = StoredTable(spark, files.join(folder, "outline"), sort_by=[*keep, BUCKET])
         self._problems, self._compute = measured, compute
 
     def _merge(self, added: DataFrame, load: str) -> None:
@@ -118,30 +131,42 @@ class FeatureView(CustomerView):
         ends = kinds.agg(F.array_distinct(F.array(F.min("ts"), F.max("ts"))).alias("ts"))
         self.outline.append(ends.withColumn("ts", F.explode("ts")), load)
         if not self.table.exists():
-            self.table.upsert(self._compute(added), load)
+            anchors = [checkpoint(problem.anchors(added, self.customer)) for problem in self._problems]
+            self.table.upsert(self._compute(added, *anchors), load)
             return
 
-        touched = added.groupBy(*self.customer).agg(F.min("ts").alias("_earliest"))
-        outline = checkpoint(balanced_join(self.scan_for(self.outline, touched), touched, self.customer))
-        changed = checkpoint(
-            reduce(DataFrame.union, (self._counted_days(outline, problem) for problem in self._problems))
-            .groupBy(*self.customer)
-            .agg(F.flatten(F.collect_list("_days")).alias("_days"), F.bool_or("is_changed").alias("is_changed"))
-            .where("is_changed")
-        )
-        counted = self._history_of(changed.select(*self.customer, F.explode("_days").alias(DAY)))
-        others = balanced_join(outline, changed, self.customer).where(~F.array_contains("_days", F.col(DAY)))
-        events = checkpoint(counted.select(*ends.columns).union(others.select(*ends.columns)))
-        self.table.upsert(self._compute(events), load, changed)
-
-    def _counted_days(self, outline: DataFrame, problem: Problem) -> DataFrame:
-        """The days that each anchor looks back on. New events that all lie after the anchor change nothing."""
+        sizes = self.outline.folder_sizes()
+        is_small = sizes[-1] < SMALL_LOAD_SHARE * sum(sizes)
+        touched = as_lookup(added.groupBy(*self.customer).agg(F.min("ts").alias("_earliest")), self.outline.read())
+        outline = self.scan_for(self.outline, self._locate(self.outline, touched))
+        of_touched = balanced_join(outline, touched, self.customer)
+        if is_small:
+            of_touched = checkpoint(of_touched)
+            outline = of_touched.drop("_earliest")
+        changed, anchors = self._changed_anchors(of_touched)
+        events = self._history_of(reduce(DataFrame.union, map(self._counted_days, anchors, self._problems)), outline)
+        if is_small and len(self._problems) > 1:
+            events = checkpoint(balanced_join(events, changed.select(*self.customer), self.customer, "left_semi"))
+        self.table.upsert(self._compute(events, *anchors), load, changed)
+
+    def _changed_anchors(self, outline: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """The customers to recompute, and their anchors per problem. New events after all anchors change nothing."""
+        keys = [*self.customer, "_earliest"]
+        found = {f"_anchor_{i}": problem.anchors(outline, keys) for i, problem in enumerate(self._problems)}
+        if len(found) == 1:
+            (anchors,) = found.values()
+            changed = checkpoint(anchors.where("_earliest <= anchor_ts").drop("_earliest"))
+            return changed, [changed]
+        named = (anchors.select(*keys, F.struct(LABEL, "anchor_ts").alias(name)) for name, anchors in found.items())
+        joined = reduce(lambda left, right: left.join(right, keys, "full"), named)
+        changed = checkpoint(joined.where(sql.any_of(f"_earliest <= {name}.anchor_ts" for name in found)))
+        return changed, [changed.where(f"{name} IS NOT NULL").select(*self.customer, f"{name}.*") for name in found]
+
+    def _counted_days(self, anchors: DataFrame, problem: Problem) -> DataFrame:
+        """The days that each anchor looks back on."""
         last = _day("anchor_ts")
-        return problem.anchors(outline, [*self.customer, "_earliest"]).select(
-            *self.customer,
-            F.sequence(last - _in_days(problem.scheme.reach), last).alias("_days"),
-            F.expr("_earliest <= anchor_ts AS is_changed"),
-        )
+        days = F.sequence(last - _in_days(problem.scheme.reach), last)
+        return anchors.select(*self.customer, F.explode(days).alias(DAY))
 
 
 class FunnelView(CustomerView):
@@ -164,7 +189,8 @@ class FunnelView(CustomerView):
         early = touched.join(known, self.customer, "left").where("known_ts IS NULL OR ts < known_ts")
         reach = math.inf if self._funnel.within is None else _in_days(self._funnel.within)
         days = [f"explode(sequence({DAY} - {reach}, {DAY} + {reach})) AS {DAY}"] if reach <= 366 else []
-        events = checkpoint(self._history_of(checkpoint(early.selectExpr(*CUSTOMER, *days).distinct())))
+        wanted = checkpoint(early.selectExpr(*CUSTOMER, *days).distinct())
+        events = checkpoint(balanced_join(self._history_of(wanted), wanted, wanted.columns, "left_semi"))
         found = funnel_completions(events, self._funnel).join(known, self.customer, "left")
         self.table.upsert(found.where("known_ts IS NULL OR completed_ts < known_ts").drop("known_ts"), load)
 
@@ -173,8 +199,8 @@ def conversion_feature_view(spark: SparkSession, folder: str, target_type: str)
     """Conversion features of all event types, in one row per customer and type."""
     problem = problems.conversion(target_type)
 
-    def compute(events: DataFrame) -> DataFrame:
-        return feature_rows(events, problem.anchors(events, CUSTOMER), problem.scheme)
+    def compute(events: DataFrame, anchors: DataFrame) -> DataFrame:
+        return feature_rows(events, anchors, problem.scheme)
 
     return FeatureView(spark, folder, [problem], compute)
 
@@ -227,8 +253,11 @@ class StoreFeatures:
         values = F.explode(F.map_concat(heading, F.coalesce("features", F.create_map()))).alias("feature", "value")
         return self.view.table.read().select(*TENANT, "feature_set", "customer_id", values)
 
-    def _compute(self, events: DataFrame) -> DataFrame:
-        sets = (p.features(events, TENANT_CUSTOMER).withColumn("feature_set", F.lit(p.name)) for p in self._problems)
+    def _compute(self, events: DataFrame, *anchors: DataFrame) -> DataFrame:
+        sets = (
+            problem.features(events, TENANT_CUSTOMER, own).withColumn("feature_set", F.lit(problem.name))
+            for problem, own in zip(self._problems, anchors, strict=True)
+        )
         return reduce(DataFrame.unionByName, sets)
 
 

@@ -22,9 +22,11 @@ class Problem:
     scheme: Scheme
     anchors: Callable[[DataFrame, Sequence[str]], DataFrame]
 
-    def features(self, events: DataFrame, customer: Sequence[str]) -> DataFrame:
-        """Each customer's label, anchor and map of features."""
-        return feature_maps(events, self.anchors(events, customer), self.scheme, customer)
+    def features(self, events: DataFrame, customer: Sequence[str], anchors: DataFrame | None = None) -> DataFrame:
+        """Each customer's label, anchor and map of features. Pass the ``anchors`` if they are known already."""
+        if anchors is None:
+            anchors = self.anchors(events, customer)
+        return feature_maps(events, anchors, self.scheme, customer)
 
 
 def conversion(target_type: str) -> Problem:

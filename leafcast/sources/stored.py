@@ -83,6 +83,10 @@ class StoredTable:
             current = self.manifest()
             self._publish(current, load, rows.schema, [self._write(current, rows)], notes)
 
+    def folder_sizes(self) -> list[int]:
+        """The bytes of each live folder, oldest first."""
+        return [files.size(self.spark, files.join(self.path, "data", folder)) for folder in self.manifest().folders]
+
     def obsolete_folders(self) -> list[str]:
         """Written folders that the current version does not use. Ask only while no job is writing."""
         live = {folder.partition("/")[0] for folder in self.manifest().folders}
@@ -101,8 +105,7 @@ class StoredTable:
 
     def _compact(self, load: str) -> None:
         """Merge the newest folders into one. A folder that outweighs all newer ones is not rewritten."""
-        current = self.manifest()
-        sizes = [files.size(self.spark, files.join(self.path, "data", folder)) for folder in current.folders]
+        current, sizes = self.manifest(), self.folder_sizes()
         n_kept = 0
         while n_kept < len(sizes) // 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
             n_kept += 1

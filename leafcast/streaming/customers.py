@@ -56,8 +56,10 @@ class ConversionFeatures(CustomerStream):
         others = events.where(~relevant).groupBy(*CUSTOMER).agg(F.max("ts").alias("ts"))
         super().store(events.where(relevant).unionByName(others, allowMissingColumns=True), load)
 
-    def compute(self, events: DataFrame) -> DataFrame:
-        return feature_columns(events, self._problem.anchors(events, CUSTOMER), self._problem.scheme, self._features)
+    def compute(self, events: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
+        if anchors is None:
+            anchors = self._problem.anchors(events, CUSTOMER)
+        return feature_columns(events, anchors, self._problem.scheme, self._features)
 
 
 class FunnelCompletions(CustomerStream):
@@ -91,6 +93,7 @@ class ChurnScores(CustomerStream):
         relevant = matches_any([self._activity, *(event(feature.event_type) for feature in measured)])
         return events.where(relevant).select(*_EVENT, self._activity.matches().alias("is_activity"))
 
-    def compute(self, events: DataFrame) -> DataFrame:
-        anchors = self._problem.anchors(events, CUSTOMER).drop(LABEL)
-        return score_from_events(events, anchors, self._problem.scheme, self._trees)
+    def compute(self, events: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
+        if anchors is None:
+            anchors = self._problem.anchors(events, CUSTOMER)
+        return score_from_events(events, anchors, self._problem.scheme, self._trees).drop(LABEL)

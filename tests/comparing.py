@@ -47,11 +47,24 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 
 def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    return len(_jobs_of(spark, work))
+
+
+def rows_read_and_written(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """The rows that all tasks of some work read from files, and those that they write to files."""
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+    ids = {stage for job in _jobs_of(spark, work) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
+def _jobs_of(spark: SparkSession, work: Callable[[], object]) -> list[int]:
     name = uuid.uuid4().hex
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
     work()
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark.sparkContext.statusTracker().getJobIdsForGroup(name)
 
 
 def _in_order(rows: DataFrame | Iterable) -> list[tuple]:

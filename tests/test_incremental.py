@@ -5,13 +5,17 @@ from pathlib import Path
 
 from leafcast.models.filters import Funnel, event
 from leafcast.models.schemes import conversion_scheme
+from leafcast.models.tree import Split, Tree
 from leafcast.operators.anchors import conversion_anchors
 from leafcast.operators.features import feature_rows
+from leafcast.operators.skew import ROWS_PER_SLICE_SETTING
 from leafcast.plans import incremental
-from leafcast.runtime import shared_folder
+from leafcast.runtime import default_settings, shared_folder, small_table
+from leafcast.sources.warehouse import EVENT_SCHEMA
+from leafcast.streaming.customers import ChurnScores
 from tests import builders
 from tests.builders import DAY, at, event_table, raw_line, timeline, write_store_file
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_read_and_written
 from tests.stopping import stop_at_publishing
 
 
@@ -49,6 +53,45 @@ def test_a_load_reads_no_old_history_skips_settled_customers_and_leaves_no_files
     assert parquet_scan.metrics().apply("numOutputRows").value() <= 2
 
 
+def test_a_batch_of_churn_scores_makes_no_copy_of_the_history(spark, tmp_path):
+    job = ChurnScores(spark, str(tmp_path), [Tree.from_splits(["c3d_view"], {1: Split("c3d_view", 1.0)}, {3: 1.0})])
+    views = [(customer, "view", day * DAY) for day in range(200) for customer in range(10)]
+    deliveries = [(customer, "campaign", 200 * DAY, {"status": "delivered"}) for customer in range(10)]
+    old, new = (job.prepare(event_table(spark, timeline(*part))) for part in (views[:1000], views[1000:] + deliveries))
+    job.store(old, "old")
+    n_read, n_written = rows_read_and_written(spark, lambda: job.store(new, "new"))
+
+    assert n_read < 3.5 * len(views) and n_written < 1.5 * len(views)
+    assert_same_rows(job.read(), [(customer, at(200 * DAY), "tree", 3, 1.0) for customer in range(10)])
+
+
+def test_a_small_load_reads_a_long_outline_once(spark, tmp_path):
+    view = incremental.conversion_feature_view(spark, str(tmp_path), "payment")
+    old = [(customer, "view", day * DAY + customer) for day in range(100) for customer in range(100)]
+    view.load(event_table(spark, timeline(*old)), "old")
+    new = event_table(spark, timeline(*[(customer, "view", 200 * DAY) for customer in range(5)]))
+    with default_settings(spark, {ROWS_PER_SLICE_SETTING: "1000"}):
+        n_read, _ = rows_read_and_written(spark, lambda: view.load(new, "new"))
+
+    assert n_read < 1.5 * len(old)
+    assert view.table.read().where("customer_id = 1").collect() == [(1, "view", 0, at(200 * DAY), 1, 0, 200 * DAY - 1)]
+
+
+def test_copies_nulls_and_empty_loads_on_days_that_only_another_customer_counts(spark, tmp_path, either_path):
+    views = [(customer, "view", day * DAY + s) for customer in (1, 2, 3) for day in (0, 5, 9) for s in (1, 2, 2, 4)]
+    odd = [(None, "payment", 1), (1, None, 5 * DAY), (1, "payment", 5 * DAY + 3), (2, "view", 9 * DAY + 4)]
+    untimed = [one._replace(ts=None) for one in timeline((2, "payment", 0), (3, "view", 0))]
+    view = incremental.conversion_feature_view(spark, str(tmp_path), "payment")
+    for name, load in {"old": timeline(*views), "odd": timeline(*odd) + untimed, "empty": []}.items():
+        view.load(small_table(spark, load, EVENT_SCHEMA), name)
+    expected = [
+        (1, "view", 1, at(5 * DAY + 3), 3, 1, 5 * DAY + 2),
+        (2, "view", 0, at(9 * DAY + 4), 5, 0, 9 * DAY + 3),
+        (3, "view", 0, at(9 * DAY + 4), 4, 0, 9 * DAY + 3),
+    ]
+    assert_same_rows(view.table.read(), expected)
+
+
 def test_a_late_step_makes_a_completion_earlier_with_or_without_a_time_limit(spark, tmp_path):
     first = timeline((1, "b", 9 * DAY), (1, "a", 20 * DAY), (1, "b", 20 * DAY + 1), (2, "b", 9 * DAY))
     late = timeline((1, "a", 8 * DAY), (2, "a", 0), (1, "b", 30 * DAY))
