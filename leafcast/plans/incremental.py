Scan the events once for all new months of a refresh

Symptom: refresh_conversion_features scanned the whole events table once to count it and again for every month, so a backfill cost months times rows.
Evidence: Each of the three monthly loads read all 3,050,625 rows to keep 0.8 to 1.3 million, as the filter on arrived_at skipped nothing in Parquet. The query read 42,280,670 rows in 55 scans and 86 stages.
Fix: Months that the view has not seen are written to its history in one pass, a folder each, and are still published, merged and recorded one at a time. Days of arrival stay dates until after the sort, so the sorted rows get no wider.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 915 -> 602 s, shuffle 1.65 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 2.88 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3531 -> 2667 s, shuffle 24.18 -> 15.99 GB, spill 0.00 -> 0.00 GB, read 29.38 -> 20.31 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 842 -> 691 s, shuffle 1.52 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.73 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -10,8 +10,8 @@ from __future__ import annotations
 import itertools
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +31,7 @@ from leafcast.plans.problems import Problem
 from leafcast.runtime import Limit, checkpoint, temporary_checkpoints
 from leafcast.sources import files
 from leafcast.sources.event_store import TENANT, EventStore
-from leafcast.sources.stored import KeyedTable, StoredTable
+from leafcast.sources.stored import BulkTable, Draft, KeyedTable, StoredTable
 
 # Files are sorted by the day of the event and a hash bucket of the customer, so Parquet can skip by both.
 DAY, BUCKET = "_day", "_bucket"
@@ -54,15 +54,22 @@ class CustomerView(ABC):
         self.customer = list(customer)
         self.columns = [*customer, "event_type", "ts", *keep]
         self.table = KeyedTable(spark, files.join(folder, "table"), customer)
-        self.history = StoredTable(spark, files.join(folder, "history"), sort_by=[DAY, BUCKET])
+        self.history = BulkTable(spark, files.join(folder, "history"), sort_by=[DAY, BUCKET])
 
-    def load(self, events: DataFrame, load: str, **notes: object) -> None:
+    def load(self, events: DataFrame | Draft, load: str, **notes: object) -> None:
         """Merge a named load. Loading it again, also after a stop half-way, counts nothing twice."""
         self.finish()
-        kept = events.select([name for name in (*self.columns, ARRIVED) if name in events.columns])
-        self.history.append(kept.withColumns({DAY: _day("ts"), BUCKET: self._bucket()}), load, notes | {"load": load})
+        rows = events if isinstance(events, Draft) else self._history_rows(events)
+        self.history.append(rows, load, notes | {"load": load})
         self.finish()
 
+    def draft_months(self, events: DataFrame) -> dict[str, Draft]:
+        """Write events with a date in ``ARRIVED`` in one pass, as a draft to ``load`` for each yyyy-MM month."""
+        rows = self._history_rows(events).withColumn("_month", F.trunc(ARRIVED, "month"))
+        # Dates become text only after the sort, which keeps the rows that it holds narrow.
+        rows = _arrival_as_text(rows.sortWithinPartitions("_month", *self.history.sort_by))
+        return {_month_of(day): draft for day, draft in self.history.write_drafts(rows, "_month").items()}
+
     def finish(self) -> None:
         """Bring the table up to the history, which is one load ahead after a stop."""
         load = self.history.manifest().notes.get("load")
@@ -78,6 +85,10 @@ class CustomerView(ABC):
     def _merge(self, added: DataFrame, load: str) -> None:
         """Upsert what the added events change. They are already in the history."""
 
+    def _history_rows(self, events: DataFrame) -> DataFrame:
+        kept = events.select([name for name in (*self.columns, ARRIVED) if name in events.columns])
+        return kept.withColumns({DAY: _day("ts"), BUCKET: self._bucket()})
+
     def _locate(self, table: StoredTable, wanted: DataFrame) -> dict[str, list[int]]:
         """The buckets of the ``wanted`` customers, and their days if it has any, where skipping by them pays."""
         if fits_one_task(table.read()):
@@ -210,24 +221,44 @@ def load_by_month(view: FeatureView, events: DataFrame) -> None:
 
     The view notes how many events it has of each day of arrival. Of a day that has grown since, such as
     today, just the difference is loaded. Events must never be changed or taken out of a day.
+    All months without such a day share one scan of the events.
     """
     view.finish()
-    arrival_day = F.col("arrived_at").cast("date").cast("string").alias(ARRIVED)
-    columns = [*view.columns, arrival_day]
+    events = events.withColumn(ARRIVED, F.col("arrived_at").cast("date"))
     loaded = view.history.manifest().notes.get("arrivals", {})
-    sizes = dict(ARRIVAL_DAY_LIMIT.collect(events.groupBy(arrival_day).count()))
+    sizes = dict(ARRIVAL_DAY_LIMIT.collect(_arrival_as_text(events.groupBy(ARRIVED).count())))
     grown = sorted(day for day, size in sizes.items() if size > loaded.get(day, 0))
-    for month, of_month in itertools.groupby(grown, lambda day: day[: len("yyyy-MM")]):
-        days = list(of_month)
-        start, end = datetime.fromisoformat(days[0]), datetime.fromisoformat(f"{days[-1]} 23:59:59.999999")
-        new = events.where(F.col("arrived_at").between(moment(start), moment(end))).select(*columns)
-        new = new.where(sql.is_in(ARRIVED, days))
-        if reopened := [day for day in days if day in loaded]:
-            new = new.exceptAll(view.history.read().where(sql.is_in(ARRIVED, reopened)).select(*new.columns))
+    months = {month: list(days) for month, days in itertools.groupby(grown, _month_of)}
+    unseen = [days for days in months.values() if loaded.keys().isdisjoint(days)]
+    drafts = view.draft_months(_arrived_on(events, [*itertools.chain(*unseen)])) if len(unseen) > 1 else {}
+    for month, days in months.items():
+        new = drafts.get(month) or _lacking(view, events, days, loaded)
         loaded |= {day: sizes[day] for day in days}
         view.load(new, f"{month}-{sum(loaded.values())}", arrivals=loaded)
     if not view.table.exists():
-        view.load(events.select(*columns), "empty")
+        view.load(_arrival_as_text(events), "empty")
+
+
+def _lacking(view: FeatureView, events: DataFrame, days: Sequence[str], loaded: Collection[str]) -> DataFrame:
+    """The events of some days of arrival, less those that the view has of the ``loaded`` days among them."""
+    new = _arrival_as_text(_arrived_on(events, days)).select(*view.columns, ARRIVED)
+    if reopened := [day for day in days if day in loaded]:
+        new = new.exceptAll(view.history.read().where(sql.is_in(ARRIVED, reopened)).select(*new.columns))
+    return new
+
+
+def _arrived_on(events: DataFrame, days: Sequence[str]) -> DataFrame:
+    start, end = datetime.fromisoformat(days[0]), datetime.fromisoformat(f"{days[-1]} 23:59:59.999999")
+    in_range = events.where(F.col("arrived_at").between(moment(start), moment(end)))
+    return in_range.where(sql.is_in(ARRIVED, map(date.fromisoformat, days)))
+
+
+def _arrival_as_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(ARRIVED, F.col(ARRIVED).cast("string"))
+
+
+def _month_of(day: str) -> str:
+    return day[: len("yyyy-MM")]
 
 
 class StoreFeatures:

@@ -143,6 +143,41 @@ class StoredTable:
         files.publish_text(self.spark, files.join(self.path, "manifests", name), json.dumps(asdict(manifest)))
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written under a table, but are no part of it until they are appended."""
+
+    folder: str
+    schema: StructType
+
+
+class BulkTable(StoredTable):
+    """A table for which several loads can be written in one pass. ``append`` takes each ``Draft`` in place of rows."""
+
+    def write_drafts(self, rows: DataFrame, by: str) -> dict[str, Draft]:
+        """A draft for each yyyy-MM-dd date in the column ``by``. Sort each task's rows by it and ``sort_by`` first."""
+        written, schema = f"drafts-{uuid.uuid4().hex}", rows.drop(by).schema
+        rows.write.partitionBy(by).parquet(files.join(self.path, "data", written))
+        names = map(files.name_of, self._glob("data", written, "*=*"))
+        return {_day_of(name): Draft(files.join(written, name), schema) for name in names}
+
+    def obsolete_folders(self) -> list[str]:
+        live = self.manifest().folders
+        in_use = {folder.partition("/")[0] for folder in live if "/" in folder}
+        drafts = (path for written in sorted(in_use) for path in self._glob("data", written, "*=*"))
+        return [*super().obsolete_folders(), *(path for path in drafts if not path.endswith(tuple(live)))]
+
+    def _write(self, current: Manifest, rows: DataFrame | Draft, partition_by: Sequence[str] = ()) -> str:
+        return rows.folder if isinstance(rows, Draft) else super()._write(current, rows, partition_by)
+
+    def _scan(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return super()._scan(manifest, folders)
+        # Drafts lie one level deeper than other loads, so Spark must not take folder names for columns.
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema)).option("recursiveFileLookup", True)
+        return reader.parquet(*[files.escape_glob(files.join(self.path, "data", folder)) for folder in folders])
+
+
 class KeyedTable(StoredTable):
     """A table in which a load replaces all rows of the keys that it holds.
 

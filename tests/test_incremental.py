@@ -7,6 +7,7 @@ from leafcast.models.filters import Funnel, event
 from leafcast.models.schemes import conversion_scheme
 from leafcast.models.tree import Split, Tree
 from leafcast.operators.anchors import conversion_anchors
+from leafcast.operators.events import usable_events
 from leafcast.operators.features import feature_rows
 from leafcast.operators.skew import ROWS_PER_SLICE_SETTING
 from leafcast.plans import incremental
@@ -118,6 +119,34 @@ def test_a_second_refresh_takes_the_rest_of_an_open_month(run, spark, tmp_path):
     assert_same_rows(refresh("2016-03-01"), [(1, 1, 2), (2, 0, 1), (3, 0, 1)])
 
 
+def test_a_backfill_reads_its_events_twice_however_many_months_it_has(spark, tmp_path):
+    views = timeline(*[(1, "view", month * 31 * DAY) for month in range(4)])
+    anonymous = timeline(*[(None, "view", hour * 3600) for hour in range(2000)])
+    small_table(spark, views + anonymous, EVENT_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "events"))
+    events = usable_events(spark.read.parquet(str(tmp_path / "events")))
+    view = incremental.conversion_feature_view(spark, str(tmp_path / "view"), "payment")
+    n_read, _ = rows_read_and_written(spark, lambda: incremental.load_by_month(view, events))
+
+    assert n_read < 2.5 * len(anonymous) and view.table.manifest().version == len(views)
+    assert_same_rows(view.table.read(), [(1, "view", 0, at(93 * DAY), 1, 0, 93 * DAY)])
+
+
+def test_a_stopped_backfill_shows_no_later_month_and_resumes(spark, tmp_path):
+    copies, paid = [(1, "view", 5)] * 2, at(31 * DAY)
+    events = timeline(*copies, (1, "payment", 31 * DAY), (None, "view", 31 * DAY), (2, "view", 62 * DAY))
+    view = incremental.conversion_feature_view(spark, str(tmp_path), "payment")
+    with stop_at_publishing("table/manifests", after=True):
+        incremental.load_by_month(view, event_table(spark, events))
+    assert_same_rows(view.table.read(), [(1, "view", 0, at(5), 2, 0, 0)])
+    assert view.history.read().count() == 2
+
+    for _ in range(2):
+        incremental.load_by_month(view, event_table(spark, events + events[:1]))
+    age = 31 * DAY - 5
+    assert_same_rows(view.table.read(), [(1, "view", 1, paid, None, age, age), (2, "view", 0, at(62 * DAY), 1, 0, 0)])
+    assert view.history.read().count() == 5 and len(view.history.obsolete_folders()) == 2
+
+
 def test_a_late_file_moves_an_anchor_back_in_its_own_tenant_only(run, spark, tmp_path):
     options = dict(store=tmp_path / "store", target="payment", table=tmp_path / "features")
     for tenant in ("main/p1", "main/p2"):
