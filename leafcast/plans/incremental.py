Merge each run of the store refresh once

Symptom: refresh_from_store_job recomputed a customer's features once for every calendar month that a run touched.
Evidence: Three runs made five merges, each reading the outline and the history again; 915,187 lines cost 23,547,715 rows read in 103 scans and 146 stages.
Fix: All months of a run form one load, in which only days that were loaded before are compared with the history.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1703 -> 1367 s, shuffle 2.46 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 4.04 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 5550 -> 4415 s, shuffle 19.22 -> 13.19 GB, spill 0.07 -> 0.00 GB, read 31.60 -> 26.06 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 940 -> 604 MB; with hot keys, at 1 GB of input CPU 1562 -> 1235 s, shuffle 2.46 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 4.04 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -10,9 +10,10 @@ from __future__ import annotations
 import itertools
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,12 @@ ARRIVED = "_arrived"
 ARRIVAL_DAY_LIMIT = Limit("days of arrival", "spark.leafcast.maxArrivalDays", 100_000)
 
 
+class _Load(NamedTuple):
+    last_month: str
+    days: list[str]
+    events: DataFrame | Draft
+
+
 class CustomerView(ABC):
     """A stored table that always equals a computation per customer over all the events loaded so far."""
 
@@ -216,29 +223,42 @@ def conversion_feature_view(spark: SparkSession, folder: str, target_type: str)
     return FeatureView(spark, folder, [problem], compute)
 
 
-def load_by_month(view: FeatureView, events: DataFrame) -> None:
+def load_by_month(view: FeatureView, events: DataFrame, together: bool = False) -> None:
     """Load the events that the view lacks, one calendar month of ``arrived_at`` at a time, oldest first.
 
     The view notes how many events it has of each day of arrival. Of a day that has grown since, such as
     today, just the difference is loaded. Events must never be changed or taken out of a day.
     All months without such a day share one scan of the events.
+
+    With ``together`` the months form a single load, so a customer with events in several is recomputed once.
     """
     view.finish()
     events = events.withColumn(ARRIVED, F.col("arrived_at").cast("date"))
     loaded = view.history.manifest().notes.get("arrivals", {})
     sizes = dict(ARRIVAL_DAY_LIMIT.collect(_arrival_as_text(events.groupBy(ARRIVED).count())))
     grown = sorted(day for day, size in sizes.items() if size > loaded.get(day, 0))
-    months = {month: list(days) for month, days in itertools.groupby(grown, _month_of)}
-    unseen = [days for days in months.values() if loaded.keys().isdisjoint(days)]
-    drafts = view.draft_months(_arrived_on(events, [*itertools.chain(*unseen)])) if len(unseen) > 1 else {}
-    for month, days in months.items():
-        new = drafts.get(month) or _lacking(view, events, days, loaded)
+    for month, days, new in (_one_load if together else _monthly_loads)(view, events, grown, set(loaded)):
         loaded |= {day: sizes[day] for day in days}
         view.load(new, f"{month}-{sum(loaded.values())}", arrivals=loaded)
     if not view.table.exists():
         view.load(_arrival_as_text(events), "empty")
 
 
+def _monthly_loads(view: FeatureView, events: DataFrame, grown: list[str], loaded: set[str]) -> Iterator[_Load]:
+    months = {month: list(days) for month, days in itertools.groupby(grown, _month_of)}
+    unseen = [days for days in months.values() if loaded.isdisjoint(days)]
+    drafts = view.draft_months(_arrived_on(events, [*itertools.chain(*unseen)])) if len(unseen) > 1 else {}
+    for month, days in months.items():
+        yield _Load(month, days, drafts.get(month) or _lacking(view, events, days, loaded))
+
+
+def _one_load(view: FeatureView, events: DataFrame, grown: list[str], loaded: set[str]) -> Iterator[_Load]:
+    # New days bypass the shuffle that compares the others with the history.
+    parts = [day for day in grown if day in loaded], [day for day in grown if day not in loaded]
+    if lacking := [_lacking(view, events, days, loaded) for days in parts if days]:
+        yield _Load(_month_of(grown[-1]), grown, reduce(DataFrame.union, lacking))
+
+
 def _lacking(view: FeatureView, events: DataFrame, days: Sequence[str], loaded: Collection[str]) -> DataFrame:
     """The events of some days of arrival, less those that the view has of the ``loaded`` days among them."""
     new = _arrival_as_text(_arrived_on(events, days)).select(*view.columns, ARRIVED)
@@ -274,7 +294,8 @@ class StoreFeatures:
     def refresh(self, store: EventStore) -> list[str]:
         """Ingest all new files, late ones included, update their customers, and return the dates that had any."""
         dates = self.events.load_new(store)
-        load_by_month(self.view, self.events.typed_events().withColumn("is_activity", self._activity.matches()))
+        events = self.events.typed_events().withColumn("is_activity", self._activity.matches())
+        load_by_month(self.view, events, together=True)
         return dates
 
     def read(self, lapsed_by: datetime) -> DataFrame:

@@ -12,6 +12,7 @@ from leafcast.operators.features import feature_rows
 from leafcast.operators.skew import ROWS_PER_SLICE_SETTING
 from leafcast.plans import incremental
 from leafcast.runtime import default_settings, shared_folder, small_table
+from leafcast.sources.event_store import EventStore
 from leafcast.sources.warehouse import EVENT_SCHEMA
 from leafcast.streaming.customers import ChurnScores
 from tests import builders
@@ -166,3 +167,27 @@ def test_a_late_file_moves_an_anchor_back_in_its_own_tenant_only(run, spark, tmp
     assert values("p2", "conversion").items() >= {"target_event": 0, "last_view_secs": 2 * DAY}.items()
     churned = {"target_event": 1, "target_events_ts": 3 * DAY, "c3d_view": 1, "dLast_view": 2, "dFirst_view_days": 2}
     assert values("p2", "churn") == churned and values("p1", "churn").items() > churned.items()
+
+
+def test_a_run_over_several_months_is_merged_once(spark, tmp_path):
+    features = incremental.StoreFeatures(spark, str(tmp_path / "features"), "payment")
+    store = EventStore(spark, str(tmp_path / "store"))
+    # The broken lines are made up for the test.
+    lines = [raw_line(1, "view", DAY), raw_line(None, "view", DAY), raw_line(1, "payment", 1e18), "{"]
+    for day in ("2015-12-31", "2016-01-02"):
+        write_store_file(tmp_path / "store", "mixed", day, lines)
+    features.refresh(store)
+    lines.append(raw_line(2, "campaign", DAY, status="delivered"))
+    for day in ("2015-12-31", "2016-01-01", "2016-02-01"):
+        write_store_file(tmp_path / "store", "mixed", day, lines, name="late.json")
+    with stop_at_publishing("history/manifests", after=True):
+        features.refresh(store)
+    features.refresh(store)
+
+    assert features.view.table.manifest().version == 2
+    heading = {"target_event": 0, "target_events_ts": DAY}
+    views = {"count_view_86400s": 5, "last_view_secs": 0, "first_view_secs": 0}
+    campaigns = {"count_campaign_86400s": 3, "last_campaign_secs": 0, "first_campaign_secs": 0}
+    expected = {("conversion", "1"): heading | views, ("conversion", "2"): heading | campaigns, ("churn", "2"): heading}
+    stored = features.read(lapsed_by=datetime(1970, 1, 1)).drop("instance", "company")
+    assert_same_rows(stored, [(*key, *feature) for key, values in expected.items() for feature in values.items()])
